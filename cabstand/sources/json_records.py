@@ -1,0 +1,18 @@
+"""From JSON values to typed columns."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from cabstand.feeds import TIME
+from cabstand.functions.json_values import json_scalar
+from cabstand.functions.parsing import parse_text
+
+
+def with_typed_values(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Give variant ``columns`` their types. A value of another kind, or text that is no valid time, is null."""
+    scalars = {name: json_scalar(name, "string" if kind == TIME else kind) for name, kind in columns.items()}
+    times = {name: parse_text(name, TIME) for name, kind in columns.items() if kind == TIME}
+    return records.withColumns(scalars).withColumns(times)

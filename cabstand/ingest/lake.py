@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.feeds import FHV, YELLOW_PARQUET, Feed, ddl
-from cabstand.functions.parsing import parse_text
 from cabstand.functions.times import date_of
 from cabstand.operators.frames import literal_rows
-from cabstand.sources.csv_lines import SPLIT_BYTES, read_data_lines, read_lines
+from cabstand.sources.csv_lines import SPLIT_BYTES, parse_lines, read_data_lines, read_lines
 from cabstand.sources.monthly_files import Month, file_name, find_files, month_range, source_file_name
 from cabstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 _ONLY_WRITTEN_MONTHS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": 0}
+_CSV_DIALECT = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def land_csv_months(
@@ -80,22 +80,15 @@ def store_fhv_year(warehouse: Warehouse, lake: str, year: int) -> tuple[DataFram
     A time that is not valid becomes null. Returns the stored rows and the number of lines that were left out
     for not having exactly seven fields.
     """
-    spark = warehouse.spark
-    texts = {**dict.fromkeys(FHV.fields, "string"), "misshapen_line": "string"}
-    files = find_files(spark, lake, FHV.service, month_range(f"{year:04d}-01", f"{year:04d}-12"))
-    if files:
-        dialect = {"header": "true", "escape": '"', "columnNameOfCorruptRecord": "misshapen_line"}
-        pattern = _landed(lake, FHV, f"{year:04d}-*", "csv")
-        landed = warehouse.external_table("fhv_landed", pattern, "csv", StructType.fromDDL(ddl(texts)), dialect)
-        data_lines = read_data_lines(spark, files.values()).count()
-    else:
-        landed, data_lines = literal_rows(spark, [], texts), 0
-    trips = (
-        landed.where("misshapen_line IS NULL")
-        .select(*(parse_text(name, data_type).alias(name) for name, data_type in FHV.fields.items()))
-        .withColumn("pickup_date", date_of("pickup_datetime"))
-    )
-    stored = warehouse.table("fhv_trips", partition_by="pickup_date").replace(trips)
-    left_out = data_lines - stored.count()
-    logger.info("left out %d of %d for-hire lines of %d", left_out, data_lines, year)
+    spark, parts = warehouse.spark, []
+    if find_files(spark, lake, FHV.service, month_range(f"{year:04d}-01", f"{year:04d}-12")):
+        pattern, schema = _landed(lake, FHV, f"{year:04d}-*", "csv"), StructType.fromDDL(ddl(FHV.fields))
+        parts = warehouse.external_table("fhv_landed", pattern, "csv", schema, _CSV_DIALECT).inputFiles()
+    # The declared table pads short lines and hides empty ones, so its files are copied line by line.
+    lines = read_data_lines(spark, parts)
+    trips = parse_lines(lines, FHV.fields).where(f"field_count = {len(FHV.fields)}").select(*FHV.fields)
+    table = warehouse.table("fhv_trips", partition_by="pickup_date")
+    stored = table.replace(trips.withColumn("pickup_date", date_of("pickup_datetime")))
+    left_out = lines.count() - stored.count()
+    logger.info("left out %d for-hire lines of %d", left_out, year)
     return stored, left_out

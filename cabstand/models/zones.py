@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.lookups import broadcast_if_small
@@ -15,10 +15,9 @@ UNKNOWN_BOROUGH = "Unknown"
 TRIP_ENDS = ("pickup", "dropoff")
 
 
-def load_zone_lookup(warehouse: Warehouse, path: str) -> DataFrame:
-    """Load the zone lookup CSV file as the table ``zone_lookup``."""
-    zones = read_lookup_csv(warehouse.spark, path, types={"locationid": "bigint"})
-    return warehouse.table("zone_lookup").replace(zones)
+def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """Read the zone lookup CSV file. Only its id is a number."""
+    return read_lookup_csv(spark, path, types={"locationid": "bigint"})
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -28,8 +27,9 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
 
 
 def build_zone_dimension(warehouse: Warehouse, path: str) -> DataFrame:
-    """Load the lookup file and replace the table ``zone_dimension``."""
-    return warehouse.table("zone_dimension").replace(zone_dimension(load_zone_lookup(warehouse, path)))
+    """Load the lookup file as the table ``zone_lookup``, and replace ``zone_dimension`` from it."""
+    lookup = warehouse.table("zone_lookup").replace(read_zone_lookup(warehouse.spark, path))
+    return warehouse.table("zone_dimension").replace(zone_dimension(lookup))
 
 
 def known_zones(zones: DataFrame) -> DataFrame:

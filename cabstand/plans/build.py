@@ -69,6 +69,8 @@ def build_models(
     if select is not None and select not in {*VIEWS, *TABLES}:
         raise ValueError(f"there is no model {select!r}; choose from {[*VIEWS, *TABLES]}")
     wanted = with_ancestors(select) if select else {*VIEWS, *TABLES}
+    if missing := [feed.service for name, feed in VIEWS.items() if name in wanted and feed not in raw]:
+        raise ValueError(f"there are no raw trips of {', '.join(missing)} to build from")
     built = {name: staging_view(raw[feed], feed, test_run) for name, feed in VIEWS.items() if name in wanted}
     built["zone_lookup"] = warehouse.table("zone_lookup").replace(zones)
 

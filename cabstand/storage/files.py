@@ -15,6 +15,10 @@ class FileSystem:
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, and resolved against the working directory."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

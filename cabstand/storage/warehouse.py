@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.names import quoted
 from cabstand.operators.frames import literal_rows, union_all
+from cabstand.storage.files import FileSystem
 from cabstand.storage.scratch import scratch_folder
 from cabstand.storage.tables import Table
 
@@ -20,7 +21,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "trips"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = FileSystem(spark, root).absolute(root)
         self.namespace = namespace
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION :root", args={"root": self.root})
 

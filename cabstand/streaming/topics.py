@@ -12,6 +12,8 @@ from cabstand.feeds import ddl
 from cabstand.sources.datasets import MESSAGE_COLUMNS
 from cabstand.storage.files import FileSystem
 
+_KAFKA = "kafka://"
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream one Parquet file, or all that appear under a folder, oldest first."""
@@ -72,3 +74,11 @@ class KafkaTopic:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         return messages.selectExpr("payload AS value").writeStream.format("kafka").options(**options)
+
+
+def topic_at(location: str) -> Topic:
+    """The topic named by ``kafka://<servers>/<name>``, or else by the path of a folder."""
+    if not location.startswith(_KAFKA):
+        return FolderTopic(location)
+    servers, _, name = location.removeprefix(_KAFKA).partition("/")
+    return KafkaTopic(servers, name)

@@ -7,8 +7,8 @@ from cabstand.ingest.rides import RIDE_COLUMNS
 SPLIT_LINES_SQL = r"""
 SELECT *, list_transform(
     regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
-    lambda f: CASE WHEN starts_with(f, '"') THEN replace(regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1'), '""', '"')
-                   ELSE f END) AS fields
+    lambda f: replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(f, '^"(?:[^"]|"")*"?', '')
+) AS fields
 FROM trip_csv_lines"""
 
 

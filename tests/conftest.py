@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -9,11 +10,16 @@ from cabstand.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 
 
+def pytest_make_parametrize_id(argname):
+    return "sql" if argname == "statement" else None
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows up any step that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "America/New_York",
@@ -41,5 +47,5 @@ def data_dir(request):
 
 
 @pytest.fixture
-def warehouse(spark):
-    return Warehouse.scratch(spark)
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")

@@ -38,6 +38,14 @@ ZONES = [
 ]
 
 
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop(*_arguments) -> None:
+    raise Stop
+
+
 def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as tuples or partial mappings; amounts and times may be written as text."""
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]

@@ -16,7 +16,11 @@ _METERED = """ratecodeid = 1 AND fare_amount > 0 AND fare_amount <= 500
               AND trip_distance > 0 AND trip_distance <= 100 AND seconds BETWEEN 60 AND 10800"""
 
 # Each variable is summed as a whole number of small units: hundredths of a mile, seconds and cents.
-_VARIABLES = {"mile": ("trip_distance * 100", 100), "minute": ("seconds", 60), "fare": ("fare_amount * 100", 100)}
+_VARIABLES = {
+    "mile": ("rint(100D * trip_distance)", 100),
+    "minute": ("seconds", 60),
+    "fare": ("rint(100D * fare_amount)", 100),
+}
 _PAIRS = list(combinations_with_replacement(_VARIABLES, 2))
 
 # Distance and time count as proportional when 1 - r ** 2 is within the rounding error of a double.
@@ -66,19 +70,19 @@ def _moments(facts: DataFrame, test_from: date) -> DataFrame:
             "is_training": F.col("pickup_datetime") < wall_clock(test_from),
         }
     ).where(_METERED)
+    terms = {"trips": "1", **{name: name for name in _VARIABLES}, **{f"{a}_{b}": f"{a} * {b}" for a, b in _PAIRS}}
+    # A task's sums fit a bigint, which is fast; only adding up the tasks needs wide decimals.
     sums = (
         trips.withColumns({name: F.expr(f"bigint({units})") for name, (units, _) in _VARIABLES.items()})
+        .groupBy("service_type", "is_training", F.spark_partition_id())
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
         .groupBy("service_type", "is_training")
-        .agg(
-            F.expr("count(*) AS trips"),
-            *(F.expr(f"sum({name}) AS {name}") for name in _VARIABLES),
-            *(F.expr(f"sum(CAST({a} * {b} AS DECIMAL(18, 0))) AS {a}_{b}") for a, b in _PAIRS),
-        )
+        .agg(*(F.expr(f"sum(CAST({name} AS DECIMAL(19, 0))) AS {name}") for name in terms))
+        .withColumn("trips", F.expr("bigint(trips)"))
     )
     scale = {name: per_whole for name, (_, per_whole) in _VARIABLES.items()}
-    means = [f"{name} / trips / {scale[name]} AS {name}" for name in _VARIABLES]
+    means = [f"double({name}) / trips / {scale[name]} AS {name}" for name in _VARIABLES]
     covariances = [
-        f"double({a}_{b} * trips - CAST({a} AS DECIMAL(19, 0)) * {b}) / trips / trips / {scale[a] * scale[b]} AS {a}_{b}"
-        for a, b in _PAIRS
+        f"double({a}_{b} * trips - {a} * {b}) / trips / trips / {scale[a] * scale[b]} AS {a}_{b}" for a, b in _PAIRS
     ]
     return sums.selectExpr("service_type", "is_training", f"struct(trips, {', '.join(means + covariances)}) AS moments")

@@ -38,6 +38,11 @@ def calendar_part(column: str, part: str) -> Column:
     return F.expr(f"CAST(extract({part} FROM {quoted(column)}) AS BIGINT)")
 
 
+def time_with_microseconds(column: str) -> Column:
+    """A time written as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
+    return F.expr(f"rpad(substring_index(CAST({quoted(column)} AS STRING) || '.', '.', 2), 26, '0')")
+
+
 def _elapsed(start: str, end: str, unit: str) -> Column:
     return F.expr(f"({end} - {start}) DIV {unit}")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.feeds import TIME
-from cabstand.functions.json_values import json_kind, snake_case
+from cabstand.functions.json_values import json_kind, json_scalar, snake_case
 from cabstand.functions.parsing import parse_text
 from cabstand.storage.scratch import materialize
 from cabstand.storage.warehouse import Warehouse
@@ -83,11 +83,9 @@ def _object_at(path: Sequence[str]) -> Column:
 
 
 def _with_kinds(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Add ``<value>_text`` and ``<value>_kind`` for variant columns. Text that is a valid time is a ``time``."""
-    texts = {f"{value}_text": F.expr(f"try_cast({value} AS STRING)") for value in values}
-    kinds = {
-        f"{value}_kind": F.nvl2(parse_text(f"{value}_text", TIME), F.lit("time"), json_kind(value)) for value in values
-    }
+    """Add ``<value>_kind`` for variant columns. Text that is a valid time is of the kind ``time``."""
+    texts = {f"{name}_text": json_scalar(name, "string") for name in values}
+    kinds = {f"{name}_kind": F.nvl2(parse_text(f"{name}_text", TIME), F.lit("time"), json_kind(name)) for name in values}
     return rows.withColumns(texts).withColumns(kinds)
 
 

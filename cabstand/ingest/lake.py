@@ -15,8 +15,10 @@ from pyspark.sql.types import StructType
 from cabstand.feeds import FHV, YELLOW_PARQUET, Feed, ddl
 from cabstand.functions.times import date_of
 from cabstand.operators.frames import literal_rows
+from cabstand.operators.spread import with_places
 from cabstand.sources.csv_lines import SPLIT_BYTES, parse_lines, read_data_lines, read_lines
 from cabstand.sources.monthly_files import Month, file_name, find_files, month_range, source_file_name
+from cabstand.storage.scratch import materialize
 from cabstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -85,10 +87,11 @@ def store_fhv_year(warehouse: Warehouse, lake: str, year: int) -> tuple[DataFram
         pattern, schema = _landed(lake, FHV, f"{year:04d}-*", "csv"), StructType.fromDDL(ddl(FHV.fields))
         parts = warehouse.external_table("fhv_landed", pattern, "csv", schema, _CSV_DIALECT).inputFiles()
     # The declared table pads short lines and hides empty ones, so its files are copied line by line.
-    lines = read_data_lines(spark, parts)
-    trips = parse_lines(lines, FHV.fields).where(f"field_count = {len(FHV.fields)}").select(*FHV.fields)
-    table = warehouse.table("fhv_trips", partition_by="pickup_date")
-    stored = table.replace(trips.withColumn("pickup_date", date_of("pickup_datetime")))
-    left_out = lines.count() - stored.count()
+    parsed = parse_lines(read_data_lines(spark, parts), FHV.fields)
+    lines = with_places(materialize(parsed.select(*FHV.fields, "field_count"), spark))
+    is_whole = F.col("field_count") == len(FHV.fields)
+    trips = lines.where(is_whole).drop("field_count").withColumn("pickup_date", date_of("pickup_datetime"))
+    stored = warehouse.table("fhv_trips", partition_by="pickup_date").replace(trips)
+    left_out = lines.where(~is_whole).count()
     logger.info("left out %d for-hire lines of %d", left_out, year)
     return stored, left_out

@@ -19,11 +19,12 @@ from cabstand.functions.keys import fingerprint
 from cabstand.functions.times import date_of, month_start
 from cabstand.ingest.lake import land_csv_months
 from cabstand.operators.frames import union_all
-from cabstand.operators.merge import CHUNK, new_rows, with_chunks
+from cabstand.operators.merge import new_rows
+from cabstand.operators.spread import PLACE, partition_counts, with_places
 from cabstand.sources.csv_lines import BAD_VALUE, SURPLUS_FIELDS, TOO_FEW_FIELDS, parse_lines, read_data_lines
 from cabstand.sources.monthly_files import Month, file_name, find_files, month_range
 from cabstand.storage.scratch import materialize
-from cabstand.storage.tables import Table, partition_values
+from cabstand.storage.tables import Table
 from cabstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -118,16 +119,17 @@ def load_files(
     """Parse the files of ``months`` once into scratch space, judge each, and merge those that pass."""
     files = find_files(warehouse.spark, folder, feed.service, months)
     lines = read_data_lines(warehouse.spark, files.values())
-    staged = with_chunks(materialize(_table_rows(parse_lines(lines, feed.fields), feed, rules), warehouse.spark))
+    staged = with_places(materialize(_table_rows(parse_lines(lines, feed.fields), feed, rules), warehouse.spark))
     table = rules.table(warehouse, feed)
-    table.create(_with_notes(staged.drop("problem", CHUNK).schema, feed), f"Raw {feed.service} taxi trips")
+    table.create(_with_notes(staged.drop("problem", PLACE).schema, feed), f"Raw {feed.service} taxi trips")
 
     outcomes = _judge(staged, files, feed, months, rules)
     passed = [file_name(feed.service, outcome.month) for outcome in outcomes if outcome.status == LOADED]
     if passed:
         batch = staged.where(F.col("filename").isin(passed)).drop("problem")
-        stored = _possible_matches(table, batch, feed)
-        table.append(new_rows(batch, stored, ["unique_row_id"], in_order_of="filename"))
+        if len(passed) > 1 or table.exists():
+            batch = new_rows(batch, _possible_matches(table, batch, feed), ["unique_row_id"], in_order_of="filename")
+        table.append(batch)
     return outcomes
 
 
@@ -184,7 +186,7 @@ def _possible_matches(table: Table, batch: DataFrame, feed: Feed) -> DataFrame:
         return table.read()
     period = _PERIODS[table.partition_by]
     periods = batch.select(F.coalesce(period(feed.pickup), period(feed.dropoff)).alias("period"))
-    return table.read_partitions(partition_values(periods, "period") | {None})
+    return table.read_partitions([*partition_counts(periods, "period"), None])
 
 
 def read_months(

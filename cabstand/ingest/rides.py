@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.feeds import TIME
-from cabstand.functions.json_values import json_kind, snake_case
-from cabstand.sources.json_records import with_typed_values
+from cabstand.functions.json_values import json_kind, json_scalar, snake_case
+from cabstand.functions.parsing import parse_text
 from cabstand.sources.pages import page_records, read_pages
 from cabstand.storage.warehouse import Warehouse
 
@@ -37,7 +37,9 @@ def typed_rides(pages: DataFrame, columns: Mapping[str, str] = RIDE_COLUMNS) ->
         {"names": F.transform(F.map_keys("fields"), snake_case), "values": F.map_values("fields")}
     )
     values = (f"get(values, int(array_position(names, '{name}')) - 1) AS {name}" for name in columns)
-    return with_typed_values(named.selectExpr("page_no", "record_no", *values), columns)
+    scalars = {name: json_scalar(name, "string" if kind == TIME else kind) for name, kind in columns.items()}
+    times = {name: parse_text(name, TIME) for name, kind in columns.items() if kind == TIME}
+    return named.selectExpr("page_no", "record_no", *values).withColumns(scalars).withColumns(times)
 
 
 def load_rides(warehouse: Warehouse, location: str, first_page: int = 1) -> DataFrame:

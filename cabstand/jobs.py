@@ -15,7 +15,7 @@ from cabstand.ingest import evolution, monthly, rides, to_database
 from cabstand.ingest.lake import land_csv_months, land_parquet_months, store_fhv_year, store_yellow_parquet
 from cabstand.maintenance import layout, merging
 from cabstand.models.zones import read_zone_lookup
-from cabstand.operators.merge import with_chunks
+from cabstand.operators.spread import with_places
 from cabstand.plans import end_to_end
 from cabstand.plans.build import build_models
 from cabstand.plans.refresh import refresh_revenue
@@ -137,7 +137,7 @@ def refresh(warehouse: Warehouse, batch: str, service: str, zone_file: str) -> D
 
 def merge(warehouse: Warehouse, batch: str, service: str, table: str) -> None:
     """Insert the rows of a Parquet batch of raw trips whose trip key a table lacks."""
-    rows = with_chunks(warehouse.spark.read.parquet(batch))
+    rows = with_places(warehouse.spark.read.parquet(batch))
     merging.merge_new_trips(merging.monthly_table(warehouse, table), rows, feed_of(service))
 
 

@@ -2,54 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.feeds import Feed
 from cabstand.functions.times import date_of
-from cabstand.operators.frames import literal_rows
-from cabstand.operators.lookups import broadcast_if_small, join_null_safe
+from cabstand.operators.spread import deal_to_files, partition_counts, with_places
 from cabstand.storage.scratch import materialize
-from cabstand.storage.tables import Table, partition_values
+from cabstand.storage.tables import Table
 
 ROWS_PER_FILE = 500_000
 
 
-def deal_to_tasks(parquet_rows: DataFrame, partition: str, files: Mapping[object, int]) -> DataFrame:
-    """Deal each partition's rows evenly to as many tasks of its own as it shall have ``files``.
+def write_clustered(table: Table, parquet_rows: DataFrame, time: str, cluster_by: str = "vendorid") -> DataFrame:
+    """Replace a table partitioned by the date of ``time``, ordering each file by a column, and read it back.
 
-    A row's task follows from its place in the file it was read from, so exact copies are spread too, and a
-    retried task deals as it did before.
-    """
-    first_tasks = accumulate(files.values(), initial=0)
-    plan = literal_rows(
-        parquet_rows.sparkSession,
-        [(value, count, first) for (value, count), first in zip(files.items(), first_tasks)],
-        {partition: dict(parquet_rows.dtypes)[partition], "_files": "int", "_first_task": "int"},
-    )
-    placed = parquet_rows.withColumn("_place", F.expr("xxhash64(_metadata.file_path, _metadata.row_index)"))
-    return (
-        join_null_safe(placed, broadcast_if_small(plan), [partition])
-        .repartitionById(max(sum(files.values()), 1), F.expr("int(_first_task + pmod(_place, _files))"))
-        .select(*parquet_rows.columns)
-    )
-
-
-def write_clustered(table: Table, trips: DataFrame, feed: Feed) -> DataFrame:
-    """Replace a table partitioned by ``pickup_date``, ordering each file by vendor, and read it back.
-
-    A query on dates then opens only their folders, and one on vendors skips by the files' statistics.
+    A query on dates then opens only their folders, and one on that column skips by the files' statistics.
     """
-    return table.replace(trips.withColumn("pickup_date", date_of(feed.pickup)), sort_by=[feed.operator])
+    return table.replace(with_places(parquet_rows).withColumn(table.partition_by, date_of(time)), sort_by=[cluster_by])
 
 
 def write_even_files(table: Table, parquet_rows: DataFrame, files: int) -> DataFrame:
     """Replace a partitioned table so that each partition has ``files`` files of similar size, and read it back."""
-    wanted = dict.fromkeys(partition_values(parquet_rows, table.partition_by), files)
-    return table.replace(deal_to_tasks(parquet_rows, table.partition_by, wanted), balance=False)
+    wanted = dict.fromkeys(partition_counts(parquet_rows, table.partition_by), files)
+    return table.replace(deal_to_files(with_places(parquet_rows), table.partition_by, wanted), balance=False)
 
 
 def rows_per_file(stored: DataFrame, partition_by: str, *aggregates: Column) -> DataFrame:
@@ -74,5 +49,5 @@ def compact(table: Table, target_rows: int = ROWS_PER_FILE) -> DataFrame:
     sized = before.withColumn("needed", F.expr(f"ceil(row_count / {target_rows:d})"))
     needed = dict(sized.where("files > needed").select(partition, "needed").collect())
     if needed:
-        table.rewrite(deal_to_tasks(table.read_partitions(needed), partition, needed), balance=False)
+        table.rewrite(deal_to_files(with_places(table.read_partitions(needed)), partition, needed), balance=False)
     return before

@@ -6,14 +6,17 @@ others are neither read nor written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.feeds import TRIP_KEY, Feed
 from cabstand.functions.times import month_start
 from cabstand.operators.frames import union_all
-from cabstand.operators.merge import CHUNK, new_rows
-from cabstand.storage.tables import Table, partition_values
+from cabstand.operators.merge import new_rows, staged
+from cabstand.operators.spread import PLACE, partition_counts
+from cabstand.storage.tables import Table
 from cabstand.storage.warehouse import Warehouse
 
 PICKUP_MONTH = "pickup_month"
@@ -33,8 +36,8 @@ def with_pickup_month(trips: DataFrame, pickup: str = "pickup_datetime") -> Data
 
 
 def _touched_rows(table: Table, batch: DataFrame) -> DataFrame:
-    table.create(batch.drop(CHUNK).schema)
-    return table.read_partitions(partition_values(batch, PICKUP_MONTH) if table.exists() else [])
+    table.create(batch.drop(PLACE).schema)
+    return table.read_partitions(partition_counts(batch, PICKUP_MONTH) if table.exists() else [])
 
 
 def merge_new_trips(table: Table, batch: DataFrame, feed: Feed, file_by_file: bool = False) -> None:
@@ -42,9 +45,18 @@ def merge_new_trips(table: Table, batch: DataFrame, feed: Feed, file_by_file: bo
 
     New rows that share a key all go in. With ``file_by_file``, only those of the first file that holds it do.
     """
-    batch = with_pickup_month(batch, feed.pickup)
+    batch = with_pickup_month(staged(batch), feed.pickup)
     stored = _touched_rows(table, batch)
-    table.append(new_rows(batch, stored, feed.trip_key, in_order_of="filename" if file_by_file else None))
+    if file_by_file or table.exists():
+        batch = new_rows(batch, stored, feed.trip_key, in_order_of="filename" if file_by_file else None)
+    table.append(batch)
+
+
+def upsert(table: Table, batch: DataFrame, best_per_key: Callable[[DataFrame], DataFrame]) -> None:
+    """Let a batch compete with the stored rows of its months, and store what ``best_per_key`` keeps of both."""
+    winners = best_per_key(union_all([batch, _touched_rows(table, batch)]).drop(PICKUP_MONTH))
+    store = table.rewrite if table.exists() else table.append
+    store(with_pickup_month(winners).select(*batch.columns))
 
 
 def upsert_corrections(table: Table, batch: DataFrame, feed: Feed) -> None:
@@ -53,14 +65,14 @@ def upsert_corrections(table: Table, batch: DataFrame, feed: Feed) -> None:
     The stored row competes with the batch's on equal terms, so batches may come in any order and repeatedly.
     """
     amounts = ("fare_amount", "tip_amount", "total_amount")
-    versions = with_pickup_month(
-        feed.without_prefix(batch).selectExpr(*TRIP_KEY, *amounts, "filename", "filename AS first_file")
-    )
-    # The pickup time leads the grouping because this aggregate sorts, which is fastest on a key that rarely repeats.
-    current = (
-        union_all([versions, _touched_rows(table, versions)])
-        .groupBy("pickup_datetime", *(name for name in TRIP_KEY if name != "pickup_datetime"))
+    versions = feed.without_prefix(batch).selectExpr(*TRIP_KEY, *amounts, "filename", "filename AS first_file")
+    upsert(table, with_pickup_month(versions), _current_versions)
+
+
+def _current_versions(versions: DataFrame) -> DataFrame:
+    # This aggregate sorts by its keys, which is fastest if the leading one rarely repeats.
+    return (
+        versions.groupBy("pickup_datetime", *(name for name in TRIP_KEY if name != "pickup_datetime"))
         .agg(F.max(F.struct(*_VERSION)).alias("version"), F.min("first_file").alias("first_file"))
         .select(*TRIP_KEY, "version.*", "first_file")
     )
-    table.rewrite(with_pickup_month(current).select(*versions.columns))

@@ -20,7 +20,7 @@ _DESCRIBED_TABLES = ("green_trips", "yellow_trips", "fhv_trips", "yellow_parquet
 def write_clustered_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the yellow Parquet feed by pickup date and vendor, and summarize each date and vendor as stored."""
     table = (warehouse or Warehouse.scratch(spark)).table("yellow_clustered", partition_by="pickup_date")
-    stored = write_clustered(table, read_table(spark, data_dir, "yellow_parquet_trips"), YELLOW_PARQUET)
+    stored = write_clustered(table, read_table(spark, data_dir, "yellow_parquet_trips"), YELLOW_PARQUET.pickup)
     return stored.groupBy("pickup_date", "vendorid").agg(
         F.count("*").alias("trips"),
         F.min(YELLOW_PARQUET.dropoff).alias("first_dropoff"),

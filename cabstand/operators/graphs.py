@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import union_all
-from cabstand.operators.lookups import broadcast_if_small
+from cabstand.operators.lookups import broadcast_if_small, is_small
+from cabstand.session import parallelism, tuned
 from cabstand.storage.scratch import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 8
+_TASKS_FOR_A_SMALL_GRAPH = 8
+
+
+def _tuned_for(edges: DataFrame) -> AbstractContextManager:
+    """On a small graph, scheduling and re-planning each of the many stages would take longer than the work."""
+    spark = edges.sparkSession
+    tasks = min(parallelism(spark), _TASKS_FOR_A_SMALL_GRAPH)
+    lean = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
+    return tuned(spark, lean if is_small(edges) else {})
 
 
 def visit_shares(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -29,13 +41,13 @@ def visit_shares(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tole
     arrival = F.expr("target AS id")
     inflows = [F.expr(f"sum({name} * chance) AS {name}") for name in ("share", "earlier_share")]
     moved = 1.0
-    while moved >= tolerance:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            walk = walk.join(lookup, leaves).groupBy(arrival).agg(*inflows)
-        walk = checkpoint(walk)
-        moved, at_nodes = walk.selectExpr(
-            "sum(abs(share - earlier_share))", "sum(share) FILTER (WHERE id IS NOT NULL)"
-        ).first()
+    with _tuned_for(moves):
+        while moved >= tolerance:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                walk = walk.join(lookup, leaves).groupBy(arrival).agg(*inflows)
+            walk = checkpoint(walk)
+            totals = walk.selectExpr("sum(abs(share - earlier_share))", "sum(share) FILTER (WHERE id IS NOT NULL)")
+            moved, at_nodes = totals.first()
     return walk.where("id IS NOT NULL").select("id", (F.col("share") / at_nodes).alias("share"))
 
 
@@ -66,11 +78,10 @@ def cheapest_paths(legs: DataFrame) -> DataFrame:
     onward = broadcast_if_small(legs).selectExpr("source AS target", "target AS next_target", "cost AS next_cost")
     paths = legs.selectExpr("source", "target", "cost", "true AS improved")
     best = [F.expr("min(cost) AS cost"), F.expr("coalesce(min(cost) < min(known_cost), true) AS improved")]
-    while not (frontier := paths.where("improved")).isEmpty():
-        extended = frontier.join(onward, "target").where("source <> next_target")
-        candidates = extended.selectExpr(
-            "source", "next_target AS target", "cost + next_cost AS cost", "NULL AS known_cost"
-        )
-        known = paths.selectExpr("source", "target", "cost", "cost AS known_cost")
-        paths = checkpoint(known.union(candidates).groupBy("source", "target").agg(*best))
+    with _tuned_for(legs):
+        while (frontier := paths.where("improved")).count():
+            extended = frontier.join(onward, "target").where("source <> next_target")
+            candidates = extended.selectExpr("source", "next_target", "cost + next_cost", "NULL")
+            known = paths.selectExpr("source", "target", "cost", "cost AS known_cost")
+            paths = checkpoint(known.union(candidates).groupBy("source", "target").agg(*best))
     return paths.drop("improved")

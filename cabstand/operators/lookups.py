@@ -17,12 +17,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether every executor can hold a copy."""
+    return estimated_bytes(rows) <= limit_bytes
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a lookup for broadcast if it is small.
 
     A larger one is left to a shuffle join, in which adaptive execution splits oversized partitions.
     """
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= limit_bytes else lookup
+    return F.broadcast(lookup) if is_small(lookup, limit_bytes) else lookup
 
 
 def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,21 +9,12 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.frames import union_all
 from cabstand.operators.lookups import broadcast_if_small, join_null_safe
+from cabstand.operators.spread import PLACE, with_places
 from cabstand.storage.scratch import materialize
 
-CHUNK = "_chunk"
 _ROWS_PER_CHUNK = 100_000
 
 
-def with_chunks(parquet_rows: DataFrame) -> DataFrame:
-    """Tag rows read from Parquet with the stretch of their file that holds them.
-
-    The tag is the same in every scan and retry, and it tells even exact copies apart.
-    """
-    stretch = F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index DIV {_ROWS_PER_CHUNK})")
-    return parquet_rows.withColumn(CHUNK, stretch)
-
-
 def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], in_order_of: str | None = None) -> DataFrame:
     """The rows of ``batch`` whose key ``stored`` lacks, null being equal to null.
 
@@ -31,16 +22,20 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], in_order_o
     column without nulls such as the file name, the outcome is that of one merge per value in ascending
     order, so a key's rows come from the first file that holds it.
 
-    Only keys are shuffled to decide this, one per chunk in which they occur. The refused ones are then
-    joined back by key and chunk, so the copies of a very common key never meet in one task. A batch that
-    has not been through ``with_chunks`` is first written to scratch space, since it is read twice.
+    The batch must have been through ``with_places`` or ``staged``. Only keys are shuffled to decide which
+    rows are new, one per chunk of the batch in which they occur. The refused ones are then joined back by
+    key and chunk, so the copies of a very common key never meet in one task.
     """
-    if CHUNK not in batch.columns:
-        batch = with_chunks(materialize(batch))
-    batch = batch.withColumn("_turn", F.col(in_order_of) if in_order_of else F.lit(1))
-    claim = [*key, "_turn", CHUNK]
+    turn = F.col(in_order_of) if in_order_of else F.lit(1)
+    batch = batch.withColumns({"_turn": turn, "_chunk": F.expr(f"{PLACE} DIV {_ROWS_PER_CHUNK}")})
+    claim = [*key, "_turn", "_chunk"]
     # Stored keys have a null turn, which sorts before every turn of the batch.
     claims = union_all([batch.select(*claim), stored.select(*key)], fill_missing=True).distinct()
-    place = F.dense_rank().over(Window.partitionBy(*key).orderBy(F.asc_nulls_first("_turn")))
-    refused = materialize(claims.withColumn("_place", place).where("_place > 1").select(*claim))
-    return join_null_safe(batch, broadcast_if_small(refused), claim, "left_anti").drop("_turn", CHUNK)
+    rank = F.dense_rank().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(F.asc_nulls_first("_turn")))
+    refused = materialize(claims.withColumn("_rank", rank).where("_rank > 1").select(*claim))
+    return join_null_safe(batch, broadcast_if_small(refused), claim, "left_anti").drop("_turn", "_chunk")
+
+
+def staged(batch: DataFrame) -> DataFrame:
+    """A batch that can be read several times with the same rows in the same places; copied only if need be."""
+    return batch if PLACE in batch.columns else with_places(materialize(batch))

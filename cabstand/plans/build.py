@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.feeds import FHV, GREEN, YELLOW, Feed
 from cabstand.models import marts
@@ -14,7 +15,7 @@ from cabstand.models.facts import fhv_facts, trip_facts
 from cabstand.models.staging import stage_taxi, staging_view
 from cabstand.models.zones import zone_dimension
 from cabstand.operators.frames import literal_rows, union_all
-from cabstand.quality.checks import ERROR
+from cabstand.quality.checks import ERROR, WARN
 from cabstand.quality.staged_feeds import CHECKED_COLUMNS, quality_report
 from cabstand.storage.warehouse import Warehouse
 
@@ -74,43 +75,37 @@ def build_models(
     built = {name: staging_view(raw[feed], feed, test_run) for name, feed in VIEWS.items() if name in wanted}
     built["zone_lookup"] = warehouse.table("zone_lookup").replace(zones)
 
-    # The same rows as the taxi views, but without the columns that checks and counts do not look at.
-    narrow = {
-        name: built[name] if test_run else stage_taxi(raw[feed], feed, CHECKED_COLUMNS)
+    # Outside a test run, a view's rows can be staged without the columns that no check looks at.
+    checked = {
+        feed: built[name] if test_run else stage_taxi(raw[feed], feed, CHECKED_COLUMNS)
         for name, feed in VIEWS.items()
         if name in wanted and feed is not FHV
     }
-    blocked = _views_in_error(warehouse, narrow, built["zone_lookup"])
+    checks = _run_checks(warehouse, checked, built["zone_lookup"]) if checked else []
+    blocked = {check.model for check in checks if check.status == ERROR}
 
-    skipped = []
     for name, model in TABLES.items():
-        if name not in wanted:
-            continue
-        if blocked.intersection(model.parents):
+        if name in wanted and blocked.intersection(model.parents):
             blocked.add(name)
-            skipped.append((name, "table", "skipped", None))
-        else:
+        elif name in wanted:
             built[name] = warehouse.table(name).replace(model.compute(*(built[parent] for parent in model.parents)))
 
-    counts = [
-        rows.selectExpr(
-            f"'{name}' AS model",
-            f"'{'view' if name in VIEWS else 'table'}' AS kind",
-            "'built' AS status",
-            "count(*) AS row_count",
-        )
-        for name, rows in (built | narrow).items()
-        if name != "zone_lookup"
-    ]
-    return union_all([*counts, literal_rows(warehouse.spark, skipped, _SUMMARY)])
-
-
-def _views_in_error(warehouse: Warehouse, staged: Mapping[str, DataFrame], zones: DataFrame) -> set[str]:
-    if not staged:
-        return set()
-    report = quality_report({VIEWS[name]: rows for name, rows in staged.items()}, zones)
-    failed = warehouse.table("quality_report").replace(report).where("status <> 'pass'").collect()
-    for check in failed:
-        level = logging.ERROR if check.status == ERROR else logging.WARNING
-        logger.log(level, "%s fails %s %d times", check.model, check.check_name, check.failures)
-    return {check.model for check in failed if check.status == ERROR}
+    known_counts = {check.model: check.rows_checked for check in checks}
+    names = [name for name in (*VIEWS, *TABLES) if name in wanted]
+    return union_all(_summary(warehouse.spark, name, built.get(name), known_counts.get(name)) for name in names)
+
+
+def _run_checks(warehouse: Warehouse, staged: Mapping[Feed, DataFrame], zones: DataFrame) -> list[Row]:
+    checks = warehouse.table("quality_report").replace(quality_report(staged, zones)).collect()
+    for check in checks:
+        level = {ERROR: logging.ERROR, WARN: logging.WARNING}.get(check.status, logging.INFO)
+        logger.log(level, "%s, %s: %d failures", check.model, check.check_name, check.failures)
+    return checks
+
+
+def _summary(spark: SparkSession, name: str, rows: DataFrame | None, known_count: int | None) -> DataFrame:
+    """A model's line of the outcome. Its ``rows`` are counted unless the checks did so, or it was skipped."""
+    labels = (name, "view" if name in VIEWS else "table", "skipped" if rows is None else "built")
+    if rows is None or known_count is not None:
+        return literal_rows(spark, [(*labels, known_count)], _SUMMARY)
+    return rows.select(*map(F.lit, labels), F.count("*")).toDF(*_SUMMARY)

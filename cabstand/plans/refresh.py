@@ -13,13 +13,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cabstand.feeds import TAXI_FEEDS, Feed
-from cabstand.maintenance.merging import PICKUP_MONTH, monthly_table, with_pickup_month
+from cabstand.maintenance.merging import PICKUP_MONTH, monthly_table, upsert, with_pickup_month
 from cabstand.models.facts import trip_facts
 from cabstand.models.marts import revenue_per_quarter, with_yearly_growth
-from cabstand.models.staging import conform_taxi, surviving_records
+from cabstand.models.staging import conform_taxi, surviving_records, with_location_ids
 from cabstand.operators.frames import literal_rows, union_all
 from cabstand.operators.lookups import join_null_safe
-from cabstand.storage.tables import Table, partition_values
+from cabstand.operators.spread import partition_counts
+from cabstand.storage.tables import Table
 from cabstand.storage.warehouse import Warehouse
 
 Months = set[date | None]
@@ -37,7 +38,7 @@ def refresh_revenue(warehouse: Warehouse, arrivals: Mapping[Feed, DataFrame], zo
 
     survivors = {feed: _survivors(warehouse, feed) for feed in TAXI_FEEDS}
     staged = {
-        feed: conform_taxi(table.read_partitions(months), feed)
+        feed: conform_taxi(with_location_ids(table.read_partitions(months)), feed)
         for feed, table in survivors.items()
         if feed in arrivals or table.exists()
     }
@@ -54,14 +55,8 @@ def _survivors(warehouse: Warehouse, feed: Feed) -> Table:
 
 def _update_survivors(table: Table, arrivals: DataFrame, feed: Feed) -> Months:
     records = with_pickup_month(feed.without_prefix(arrivals.select(*feed.raw_columns)))
-    months = partition_values(records, PICKUP_MONTH)
-    table.create(surviving_records(records, feed).schema)
-    if table.exists():
-        rivals = table.read_partitions(months).select(*records.columns)
-        table.rewrite(surviving_records(union_all([records, rivals]), feed))
-    else:
-        table.append(surviving_records(records, feed))
-    return months
+    upsert(table, records, lambda rivals: surviving_records(rivals, feed))
+    return set(partition_counts(records, PICKUP_MONTH))
 
 
 def _update_revenue(revenue: Table, facts: Table, months: Months) -> DataFrame:

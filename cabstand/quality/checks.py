@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.frames import literal_rows
 from cabstand.operators.lookups import broadcast_if_small
 
 WARN = "warn"
 ERROR = "error"
 
+_OUTCOME = "struct<check_name: string, severity: string, failures: bigint>"
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -26,8 +27,8 @@ class Check(ABC):
     _: KW_ONLY
     severity: str = WARN
 
-    # How many rows may hold a suspect value, and whether each row or each value then counts as a failure.
-    allowed_records: ClassVar[int] = 0
+    # Whether a suspect value fails only if it repeats, and whether each of its rows counts as a failure.
+    repeats_only: ClassVar[bool] = False
     counts_rows: ClassVar[bool] = False
 
     @abstractmethod
@@ -38,7 +39,7 @@ class Check(ABC):
 class Unique(Check):
     """No non-null value occurs twice."""
 
-    allowed_records = 1
+    repeats_only = True
 
     def mark(self, rows: DataFrame, suspect: str) -> DataFrame:
         return rows.withColumn(suspect, F.col(self.column).cast("string"))
@@ -79,12 +80,21 @@ class FoundIn(Check):
         return rows.join(keys, value == match, "left").withColumn(suspect, F.when(match.isNull(), value.cast("string")))
 
 
+class _EveryRow(Check):
+    """Holds every row suspect, so that the rows are counted in the pass that checks them."""
+
+    counts_rows = True
+
+    def mark(self, rows: DataFrame, suspect: str) -> DataFrame:
+        return rows.withColumn(suspect, F.lit(""))
+
+
 def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per ``check_name`` and ``bad_value``, with the number of ``records`` that hold it."""
     suspects = [f"_suspect_{number}" for number in range(len(checks))]
     for check, suspect in zip(checks, suspects):
         rows = check.mark(rows, suspect)
-    allowed = F.coalesce(*(F.when(F.col("check_name") == check.name, check.allowed_records) for check in checks))
+    repeats_only = F.col("check_name").isin([check.name for check in checks if check.repeats_only])
     return (
         rows.select(*suspects)
         .toDF(*(check.name for check in checks))
@@ -92,23 +102,24 @@ def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         .where("bad_value IS NOT NULL")
         .groupBy("check_name", "bad_value")
         .agg(F.count("*").alias("records"))
-        .where(F.col("records") > allowed)
+        .where(~repeats_only | (F.col("records") > 1))
     )
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, with its number of ``failures`` and a ``status``: ``pass``, or else its severity."""
-    declared = literal_rows(
-        rows.sparkSession,
-        [(check.name, check.severity, check.counts_rows) for check in checks],
-        {"check_name": "string", "severity": "string", "counts_rows": "boolean"},
-    )
-    found = violations(rows, checks).groupBy("check_name").agg(
-        F.sum("records").alias("bad_rows"), F.count("*").alias("bad_values")
-    )
-    return declared.join(found, "check_name", "left").selectExpr(
-        "check_name",
-        "severity",
-        "coalesce(if(counts_rows, bad_rows, bad_values), 0) AS failures",
-        "if(bad_rows IS NULL, 'pass', severity) AS status",
+    """One row per check: its ``failures``, a ``status`` of ``pass`` or else its severity, and the ``rows_checked``."""
+    every_row = _EveryRow("_every_row", "")
+
+    def failures(check: Check) -> Column:
+        counted = F.when(F.col("check_name") == check.name, F.col("records") if check.counts_rows else 1)
+        return F.coalesce(F.sum(counted), F.lit(0))
+
+    outcomes = [
+        F.struct(F.lit(check.name), F.lit(check.severity), failures(check)).cast(_OUTCOME) for check in checks
+    ]
+    return (
+        violations(rows, [*checks, every_row])
+        .agg(F.array(outcomes).alias("outcomes"), failures(every_row).alias("rows_checked"))
+        .selectExpr("inline(outcomes)", "rows_checked")
+        .selectExpr("check_name", "severity", "failures", "if(failures = 0, 'pass', severity) AS status", "rows_checked")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.feeds import CSV_FEEDS, TAXI_FEEDS
 from cabstand.models.inputs import read_staged_taxis, read_zones
-from cabstand.quality import raw_feeds, staged_feeds
+from cabstand.quality import amounts, raw_feeds, staged_feeds
 from cabstand.quality.profile import profile_columns
 from cabstand.sources.datasets import read_feeds
 
@@ -16,7 +16,7 @@ from cabstand.sources.datasets import read_feeds
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten declared checks on the staged taxi feeds, with their failures and severity."""
     staged = read_staged_taxis(spark, data_dir, *staged_feeds.CHECKED_COLUMNS)
-    return staged_feeds.quality_report(staged, read_zones(spark, data_dir))
+    return staged_feeds.quality_report(staged, read_zones(spark, data_dir)).drop("rows_checked")
 
 
 def check_unique_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,18 @@ def daily_trip_calendar(
     """Taxi trips on every day of a period, days without any included."""
     raw = read_feeds(spark, data_dir, TAXI_FEEDS)
     return raw_feeds.daily_trip_calendar(raw, date.fromisoformat(first), date.fromisoformat(last))
+
+
+def check_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxi records of each file and vendor whose total is not the sum of its parts."""
+    return amounts.unbalanced_totals(read_feeds(spark, data_dir, TAXI_FEEDS))
+
+
+def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's taxi refunds, and how many of them cancel a recorded charge."""
+    return amounts.matched_refunds(read_feeds(spark, data_dir, TAXI_FEEDS))
+
+
+def resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each taxi file are new, sent again unchanged, or corrected."""
+    return amounts.resent_trips(read_feeds(spark, data_dir, TAXI_FEEDS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabstand.feeds import PAYMENT_TYPES, TRIP_KEY, Feed
 from cabstand.functions.parsing import text_id
-from cabstand.functions.times import date_of, month_start
+from cabstand.functions.times import date_of, month_start, time_with_microseconds
 from cabstand.models.staging import MOVEMENT_COLUMNS, stage_taxi
 from cabstand.models.zones import UNKNOWN_BOROUGH, with_zones
 from cabstand.operators.frames import literal_rows, union_all
@@ -30,7 +30,7 @@ DOCUMENTED_CODES = {
 }
 
 
-def _stacked(raw: RawFeeds, *columns: str) -> DataFrame:
+def stacked(raw: RawFeeds, *columns: str) -> DataFrame:
     """All feeds' rows, with their ``service`` and the named columns, among which may be ``operator_id``."""
     return union_all(
         feed.without_prefix(rows)
@@ -43,7 +43,7 @@ def _stacked(raw: RawFeeds, *columns: str) -> DataFrame:
 def repeated_trips(raw: RawFeeds) -> DataFrame:
     """The vendors and pickup times that occur more than once, and in how many files."""
     return (
-        _stacked(raw, "vendorid", "pickup_datetime", "filename")
+        stacked(raw, "vendorid", "pickup_datetime", "filename")
         .where("vendorid IS NOT NULL AND pickup_datetime IS NOT NULL")
         .groupBy("service", "vendorid", "pickup_datetime")
         .agg(F.count("*").alias("records"), F.count_distinct("filename").alias("source_files"))
@@ -56,7 +56,7 @@ def incomplete_trips(raw: RawFeeds) -> DataFrame:
     required = ("operator_id", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid")
     names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in required)
     return (
-        _stacked(raw, "filename", *required)
+        stacked(raw, "filename", *required)
         .where(" OR ".join(f"{name} IS NULL" for name in required))
         .withColumn("null_columns", F.expr(f"concat_ws(',', {names})"))
     )
@@ -65,7 +65,7 @@ def incomplete_trips(raw: RawFeeds) -> DataFrame:
 def unknown_locations(raw: RawFeeds, zones: DataFrame) -> DataFrame:
     """The location ids that the zone lookup lacks, per service and end of the trip."""
     spellings = (
-        _stacked(raw, "filename", "pulocationid AS pickup", "dolocationid AS dropoff")
+        stacked(raw, "filename", "pulocationid AS pickup", "dolocationid AS dropoff")
         .unpivot(["service", "filename"], ["pickup", "dropoff"], "trip_end", "written_id")
         .groupBy("service", "trip_end", "written_id", "filename")
         .count()
@@ -119,37 +119,37 @@ def reconcile_raw_to_facts(raw: RawFeeds, zones: DataFrame) -> DataFrame:
     )
 
 
-def _time_with_microseconds(column: str) -> str:
-    return f"rpad(if(contains(string({column}), '.'), string({column}), string({column}) || '.'), 26, '0')"
-
-
 def compare_trip_keys(raw: RawFeeds) -> DataFrame:
     """How many distinct trips the keys of two, five and seven fields see, and the five joined as one text.
 
-    Each count is taken from the distinct values of the next finer key, so the feeds are read once.
+    The three long keys are counted in one chain, each from the distinct values of the next finer one.
     """
-    sevens = _stacked(raw, *TRIP_KEY, "trip_distance", "fare_amount")
-    fives = (
+    sevens = stacked(raw, *TRIP_KEY, "trip_distance", "fare_amount")
+    times = [time_with_microseconds(name) for name in ("pickup_datetime", "dropoff_datetime")]
+    counts = (
         sevens.groupBy(*sevens.columns)
         .count()
         .groupBy("service", *TRIP_KEY)
         .agg(F.sum("count").alias("records"), F.count("*").alias("sevens"))
+        .withColumn("joined", F.concat_ws("", "vendorid", *times, "pulocationid", "dolocationid"))
+        .groupBy("service", "joined")
+        .agg(F.sum("records").alias("records"), F.sum("sevens").alias("sevens"), F.count("*").alias("fives"))
+        .selectExpr("service", "records", "fives", "sevens", "1 AS joined")
     )
-    times = ", ".join(map(_time_with_microseconds, ("pickup_datetime", "dropoff_datetime")))
-    counts = fives.groupBy("service").agg(
-        F.expr("sum(records) AS raw_rows"),
-        F.expr("count(DISTINCT struct(vendorid, pickup_datetime)) AS keys_of_two"),
-        F.expr("count(*) AS keys_of_five"),
-        F.expr("sum(sevens) AS keys_of_seven"),
-        F.expr(f"count(DISTINCT concat_ws('', vendorid, {times}, pulocationid, dolocationid)) AS joined_keys_of_five"),
-    )
+    twos = stacked(raw, "vendorid", "pickup_datetime").distinct().selectExpr("service", "1 AS twos")
     services = literal_rows(counts.sparkSession, [(feed.service,) for feed in raw], {"service": "string"})
-    return services.join(counts, "service", "left").fillna(0)
+    return (
+        union_all([counts, twos, services], fill_missing=True)
+        .groupBy("service")
+        .sum("records", "twos", "fives", "sevens", "joined")
+        .toDF("service", "raw_rows", "keys_of_two", "keys_of_five", "keys_of_seven", "joined_keys_of_five")
+        .fillna(0)
+    )
 
 
 def daily_trip_calendar(raw: RawFeeds, first: date, last: date) -> DataFrame:
     """Each service's pickups on every day of a period. Zeros reveal gaps in delivery."""
-    pickups = between_dates(_stacked(raw, "pickup_datetime"), "pickup_datetime", first, last)
+    pickups = between_dates(stacked(raw, "pickup_datetime"), "pickup_datetime", first, last)
     trips = pickups.select("service", date_of("pickup_datetime").alias("pickup_date"), F.lit(1).alias("trips"))
     empty_days = trips.sparkSession.range((last - first).days + 1).select(
         F.explode(F.lit([feed.service for feed in raw])).alias("service"),

@@ -119,3 +119,32 @@ FROM (SELECT unnest(['green', 'yellow']) AS service, CAST(day AS DATE) AS pickup
       FROM generate_series(DATE '2019-01-01', DATE '2021-07-31', INTERVAL 1 DAY) days(day))
 LEFT JOIN (SELECT *, CAST(pickup_datetime AS DATE) AS pickup_date FROM ({_RAW_TAXIS})) USING (service, pickup_date)
 GROUP BY ALL"""
+
+UNBALANCED_TOTALS_SQL = f"""
+SELECT service, filename, vendorid, count(*) AS records, count(*) FILTER (total_amount > parts) AS above_parts,
+       count(*) FILTER (total_amount < parts) AS below_parts,
+       CAST(coalesce(sum(total_amount - parts), 0) AS DECIMAL(28, 2)) AS net_difference
+FROM (SELECT *, list_sum([0, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge,
+                          congestion_surcharge]) AS parts
+      FROM ({_RAW_TAXIS}))
+GROUP BY ALL"""
+
+_TRIP = "service, vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid"
+
+MATCHED_REFUNDS_SQL = f"""
+SELECT service, {month_of()} AS pickup_month, count(*) AS refunds, count(*) FILTER (has_charge) AS matched_refunds,
+       CAST(-sum(total_amount) AS DECIMAL(28, 2)) AS refunded_amount,
+       CAST(-sum(if(has_charge, total_amount, 0)) AS DECIMAL(28, 2)) AS matched_amount
+FROM (SELECT *, row_number() OVER (PARTITION BY {_TRIP}, total_amount)
+                <= count(*) FILTER (total_amount > 0) OVER (PARTITION BY {_TRIP}, abs(total_amount)) AS has_charge
+      FROM ({_RAW_TAXIS}))
+WHERE total_amount < 0 GROUP BY ALL"""
+
+RESENT_TRIPS_SQL = f"""
+WITH versions AS (SELECT {_TRIP}, filename, max(total_amount) AS total FROM ({_RAW_TAXIS}) GROUP BY ALL),
+linked AS (SELECT *, lag([total]) OVER (PARTITION BY {_TRIP} ORDER BY filename) AS previous FROM versions)
+SELECT service, filename, count(*) - count(previous) AS new_trips,
+       count(previous) FILTER (previous[1] IS NOT DISTINCT FROM total) AS unchanged_trips,
+       count(previous) FILTER (previous[1] IS DISTINCT FROM total) AS corrected_trips,
+       CAST(coalesce(sum(total - previous[1]), 0) AS DECIMAL(28, 2)) AS corrected_by
+FROM linked GROUP BY ALL"""

@@ -8,8 +8,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.feeds import GREEN, YELLOW, YELLOW_PARQUET
-from cabstand.functions.times import date_of
 from cabstand.ingest.rides import typed_rides
+from cabstand.maintenance.layout import write_clustered
 from cabstand.models import queries as models
 from cabstand.models.inputs import read_all_facts, read_fhv_facts, read_taxi_facts, read_zones
 from cabstand.models.marts import FARE_COLUMNS, monthly_fare_percentiles, quarterly_revenue, route_travel_time_p90
@@ -90,7 +90,7 @@ def active_vendors(
     trips = _newer_yellow(spark, data_dir)
     if partitioned:
         copy = (warehouse or Warehouse.scratch(spark)).table("yellow_by_dropoff_date", partition_by="dropoff_date")
-        trips = copy.replace(trips.withColumn("dropoff_date", date_of("dropoff_datetime")), sort_by=["vendorid"])
+        trips = write_clustered(copy, trips, "dropoff_datetime")
     return raw_trips.active_vendors(trips, datetime.fromisoformat(first), datetime.fromisoformat(last))
 
 

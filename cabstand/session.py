@@ -53,7 +53,7 @@ def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     """A session on the same cluster and catalog, with the caller's settings overlaid by ``settings``."""
     side = spark.newSession()
     for key, value in spark.conf.getAll.items():
-        if side.conf.get(key, None) != value:
+        if side.conf.get(key, None) != value and (side.conf.isModifiable(key) or not key.startswith("spark.")):
             side.conf.set(key, value)
     for key, value in settings.items():
         side.conf.set(key, str(value))

@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.names import quoted
+from cabstand.operators.spread import PLACE, partition_counts, spread_evenly
 from cabstand.session import parallelism, side_session, tuned
 from cabstand.storage.files import FileSystem
 from cabstand.storage.journal import Journal
@@ -116,18 +116,26 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame, values: Iterable[date | None]) -> None:
         """Make ``rows`` the contents of the listed partitions, emptying those that get none.
 
-        Nothing is staged, so this is for rows that a rerun can derive again from other tables.
+        Nothing is staged or shuffled, so this is for rows derived from another table with the same partitions.
         """
         self._journal.recover()
-        self._write(self._balanced(rows), self.path)
-        for emptied in set(values) - partition_values(rows, self.partition_by):
+        self._write(rows, self.path)
+        for emptied in set(values).difference(partition_counts(rows, self.partition_by)):
             folder = f"{self.path}/{self.partition_by}={emptied or _NULL_PARTITION}"
             rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
         self._refresh_catalog()
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, so that it gets few files; Spark splits the large ones again."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        """Gather each partition's rows so that it gets few files, without leaving a large one to one task.
+
+        Spark's own rebalancing goes by compressed bytes and so overlooks masses of exact copies. Rows that may
+        hold those come ``with_places`` and are dealt by count.
+        """
+        if not self.partition_by:
+            return rows.drop(PLACE)
+        if PLACE in rows.columns:
+            return spread_evenly(rows, self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         with tuned(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
@@ -161,8 +169,3 @@ class Table:
             if self.partition_by:
                 self.spark.catalog.recoverPartitions(self.name)
             self.spark.catalog.refreshTable(self.name)
-
-
-def partition_values(rows: DataFrame, column: str) -> set:
-    """The distinct days, months or monthly files in a column. The calendar bounds their number."""
-    return {row[0] for row in rows.select(F.col(column)).distinct().collect()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.feeds import Feed, ddl
 from cabstand.maintenance.merging import merge_new_trips, monthly_table, with_pickup_month
-from cabstand.operators.merge import CHUNK, with_chunks
+from cabstand.operators.spread import PLACE, with_places
 from cabstand.sources.monthly_files import source_file_name
 from cabstand.storage.warehouse import Warehouse
 from cabstand.streaming.runner import batch_label, checkpoint_of, run_stream
@@ -25,10 +25,10 @@ def watch_monthly_files(warehouse: Warehouse, folder: str, feed: Feed, every: st
     their ``filename`` column or, lacking it, to their file. Returns, for every file so far, the rows seen and
     inserted and the amount that those charged.
     """
-    trips = with_chunks(stream_parquet(warehouse.spark, folder, ddl(feed.raw_columns)))
+    trips = with_places(stream_parquet(warehouse.spark, folder, ddl(feed.raw_columns)))
     trips = trips.withColumn("filename", F.coalesce("filename", source_file_name()))
     table = monthly_table(warehouse, f"{feed.service}_arrived_trips")
-    table.create(with_pickup_month(trips, feed.pickup).drop(CHUNK).schema)
+    table.create(with_pickup_month(trips, feed.pickup).drop(PLACE).schema)
     files = warehouse.table(f"{feed.service}_arrived_files")
     files.create(_rows_seen(trips).schema)
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.feeds import TIME
-from cabstand.functions.json_values import parse_whole
-from cabstand.functions.parsing import text_id
+from cabstand.feeds import TIME, ddl
+from cabstand.functions.json_values import json_scalar, parse_whole
+from cabstand.functions.parsing import parse_text, text_id
 from cabstand.functions.times import date_of, microseconds_between
 from cabstand.operators.frames import evaluate_once
 from cabstand.operators.percentiles import exact_percentiles
-from cabstand.sources.json_records import with_typed_values
+from cabstand.operators.sessions import sessionize
 from cabstand.storage.scratch import materialize
 
 # The fields of a message, spelt as on the wire, and the types they are read as.
@@ -26,6 +26,10 @@ MESSAGE_FIELDS = {
 }
 TRIP_COLUMNS = {name.lower(): data_type for name, data_type in MESSAGE_FIELDS.items()}
 
+_WIRE_TYPES = {name: "string" if data_type == TIME else data_type for name, data_type in MESSAGE_FIELDS.items()}
+_TYPED_RECORD = f"struct<{ddl(_WIRE_TYPES)}>"
+_LOOSE_RECORD = f"struct<{ddl(dict.fromkeys(MESSAGE_FIELDS, 'variant'))}>"
+
 # A message is timely if it reaches the topic at most this long after the drop-off.
 TIMELY_SECONDS = 3600
 _MICROSECONDS = 1_000_000
@@ -47,12 +51,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     encoded_twice = F.expr(r"""payload RLIKE r'\A\s*+"'""")
     unwrapped = F.when(encoded_twice, parse_whole("payload", "string")).otherwise(F.col("payload"))
-    record_type = f"struct<{', '.join(f'{name}: variant' for name in MESSAGE_FIELDS)}>"
-    records = evaluate_once(messages.withColumn("text", unwrapped), "record", parse_whole("text", record_type))
-    values = (f"record.{name} AS {name.lower()}" for name in MESSAGE_FIELDS)
-    return with_typed_values(
-        records.selectExpr(*messages.columns, "record IS NOT NULL AS readable", *values), TRIP_COLUMNS
-    )
+    records = evaluate_once(messages.withColumn("text", unwrapped), "typed", parse_whole("text", _TYPED_RECORD))
+    # One field of another kind spoils the typed record. Only those few are read again, field by field.
+    records = evaluate_once(records, "loose", F.when(F.isnull("typed"), parse_whole("text", _LOOSE_RECORD)))
+    records = records.selectExpr("*", *(f"loose.{name} AS {name.lower()}" for name in MESSAGE_FIELDS))
+    values = {
+        name.lower(): F.coalesce(f"typed.{name}", json_scalar(name.lower(), data_type))
+        for name, data_type in _WIRE_TYPES.items()
+    }
+    times = {name: parse_text(name, TIME) for name, data_type in TRIP_COLUMNS.items() if data_type == TIME}
+    readable = "typed IS NOT NULL OR loose IS NOT NULL AS readable"
+    return records.withColumns(values).withColumns(times).selectExpr(*messages.columns, readable, *TRIP_COLUMNS)
 
 
 def with_arrival(decoded: DataFrame) -> DataFrame:
@@ -76,3 +85,11 @@ def delay_report(messages: DataFrame) -> DataFrame:
     fractions = {"p50_delay": 0.5, "p95_delay": 0.95}
     days = exact_percentiles(arrivals, ["sent_date"], "delay", fractions, counts=counts, range_width=_MICROSECONDS)
     return days.withColumns({name: F.col(name) / _MICROSECONDS for name in fractions})
+
+
+def longest_sessions(messages: DataFrame, places: int = 10, gap_seconds: int = 300) -> DataFrame:
+    """The longest unbroken runs of drop-offs on one route, over all stored messages, however late they came."""
+    route = ["pulocationid", "dolocationid"]
+    sessions = sessionize(decode_messages(messages).dropna(subset=route), route, "lpep_dropoff_datetime", gap_seconds)
+    longest = sessions.orderBy(F.desc("events"), "first_time", *route).limit(places)
+    return longest.toDF(*route, "first_dropoff", "last_dropoff", "trips")

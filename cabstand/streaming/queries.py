@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.sources.datasets import read_table, table_path
 from cabstand.storage.warehouse import Warehouse
 from cabstand.streaming import consumers, publish
-from cabstand.streaming.messages import decode_messages, delay_report
+from cabstand.streaming.messages import decode_messages, delay_report, longest_sessions
 from cabstand.streaming.runner import checkpoint_of
 from cabstand.streaming.topics import FolderTopic
 
@@ -49,3 +49,8 @@ def stream_slow_trip_alerts(
 def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages reach the topic on each day, to choose how long streaming jobs should wait."""
     return delay_report(read_table(spark, data_dir, "trip_messages"))
+
+
+def longest_route_sessions(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The routes with the longest unbroken runs of trips in the stored messages."""
+    return longest_sessions(read_table(spark, data_dir, "trip_messages"), places)

@@ -35,3 +35,15 @@ SELECT CAST(sent_at AS DATE) AS sent_date, count(*) AS messages, count(*) FILTER
        quantile_cont(delay, 0.95) FILTER (delay >= 0) AS p95_delay
 FROM (SELECT *, (epoch_us(sent_at) - epoch_us(lpep_dropoff_datetime)) / 1e6 AS delay FROM ({DECODED_MESSAGES_SQL}))
 GROUP BY ALL"""
+
+LONGEST_ROUTE_SESSIONS_SQL = f"""
+WITH pauses AS (
+    SELECT pulocationid, dolocationid, lpep_dropoff_datetime AS ended,
+           ended > lag(ended) OVER (PARTITION BY pulocationid, dolocationid ORDER BY ended) + INTERVAL 5 MINUTE
+               AS paused
+    FROM ({DECODED_MESSAGES_SQL}) WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL AND ended IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY pulocationid, dolocationid ORDER BY ended) AS run FROM pauses)
+SELECT pulocationid, dolocationid, min(ended) AS first_dropoff, max(ended) AS last_dropoff, count(*) AS trips
+FROM numbered GROUP BY pulocationid, dolocationid, run
+ORDER BY trips DESC, first_dropoff, pulocationid, dolocationid LIMIT 10"""

@@ -86,9 +86,10 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         quoted = ['"a,""b"""' + sound[1:], '""' + sound[1:], 'a"b' + sound[1:], sound + '"5', sound + '"']
         odd_numbers = [sound.replace("7.5", text) for text in ("+7.", ".505", "-0.005", "007")]
         wide = [sound + ",", sound + ',"x,' + "long " * 2000 + '"']
+        impossible = ("02-29 10", "02-30 10", "04-31 10", "11-31 10", "13-01 10", "10-05 24", "10-5 10", "10-05T10")
         broken = ["", " ", sound[:-1], '"never, closed' + sound, ",".join(feed.fields)]
         broken += [sound.replace("7.5", text) for text in ("1e3", " 7", "NaN", "7.5.1", ".", "9" * 17)]
-        broken += [sound.replace("10-05 10", text) for text in ("02-30 10", "10-05 24", "10-5 10", "10-05T10")]
+        broken += [sound.replace("10-05 10", text) for text in impossible]
         files[file_name(feed.service, "2019-10")] += broken + wide + quoted + odd_numbers
         files[file_name(feed.service, "2019-12")] += wide
         files[file_name(feed.service, "2020-01")] += quoted + odd_numbers

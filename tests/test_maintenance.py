@@ -31,7 +31,7 @@ def test_clustered_files_are_sorted_and_a_date_filter_prunes_them(spark, warehou
     table = warehouse.table("clustered", partition_by="pickup_date")
     trips = read_table(spark, awkward_dir, "yellow_parquet_trips")
     for _ in range(2):
-        stored = layout.write_clustered(table, trips, YELLOW_PARQUET)
+        stored = layout.write_clustered(table, trips, YELLOW_PARQUET.pickup)
     assert stored.count() == trips.count()
     for path in stored.inputFiles():
         vendors = pq.ParquetFile(path.removeprefix("file://")).read(["vendorid"])[0].to_pylist()

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from cabstand.feeds import TIME
 from cabstand.operators.graphs import cheapest_paths, visit_shares
 from cabstand.operators.lookups import broadcast_if_small, join_null_safe
-from cabstand.operators.merge import CHUNK, new_rows, with_chunks
+from cabstand.operators.merge import new_rows, staged
 from cabstand.operators.percentiles import exact_percentiles
 from cabstand.operators.periods import between_dates, between_times
 from cabstand.operators.ranking import nth_per_group
 from cabstand.operators.sessions import sessionize
-from cabstand.session import tuned
+from cabstand.operators.spread import spread_evenly
+from cabstand.session import parallelism, tuned
 from cabstand.storage.scratch import materialize
 from tests.brute_force import all_cheapest_paths, page_rank
 from tests.support import assert_same_rows, frame, physical_plan, tuples
@@ -89,18 +90,26 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark):
 
 def test_new_rows_keep_repeats_and_take_null_as_a_key(spark):
     stored = frame(spark, KEYED, [(2, 0), (2, 0), (None, 0)])
-    batch = frame(spark, KEYED, [(2, 1), (None, 1), (7, 1), (7, 1), (7, 2), (8, 2)])
-    assert tuples(new_rows(batch, stored, ["k"])) == [(7, 1), (7, 1), (7, 2), (8, 2)]
-    assert tuples(new_rows(batch, stored, ["k"], in_order_of="v")) == [(7, 1), (7, 1), (8, 2)]
+    batch = staged(frame(spark, KEYED, [(2, 1), (None, 1), (7, 1), (7, 1), (7, 2), (8, 2)]))
+    assert tuples(new_rows(batch, stored, ["k"]), *KEYED) == [(7, 1), (7, 1), (7, 2), (8, 2)]
+    assert tuples(new_rows(batch, stored, ["k"], in_order_of="v"), *KEYED) == [(7, 1), (7, 1), (8, 2)]
 
 
-def test_copies_of_one_row_are_spread_over_chunks_and_all_kept_or_all_refused(spark):
-    copies = with_chunks(materialize(spark.range(250_000, numPartitions=1).selectExpr("1L AS k", "0L AS v")))
-    assert copies.select(CHUNK).distinct().count() == 3
+def test_copies_that_span_several_chunks_are_all_kept_or_all_refused(spark):
+    copies = staged(spark.range(250_000, numPartitions=1).selectExpr("1L AS k", "0L AS v"))
     assert new_rows(copies, frame(spark, KEYED, [(2, 0)]), ["k"]).count() == 250_000
     assert new_rows(copies, frame(spark, KEYED, [(1, 0)]), ["k"]).count() == 0
 
 
+def test_a_mass_of_copies_is_spread_over_the_tasks_while_small_partitions_stay_whole(spark):
+    total = 200_000 * parallelism(spark)
+    rows = staged(spark.range(total).selectExpr("if(id < 40, id % 4, NULL) AS k"))
+    shares = tuples(spread_evenly(rows, "k").groupBy("k", F.spark_partition_id()).count())
+    assert sum(count for *_, count in shares) == total
+    assert max(count for *_, count in shares) < 260_000
+    assert [key for key, *_ in shares if key is not None] == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize(
     "links",
     [

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import pytest
 
-from cabstand.quality import queries, sql
+from cabstand.feeds import GREEN
+from cabstand.quality import amounts, queries, sql
 from cabstand.quality.checks import ERROR, Accepted, FoundIn, NotNull, Unique, run_checks, violations
 from cabstand.quality.profile import profile_columns
-from tests.support import assert_matches_sql, frame, tuples, zones
+from tests.support import assert_matches_sql, frame, raw_trips, trip, tuples, zones
 
 
 @pytest.mark.parametrize(
@@ -20,6 +21,9 @@ from tests.support import assert_matches_sql, frame, tuples, zones
         (queries.compare_trip_keys, sql.TRIP_KEY_COMPARISON_SQL),
         (queries.profile_trip_columns, sql.TRIP_COLUMN_PROFILES_SQL),
         (queries.daily_trip_calendar, sql.DAILY_TRIP_CALENDAR_SQL),
+        (queries.check_amount_totals, sql.UNBALANCED_TOTALS_SQL),
+        (queries.match_refunds, sql.MATCHED_REFUNDS_SQL),
+        (queries.resent_trips, sql.RESENT_TRIPS_SQL),
     ],
 )
 def test_audit_matches_sql(spark, data_dir, query, statement):
@@ -55,5 +59,11 @@ def test_each_kind_of_check_finds_and_counts_its_violations(spark, checks):
 
 def test_an_empty_table_passes_every_check_and_still_has_a_profile(spark, checks):
     empty = frame(spark, {"id": "int"}, [])
-    assert tuples(run_checks(empty, checks), "failures", "status") == [(0, "pass")] * 4
+    assert tuples(run_checks(empty, checks), "failures", "status", "rows_checked") == [(0, "pass", 0)] * 4
     assert tuples(profile_columns({"empty": empty})) == [("empty", "id", 0, 0, None, None, None, None, None)]
+
+
+def test_each_charge_cancels_at_most_one_refund_of_its_size(spark):
+    records = [trip(GREEN, total_amount=total) for total in ("10", "-10", "-10", "7", "-8", "0", None)]
+    (month,) = tuples(amounts.matched_refunds({GREEN: raw_trips(spark, GREEN, *records)}))
+    assert month[2:] == (3, 1, 28, 10)

@@ -68,6 +68,7 @@ def forget_last_commit(checkpoint: str) -> None:
         (queries.stream_decode_messages, sql.DECODED_MESSAGES_SQL),
         (queries.stream_slow_trip_alerts, sql.SLOW_TRIP_ALERTS_SQL),
         (queries.message_delay_report, sql.MESSAGE_DELAYS_SQL),
+        (queries.longest_route_sessions, sql.LONGEST_ROUTE_SESSIONS_SQL),
     ],
 )
 def test_job_matches_sql(spark, data_dir, query, statement):

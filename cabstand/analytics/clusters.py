@@ -12,7 +12,7 @@ from cabstand.storage.scratch import materialize
 
 _HOURS = 24
 _SEEDS = range(20)
-_UNTIL_STABLE = {"tol": 0.0, "maxIter": 10_000}
+_UNTIL_STABLE = {"tol": 1e-12, "maxIter": 10_000}
 
 
 def demand_profiles(facts: DataFrame, min_trips: int = _HOURS) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cabstand.functions.times import calendar_part, seconds_between, wall_clock
 from cabstand.operators.frames import union_all
 from cabstand.operators.lookups import broadcast_if_small
-from cabstand.operators.percentiles import exact_percentiles
 from cabstand.storage.scratch import materialize
 from cabstand.storage.warehouse import Warehouse
 
@@ -109,11 +108,11 @@ def predict_durations(trips: DataFrame, model: DataFrame) -> DataFrame:
 
 def prediction_errors(scored: DataFrame, training: DataFrame) -> DataFrame:
     """The mean absolute error of the model and of a baseline, the training median per pair of boroughs."""
-    median = {"baseline_seconds": 0.5}
-    overall = exact_percentiles(training.withColumn("whole", F.lit(True)), ["whole"], "actual_seconds", median)
-    fallback = overall.agg(F.max("baseline_seconds")).first()[0]
-    medians = materialize(exact_percentiles(training, _BOROUGHS, "actual_seconds", median))
-    baseline = F.coalesce("baseline_seconds", F.lit(fallback))
+    # The durations are limited to three hours, so the built-in median has few distinct values to hold.
+    levels = training.groupingSets([_BOROUGHS, []], *_BOROUGHS)
+    medians = materialize(levels.agg(F.median("actual_seconds").alias("baseline_seconds")))
+    overall = medians.where("pickup_borough IS NULL").agg(F.max("baseline_seconds")).first()[0]
+    baseline = F.coalesce("baseline_seconds", F.lit(overall))
     return scored.join(broadcast_if_small(medians), list(_BOROUGHS), "left").agg(
         F.count("*").alias("test_rows"),
         F.expr("avg(abs(actual_seconds - predicted_seconds)) AS model_error"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cabstand.feeds import TIME
 from cabstand.functions.json_values import json_kind, json_scalar, snake_case
 from cabstand.functions.parsing import parse_text
-from cabstand.storage.scratch import materialize
+from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.warehouse import Warehouse
 
 # More fields than this mean that the source uses data as field names, which no table can follow.
@@ -42,6 +42,7 @@ class _Field:
     records: int
 
 
+@scratch_scope()
 def load_records(
     warehouse: Warehouse, name: str, records: DataFrame, key: Sequence[str], depth: int = 0
 ) -> dict[str, dict[str, str]]:
@@ -52,7 +53,7 @@ def load_records(
     records = materialize(records)
     fields = _discover(records)
     table = warehouse.table(name)
-    is_new = not table.exists()
+    is_new = not table.has_files()
     table.create(records.select(*key).schema if is_new else table.read().schema)
     stored = table.read()
     known = dict(stored.dtypes)

@@ -7,6 +7,7 @@ month again replaces its folder and no other.
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from cabstand.operators.frames import literal_rows
 from cabstand.operators.spread import with_places
 from cabstand.sources.csv_lines import SPLIT_BYTES, parse_lines, read_data_lines, read_lines
 from cabstand.sources.monthly_files import Month, file_name, find_files, month_range, source_file_name
-from cabstand.storage.scratch import materialize
+from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -76,6 +77,7 @@ def store_yellow_parquet(warehouse: Warehouse, lake: str) -> DataFrame:
     return warehouse.table("yellow_parquet").replace(landed)
 
 
+@scratch_scope()
 def store_fhv_year(warehouse: Warehouse, lake: str, year: int) -> tuple[DataFrame, int]:
     """Declare ``fhv_landed`` over a year's landed files, and copy it to ``fhv_trips``, partitioned by pickup date.
 
@@ -87,7 +89,7 @@ def store_fhv_year(warehouse: Warehouse, lake: str, year: int) -> tuple[DataFram
         pattern, schema = _landed(lake, FHV, f"{year:04d}-*", "csv"), StructType.fromDDL(ddl(FHV.fields))
         parts = warehouse.external_table("fhv_landed", pattern, "csv", schema, _CSV_DIALECT).inputFiles()
     # The declared table pads short lines and hides empty ones, so its files are copied line by line.
-    parsed = parse_lines(read_data_lines(spark, parts), FHV.fields)
+    parsed = parse_lines(read_data_lines(spark, map(unquote, parts)), FHV.fields)
     lines = with_places(materialize(parsed.select(*FHV.fields, "field_count"), spark))
     is_whole = F.col("field_count") == len(FHV.fields)
     trips = lines.where(is_whole).drop("field_count").withColumn("pickup_date", date_of("pickup_datetime"))

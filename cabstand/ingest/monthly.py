@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.feeds import AMOUNT, COLUMN_NOTES, TAXI_FEEDS, Feed, feed_of
+from cabstand.feeds import COLUMN_NOTES, TAXI_FEEDS, Feed, feed_of
 from cabstand.functions.keys import fingerprint
 from cabstand.functions.times import date_of, month_start
 from cabstand.ingest.lake import land_csv_months
@@ -23,7 +23,7 @@ from cabstand.operators.merge import new_rows
 from cabstand.operators.spread import PLACE, partition_counts, with_places
 from cabstand.sources.csv_lines import BAD_VALUE, SURPLUS_FIELDS, TOO_FEW_FIELDS, parse_lines, read_data_lines
 from cabstand.sources.monthly_files import Month, file_name, find_files, month_range
-from cabstand.storage.scratch import materialize
+from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.tables import Table
 from cabstand.storage.warehouse import Warehouse
 
@@ -44,7 +44,6 @@ class LoadRules:
     stop_at_failure: bool
     fingerprinted_amounts: tuple[str, ...]
     binary_fingerprint: bool
-    amount_type: str
     partition_by: str
 
     def table(self, warehouse: Warehouse, feed: Feed) -> Table:
@@ -59,7 +58,6 @@ STRICT = LoadRules(
     stop_at_failure=True,
     fingerprinted_amounts=("trip_distance", "fare_amount"),
     binary_fingerprint=False,
-    amount_type="double",
     partition_by="pickup_month",
 )
 
@@ -70,7 +68,6 @@ TOLERANT = LoadRules(
     stop_at_failure=False,
     fingerprinted_amounts=(),
     binary_fingerprint=True,
-    amount_type=AMOUNT,
     partition_by="pickup_date",
 )
 
@@ -113,6 +110,7 @@ def warehouse_load(
     return load_files(warehouse, lake, feed, months or landed, TOLERANT)
 
 
+@scratch_scope()
 def load_files(
     warehouse: Warehouse, folder: str, feed: Feed, months: list[Month], rules: LoadRules
 ) -> list[FileOutcome]:
@@ -127,7 +125,7 @@ def load_files(
     passed = [file_name(feed.service, outcome.month) for outcome in outcomes if outcome.status == LOADED]
     if passed:
         batch = staged.where(F.col("filename").isin(passed)).drop("problem")
-        if len(passed) > 1 or table.exists():
+        if len(passed) > 1 or table.has_files():
             batch = new_rows(batch, _possible_matches(table, batch, feed), ["unique_row_id"], in_order_of="filename")
         table.append(batch)
     return outcomes
@@ -139,11 +137,7 @@ def _table_rows(parsed: DataFrame, feed: Feed, rules: LoadRules) -> DataFrame:
         "unique_row_id": F.unhex(row_id) if rules.binary_fingerprint else row_id,
         rules.partition_by: _PERIODS[rules.partition_by](feed.pickup),
     }
-    fields = [
-        f"CAST({name} AS {rules.amount_type}) AS {name}" if data_type == AMOUNT else name
-        for name, data_type in feed.fields.items()
-    ]
-    return parsed.withColumns(added).selectExpr("unique_row_id", "filename", *fields, rules.partition_by, "problem")
+    return parsed.withColumns(added).selectExpr("unique_row_id", *feed.raw_columns, rules.partition_by, "problem")
 
 
 def _with_notes(schema: StructType, feed: Feed) -> StructType:
@@ -182,7 +176,7 @@ def _possible_matches(table: Table, batch: DataFrame, feed: Feed) -> DataFrame:
     They follow from the trips' own times, since files hold trips of other months too. A trip with only a
     drop-off time has the fingerprint of one with only that pickup time, so both places are searched.
     """
-    if not table.exists():
+    if not table.has_files():
         return table.read()
     period = _PERIODS[table.partition_by]
     periods = batch.select(F.coalesce(period(feed.pickup), period(feed.dropoff)).alias("period"))

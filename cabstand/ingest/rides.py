@@ -12,6 +12,7 @@ from cabstand.feeds import TIME
 from cabstand.functions.json_values import json_kind, json_scalar, snake_case
 from cabstand.functions.parsing import parse_text
 from cabstand.sources.pages import page_records, read_pages
+from cabstand.storage.scratch import scratch_scope
 from cabstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ def typed_rides(pages: DataFrame, columns: Mapping[str, str] = RIDE_COLUMNS) ->
     return named.selectExpr("page_no", "record_no", *values).withColumns(scalars).withColumns(times)
 
 
+@scratch_scope()
 def load_rides(warehouse: Warehouse, location: str, first_page: int = 1) -> DataFrame:
     """Replace the table ``rides`` from a paged source, and list the pages that gave none in ``unreadable_pages``."""
     pages = read_pages(warehouse.spark, location, first_page)

@@ -7,6 +7,7 @@ is there and end, unless ``every`` gives an interval such as ``"30 seconds"``.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from cabstand.operators.spread import with_places
 from cabstand.plans import end_to_end
 from cabstand.plans.build import build_models
 from cabstand.plans.refresh import refresh_revenue
+from cabstand.reports.facts import recent_trips
 from cabstand.sources.database import Database
 from cabstand.sources.monthly_files import file_name, month_range
 from cabstand.sources.pages import page_records, read_pages
@@ -111,7 +113,7 @@ def load_rides(warehouse: Warehouse, location: str, first_page: int = 1, evolve:
 def build(warehouse: Warehouse, zone_file: str, select: str | None = None, test_run: bool = False) -> DataFrame:
     """Build all models, or one with its ancestors, from the warehouse's raw tables."""
     tables = {feed: warehouse.table(f"{feed.service}_trips", partition_by="pickup_date") for feed in CSV_FEEDS}
-    raw = {feed: table.read() for feed, table in tables.items() if table.exists()}
+    raw = {feed: table.read() for feed, table in tables.items() if table.has_files()}
     summary = build_models(warehouse, raw, read_zone_lookup(warehouse.spark, zone_file), select, test_run)
     if skipped := summary.where("status = 'skipped'").collect():
         raise ChecksFailed(f"a data check failed, so these were skipped: {', '.join(row.model for row in skipped)}")
@@ -135,6 +137,11 @@ def refresh(warehouse: Warehouse, batch: str, service: str, zone_file: str) -> D
     return refresh_revenue(warehouse, arrived, read_zone_lookup(spark, zone_file))
 
 
+def recent(warehouse: Warehouse, days_back: int | None = None, as_of: str | None = None) -> DataFrame:
+    """Select the stored facts of the last days: as many as given, or as DAYS_BACK says, or 30."""
+    return recent_trips(warehouse.table("trip_facts").read(), days_back, date.fromisoformat(as_of) if as_of else None)
+
+
 def merge(warehouse: Warehouse, batch: str, service: str, table: str) -> None:
     """Insert the rows of a Parquet batch of raw trips whose trip key a table lacks."""
     rows = with_places(warehouse.spark.read.parquet(batch))
@@ -147,9 +154,9 @@ def upsert(warehouse: Warehouse, batch: str, service: str, table: str) -> None:
     merging.upsert_corrections(merging.monthly_table(warehouse, table), rows, feed_of(service, TAXI_FEEDS))
 
 
-def compact(warehouse: Warehouse, table: str, partition_by: str, rows_per_file: int = layout.ROWS_PER_FILE) -> None:
+def compact(warehouse: Warehouse, table: str, rows_per_file: int = layout.ROWS_PER_FILE) -> None:
     """Merge the small files of a partitioned table."""
-    layout.compact(warehouse.table(table, partition_by), rows_per_file)
+    layout.compact(warehouse.partitioned_table(table), rows_per_file)
 
 
 def publish(spark: SparkSession, green_trips: str, topic: str, checkpoint: str, every: str | None = None) -> None:
@@ -186,6 +193,16 @@ def drop_redeliveries(warehouse: Warehouse, topic: str, within_seconds: int = 36
     redeliveries.drop_redeliveries(messages, warehouse.table("first_deliveries"), within_seconds, every)
 
 
+def slow_trip_alerts(
+    warehouse: Warehouse, topic: str, green_trips: str, history_before: str, every: str | None = None
+) -> None:
+    """Append the messages whose trip was slower than nine in ten before a date to slow_trip_alerts."""
+    history = consumers.route_thresholds(warehouse.spark.read.parquet(green_trips), date.fromisoformat(history_before))
+    thresholds = warehouse.table("route_thresholds").replace(history)
+    messages = topic_at(topic).stream(warehouse.spark)
+    consumers.slow_trip_alerts(messages, thresholds, warehouse.table("slow_trip_alerts"), every)
+
+
 def watch(warehouse: Warehouse, folder: str, service: str, every: str | None = None) -> DataFrame:
     """Merge the new trips of each monthly Parquet file that appears in a folder."""
     return arrivals.watch_monthly_files(warehouse, folder, feed_of(service, TAXI_FEEDS), every)

@@ -16,6 +16,7 @@ from cabstand.functions.times import month_start
 from cabstand.operators.frames import union_all
 from cabstand.operators.merge import new_rows, staged
 from cabstand.operators.spread import PLACE, partition_counts
+from cabstand.storage.scratch import scratch_scope
 from cabstand.storage.tables import Table
 from cabstand.storage.warehouse import Warehouse
 
@@ -37,9 +38,10 @@ def with_pickup_month(trips: DataFrame, pickup: str = "pickup_datetime") -> Data
 
 def _touched_rows(table: Table, batch: DataFrame) -> DataFrame:
     table.create(batch.drop(PLACE).schema)
-    return table.read_partitions(partition_counts(batch, PICKUP_MONTH) if table.exists() else [])
+    return table.read_partitions(partition_counts(batch, PICKUP_MONTH) if table.has_files() else [])
 
 
+@scratch_scope()
 def merge_new_trips(table: Table, batch: DataFrame, feed: Feed, file_by_file: bool = False) -> None:
     """Insert the raw rows whose trip key the table lacks; nothing is updated or deleted.
 
@@ -47,7 +49,7 @@ def merge_new_trips(table: Table, batch: DataFrame, feed: Feed, file_by_file: bo
     """
     batch = with_pickup_month(staged(batch), feed.pickup)
     stored = _touched_rows(table, batch)
-    if file_by_file or table.exists():
+    if file_by_file or table.has_files():
         batch = new_rows(batch, stored, feed.trip_key, in_order_of="filename" if file_by_file else None)
     table.append(batch)
 
@@ -55,7 +57,7 @@ def merge_new_trips(table: Table, batch: DataFrame, feed: Feed, file_by_file: bo
 def upsert(table: Table, batch: DataFrame, best_per_key: Callable[[DataFrame], DataFrame]) -> None:
     """Let a batch compete with the stored rows of its months, and store what ``best_per_key`` keeps of both."""
     winners = best_per_key(union_all([batch, _touched_rows(table, batch)]).drop(PICKUP_MONTH))
-    store = table.rewrite if table.exists() else table.append
+    store = table.rewrite if table.has_files() else table.append
     store(with_pickup_month(winners).select(*batch.columns))
 
 

@@ -40,7 +40,7 @@ def refresh_revenue(warehouse: Warehouse, arrivals: Mapping[Feed, DataFrame], zo
     staged = {
         feed: conform_taxi(with_location_ids(table.read_partitions(months)), feed)
         for feed, table in survivors.items()
-        if feed in arrivals or table.exists()
+        if feed in arrivals or table.has_files()
     }
     new_facts = with_pickup_month(trip_facts(staged, zones))
     facts = monthly_table(warehouse, "trip_facts_by_month")

@@ -18,6 +18,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parsing twenty fields compiles to one method too long for the JVM to optimize. This has Spark split such methods.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""

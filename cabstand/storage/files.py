@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
@@ -25,17 +27,28 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is absent."""
         if not self.exists(folder):
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def holds_data(self, folder: str) -> bool:
+        """Whether a folder holds anything but markers and other hidden entries."""
+        entries = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+        return any(not entry.getPath().getName().startswith(_HIDDEN) for entry in entries)
+
+    def make_folder(self, path: str) -> None:
+        if not self._hadoop.mkdirs(self._path(path)):
+            raise OSError(f"cannot create {path}")
+
     def new_folder(self, parent: str, label: str) -> str:
         """Make a folder with a name that nothing else has, and return its path."""
         path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        if not self._hadoop.mkdirs(self._path(path)):
-            raise OSError(f"cannot create {path}")
+        self.make_folder(path)
         self._made.add(path)
         return path
 
@@ -50,7 +63,7 @@ class FileSystem:
                 raise OSError(f"cannot move {source} to {target}")
         elif self.is_folder(source):
             for name in self.names(source):
-                if not name.startswith(("_", ".")):
+                if not name.startswith(_HIDDEN):
                     self.move_into(f"{source}/{name}", f"{target}/{name}")
 
     def discard(self, path: str, at_exit: bool = False) -> None:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.session import SHORT_METHODS, tuned
 from cabstand.storage.files import FileSystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -24,14 +30,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared one. It is removed when the application ends."""
+    """A new, empty folder in the shared one.
+
+    It is removed at the end of the enclosing ``scratch_scope`` or, outside any, when the application ends.
+    """
     parent = shared_folder(spark)
     files = FileSystem(spark, parent)
     folder = files.new_folder(parent, label)
-    files.discard(folder, at_exit=True)
+    if (scope := _scope.get()) is None:
+        files.discard(folder, at_exit=True)
+    else:
+        scope.callback(files.discard, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken within a block or a decorated function, whose result must not need it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back from scratch space, in their own session or in ``spark``.
 
@@ -39,7 +59,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    with tuned(rows.sparkSession, SHORT_METHODS):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

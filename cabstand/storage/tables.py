@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.names import quoted
 from cabstand.operators.spread import PLACE, partition_counts, spread_evenly
-from cabstand.session import parallelism, side_session, tuned
+from cabstand.session import SHORT_METHODS, parallelism, side_session, tuned
 from cabstand.storage.files import FileSystem
 from cabstand.storage.journal import Journal
 
@@ -39,13 +39,14 @@ class Table:
         self.state_folder = state_folder
         self.partition_by = partition_by
         self._partition_columns = [partition_by] if partition_by else []
+        self._write_settings = SHORT_METHODS | (_SPREAD_SMALL_WRITES if partition_by else {})
         self._files = FileSystem(spark, path)
         self._journal = Journal(self._files, f"{state_folder}/journal", self._apply)
 
-    def exists(self) -> bool:
+    def has_files(self) -> bool:
         """Whether anything has been stored, in this session or an earlier one."""
         self._journal.recover()
-        return self._files.exists(self.path)
+        return self._files.holds_data(self.path)
 
     def create(self, schema: StructType, comment: str = "") -> None:
         """Register the table unless the catalog has it. Files already at its path become its rows."""
@@ -55,11 +56,12 @@ class Table:
         for field in schema:
             columns.add(field.name, field.dataType, metadata=field.metadata)
         layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        self._files.make_folder(self.path)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet {layout} LOCATION :path COMMENT :comment",
             args={"path": self.path, "comment": comment},
         )
-        if self.exists():
+        if self.has_files():
             self._refresh_catalog()
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
@@ -70,16 +72,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; rows appended later do not show in the result."""
-        if self.exists():
-            return self._read_folder(self.path)
-        return self.spark.table(self.name).limit(0)
+        self._journal.recover()
+        return self._scan(self.spark, self.path)
 
     def read_partitions(self, values: Iterable[date | None]) -> DataFrame:
-        """The rows of some partitions, without opening the files of the others."""
-        values = set(values)
-        dates = ", ".join(f"DATE '{value}'" for value in values - {None}) or "NULL"
-        nulls = f"{self.partition_by} IS NULL" if None in values else "false"
-        return self.read().where(f"{self.partition_by} IN ({dates}) OR {nulls}")
+        """The rows of some partitions. The files of the others are not even listed."""
+        self._journal.recover()
+        folders = [folder for folder in map(self._partition_folder, set(values)) if self._files.exists(folder)]
+        return self._scan(self.spark, *folders, basePath=self.path) if folders else self.read().limit(0)
 
     def replace(self, rows: DataFrame, sort_by: Sequence[str] = (), balance: bool = True) -> DataFrame:
         """Replace columns and contents with ``rows``, which must not read this table, and read them back.
@@ -91,12 +91,12 @@ class Table:
         rows = self._balanced(rows) if balance else rows
         if sort_by:
             rows = rows.sortWithinPartitions(*self._partition_columns, *sort_by)
-        with tuned(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
+        with tuned(rows.sparkSession, self._write_settings):
             rows.write.options(path=self.path, partitionOverwriteMode="static").saveAsTable(
                 self.name, format="parquet", mode="overwrite", partitionBy=self.partition_by
             )
         self.spark.catalog.refreshTable(self.name)
-        return self._read_folder(self.path)
+        return self.read()
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
         """Add all of ``rows`` or none. Of appends with the same label ``once``, only the first counts."""
@@ -121,8 +121,7 @@ class Table:
         self._journal.recover()
         self._write(rows, self.path)
         for emptied in set(values).difference(partition_counts(rows, self.partition_by)):
-            folder = f"{self.path}/{self.partition_by}={emptied or _NULL_PARTITION}"
-            rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+            rows.drop(self.partition_by).limit(0).write.parquet(self._partition_folder(emptied), "overwrite")
         self._refresh_catalog()
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
@@ -138,13 +137,13 @@ class Table:
         return rows.hint("rebalance", self.partition_by)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        with tuned(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
+        with tuned(rows.sparkSession, self._write_settings):
             mode = "dynamic" if folder == self.path else "static"
             rows.write.option("partitionOverwriteMode", mode).parquet(folder, "overwrite", self.partition_by)
 
     def _apply(self, change: str, staged: str) -> None:
         if change == _REWRITE:
-            self._write(self._read_folder(staged, whole_files=True), self.path)
+            self._write(self._scan(side_session(self.spark, _ONE_TASK_PER_FILE), staged), self.path)
         elif self._files.exists(staged):
             self._files.move_into(staged, self.path)
         if change not in (_APPEND, _REWRITE):
@@ -154,15 +153,16 @@ class Table:
     def _receipt(self, change: str) -> str:
         return f"{self.state_folder}/receipts/{change}"
 
-    def _read_folder(self, folder: str, whole_files: bool = False) -> DataFrame:
-        spark = side_session(self.spark, _ONE_TASK_PER_FILE) if whole_files else self.spark
+    def _partition_folder(self, value: date | None) -> str:
+        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+
+    def _scan(self, spark: SparkSession, *folders: str, **options: str) -> DataFrame:
+        reader = spark.read.options(mergeSchema=True, **options)
         if self.spark.catalog.tableExists(self.name):
-            reader = spark.read.schema(self.spark.table(self.name).schema)
-        else:
-            reader = spark.read.option("mergeSchema", True)
+            reader = reader.schema(self.spark.table(self.name).schema)
         # By default Spark lists each partition folder in a task of its own.
         with tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}):
-            return reader.parquet(folder)
+            return reader.parquet(*folders)
 
     def _refresh_catalog(self) -> None:
         if self.spark.catalog.tableExists(self.name):

@@ -39,6 +39,14 @@ class Warehouse:
         state_folder = f"{self.root}/_state/{name}"
         return Table(self.spark, self.qualified(name), f"{self.root}/{name}", state_folder, partition_by)
 
+    def partitioned_table(self, name: str) -> Table:
+        """The handle of a partitioned table that is already stored, partitioned as its folders say."""
+        names = FileSystem(self.spark, self.root).names(f"{self.root}/{name}")
+        columns = {folder.partition("=")[0] for folder in names if "=" in folder}
+        if len(columns) != 1:
+            raise ValueError(f"{self.root}/{name} is not a partitioned table")
+        return self.table(name, columns.pop())
+
     def external_table(
         self,
         name: str,

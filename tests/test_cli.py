@@ -38,7 +38,7 @@ def test_files_are_loaded_built_and_compacted(run, warehouse, tmp_path):
     assert run("warehouse-load", source, lake, "green") == 0
     assert run("warehouse-load", source, lake, "yellow", "--first", "2020-01") == 0
     assert run("land-fhv", source, lake, "2020-01") == 0
-    assert run("compact", "green_trips", "pickup_date") == 0
+    assert run("compact", "green_trips") == 0
 
     zone_file.write_text("locationid,borough,zone,service_zone\n1,North,Harbour,Boro Zone\n")
     assert run("build", zone_file, "--select", "trip_facts") == 1

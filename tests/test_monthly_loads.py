@@ -7,10 +7,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabstand.feeds import FHV, GREEN, YELLOW, YELLOW_PARQUET
 from cabstand.ingest import lake, monthly, queries, sql
-from cabstand.sources.csv_lines import read_lines
+from cabstand.session import parallelism
+from cabstand.sources.csv_lines import read_data_lines, read_lines
 from cabstand.sources.monthly_files import Month, find_files, month_range
 from cabstand.storage.files import FileSystem
 from cabstand.storage.warehouse import Warehouse
@@ -27,12 +29,12 @@ def test_line_audit_matches_sql(spark, data_dir, query, statement):
 
 @pytest.fixture
 def source(tmp_path):
-    return tmp_path / "source"
+    return tmp_path / "source files"
 
 
 @pytest.fixture
 def landing(tmp_path):
-    return str(tmp_path / "lake")
+    return str(tmp_path / "data lake")
 
 
 def yellow_file(folder: Path, month: str, *lines, gzipped: bool = False) -> str:
@@ -71,6 +73,13 @@ def test_only_the_first_line_of_each_file_is_a_header_however_it_is_split(spark,
     assert tuples(lines.where("NOT is_header"), "line_text") == sorted((line,) for line in data * 2)
 
 
+def test_the_lines_of_one_large_gzip_file_are_spread_over_the_cores(spark, source):
+    data = [hashlib.md5(str(number).encode()).hexdigest() for number in range(60_000)]
+    lines = read_data_lines(spark, [yellow_file(source, "2020-01", *data, gzipped=True)])
+    shares = [count for _, count in tuples(lines.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == len(data) and len(shares) >= min(parallelism(spark), 2)
+
+
 def test_a_month_loads_with_its_repeats_and_a_rerun_adds_nothing(warehouse, source):
     yellow_file(source, "2020-01", by("1"), by("1"), gzipped=True)
     for _ in range(2):

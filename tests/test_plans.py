@@ -46,7 +46,7 @@ def test_an_error_skips_dependent_models_and_keeps_their_contents(spark, warehou
 def test_selecting_a_model_builds_only_its_ancestors(spark, warehouse, raw):
     built = build_models(warehouse, raw, zones(spark), select="fhv_facts")
     assert dict(tuples(built, "model", "row_count")) == {"stage_fhv": 1, "zone_dimension": 7, "fhv_facts": 1}
-    assert not warehouse.table("trip_facts").exists()
+    assert not warehouse.table("trip_facts").has_files()
     with pytest.raises(ValueError, match="no model"):
         build_models(warehouse, raw, zones(spark), select="profits")
 

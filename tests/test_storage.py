@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cabstand.storage.files import FileSystem
-from cabstand.storage.scratch import scratch_folder, shared_folder
+from cabstand.storage.scratch import scratch_folder, scratch_scope, shared_folder
 from cabstand.storage.tables import Table
 from cabstand.storage.warehouse import Warehouse
 from tests.support import Stop, frame, tuples
@@ -115,6 +115,14 @@ def test_a_catalog_that_never_saw_a_table_finds_its_rows(spark, warehouse, table
     assert tuples(spark.table(again.name)) == [(1, JANUARY)]
 
 
+def test_a_catalog_that_never_saw_a_table_replaces_its_files(spark, warehouse, table):
+    table.append(dated(spark, (1, JANUARY)))
+    again = Warehouse(spark, warehouse.root, f"{warehouse.namespace}_again").partitioned_table("numbers")
+    assert tuples(again.replace(dated(spark, (2, FEBRUARY)))) == [(2, FEBRUARY)]
+    with pytest.raises(ValueError, match="not a partitioned table"):
+        warehouse.partitioned_table("letters")
+
+
 def test_a_managed_table_is_not_dropped_for_an_external_one(spark, warehouse, tmp_path):
     spark.range(3).write.saveAsTable(warehouse.qualified("owned"))
     with pytest.raises(ValueError, match="owns its data"):
@@ -135,6 +143,15 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert scratch_folder(spark, "work").startswith(shared_folder(spark))
 
 
+def test_a_scope_frees_only_the_space_taken_within_it(spark):
+    before = scratch_folder(spark, "before")
+    with pytest.raises(Stop), scratch_scope():
+        within = scratch_folder(spark, "within")
+        raise Stop
+    files = FileSystem(spark, before)
+    assert [files.exists(folder) for folder in (before, within, scratch_folder(spark, "after"))] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -11,11 +11,11 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import calendar_part, seconds_between, wall_clock
-from cabstand.operators.frames import union_all
+from cabstand.operators.frames import literal_rows, union_all
 from cabstand.operators.lookups import broadcast_if_small
 from cabstand.storage.scratch import materialize
 from cabstand.storage.warehouse import Warehouse
@@ -34,6 +34,9 @@ class Term:
     keys: tuple[str, ...]
     prior_trips: int
 
+    def effect(self, unexplained: Column, trips: Column) -> Column:
+        return unexplained / (trips + self.prior_trips)
+
 
 _HOUR = Term("hour", ("pickup_hour",), 20)
 _PLACE_TERMS = (
@@ -68,33 +71,33 @@ def fit_durations(training: DataFrame) -> DataFrame:
         .groupBy(*_ROUTE, *_BOROUGHS, "pickup_hour")
         .agg(F.count("*").alias("trips"), F.sum(F.log("actual_seconds")).alias("unexplained"))
     )
-    overall = cells.selectExpr("'overall' AS term", "sum(unexplained) / sum(trips) AS effect").where("effect IS NOT NULL")
-    cells = cells.withColumn("unexplained", F.col("unexplained") - F.col("trips") * _overall_effect(overall))
-    hours = cells.groupBy(*_HOUR.keys).agg(F.expr(f"sum(unexplained) / (sum(trips) + {_HOUR.prior_trips}) AS effect"))
-    routes = _with_route_features(
+    overall = cells.selectExpr("sum(unexplained) / sum(trips)").first()[0]
+    cells = cells.withColumn("unexplained", F.col("unexplained") - F.col("trips") * overall)
+    hours = cells.groupBy(*_HOUR.keys).agg(_HOUR.effect(F.sum("unexplained"), F.sum("trips")).alias("effect"))
+    routes = (
         cells.join(hours, list(_HOUR.keys))
         .groupBy(*_ROUTE, *_BOROUGHS)
         .agg(F.expr("sum(trips) AS trips"), F.expr("sum(unexplained - trips * effect) AS unexplained"))
     )
-    for term in _PLACE_TERMS:
-        group = Window.partitionBy(*term.keys)
-        effect = F.sum("unexplained").over(group) / (F.sum("trips").over(group) + term.prior_trips)
-        routes = routes.withColumn(term.name, effect)
-        routes = routes.withColumn("unexplained", F.expr(f"unexplained - trips * {term.name}"))
-    routes = materialize(routes)
-    effects = {_HOUR: hours}
-    effects |= {term: routes.groupBy(*term.keys).agg(F.max(term.name).alias("effect")) for term in _PLACE_TERMS}
+    effects = {_HOUR: hours, **_place_effects(routes)}
     labelled = [rows.withColumn("term", F.lit(term.name)) for term, rows in effects.items()]
-    return union_all([overall, *labelled], fill_missing=True)
+    intercept = literal_rows(training.sparkSession, [("overall", overall)], {"term": "string", "effect": "double"})
+    return union_all([intercept, *labelled], fill_missing=True)
 
 
-def _overall_effect(model: DataFrame) -> float | None:
-    return model.where("term = 'overall'").agg(F.max("effect")).first()[0]
+def _place_effects(routes: DataFrame) -> dict[Term, DataFrame]:
+    routes = _with_route_features(routes)
+    for term in _PLACE_TERMS:
+        group = Window.partitionBy(*term.keys)
+        routes = routes.withColumn(term.name, term.effect(F.sum("unexplained").over(group), F.sum("trips").over(group)))
+        routes = routes.withColumn("unexplained", F.expr(f"unexplained - trips * {term.name}"))
+    fitted = materialize(routes)
+    return {term: fitted.groupBy(*term.keys).agg(F.max(term.name).alias("effect")) for term in _PLACE_TERMS}
 
 
 def predict_durations(trips: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds`` from the pickup time, zones and boroughs. An empty model scores no trips."""
-    overall = _overall_effect(model)
+    """Add ``predicted_seconds`` from the pickup time, zones and boroughs. A model of no trips scores none."""
+    overall = model.where("term = 'overall'").agg(F.max("effect")).first()[0]
     if overall is None:
         return trips.limit(0).withColumn("predicted_seconds", F.lit(None).cast("double"))
     lookup = broadcast_if_small(model)

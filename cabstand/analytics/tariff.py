@@ -38,32 +38,42 @@ def fare_model(facts: DataFrame, test_from: date) -> DataFrame:
         F.expr("max(moments) FILTER (WHERE is_training) AS train"),
         F.expr("max(moments) FILTER (WHERE NOT is_training) AS test"),
     )
-    spread = "train.mile_mile * train.minute_minute"
-    determinant = f"{spread} - train.mile_minute * train.mile_minute"
-    fitted = services.selectExpr(
-        "*",
-        f"if({determinant} > {_COLLINEAR} * {spread}, {determinant}, NULL) AS determinant",
-        "(train.mile_fare * train.minute_minute - train.minute_fare * train.mile_minute) / determinant AS per_mile",
-        "(train.minute_fare * train.mile_mile - train.mile_fare * train.mile_minute) / determinant AS per_minute",
-        "train.fare - per_mile * train.mile - per_minute * train.minute AS intercept",
-        "test.fare - intercept - per_mile * test.mile - per_minute * test.minute AS error_mean",
-        """test.fare_fare + per_mile * per_mile * test.mile_mile + per_minute * per_minute * test.minute_minute
-           + 2 * (per_mile * per_minute * test.mile_minute - per_mile * test.mile_fare - per_minute * test.minute_fare)
-           AS error_variance""",
-    )
-    return fitted.selectExpr(
+    train, test = F.col("train"), F.col("test")
+    intercept, per_mile, per_minute = _least_squares(train)
+    return services.select(
         "service_type",
-        "coalesce(train.trips, 0) AS train_rows",
-        "coalesce(test.trips, 0) AS test_rows",
-        "intercept",
-        "per_mile",
-        "per_minute",
-        "sqrt(error_mean * error_mean + greatest(error_variance, 0)) AS test_rmse",
+        F.expr("coalesce(train.trips, 0) AS train_rows"),
+        F.expr("coalesce(test.trips, 0) AS test_rows"),
+        intercept.alias("intercept"),
+        per_mile.alias("per_mile"),
+        per_minute.alias("per_minute"),
+        _root_mean_squared_error(test, intercept, per_mile, per_minute).alias("test_rmse"),
     )
 
 
+def _least_squares(m: Column) -> tuple[Column, Column, Column]:
+    """Solve the two centred normal equations for the moments ``m``."""
+    spread = m.mile_mile * m.minute_minute
+    determinant = spread - m.mile_minute**2
+    determinant = F.when(determinant > _COLLINEAR * spread, determinant)
+    per_mile = (m.mile_fare * m.minute_minute - m.minute_fare * m.mile_minute) / determinant
+    per_minute = (m.minute_fare * m.mile_mile - m.mile_fare * m.mile_minute) / determinant
+    return m.fare - per_mile * m.mile - per_minute * m.minute, per_mile, per_minute
+
+
+def _root_mean_squared_error(m: Column, intercept: Column, per_mile: Column, per_minute: Column) -> Column:
+    """The errors' mean and variance follow from the moments ``m``, so the test trips need no second pass."""
+    mean = m.fare - intercept - per_mile * m.mile - per_minute * m.minute
+    fitted = per_mile**2 * m.mile_mile + per_minute**2 * m.minute_minute + 2 * per_mile * per_minute * m.mile_minute
+    variance = m.fare_fare + fitted - 2 * (per_mile * m.mile_fare + per_minute * m.minute_fare)
+    return F.sqrt(mean**2 + F.greatest(variance, F.lit(0)))
+
+
 def _moments(facts: DataFrame, test_from: date) -> DataFrame:
-    """Count, means and covariances per service and part. Sums are exact, so centring them loses no digits."""
+    """Per service and part: the ``trips``, each variable's mean under its name, and covariances like ``mile_fare``.
+
+    The sums behind them are exact, so centring loses no digits.
+    """
     trips = facts.withColumns(
         {
             "seconds": seconds_between("pickup_datetime", "dropoff_datetime"),

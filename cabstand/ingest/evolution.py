@@ -86,7 +86,10 @@ def _object_at(path: Sequence[str]) -> Column:
 def _with_kinds(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """Add ``<value>_kind`` for variant columns. Text that is a valid time is of the kind ``time``."""
     texts = {f"{name}_text": json_scalar(name, "string") for name in values}
-    kinds = {f"{name}_kind": F.nvl2(parse_text(f"{name}_text", TIME), F.lit("time"), json_kind(name)) for name in values}
+    kinds = {
+        f"{name}_kind": F.when(parse_text(f"{name}_text", TIME).isNotNull(), "time").otherwise(json_kind(name))
+        for name in values
+    }
     return rows.withColumns(texts).withColumns(kinds)
 
 

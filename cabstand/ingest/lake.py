@@ -18,14 +18,13 @@ from cabstand.functions.times import date_of
 from cabstand.operators.frames import literal_rows
 from cabstand.operators.spread import with_places
 from cabstand.sources.csv_lines import SPLIT_BYTES, parse_lines, read_data_lines, read_lines
-from cabstand.sources.monthly_files import Month, file_name, find_files, month_range, source_file_name
+from cabstand.sources.monthly_files import CSV_DIALECT, Month, file_name, find_files, month_range, source_file_name
 from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 _ONLY_WRITTEN_MONTHS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": 0}
-_CSV_DIALECT = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def land_csv_months(
@@ -87,7 +86,7 @@ def store_fhv_year(warehouse: Warehouse, lake: str, year: int) -> tuple[DataFram
     spark, parts = warehouse.spark, []
     if find_files(spark, lake, FHV.service, month_range(f"{year:04d}-01", f"{year:04d}-12")):
         pattern, schema = _landed(lake, FHV, f"{year:04d}-*", "csv"), StructType.fromDDL(ddl(FHV.fields))
-        parts = warehouse.external_table("fhv_landed", pattern, "csv", schema, _CSV_DIALECT).inputFiles()
+        parts = warehouse.external_table("fhv_landed", pattern, "csv", schema, CSV_DIALECT).inputFiles()
     # The declared table pads short lines and hides empty ones, so its files are copied line by line.
     parsed = parse_lines(read_data_lines(spark, map(unquote, parts)), FHV.fields)
     lines = with_places(materialize(parsed.select(*FHV.fields, "field_count"), spark))

@@ -114,14 +114,14 @@ def warehouse_load(
 def load_files(
     warehouse: Warehouse, folder: str, feed: Feed, months: list[Month], rules: LoadRules
 ) -> list[FileOutcome]:
-    """Parse the files of ``months`` once into scratch space, judge each, and merge those that pass."""
+    """Parse the files of ``months`` once into scratch space, check each, and merge those that pass."""
     files = find_files(warehouse.spark, folder, feed.service, months)
     lines = read_data_lines(warehouse.spark, files.values())
     staged = with_places(materialize(_table_rows(parse_lines(lines, feed.fields), feed, rules), warehouse.spark))
     table = rules.table(warehouse, feed)
     table.create(_with_notes(staged.drop("problem", PLACE).schema, feed), f"Raw {feed.service} taxi trips")
 
-    outcomes = _judge(staged, files, feed, months, rules)
+    outcomes = _check_files(staged, files, feed, months, rules)
     passed = [file_name(feed.service, outcome.month) for outcome in outcomes if outcome.status == LOADED]
     if passed:
         batch = staged.where(F.col("filename").isin(passed)).drop("problem")
@@ -148,7 +148,7 @@ def _with_notes(schema: StructType, feed: Feed) -> StructType:
     return noted
 
 
-def _judge(
+def _check_files(
     staged: DataFrame, found: Collection[Month], feed: Feed, months: list[Month], rules: LoadRules
 ) -> list[FileOutcome]:
     is_fatal = F.col("problem").isin(*rules.fatal_problems)

@@ -15,6 +15,8 @@ from cabstand.sources.datasets import read_table, table_path
 from cabstand.sources.pages import page_records, read_pages
 from cabstand.storage.warehouse import Warehouse
 
+_GAINED_COLUMN = {"table_name": "string", "column_name": "string", "data_type": "string", "added_in_run": "bigint"}
+
 
 def validate_csv_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The lines of the monthly CSV files that do not fit their schema, stored in the folder ``csv_quarantine``."""
@@ -56,11 +58,8 @@ def evolve_ride_schema(
         share = pages.where(f"page_no > {last_page * (run - 1) // runs} AND page_no <= {last_page * run // runs}")
         changes = evolution.load_records(warehouse, "ride_records", page_records(share), ["page_no", "record_no"])
         history += [(table, *column, run) for table, columns in changes.items() for column in columns.items()]
-    added = literal_rows(
-        spark, history, {"table_name": "string", "column_name": "string", "data_type": "string", "added_in_run": "bigint"}
-    )
     filled = union_all(
         filled_counts(warehouse.table(name).read()).withColumn("table_name", F.lit(name))
         for name in {"ride_records", *(entry[0] for entry in history)}
     )
-    return added.join(filled, ["table_name", "column_name"])
+    return literal_rows(spark, history, _GAINED_COLUMN).join(filled, ["table_name", "column_name"])

@@ -160,7 +160,7 @@ def compact(warehouse: Warehouse, table: str, rows_per_file: int = layout.ROWS_P
 
 
 def publish(spark: SparkSession, green_trips: str, topic: str, checkpoint: str, every: str | None = None) -> None:
-    """Publish every green trip in Parquet files as a JSON message."""
+    """Publish every green trip in Parquet files or a monthly CSV file as a JSON message."""
     publish_trips(spark, green_trips, topic_at(topic), checkpoint, every)
 
 

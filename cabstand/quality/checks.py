@@ -114,12 +114,10 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         counted = F.when(F.col("check_name") == check.name, F.col("records") if check.counts_rows else 1)
         return F.coalesce(F.sum(counted), F.lit(0))
 
-    outcomes = [
-        F.struct(F.lit(check.name), F.lit(check.severity), failures(check)).cast(_OUTCOME) for check in checks
-    ]
+    outcomes = [F.struct(F.lit(check.name), F.lit(check.severity), failures(check)).cast(_OUTCOME) for check in checks]
     return (
         violations(rows, [*checks, every_row])
         .agg(F.array(outcomes).alias("outcomes"), failures(every_row).alias("rows_checked"))
         .selectExpr("inline(outcomes)", "rows_checked")
-        .selectExpr("check_name", "severity", "failures", "if(failures = 0, 'pass', severity) AS status", "rows_checked")
+        .withColumn("status", F.expr("if(failures = 0, 'pass', severity)"))
     )

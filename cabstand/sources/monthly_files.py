@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from cabstand.storage.files import FileSystem
 
+# The options with which Spark's own CSV reader understands these files.
+CSV_DIALECT = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+
 
 @dataclass(frozen=True, order=True)
 class Month:

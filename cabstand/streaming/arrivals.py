@@ -10,8 +10,8 @@ from cabstand.maintenance.merging import merge_new_trips, monthly_table, with_pi
 from cabstand.operators.spread import PLACE, with_places
 from cabstand.sources.monthly_files import source_file_name
 from cabstand.storage.warehouse import Warehouse
+from cabstand.streaming.files import stream_files
 from cabstand.streaming.runner import batch_label, checkpoint_of, run_stream
-from cabstand.streaming.topics import stream_parquet
 
 
 def _rows_seen(trips: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def watch_monthly_files(warehouse: Warehouse, folder: str, feed: Feed, every: st
     their ``filename`` column or, lacking it, to their file. Returns, for every file so far, the rows seen and
     inserted and the amount that those charged.
     """
-    trips = with_places(stream_parquet(warehouse.spark, folder, ddl(feed.raw_columns)))
+    trips = with_places(stream_files(warehouse.spark, folder, ddl(feed.raw_columns)))
     trips = trips.withColumn("filename", F.coalesce("filename", source_file_name()))
     table = monthly_table(warehouse, f"{feed.service}_arrived_trips")
     table.create(with_pickup_month(trips, feed.pickup).drop(PLACE).schema)

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from cabstand.feeds import GREEN, ddl
+from cabstand.streaming.files import stream_files
 from cabstand.streaming.messages import with_payload
 from cabstand.streaming.runner import run_stream
-from cabstand.streaming.topics import Topic, stream_parquet
+from cabstand.streaming.topics import Topic
 
 logger = logging.getLogger(__name__)
 
@@ -25,13 +26,13 @@ class Delivery:
 
 
 def publish_trips(spark: SparkSession, path: str, topic: Topic, checkpoint: str, every: str | None = None) -> Delivery:
-    """Send each green trip in the Parquet files at ``path`` as one message, and wait until all are delivered.
+    """Send each green trip in the Parquet or CSV files at ``path`` as one message, and wait for delivery.
 
     Files that the ``checkpoint`` knows are not sent again.
     """
     started = time.monotonic()
-    trips = with_payload(stream_parquet(spark, path, ddl(GREEN.fields)))
-    messages = trips.selectExpr("xxhash64(_metadata.file_path, _metadata.row_index) AS message_id", "payload")
+    trips = with_payload(stream_files(spark, path, ddl(GREEN.fields)))
+    messages = trips.selectExpr("xxhash64(uuid()) AS message_id", "payload")
     query = run_stream(spark, topic.writer(messages), checkpoint, every)
     delivery = Delivery(sum(batch.numInputRows for batch in query.recentProgress), time.monotonic() - started)
     logger.info("delivered %d messages in %.2f seconds", delivery.messages, delivery.seconds)

@@ -10,23 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cabstand.feeds import ddl
 from cabstand.sources.datasets import MESSAGE_COLUMNS
-from cabstand.storage.files import FileSystem
+from cabstand.streaming.files import stream_files
 
 _KAFKA = "kafka://"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream one Parquet file, or all that appear under a folder, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if FileSystem(spark, path).is_folder(path):
-        return reader.parquet(path, recursiveFileLookup=True)
-    # The file source takes a folder or a pattern but not a plain file, so the name is given as a pattern.
-    parent, slash, name = path.rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
-
-
 class Topic(Protocol):
     """Where messages are published and consumed."""
 
@@ -45,7 +33,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, ddl(MESSAGE_COLUMNS), self.files_per_batch)
+        return stream_files(spark, self.path, ddl(MESSAGE_COLUMNS), self.files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages delivered so far."""

@@ -34,8 +34,8 @@ PICKUPS = [
 NEWER_PICKUPS = ["2009-01-01 00:00:00", "2024-02-29 23:55:00", "2024-03-10 02:10:00", "2024-03-14 23:55:00",
                  "2024-10-15 00:00:00", "2024-10-15 23:50:00"]
 SECONDS = [-3601, -1, 0, 1, 59, 60, 300, 300, 301, 600, 777, 1500, 3600, 10_800, 600_000]
-LOCATIONS = ["1", "1", "1", "2", "3", "3", "3", "12", "23", "42", "264", " 42 ", "\t3\n", "+2", "0270", "3.0", "", "n/a",
-             "\x013", "9223372036854775808"]
+LOCATIONS = ["1", "1", "1", "2", "3", "3", "3", "12", "23", "42", "264"]
+LOCATIONS += [" 42 ", "\t3\n", "+2", "0270", "3.0", "", "n/a", "\x013", "9223372036854775808"]
 TEXTS = {
     "vendorid": ["1", "1", "2", "2", "01", " 1 ", "", "1.0", "7"],
     "ratecodeid": ["1", "1", "1", "1", "01", "2", "99", "x"],
@@ -64,7 +64,8 @@ def _trips(rng: random.Random, feed: Feed, filenames: list[str], count: int, fra
     while len(trips) < count:
         pickup = datetime.fromisoformat(rng.choice(NEWER_PICKUPS if feed is YELLOW_PARQUET else PICKUPS))
         pickup += timedelta(seconds=rng.choice([0, 0, 1, 2, 30, 300, 600, 901]) + rng.choice([0, 0, 0.5 * fractions]))
-        times = {feed.pickup: pickup, feed.dropoff: pickup.replace(microsecond=0) + timedelta(seconds=rng.choice(SECONDS))}
+        dropoff = pickup.replace(microsecond=0) + timedelta(seconds=rng.choice(SECONDS))
+        times = {feed.pickup: pickup, feed.dropoff: dropoff}
         record = {name: value(name) for name in plain_fields} | {"filename": rng.choice(filenames)}
         record |= {name: None if rng.random() < 0.06 else time for name, time in times.items()}
         trips.append(record)

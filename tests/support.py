@@ -53,7 +53,8 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) ->
     def values(name: str, data_type: str) -> pa.Array:
         convert = _FROM_TEXT.get(data_type, str)
         given = (record.get(name) for record in records)
-        return pa.array([convert(value) if isinstance(value, str) else value for value in given], _ARROW_TYPES[data_type])
+        typed = [convert(value) if isinstance(value, str) else value for value in given]
+        return pa.array(typed, _ARROW_TYPES[data_type])
 
     return pa.table({name: values(name, data_type) for name, data_type in columns.items()})
 

@@ -57,7 +57,8 @@ def test_distinct_estimates_are_close(spark, data_dir):
 
 
 def test_zone_scores_solve_the_balance_equations(spark, data_dir):
-    _, links = run_sql(data_dir, f"SELECT pickup_locationid, dropoff_locationid, count(*) FROM ({ALL_FACTS_SQL}) GROUP BY ALL")
+    routes = f"SELECT pickup_locationid, dropoff_locationid, count(*) FROM ({ALL_FACTS_SQL}) GROUP BY ALL"
+    _, links = run_sql(data_dir, routes)
     _, known = run_sql(data_dir, "SELECT locationid, zone FROM taxi_zones WHERE borough <> 'Unknown'")
     scores = page_rank([zone_id for zone_id, _ in known], links)
     traffic = defaultdict(lambda: [0, 0])
@@ -121,7 +122,8 @@ def test_a_stored_model_scores_trips_that_have_not_ended(spark, awkward_dir, war
 
 def test_test_trips_do_not_shape_their_predictions_and_need_training_trips(spark, warehouse):
     def predictions(*trips):
-        return tuples(durations.train_and_test(metered_facts(spark, *trips), date(2021, 1, 1), warehouse), "predicted_seconds")
+        scored = durations.train_and_test(metered_facts(spark, *trips), date(2021, 1, 1), warehouse)
+        return tuples(scored, "predicted_seconds")
 
     assert_same_rows(predictions((2020, 1, 10, 9), (2021, 50, 170, 99)), [(600.0,)])
     assert predictions((2021, 1, 10, 9)) == []

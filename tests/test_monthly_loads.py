@@ -86,7 +86,8 @@ def test_a_month_loads_with_its_repeats_and_a_rerun_adds_nothing(warehouse, sour
         monthly.load_month(warehouse, str(source), "yellow", 2020, 1)
     row_id = hashlib.md5(b"12020-01-15 08:00:00132.510").hexdigest()
     stored = monthly.STRICT.table(warehouse, YELLOW).read()
-    assert tuples(stored, "unique_row_id", "filename", "fare_amount") == [(row_id, "yellow_tripdata_2020-01.csv", 10.0)] * 2
+    expected = (row_id, "yellow_tripdata_2020-01.csv", 10)
+    assert tuples(stored, "unique_row_id", "filename", "fare_amount") == [expected, expected]
 
 
 @pytest.mark.parametrize("fault", ["", "1,2", csv_line(YELLOW, by("2")) + ",", by("2", fare_amount="ten")])

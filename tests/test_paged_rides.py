@@ -49,7 +49,8 @@ def load(warehouse, page: int, *records: dict) -> dict:
 def test_tables_gain_columns_for_new_fields_and_changed_kinds(spark, warehouse):
     moment = "2019-03-10 02:30:00"
     first = load(warehouse, 1, {"Seats": 4, "fareAmt": 1.5, "at": moment, "note": None}, {"Fare_Amt": 2})
-    assert first["rides"] == dict.fromkeys(KEY, "bigint") | {"seats": "bigint", "fare_amt": "double", "at": "timestamp_ntz"}
+    keys = dict.fromkeys(KEY, "bigint")
+    assert first["rides"] == keys | {"seats": "bigint", "fare_amt": "double", "at": "timestamp_ntz"}
 
     later = Warehouse(spark, warehouse.root, f"{warehouse.namespace}_later")
     second = load(later, 2, {"Seats": "many", "fareAmt": 3, "at": "soon", "note": "late", "car": {"isVan": True}})
@@ -59,7 +60,8 @@ def test_tables_gain_columns_for_new_fields_and_changed_kinds(spark, warehouse):
         "note": "string",
         "car__is_van": "boolean",
     }
-    assert tuples(spark.table(later.qualified("rides")), "fare_amt", "seats", "seats__as_string", "at", "car__is_van") == [
+    rides = spark.table(later.qualified("rides"))
+    assert tuples(rides, "fare_amt", "seats", "seats__as_string", "at", "car__is_van") == [
         (1.5, 4, None, datetime.fromisoformat(moment), None),
         (2.0, None, None, None, None),
         (3.0, None, "many", None, True),

@@ -16,11 +16,22 @@ from cabstand.functions.sql import text_id
 from cabstand.sources.datasets import MESSAGE_COLUMNS
 from cabstand.streaming import consumers, queries, sql, windows
 from cabstand.streaming.arrivals import watch_monthly_files
+from cabstand.streaming.messages import decode_messages
 from cabstand.streaming.publish import publish_trips
 from cabstand.streaming.redeliveries import drop_redeliveries
 from cabstand.streaming.runner import checkpoint_of
 from cabstand.streaming.topics import FolderTopic, KafkaTopic, topic_at
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, raw_trips, run_sql, trip, tuples, zones
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    raw_trips,
+    run_sql,
+    trip,
+    tuples,
+    write_csv,
+    zones,
+)
 
 # The hour after this one does not exist in the tests' session time zone.
 START = datetime(2019, 3, 10, 1)
@@ -112,6 +123,14 @@ def test_a_publisher_resumes_without_repeating(spark, warehouse, tmp_path):
     assert topic.read(spark).count() == consumed.select("message_id").distinct().count() == 3
 
 
+def test_a_monthly_csv_file_can_be_published(spark, tmp_path):
+    source = write_csv(tmp_path / "green_tripdata_2020-01.csv.gz", GREEN, trip(GREEN), trip(GREEN))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    assert publish_trips(spark, source, topic, str(tmp_path / "state")).messages == 2
+    published = decode_messages(topic.read(spark))
+    assert tuples(published, "lpep_pickup_datetime", "trip_distance") == [(datetime(2020, 1, 15, 8), 2.5)] * 2
+
+
 def test_topics_are_named_by_folder_or_address():
     assert topic_at("/data/topic") == FolderTopic("/data/topic")
     assert topic_at("kafka://a:9092,b:9092/trips") == KafkaTopic("a:9092,b:9092", "trips")
@@ -154,7 +173,8 @@ def test_a_message_out_of_order_joins_two_sessions(warehouse, sender):
 
 def test_hours_stay_open_for_timely_messages(spark, warehouse, sender):
     table = warehouse.table("hours")
-    windows.hourly_zone_totals(sender.deliver((0, payload(0, tip_amount=1.5)), (119, payload(119))), zones(spark), table)
+    earlier = sender.deliver((0, payload(0, tip_amount=1.5)), (119, payload(119)))
+    windows.hourly_zone_totals(earlier, zones(spark), table)
     later = sender.deliver((119, payload(59, tip_amount=2)), (119, payload(60, None)), (130, payload(125, 999)))
     hours = windows.hourly_zone_totals(later, zones(spark), table)
     assert tuples(hours.finished) == [(at(0), 1, "Harbour", 2, 3.5)]

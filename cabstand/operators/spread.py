@@ -56,4 +56,5 @@ def _deal(placed: DataFrame, partition: str, ranges: list[tuple], slots_per_task
     _, last_start, last_span = ranges[-1]
     tasks = (last_start + last_span - 1) // slots_per_task + 1
     task = F.expr(f"int((_start + pmod(xxhash64({PLACE}), _span)) DIV {slots_per_task})")
-    return join_null_safe(placed, lookup, [partition]).repartitionById(tasks, task).drop(PLACE, "_start", "_span")
+    addressed = join_null_safe(placed, lookup, [partition]).withColumn("_task", task).drop(PLACE, "_start", "_span")
+    return addressed.repartitionById(tasks, "_task").drop("_task")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.feeds import FHV, GREEN, YELLOW, YELLOW_PARQUET
-from cabstand.ingest import lake, monthly, queries, sql
+from cabstand.ingest import csv_audit, lake, monthly, queries, sql
 from cabstand.session import parallelism
 from cabstand.sources.csv_lines import read_data_lines, read_lines
 from cabstand.sources.monthly_files import Month, find_files, month_range
@@ -27,6 +27,26 @@ def test_line_audit_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
 
+@pytest.mark.parametrize(
+    "values, expected",
+    [
+        (["7", "", "-9223372036854775808"], "bigint"),
+        (["7", "9223372036854775808"], "double"),
+        (["7", "-.5"], "double"),
+        (["7", "1-2"], "string"),
+        (["2020-02-29 10:00:00", "2020-12-31 23:59:59"], "timestamp"),
+        (["2019-02-29 10:00:00", "2020-12-31 23:59:59"], "string"),
+        (["7", "2020-12-31 23:59:59"], "string"),
+        ([""], "string"),
+    ],
+)
+def test_a_single_misfit_decides_the_inferred_type(spark, values, expected):
+    columns = {"filename": "string", "line_text": "string"}
+    data = frame(spark, columns, [("f", f",{value},") for value in values] + [("f", "too,short")])
+    inferred = csv_audit.infer_column_types(frame(spark, columns, [("f", "a,b,c")]), data)
+    assert tuples(inferred)[1][2:] == ("b", expected, sum(map(bool, values)), values.count(""))
+
+
 @pytest.fixture
 def source(tmp_path):
     return tmp_path / "source files"

@@ -35,12 +35,12 @@ def text_id(column: str) -> Column:
     return _cast_if_spelt(column, rf"\s*+{_INTEGER}\s*+", "bigint")
 
 
-def loose_number(column: str) -> Column:
-    """A double from text that may have padding or an exponent."""
-    return _cast_if_spelt(column, rf"\s*+{_DECIMAL}(?:[eE]{_INTEGER})?\s*+", "double")
+def loose_number(column: str, data_type: str = "double") -> Column:
+    """A number from text that may have padding or an exponent."""
+    return _cast_if_spelt(column, rf"\s*+{_DECIMAL}(?:[eE]{_INTEGER})?\s*+", data_type)
 
 
 def loose_whole_number(column: str) -> Column:
     """A bigint from any spelling of a whole number, ``'42.0'`` included."""
-    number = loose_number(column)
+    number = loose_number(column, "decimal(38,18)")
     return F.coalesce(text_id(column), F.when(number % 1 == 0, number.try_cast("bigint")))

@@ -128,6 +128,7 @@ def load_files(
         if len(passed) > 1 or table.has_files():
             batch = new_rows(batch, _possible_matches(table, batch, feed), ["unique_row_id"], in_order_of="filename")
         table.append(batch)
+        logger.info("%s now has the new rows of %s", table.name, ", ".join(passed))
     return outcomes
 
 

@@ -61,7 +61,9 @@ class Warehouse:
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} owns its data and cannot be declared anew")
             self.spark.sql(f"DROP TABLE {table}")
-        return self.spark.catalog.createTable(table, pattern, file_format, schema, **(options or {}))
+        # The catalog would resolve a relative path against the namespace's folder.
+        location = FileSystem(self.spark, pattern).absolute(pattern)
+        return self.spark.catalog.createTable(table, location, file_format, schema, **(options or {}))
 
     def describe(self) -> DataFrame:
         """One row per table and column that the catalog lists, with its place, type and table's row count."""

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cabstand.cli import build_parser, main
 from cabstand.feeds import CSV_FEEDS
+from cabstand.sources.datasets import table_path
 from tests.support import trip, tuples, write_csv
 
 
@@ -32,7 +35,7 @@ def test_a_query_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
 
 
 def test_files_are_loaded_built_and_compacted(run, warehouse, tmp_path):
-    source, lake, zone_file = tmp_path / "in", tmp_path / "lake", tmp_path / "zones.csv"
+    source, lake, zone_file = tmp_path / "in", os.path.relpath(tmp_path / "lake"), tmp_path / "zones.csv"
     for feed in CSV_FEEDS:
         write_csv(source / f"{feed.service}_tripdata_2020-01.csv.gz", feed, trip(feed))
     assert run("warehouse-load", source, lake, "green") == 0
@@ -45,6 +48,25 @@ def test_files_are_loaded_built_and_compacted(run, warehouse, tmp_path):
     zone_file.write_text(zone_file.read_text() + "3,South,Mill,Boro Zone\n")
     assert run("build", zone_file) == 0
     assert tuples(warehouse.table("quarterly_revenue").read(), "service_type") == [("Green",), ("Yellow",)]
+    assert run("recent", "--as-of", "2020-02-01", "--output", tmp_path / "recent") == 0
+    assert warehouse.spark.read.parquet(str(tmp_path / "recent")).count() == 2
+
+
+@pytest.mark.parametrize(
+    "command, source, arguments, table",
+    [
+        ("merge", "fhv_trips", ["fhv", "merged"], "merged"),
+        ("upsert", "green_trips", ["green", "current"], "current"),
+        ("load-rides", "ride_pages", ["--evolve"], "ride_records__extra_stops"),
+        ("store-messages", "trip_messages", [], "rejected_messages"),
+        ("route-sessions", "trip_messages", ["--gap", "10 minutes"], "route_sessions"),
+        ("running-totals", "trip_messages", [], "zone_running_totals"),
+        ("drop-redeliveries", "trip_messages", ["--within-seconds", "60"], "first_deliveries"),
+    ],
+)
+def test_a_job_fills_a_table_that_sql_can_read(spark, run, warehouse, awkward_dir, command, source, arguments, table):
+    assert run(command, table_path(awkward_dir, source), *arguments) == 0
+    assert spark.table(warehouse.qualified(table)).count() > 0
 
 
 def test_a_missing_file_is_a_failure(run, tmp_path, caplog):

@@ -46,7 +46,7 @@ def test_times_must_be_real_and_spelt_in_full(spark):
 
 def test_loose_whole_numbers(spark):
     expected = {" 42 ": 42, "042": 42, "42.0": 42, "4.2E1": 42, "42.5": None, "42d": None, "Infinity": None}
-    assert_maps(spark, loose_whole_number("x"), expected)
+    assert_maps(spark, loose_whole_number("x"), expected | {f"{2**63 - 1}.0": 2**63 - 1, str(2**63): None})
 
 
 def test_codes(spark):

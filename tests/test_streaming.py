@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -55,7 +57,8 @@ class Sender:
     def deliver(self, *messages: tuple[float, str | None]):
         rows = [(self.sent + number, at(minute), text) for number, (minute, text) in enumerate(messages)]
         if rows:
-            pq.write_table(arrow_table(MESSAGE_COLUMNS, rows), self.folder / f"{self.sent}.parquet")
+            pq.write_table(arrow_table(MESSAGE_COLUMNS, rows), self.folder / "_unfinished")
+            (self.folder / "_unfinished").rename(self.folder / f"{self.sent}.parquet")
         self.sent += len(rows)
         return FolderTopic(str(self.folder)).stream(self.spark)
 
@@ -185,6 +188,24 @@ def test_hours_stay_open_for_timely_messages(spark, warehouse, sender):
     ]
 
 
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, warehouse, sender):
+    table = warehouse.table("totals")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(consumers.zone_running_totals, sender.deliver((0, payload(0))), table, "100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            sender.deliver((1, payload(1)))
+            while query.lastProgress.batchId < 1:
+                query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert tuples(job.result(), "trips") == [(2,)]
+
+
 def test_an_empty_topic_has_no_windows(warehouse, sender):
     assert tuples(windows.route_sessions(sender.deliver(), warehouse.table("sessions")).all()) == []
 

@@ -17,7 +17,7 @@ from cabstand.feeds import FHV, YELLOW_PARQUET, Feed, ddl
 from cabstand.functions.times import date_of
 from cabstand.operators.frames import literal_rows
 from cabstand.operators.spread import with_places
-from cabstand.sources.csv_lines import SPLIT_BYTES, parse_lines, read_data_lines, read_lines
+from cabstand.sources.csv_lines import parse_lines, read_data_lines, read_lines
 from cabstand.sources.monthly_files import CSV_DIALECT, Month, file_name, find_files, month_range, source_file_name
 from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.warehouse import Warehouse
@@ -28,7 +28,7 @@ _ONLY_WRITTEN_MONTHS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile"
 
 
 def land_csv_months(
-    spark: SparkSession, source: str, lake: str, feed: Feed, months: list[Month] | None, split_bytes: int = SPLIT_BYTES
+    spark: SparkSession, source: str, lake: str, feed: Feed, months: list[Month] | None, split_bytes: int | None = None
 ) -> list[Month]:
     """Land a feed's plain or gzip files of ``months``, or of all months, as plain text. Returns those found.
 

@@ -26,14 +26,19 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], in_order_o
     rows are new, one per chunk of the batch in which they occur. The refused ones are then joined back by
     key and chunk, so the copies of a very common key never meet in one task.
     """
-    turn = F.col(in_order_of) if in_order_of else F.lit(1)
-    batch = batch.withColumns({"_turn": turn, "_chunk": F.expr(f"{PLACE} DIV {_ROWS_PER_CHUNK}")})
-    claim = [*key, "_turn", "_chunk"]
-    # Stored keys have a null turn, which sorts before every turn of the batch.
-    claims = union_all([batch.select(*claim), stored.select(*key)], fill_missing=True).distinct()
-    rank = F.dense_rank().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(F.asc_nulls_first("_turn")))
-    refused = materialize(claims.withColumn("_rank", rank).where("_rank > 1").select(*claim))
-    return join_null_safe(batch, broadcast_if_small(refused), claim, "left_anti").drop("_turn", "_chunk")
+    # Structs compare null as equal to null. Their hash goes first because Spark sorts numbers much faster.
+    whole_key = {"_hash": F.xxhash64(*key), "_key": F.struct(*key)}
+    origin = [in_order_of, "_chunk"] if in_order_of else ["_chunk"]
+    batch = batch.withColumn("_chunk", F.expr(f"{PLACE} DIV {_ROWS_PER_CHUNK}"))
+
+    claims = batch.withColumns(whole_key).select(*whole_key, *origin).distinct()
+    held = stored.withColumns(whole_key).select(*whole_key).distinct().withColumn("_held", F.lit(True))
+    is_refused = F.col("_held").isNotNull()
+    if in_order_of:
+        is_refused |= F.dense_rank().over(Window.partitionBy(*whole_key).orderBy(in_order_of)) > 1
+    verdicts = claims.join(held, list(whole_key), "left").withColumn("_refused", is_refused)
+    refused = materialize(verdicts.where("_refused").select("_key.*", *origin))
+    return join_null_safe(batch, broadcast_if_small(refused), [*key, *origin], "left_anti").drop("_chunk")
 
 
 def staged(batch: DataFrame) -> DataFrame:

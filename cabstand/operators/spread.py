@@ -18,7 +18,7 @@ from cabstand.session import parallelism
 
 PLACE = "_place"
 
-_MOST_ROWS_PER_TASK = 2_000_000
+_MOST_ROWS_PER_TASK = 5_000_000
 # Opening and closing a file takes about as long as writing this many rows.
 _FILE_COST = 10_000
 

@@ -5,6 +5,7 @@ The library works in any session: its results depend neither on the session's ti
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -33,6 +34,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a block.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cabstand.session import parallelism, tuned
+from cabstand.session import is_single_machine, parallelism, tuned
 from cabstand.storage.tables import Table
 
 
@@ -21,12 +21,13 @@ def checkpoint_of(table: Table) -> str:
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Run a stream until it ends or is stopped."""
     settings = {
-        # Every partition of the state costs files in every batch, and adaptive execution cannot merge them.
-        "spark.sql.shuffle.partitions": parallelism(spark),
         # A busy key's events are merged into sessions by the tasks that read them, before the shuffle.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.streaming.numRecentProgressUpdates": 10_000,
     }
+    # Each partition of the state costs files in every batch, so there is one per core unless a cluster says otherwise.
+    if is_single_machine(spark) or spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        settings["spark.sql.shuffle.partitions"] = parallelism(spark)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with tuned(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import calendar_part, seconds_between
+from cabstand.models.zones import with_zones
 from cabstand.operators.percentiles import exact_percentiles
 
 FARE_PERCENTILES = {"pct90": 0.9, "pct95": 0.95, "pct97": 0.97}
@@ -59,12 +60,13 @@ def monthly_fare_percentiles(facts: DataFrame) -> DataFrame:
     return exact_percentiles(fares, FARE_MONTH, "fare_amount", FARE_PERCENTILES)
 
 
-def route_travel_time_p90(fhv_facts: DataFrame) -> DataFrame:
+def route_travel_time_p90(fhv_facts: DataFrame, zones: DataFrame) -> DataFrame:
     """The exact 90th percentile of for-hire travel seconds per month and pair of zone names.
 
-    Zones that share a name are different places, so their trips are not pooled: the slowest pair counts.
+    Zones that share a name are different places, so their trips are not pooled: the slowest pair counts. The
+    names are looked up again at the end, which keeps them out of the large shuffles.
     """
-    names = ["year", "month", "pickup_zone", "dropoff_zone"]
     timed = fhv_facts.withColumn("seconds", seconds_between("pickup_datetime", "dropoff_datetime"))
-    routes = exact_percentiles(timed, ["pickup_locationid", "dropoff_locationid", *names], "seconds", {"pct90": 0.9})
-    return routes.groupBy(*names).agg(F.max("pct90").alias("pct90"))
+    route_month = ["pickup_locationid", "dropoff_locationid", "year", "month"]
+    routes = with_zones(exact_percentiles(timed, route_month, "seconds", {"pct90": 0.9}), zones)
+    return routes.groupBy("year", "month", "pickup_zone", "dropoff_zone").agg(F.max("pct90").alias("pct90"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.feeds import CSV_FEEDS, FHV, GREEN, YELLOW
 from cabstand.models import marts
-from cabstand.models.inputs import read_fhv_facts, read_taxi_facts
+from cabstand.models.inputs import read_fhv_facts, read_taxi_facts, read_zones
 from cabstand.models.staging import TAXI_COLUMNS, staging_view
 from cabstand.operators.frames import union_all
 from cabstand.sources.datasets import read_feeds, read_table
@@ -70,4 +70,5 @@ def monthly_fare_percentiles(spark: SparkSession, data_dir: str, warehouse: Ware
 
 def route_travel_time_p90(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The exact 90th percentile of for-hire travel time per month and pair of zones."""
-    return _stored(marts.route_travel_time_p90(read_fhv_facts(spark, data_dir)), "route_travel_time_p90", warehouse)
+    travel_times = marts.route_travel_time_p90(read_fhv_facts(spark, data_dir), read_zones(spark, data_dir))
+    return _stored(travel_times, "route_travel_time_p90", warehouse)

@@ -43,7 +43,7 @@ TABLES = {
     "fhv_facts": TableModel(("stage_fhv", "zone_dimension"), fhv_facts),
     "quarterly_revenue": TableModel(("trip_facts",), marts.quarterly_revenue),
     "monthly_fare_percentiles": TableModel(("trip_facts",), marts.monthly_fare_percentiles),
-    "route_travel_time_p90": TableModel(("fhv_facts",), marts.route_travel_time_p90),
+    "route_travel_time_p90": TableModel(("fhv_facts", "zone_dimension"), marts.route_travel_time_p90),
 }
 
 _SUMMARY = {"model": "string", "kind": "string", "status": "string", "row_count": "bigint"}

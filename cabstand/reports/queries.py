@@ -181,5 +181,5 @@ def nth_slowest_destination(
     spark: SparkSession, data_dir: str, month: str = "2019-11", n: int = 2, zones: Sequence[str] = ()
 ) -> DataFrame:
     """For each pickup zone, the destination with the n-th highest for-hire travel time in one month."""
-    travel_times = route_travel_time_p90(read_fhv_facts(spark, data_dir))
+    travel_times = route_travel_time_p90(read_fhv_facts(spark, data_dir), read_zones(spark, data_dir))
     return marts.nth_slowest_destination(travel_times, Month.parse(month), n, zones)

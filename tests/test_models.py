@@ -74,7 +74,7 @@ def test_zones_that_share_a_name_are_not_pooled(spark):
     quick = trip(FHV, dropoff="2020-01-15 08:01:40", pulocationid="1")
     slow = trip(FHV, dropoff="2020-01-15 08:03:20", pulocationid="2")
     facts = fhv_facts(stage_fhv(raw_trips(spark, FHV, quick, quick, slow)), zones(spark))
-    assert tuples(marts.route_travel_time_p90(facts), "pickup_zone", "pct90") == [("Harbour", 200.0)]
+    assert tuples(marts.route_travel_time_p90(facts, zones(spark)), "pickup_zone", "pct90") == [("Harbour", 200.0)]
 
 
 def test_a_test_run_caps_every_view_after_staging(spark, sample_dir):

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.frames import union_all
 from cabstand.operators.lookups import broadcast_if_small, join_null_safe
 from cabstand.operators.spread import PLACE, with_places
 from cabstand.storage.scratch import materialize

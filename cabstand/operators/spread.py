@@ -1,4 +1,4 @@
-"""Dealing rows to the tasks that write them, evenly even if one partition or one repeated row is most of the data.
+"""Dealing rows evenly to tasks, even if one partition or one repeated row is most of the data.
 
 A hash of a row's values cannot part exact copies, and a random number deals differently when a lost task is
 run again. So rows are dealt by their place in the Parquet files they were read from.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import literal_rows
-from cabstand.operators.lookups import broadcast_if_small, join_null_safe
+from cabstand.operators.lookups import broadcast_if_small, estimated_bytes, join_null_safe
 from cabstand.session import parallelism
 
 PLACE = "_place"
@@ -22,6 +22,21 @@ _MOST_ROWS_PER_TASK = 5_000_000
 # Opening and closing a file takes about as long as writing this many rows.
 _FILE_COST = 10_000
 
+_TRIVIAL_BYTES = 256 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def may_leave_cores_idle(parquet_rows: DataFrame) -> bool:
+    """Whether an input is too small for one full row group per core. A scan cannot split a row group."""
+    return _TRIVIAL_BYTES < estimated_bytes(parquet_rows) < _ROW_GROUP_BYTES * parallelism(parquet_rows.sparkSession)
+
+
+def use_all_cores(parquet_rows: DataFrame, unique_key: str) -> DataFrame:
+    """Spread rows that are costly to parse if their scan may not. A large input is left as it is."""
+    if may_leave_cores_idle(parquet_rows):
+        return parquet_rows.repartition(parallelism(parquet_rows.sparkSession), unique_key)
+    return parquet_rows
+
 
 def with_places(parquet_rows: DataFrame) -> DataFrame:
     """Number rows read from Parquet, consecutively within each file and the same in every scan."""

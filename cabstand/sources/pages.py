@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabstand.feeds import ddl
 from cabstand.functions.json_values import parse_whole
 from cabstand.operators.frames import evaluate_once, union_all
+from cabstand.operators.spread import use_all_cores
 from cabstand.sources.datasets import PAGE_COLUMNS
 from cabstand.storage.scratch import materialize
 
@@ -78,6 +79,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     A body that is not a complete JSON array of objects gives no rows.
     """
+    pages = use_all_cores(pages, "page_no")
     return (
         evaluate_once(pages, "records", parse_whole("body", "array<map<string, variant>>"))
         .where("forall(records, record -> record IS NOT NULL)")

@@ -24,6 +24,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.isFile(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 

@@ -22,7 +22,11 @@ class Journal:
     def commit(self, change: str, stage: Callable[[str], None]) -> None:
         """Have ``stage`` write the change's rows to the folder it is given, then apply them."""
         entry = self._files.new_folder(self._folder, change)
-        stage(f"{entry}/rows")
+        try:
+            stage(f"{entry}/rows")
+        except Exception:
+            self._files.discard(entry)
+            raise
         self._files.mark(f"{entry}/staged")
         self._apply(change, f"{entry}/rows")
         # The marker goes first, so that a half-removed entry is never taken for a staged one.

@@ -17,8 +17,8 @@ from cabstand.streaming.runner import checkpoint_of
 from cabstand.streaming.topics import FolderTopic
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderTopic(table_path(data_dir, "trip_messages")).stream(spark)
+def _topic(data_dir: str) -> FolderTopic:
+    return FolderTopic(table_path(data_dir, "trip_messages"))
 
 
 def publish_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_decode_messages(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Consume the trip messages into ``decoded_messages``, with unreadable payloads in ``rejected_messages``."""
     warehouse = warehouse or Warehouse.scratch(spark)
     table, quarantine = warehouse.table("decoded_messages"), warehouse.table("rejected_messages")
-    return consumers.store_messages(_messages(spark, data_dir), table, quarantine)
+    return consumers.store_messages(_topic(data_dir).stream(spark), table, quarantine)
 
 
 def stream_slow_trip_alerts(
@@ -43,14 +43,14 @@ def stream_slow_trip_alerts(
     warehouse = warehouse or Warehouse.scratch(spark)
     history = consumers.route_thresholds(read_table(spark, data_dir, "green_trips"), date.fromisoformat(history_before))
     thresholds = warehouse.table("route_thresholds").replace(history)
-    return consumers.slow_trip_alerts(_messages(spark, data_dir), thresholds, warehouse.table("slow_trip_alerts"))
+    return consumers.slow_trip_alerts(_topic(data_dir).stream(spark), thresholds, warehouse.table("slow_trip_alerts"))
 
 
 def message_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages reach the topic on each day, to choose how long streaming jobs should wait."""
-    return delay_report(read_table(spark, data_dir, "trip_messages"))
+    return delay_report(_topic(data_dir).read(spark))
 
 
 def longest_route_sessions(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The routes with the longest unbroken runs of trips in the stored messages."""
-    return longest_sessions(read_table(spark, data_dir, "trip_messages"), places)
+    return longest_sessions(_topic(data_dir).read(spark), places)

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabstand.feeds import ddl
+from cabstand.operators.spread import may_leave_cores_idle, use_all_cores
+from cabstand.session import parallelism
 from cabstand.sources.datasets import MESSAGE_COLUMNS
+from cabstand.storage.files import FileSystem
 from cabstand.streaming.files import stream_files
 
 _KAFKA = "kafka://"
@@ -27,22 +30,28 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Each message is published exactly once."""
+    """A topic kept as a folder of Parquet files, or archived as one. Each message is published exactly once."""
 
     path: str
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, ddl(MESSAGE_COLUMNS), self.files_per_batch)
+        messages = stream_files(spark, self.path, ddl(MESSAGE_COLUMNS), self.files_per_batch)
+        if FileSystem(spark, self.path).is_file(self.path) and may_leave_cores_idle(self._scan(spark)):
+            return messages.repartition(parallelism(spark), "message_id")
+        return messages
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages delivered so far."""
-        return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
+        return use_all_cores(self._scan(spark), "message_id")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         stamped = messages.selectExpr("message_id", "localtimestamp() AS sent_at", "payload")
         return stamped.writeStream.format("parquet").option("path", self.path)
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -53,7 +62,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return spark.readStream.load(format="kafka", **options).selectExpr(
+        return spark.readStream.load(format="kafka", minPartitions=parallelism(spark), **options).selectExpr(
             "shiftleft(bigint(partition), 48) + offset AS message_id",
             "CAST(timestamp AS TIMESTAMP_NTZ) AS sent_at",
             "string(value) AS payload",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.feeds import CSV_FEEDS, FHV, TAXI_FEEDS, YELLOW_PARQUET, feed_of
 from cabstand.ingest import evolution, monthly, rides, to_database
 from cabstand.ingest.lake import land_csv_months, land_parquet_months, store_fhv_year, store_yellow_parquet
+from cabstand.ingest.loaded import load_summary
 from cabstand.maintenance import layout, merging
 from cabstand.models.zones import read_zone_lookup
 from cabstand.operators.spread import with_places
@@ -68,9 +69,11 @@ def load_month(warehouse: Warehouse, folder: str, service: str, year: int, month
     monthly.load_month(warehouse, folder, service, year, month)
 
 
-def backfill(warehouse: Warehouse, folder: str, service: str, first: str, last: str) -> None:
+def backfill(warehouse: Warehouse, folder: str, service: str, first: str, last: str) -> DataFrame:
     """Load a range of monthly taxi CSV files strictly, up to the first that fails."""
-    _require_loaded(monthly.backfill(warehouse, folder, service, first, last))
+    outcomes = monthly.backfill(warehouse, folder, service, first, last)
+    _require_loaded(outcomes)
+    return load_summary(warehouse, outcomes, monthly.STRICT)
 
 
 def warehouse_load(

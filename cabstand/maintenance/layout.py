@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.times import date_of
+from cabstand.operators.lookups import join_null_safe
 from cabstand.operators.spread import deal_to_files, partition_counts, with_places
 from cabstand.storage.scratch import materialize
 from cabstand.storage.tables import Table
@@ -51,3 +52,20 @@ def compact(table: Table, target_rows: int = ROWS_PER_FILE) -> DataFrame:
     if needed:
         table.rewrite(deal_to_files(with_places(table.read_partitions(needed)), partition, needed), balance=False)
     return before
+
+
+def compact_trips(table: Table, target_rows: int = ROWS_PER_FILE) -> DataFrame:
+    """Compact a taxi table. Returns each partition's rows and total as read back, and its files before and after."""
+    partition = table.partition_by
+    before = compact(table, target_rows).selectExpr(partition, "files AS files_before")
+    after = (
+        rows_per_file(table.read(), partition, F.sum("total_amount").alias("amount"))
+        .groupBy(partition)
+        .agg(
+            F.expr("sum(file_rows) AS row_count"),
+            F.expr("CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount"),
+            F.expr("count(*) AS files_after"),
+        )
+    )
+    compared = join_null_safe(after, before, [partition])
+    return compared.select(partition, "row_count", "total_amount", "files_before", "files_after")

@@ -36,6 +36,12 @@ def with_pickup_month(trips: DataFrame, pickup: str = "pickup_datetime") -> Data
     return trips.withColumn(PICKUP_MONTH, month_start(pickup))
 
 
+def totals_per_file(table: Table) -> DataFrame:
+    """The ``row_count`` and ``total_amount`` that a trip table holds from each monthly file."""
+    files = table.read().groupBy("filename")
+    return files.agg(F.count("*").alias("row_count"), F.sum("total_amount").alias("total_amount"))
+
+
 def _touched_rows(table: Table, batch: DataFrame) -> DataFrame:
     table.create(batch.drop(PLACE).schema)
     return table.read_partitions(partition_counts(batch, PICKUP_MONTH) if table.has_files() else [])

@@ -1,8 +1,9 @@
 """Keeping the taxi facts and quarterly revenue up to date as raw rows arrive.
 
-Three tables take part. ``<service>_survivors`` holds the best raw record so far of each vendor and pickup
-time, also where it makes no fact, because later records must compete with it. ``trip_facts_by_month`` and
-``quarterly_revenue`` follow from those. Only the months that the new rows were picked up in are redone.
+``<service>_survivors`` holds the best raw record so far of each vendor and pickup time, also where it makes no
+fact, because later records must compete with it. ``incremental_trip_facts`` and
+``incremental_quarterly_revenue`` follow from those, and are separate from the tables of a full build. Only
+the months that the new rows were picked up in are redone.
 """
 
 from __future__ import annotations
@@ -43,10 +44,10 @@ def refresh_revenue(warehouse: Warehouse, arrivals: Mapping[Feed, DataFrame], zo
         if feed in arrivals or table.has_files()
     }
     new_facts = with_pickup_month(trip_facts(staged, zones))
-    facts = monthly_table(warehouse, "trip_facts_by_month")
+    facts = monthly_table(warehouse, "incremental_trip_facts")
     facts.create(new_facts.schema)
     facts.overwrite_partitions(new_facts, months)
-    return _update_revenue(warehouse.table("quarterly_revenue"), facts, months)
+    return _update_revenue(warehouse.table("incremental_quarterly_revenue"), facts, months)
 
 
 def _survivors(warehouse: Warehouse, feed: Feed) -> Table:

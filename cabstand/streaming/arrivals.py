@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.feeds import Feed, ddl
-from cabstand.maintenance.merging import merge_new_trips, monthly_table, with_pickup_month
+from cabstand.maintenance.merging import merge_new_trips, monthly_table, totals_per_file, with_pickup_month
 from cabstand.operators.spread import PLACE, with_places
 from cabstand.sources.monthly_files import source_file_name
 from cabstand.storage.warehouse import Warehouse
@@ -39,7 +39,6 @@ def watch_monthly_files(warehouse: Warehouse, folder: str, feed: Feed, every: st
     run_stream(warehouse.spark, trips.writeStream.foreachBatch(merge), checkpoint_of(table), every)
 
     seen = files.read().groupBy("filename").agg(F.sum("rows_seen").alias("rows_seen"))
-    inserted = table.read().groupBy("filename").agg(F.count("*").alias("rows"), F.sum("total_amount").alias("amount"))
-    return seen.join(inserted, "filename", "left").selectExpr(
-        "filename", "rows_seen", "coalesce(rows, 0) AS rows_inserted", "coalesce(amount, 0) AS total_amount"
+    return seen.join(totals_per_file(table), "filename", "left").selectExpr(
+        "filename", "rows_seen", "coalesce(row_count, 0) AS rows_inserted", "coalesce(total_amount, 0) AS total_amount"
     )

@@ -66,9 +66,9 @@ def test_compaction_merges_only_fragmented_partitions(spark, warehouse):
     rows = tuples(table.read())
     february = tuples(table.read_partitions([date(2020, 2, 1)]), "_metadata.file_path")
 
-    assert tuples(layout.compact(table, target_rows=4), "row_count", "files") == [(1, 1), (3, 3), (6, 3)]
-    files = dict(tuples(layout.partition_sizes(table), "row_count", "files"))
-    assert files[1] == files[3] == 1 and files[6] <= 2
+    report = tuples(layout.compact_trips(table, target_rows=4).drop("pickup_month"))
+    assert report[:2] == [(1, 12, 1, 1), (3, 36, 3, 1)]
+    assert report[2] in [(6, 72, 3, 1), (6, 72, 3, 2)]
     assert tuples(table.read()) == rows
     assert tuples(table.read_partitions([date(2020, 2, 1)]), "_metadata.file_path") == february
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.feeds import FHV, GREEN, YELLOW, YELLOW_PARQUET
-from cabstand.ingest import csv_audit, lake, monthly, queries, sql
+from cabstand.ingest import csv_audit, lake, loaded, monthly, queries, sql
 from cabstand.session import parallelism
 from cabstand.sources.csv_lines import read_data_lines, read_lines
 from cabstand.sources.monthly_files import Month, find_files, month_range
@@ -105,7 +105,7 @@ def test_a_month_loads_with_its_repeats_and_a_rerun_adds_nothing(warehouse, sour
     for _ in range(2):
         monthly.load_month(warehouse, str(source), "yellow", 2020, 1)
     row_id = hashlib.md5(b"12020-01-15 08:00:00132.510").hexdigest()
-    stored = monthly.STRICT.table(warehouse, YELLOW).read()
+    stored = loaded.strict_records(warehouse, YELLOW)
     expected = (row_id, "yellow_tripdata_2020-01.csv", 10)
     assert tuples(stored, "unique_row_id", "filename", "fare_amount") == [expected, expected]
 
@@ -124,11 +124,11 @@ def test_a_backfill_equals_loading_month_by_month_and_stops_at_a_missing_file(sp
     yellow_file(source, "2020-02", by("1", fare_amount="10"), by("1", fare_amount="11"), by("2"), by("2"))
     yellow_file(source, "2020-04", by("after the gap"))
     outcomes = monthly.backfill(warehouse, str(source), "yellow", "2020-01", "2020-04")
-    assert [(file.status, file.data_lines) for file in outcomes] == [
-        ("loaded", 2),
-        ("loaded", 4),
-        ("failed", 0),
-        ("skipped", 1),
+    assert tuples(loaded.load_summary(warehouse, outcomes, monthly.STRICT)) == [
+        ("yellow", "2020-01", "loaded", 2, 2, 24),
+        ("yellow", "2020-02", "loaded", 4, 3, 36),
+        ("yellow", "2020-03", "failed", 0, 0, 0),
+        ("yellow", "2020-04", "skipped", 1, 0, 0),
     ]
     stepwise = Warehouse.scratch(spark)
     for month in (1, 2):
@@ -175,6 +175,14 @@ def test_the_warehouse_ignores_surplus_fields_and_corrections_and_passes_over_br
     assert [column.name for column in columns if column.isPartition] == ["pickup_date"]
 
 
+def test_both_services_read_back_as_one_table(warehouse, source, landing):
+    yellow_file(source, "2020-01", by("1"))
+    for service in ("green", "yellow"):
+        monthly.warehouse_load(warehouse, str(source), landing, service)
+    row_id = hashlib.md5(b"12020-01-15 08:00:0013").hexdigest()
+    assert tuples(loaded.warehouse_trips(warehouse), "service", "unique_row_id") == [("yellow", row_id)]
+
+
 def test_every_landed_part_is_plain_csv_with_a_header(spark, source, landing):
     data = ["", *map(str, range(400))]
     yellow_file(source, "2020-01", *data)

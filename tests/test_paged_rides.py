@@ -1,3 +1,5 @@
+"""The paged JSON source. The pages, the error answer included, are made up for the tests."""
+
 from __future__ import annotations
 
 import json

@@ -61,7 +61,7 @@ def test_late_rows_displace_survivors_and_restate_growth(spark, warehouse, monke
 
     early = [on("2018-01-01", "5"), on("2019-01-01", "10"), on("2020-02-01", "30")]
     assert refresh(*early) == [(2018, Decimal(5), None), (2019, Decimal(10), 100.0), (2020, Decimal(30), 200.0)]
-    facts = monthly_table(warehouse, "trip_facts_by_month")
+    facts = monthly_table(warehouse, "incremental_trip_facts")
     untouched = tuples(facts.read_partitions([date(2020, 2, 1)]), "_metadata.file_path")
 
     late = [on("2018-01-01", "5", dropoff="2018-01-01 08:01:00", dolocationid="264"), on("2019-03-01", "10")]

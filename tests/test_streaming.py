@@ -1,4 +1,7 @@
-"""The streaming jobs. Every delivery is followed by a new run, so each test also restarts from a checkpoint."""
+"""The streaming jobs. Every delivery is followed by a new run, so each test also restarts from a checkpoint.
+
+The messages, unreadable ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

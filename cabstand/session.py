@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most jobs share the staging code, which the default cache of 100 classes keeps compiling anew.
+    "spark.sql.codegen.cache.maxEntries": "3000",
 }
 
 # Parsing twenty fields compiles to one method too long for the JVM to optimize. This has Spark split such methods.

@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "2m",
-        # The tests run many short queries, which are over before the optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows up any step that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "America/New_York",

@@ -119,9 +119,12 @@ class Table:
         Nothing is staged or shuffled, so this is for rows derived from another table with the same partitions.
         """
         self._journal.recover()
+        emptied = {value for value in values if self._files.exists(self._partition_folder(value))}
+        if emptied:
+            emptied.difference_update(partition_counts(rows, self.partition_by))
         self._write(rows, self.path)
-        for emptied in set(values).difference(partition_counts(rows, self.partition_by)):
-            rows.drop(self.partition_by).limit(0).write.parquet(self._partition_folder(emptied), "overwrite")
+        for value in emptied:
+            rows.drop(self.partition_by).limit(0).write.parquet(self._partition_folder(value), "overwrite")
         self._refresh_catalog()
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

@@ -39,14 +39,10 @@ def land_csv_months(
         line = F.col("line_text")
         needs_header = F.expr("line_no = 1 AND NOT is_header")
         with_header = F.when(needs_header, F.array(F.lit(",".join(feed.fields)), line)).otherwise(F.array(line))
-        (
-            read_lines(spark, files.values(), split_bytes)
-            .select("filename", "line_no", F.posexplode(with_header).alias("place", "value"))
-            .sortWithinPartitions("filename", "line_no", "place")
-            .select("filename", "value")
-            .write.options(**_ONLY_WRITTEN_MONTHS)
-            .save(lake, "text", "overwrite", "filename")
-        )
+        lines = read_lines(spark, files.values(), split_bytes).select("filename", F.explode(with_header))
+        # Each task holds one file's lines in order. This setting, in the reader's own session, spares them a sort.
+        lines.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+        lines.write.options(**_ONLY_WRITTEN_MONTHS).save(lake, "text", "overwrite", "filename")
     return list(files)
 
 

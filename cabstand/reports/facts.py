@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from cabstand.feeds import CSV_FEEDS
 from cabstand.functions.times import calendar_part, month_start, seconds_between
-from cabstand.models.marts import FARE_MONTH, FARE_PERCENTILES, validly_paid, with_pickup_parts
+from cabstand.models.marts import (
+    FARE_COLUMNS,
+    FARE_MONTH,
+    FARE_PERCENTILES,
+    monthly_fare_percentiles,
+    validly_paid,
+    with_pickup_parts,
+)
 from cabstand.operators.lookups import broadcast_if_small, join_null_safe
 from cabstand.operators.percentiles import exact_percentiles
 from cabstand.operators.periods import between_dates
 from cabstand.operators.ranking import top_per_group
+from cabstand.storage.scratch import materialize
 
 DEFAULT_DAYS_BACK = 30
 
@@ -33,12 +41,16 @@ def recent_trips(facts: DataFrame, days_back: int | None = None, as_of: date | N
     return between_dates(facts, "pickup_datetime", (as_of or date.today()) - timedelta(days=days_back))
 
 
-def trips_with_fare_percentiles(facts: DataFrame, percentiles: DataFrame) -> DataFrame:
-    """Every validly paid trip beside its row of the ``monthly_fare_percentiles`` mart."""
-    fares = with_pickup_parts(validly_paid(facts), "year", "month")
-    return join_null_safe(fares, broadcast_if_small(percentiles), FARE_MONTH).select(
-        "service_type", "vendorid", "pickup_datetime", "fare_amount", *FARE_PERCENTILES
-    )
+def trips_with_fare_percentiles(facts: DataFrame) -> DataFrame:
+    """Every validly paid trip beside its service's fare percentiles of that month.
+
+    A window would send a whole month to one task, so the percentiles are aggregated and joined back instead.
+    """
+    shown = ["service_type", "vendorid", "pickup_datetime"]
+    fares = materialize(validly_paid(facts).select(*shown, *FARE_COLUMNS))
+    percentiles = broadcast_if_small(materialize(monthly_fare_percentiles(fares)))
+    attached = join_null_safe(with_pickup_parts(fares, "year", "month"), percentiles, FARE_MONTH)
+    return attached.select(*shown, "fare_amount", *FARE_PERCENTILES)
 
 
 def monthly_zone_revenue(facts: DataFrame) -> DataFrame:

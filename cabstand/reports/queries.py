@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.feeds import GREEN, YELLOW, YELLOW_PARQUET
 from cabstand.ingest.rides import typed_rides
 from cabstand.maintenance.layout import write_clustered
-from cabstand.models import queries as models
 from cabstand.models.inputs import read_all_facts, read_fhv_facts, read_taxi_facts, read_zones
 from cabstand.models.marts import FARE_COLUMNS, monthly_fare_percentiles, quarterly_revenue, route_travel_time_p90
 from cabstand.models.staging import TAXI_COLUMNS
@@ -133,10 +132,9 @@ def recent_trips(
     return facts.recent_trips(read_taxi_facts(spark, data_dir, *TAXI_COLUMNS), days_back, day)
 
 
-def trips_with_fare_percentiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def trips_with_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validly paid taxi trip beside its service's fare percentiles of that month."""
-    percentiles = models.monthly_fare_percentiles(spark, data_dir, warehouse)
-    return facts.trips_with_fare_percentiles(read_taxi_facts(spark, data_dir, "vendorid", *FARE_COLUMNS), percentiles)
+    return facts.trips_with_fare_percentiles(read_taxi_facts(spark, data_dir, "vendorid", *FARE_COLUMNS))
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def lean_listing(spark: SparkSession) -> dict[str, int]:
+    """The setting that lists many folders in one task per core, where Spark would take one per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None

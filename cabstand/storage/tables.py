@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.names import quoted
 from cabstand.operators.spread import PLACE, partition_counts, spread_evenly
-from cabstand.session import SHORT_METHODS, parallelism, side_session, tuned
+from cabstand.session import SHORT_METHODS, lean_listing, side_session, tuned
 from cabstand.storage.files import FileSystem
 from cabstand.storage.journal import Journal
 
@@ -39,7 +40,6 @@ class Table:
         self.state_folder = state_folder
         self.partition_by = partition_by
         self._partition_columns = [partition_by] if partition_by else []
-        self._write_settings = SHORT_METHODS | (_SPREAD_SMALL_WRITES if partition_by else {})
         self._files = FileSystem(spark, path)
         self._journal = Journal(self._files, f"{state_folder}/journal", self._apply)
 
@@ -91,7 +91,7 @@ class Table:
         rows = self._balanced(rows) if balance else rows
         if sort_by:
             rows = rows.sortWithinPartitions(*self._partition_columns, *sort_by)
-        with tuned(rows.sparkSession, self._write_settings):
+        with self._tuned(rows.sparkSession):
             rows.write.options(path=self.path, partitionOverwriteMode="static").saveAsTable(
                 self.name, format="parquet", mode="overwrite", partitionBy=self.partition_by
             )
@@ -140,7 +140,7 @@ class Table:
         return rows.hint("rebalance", self.partition_by)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        with tuned(rows.sparkSession, self._write_settings):
+        with self._tuned(rows.sparkSession):
             mode = "dynamic" if folder == self.path else "static"
             rows.write.option("partitionOverwriteMode", mode).parquet(folder, "overwrite", self.partition_by)
 
@@ -163,10 +163,12 @@ class Table:
         reader = spark.read.options(mergeSchema=True, **options)
         if self.spark.catalog.tableExists(self.name):
             reader = reader.schema(self.spark.table(self.name).schema)
-        # By default Spark lists each partition folder in a task of its own.
-        with tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}):
+        with self._tuned(spark):
             return reader.parquet(*folders)
 
+    def _tuned(self, spark: SparkSession) -> AbstractContextManager:
+        return tuned(spark, SHORT_METHODS | lean_listing(spark) | (_SPREAD_SMALL_WRITES if self.partition_by else {}))
+
     def _refresh_catalog(self) -> None:
         if self.spark.catalog.tableExists(self.name):
             if self.partition_by:

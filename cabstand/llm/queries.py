@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.llm.bpe import BytePairCodec, encode_texts
 from cabstand.llm.documents import read_documents, read_labels, text_or_empty
 from cabstand.llm.exact_dedup import find_exact_duplicates, without_blanks
+from cabstand.llm.language_model import score_texts, train_language_model
+from cabstand.llm.near_duplicates import find_near_duplicates
+from cabstand.llm.ordinal import OrdinalModel
+from cabstand.llm.packing import WordTokenizer, pack_documents
+from cabstand.llm.quality_classifier import fit_quality_model, grade_documents
 from cabstand.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, text_signals
+from cabstand.llm.repeated_passages import find_repeated_passages
 from cabstand.llm.sharding import assign_shards
 from cabstand.llm.steps import store
+from cabstand.llm.vocabulary import tokenizer_file
+
+# Ratings, from worst to best: junk, sound prose that is toxic, and sound prose that is not.
+JUNK, TOXIC, CLEAN = range(3)
 
 _RECORD_HEADER_BYTES = 8
 
@@ -35,3 +46,62 @@ def feistel_shards(spark: SparkSession, data_dir: str, shards: int = 24, seed: i
     records = store(read_documents(spark, data_dir).select("doc_id", size, F.crc32(text).alias("text_crc32")))
     placed = assign_shards(records, shards, seed, order_by=records.columns)
     return placed.selectExpr(*records.columns, "'rows' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """How much of each document lies in strings that occur twice or more, and a digest of the rest."""
+    found = find_repeated_passages(read_documents(spark, data_dir), min_bytes, keep_first=False)
+    return found.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.length) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of its ids and of what they decode to."""
+    encoded = encode_texts(read_documents(spark, data_dir), byte_codec(tokenizer_dir), and_decode=True)
+    digests = "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return encoded.selectExpr("doc_id", "n_tokens", *digests)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: those reachable by a five-word shingle similarity of 0.8."""
+    return find_near_duplicates(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of nine tenths of them; the other tenth is ``held_out``."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.expr("coalesce(crc32(CAST(doc_id AS STRING)) % 10 = 0, false)").alias("held_out")
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.shape.tokens).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade and probability of being clean; it is kept if that is more likely than not."""
+    return grade_documents(read_documents(spark, data_dir), quality_model(spark, data_dir), CLEAN)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    return pack_documents(read_documents(spark, data_dir), word_tokenizer(tokenizer_dir))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel | None:
+    """The classifier of a data folder's labelled documents. Sound prose of unknown toxicity has no rating."""
+    grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN quality = 1 THEN decode(toxic, 1, {TOXIC}, 0, {CLEAN}) END AS grade"
+    return fit_quality_model(read_documents(spark, data_dir), read_labels(spark, data_dir).selectExpr("doc_id", grade))
+
+
+def byte_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
+    """The byte-level vocabulary by which tokens are encoded and counted."""
+    return BytePairCodec.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+
+
+def word_tokenizer(tokenizer_dir: str | None = None) -> WordTokenizer:
+    """The word-level vocabulary of the training sequences."""
+    return WordTokenizer(tokenizer_file("word_bpe_49k.json", tokenizer_dir))

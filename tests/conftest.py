@@ -14,6 +14,12 @@ def pytest_make_parametrize_id(argname):
     return "sql" if argname == "statement" else None
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -31,9 +37,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def tiny_dir():
+    return data_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

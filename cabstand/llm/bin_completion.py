@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 Bin = tuple[int, ...]
 
@@ -32,7 +33,8 @@ def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
 
     Best fit gives the first incumbent. Each level of the search takes the largest item left and tries the
     undominated ways to fill its bin, least wasteful first. A branch is cut as soon as it has wasted more than
-    a packing with one bin less than the incumbent could. A search that ends within its steps is optimal.
+    a packing with one bin less than the incumbent could. A search that ends within its steps is optimal. One
+    that does not hands the items it has left to best fit, which gives one more candidate.
     """
     best, total = best_fit_decreasing(sizes, capacity), sum(sizes)
     stock = _Stock(sizes, capacity, steps)
@@ -56,7 +58,10 @@ def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
             if not stock.present:
                 best = path.copy()
         descend = filling is not None and bool(stock.present)
-    return best
+    if stock.steps > 0:
+        return best
+    left = Counter(sizes) - Counter(chain.from_iterable(path))
+    return min(best, path + best_fit_decreasing(list(left.elements()), capacity), key=len)
 
 
 class _Stock:

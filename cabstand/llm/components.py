@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = steps.pop() if steps else edges.withColumnRenamed("other", "root")
     while steps:
         roots = store(_renamed(steps.pop(), "root", roots))
-    return roots
+    return roots.select("node", "root")
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,19 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
     return rows.mapInArrow(run, schema)
 
 
+def text_function(spark: SparkSession, function: Callable[[pa.Array], Sequence], fields: str) -> Callable[[Column], Column]:
+    """A column function that gives a struct per text. ``function`` gets a chunk of texts and returns the ``fields``."""
+    _share_package(spark)
+    schema = StructType.fromDDL(fields)
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([pa.StructArray.from_arrays(function(part["text"]), schema.names) for part in parts])
+
+    run.__name__ = function.__name__
+    return F.arrow_udf(run, schema)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,10 +84,9 @@ def in_batches(rows: Iterable[Sequence]) -> Iterator[Sequence]:
 
 
 def chunks(batches: Batches, limit: int = CHUNK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes or elements in ``column``, or one longer value."""
+    """Cut batches so that each holds about ``limit`` bytes in ``column``, or one longer value."""
     for batch in batches:
-        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-        sizes = length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
         starts = run_starts((np.cumsum(sizes) - sizes) // limit).tolist()
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

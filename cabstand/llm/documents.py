@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm.joins import small_or_shuffled
+from cabstand.llm.joins import beside_texts
 from cabstand.llm.steps import store
 from cabstand.operators.ranking import first_per_group
 from cabstand.sources.datasets import table_path
@@ -70,9 +70,9 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     per_key = verdicts.groupBy(*KEY).agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
     losses = store(per_key.where("NOT all_kept"))
     rows = keyed_rows(docs)
-    kept = rows.join(small_or_shuffled(losses), KEY, "left_anti")
+    kept = rows.join(beside_texts(losses), KEY, "left_anti")
     thinned = losses.where("one_kept")
     if not thinned.isEmpty():
-        repeated = rows.join(small_or_shuffled(thinned), KEY, "left_semi")
+        repeated = rows.join(beside_texts(thinned), KEY, "left_semi")
         kept = kept.unionByName(first_per_group(repeated, KEY, ["CAST(row AS STRING)"]))
     return kept.select("row.*")

@@ -26,6 +26,14 @@ def small_or_shuffled(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_everywhere(table) else table
 
 
+def beside_texts(table: DataFrame) -> DataFrame:
+    """Mark a table that says something about a share of all documents for its join with them.
+
+    It grows with the corpus, so it is never broadcast. Hashing its partitions spares the texts a sort.
+    """
+    return table.hint("shuffle_hash")
+
+
 def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
 ) -> DataFrame:

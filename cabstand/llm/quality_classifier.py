@@ -7,11 +7,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.batches import Batches, chunks, concatenated, map_batches
-from cabstand.llm.documents import KEY, KEY_COLUMNS, id_of, kept_rows, keyed_texts, text_or_empty
+from cabstand.llm.batches import Batches, chunks, concatenated, map_batches, text_function
+from cabstand.llm.documents import text_or_empty
 from cabstand.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from cabstand.llm.words import Words
 from cabstand.operators.ranking import first_per_group
@@ -64,13 +64,15 @@ def grade_documents(
     row: both numbers are null and all are kept. A null text is graded as an empty one, and a long one as a whole.
     Null ids and repeated rows each get their row, other columns are ignored, and no rows give no rows.
     """
-    verdicts = _verdicts(docs, model, min_grade, min_probability)
-    return verdicts.select(id_of().alias("doc_id"), "expected_grade", "tail_probability", "kept")
+    graded = docs.select("doc_id", _grade(docs, model, min_grade).alias("grade")).select("doc_id", "grade.*")
+    return graded.withColumn("kept", F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True)))
 
 
-def drop_low_grades(docs: DataFrame, model: OrdinalModel | None, min_grade: int, min_probability: float = 0.5) -> DataFrame:
-    """The rows that ``grade_documents`` keeps, with all their columns unchanged."""
-    return kept_rows(docs, _verdicts(docs, model, min_grade, min_probability).where("NOT kept"))
+def drop_low_grades(
+    docs: DataFrame, model: OrdinalModel | None, min_grade: int, min_probability: float = 0.5
+) -> DataFrame:
+    """The rows that ``grade_documents`` keeps, with all their columns unchanged. Nothing is shuffled."""
+    return docs if model is None else docs.where(_grade(docs, model, min_grade).tail_probability >= min_probability)
 
 
 def text_features(texts: pa.Array) -> SparseRows:
@@ -104,16 +106,14 @@ def text_features(texts: pa.Array) -> SparseRows:
     return SparseRows(len(texts), rows, columns.astype(np.int32), values.astype(np.float32))
 
 
-def _verdicts(docs: DataFrame, model: OrdinalModel | None, min_grade: int, min_probability: float) -> DataFrame:
-    texts = keyed_texts(docs)
+def _grade(docs: DataFrame, model: OrdinalModel | None, min_grade: int) -> Column:
+    fields = "expected_grade double, tail_probability double"
     if model is None:
-        unknown = F.lit(None).cast("double")
-        return texts.withColumns({"expected_grade": unknown, "tail_probability": unknown, "kept": F.lit(True)})
+        return F.lit(None).cast(f"struct<{fields}>")
+    # The model has a fixed eight megabytes, however much it has learnt from.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def grade(batches: Batches) -> Iterator[tuple]:
-        for chunk in chunks(batches):
-            yield *chunk.select(KEY).columns, *shared.value.predict(text_features(chunk["text"]), min_grade)
+    def grade(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return shared.value.predict(text_features(texts), min_grade)
 
-    grades = map_batches(texts, grade, f"{KEY_COLUMNS}, expected_grade double, tail_probability double")
-    return grades.withColumn("kept", F.col("tail_probability") >= min_probability)
+    return text_function(docs.sparkSession, grade, fields)(text_or_empty())

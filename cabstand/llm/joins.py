@@ -39,13 +39,23 @@ def attach(
 ) -> DataFrame:
     """Add to ``rows`` the columns of a stored ``table`` that has one row per key; ``how`` is inner or left.
 
+    A small table is broadcast, and a larger one goes to ``attach_large``.
+    """
+    if fits_everywhere(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return attach_large(rows, table, keys, how, size)
+
+
+def attach_large(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
+) -> DataFrame:
+    """``attach`` by a shuffle in which no key is hot.
+
     Rows of the most frequent keys are not shuffled but meet their ``MAX_HOT_KEYS`` partners, at most, by
     broadcast. Every key that is shuffled is rarer than all of those. ``size`` names a column of ``table``
     that tells how many rows a key has; without it they are counted.
     """
     keys = list(keys)
-    if fits_everywhere(table):
-        return rows.join(F.broadcast(table), keys, how)
     sizes = table.select(*keys, F.col(size).alias("count")) if size else rows.groupBy(*keys).count()
     digest = f"xxhash64({', '.join(keys)})"
     hottest = sizes.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.batches import Batches, chunks, concatenated, map_batches, map_groups
 from cabstand.llm.documents import KEY, KEY_COLUMNS, id_of, keyed_rows, keyed_texts
-from cabstand.llm.joins import attach, small_or_shuffled
+from cabstand.llm.joins import attach_large, beside_texts
 from cabstand.llm.steps import store, stored
 from cabstand.llm.suffix_arrays import anchored_contexts, merged_spans, repeats_around_anchor
 from cabstand.llm.words import scrambled
@@ -50,7 +50,7 @@ def find_repeated_passages(
     columns are ignored, and no rows give no rows.
     """
     spans = _removed_spans(docs, min_bytes, keep_first, group_rows)
-    rows = keyed_texts(docs).join(small_or_shuffled(spans), KEY, "left")
+    rows = keyed_texts(docs).join(beside_texts(spans), KEY, "left")
     data, removed = F.col("text").cast("binary"), F.coalesce("spans", F.array())
     return rows.select(
         id_of().alias("doc_id"),
@@ -69,7 +69,7 @@ def remove_repeated_passages(
     that loses everything becomes empty.
     """
     spans = _removed_spans(docs, min_bytes, keep_first, group_rows)
-    rows = keyed_rows(docs).join(small_or_shuffled(spans), KEY, "left")
+    rows = keyed_rows(docs).join(beside_texts(spans), KEY, "left")
     text = F.coalesce(_outside(F.col("row.text").cast("binary"), F.col("spans"), whole_characters=True), "row.text")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -122,7 +122,7 @@ def _search(
     sightings = store(map_batches(segments, partial(_sight_contexts, window=window, choices=choices), columns))
     within_text, sightings = sightings.where("copies = 0"), sightings.where("copies > 0")
     anchors = store(sightings.groupBy("anchor").agg(F.sum("copies").alias("anchor_copies")).where("anchor_copies > 1"))
-    shared = store(attach(sightings, anchors, ["anchor"], size="anchor_copies"))
+    shared = store(attach_large(sightings, anchors, ["anchor"], size="anchor_copies"))
     contexts = store(
         shared.groupBy("anchor", "context").agg(
             F.sum("copies").alias("context_copies"),
@@ -131,7 +131,7 @@ def _search(
         )
     )
     copied = contexts.where("context_copies > 1").drop("anchor_copies")
-    copies = attach(shared.select(*_SPAN, "anchor", "context"), copied, ["anchor", "context"], size="context_copies")
+    copies = attach_large(shared.select(*_SPAN, "anchor", "context"), copied, ["anchor", "context"], size="context_copies")
     if keep_first:
         copies = copies.where("(doc, version, start) != (first.doc, first.version, first.start)")
 
@@ -187,7 +187,7 @@ def _with_bytes(contexts: DataFrame, segments: DataFrame) -> DataFrame:
             yield *chunk.select(KEY).take(owners).columns, *values.values(), texts
 
     columns = f"{_SPAN_COLUMNS}, lead int, anchor bigint, crowded boolean, text binary"
-    return map_batches(segments.join(small_or_shuffled(wanted), [*KEY, "base"]), cut_out, columns)
+    return map_batches(segments.join(beside_texts(wanted), [*KEY, "base"]), cut_out, columns)
 
 
 def _compare_contexts(rows: Iterator[dict], window: int, keep_first: bool) -> Iterator[tuple]:

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.llm.batches import Batches, in_batches, map_batches
 from cabstand.llm.joins import attach
 from cabstand.llm.steps import store, stored
 
 
 @stored
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
     """Each ``node`` of the ``edges`` (``node``, ``other``) with the ``root`` that all of its component share.
 
     In each step a node joins its neighbour with the most links, so a star closes at once. Ties go by a fresh
-    hash, which shrinks even a long chain by a constant factor per step. A node linked only to itself is left out.
+    hash, which shrinks even a long chain by a constant factor per step. Once at most ``task_edges`` are left,
+    one task finishes them. A node linked only to itself is left out.
     """
     edges, steps = store(edges.where("node != other").select("node", "other")), []
-    while not edges.isEmpty():
+    while edges.count() > task_edges:
         both_ways = edges.selectExpr("inline(array((node, other), (other AS node, node AS other)))")
         degrees = store(both_ways.groupBy("other").agg(F.count("*").alias("degree")))
         offers = attach(both_ways, degrees, ["other"], size="degree").unionByName(degrees.selectExpr("other AS node", "*"))
@@ -25,9 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(store(offers.groupBy("node").agg(best["other"].alias("root"))))
         edges = _renamed(_renamed(edges, "node", steps[-1]), "other", steps[-1]).where("node != other")
         edges = store(edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
-    roots = steps.pop() if steps else edges.withColumnRenamed("other", "root")
+    node_type = dict(edges.dtypes)["node"]
+    roots = map_batches(edges.coalesce(1), _union_find, f"node {node_type}, root {node_type}")
     while steps:
-        roots = store(_renamed(steps.pop(), "root", roots))
+        roots = _renamed(steps.pop(), "root", store(roots))
     return roots.select("node", "root")
 
 
@@ -35,3 +40,19 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their roots, where they have one."""
     joined = attach(rows, roots.selectExpr(f"node AS {column}", "root AS replacement"), [column], "left")
     return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
+
+
+def _union_find(batches: Batches) -> Iterator[list]:
+    parents = {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
+            low, high = sorted(map(root, ends))
+            parents[high] = low
+    return in_batches((node, root(node)) for node in parents)

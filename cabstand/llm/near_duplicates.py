@@ -5,14 +5,14 @@
    size and position allow a link. Lists that start with the same set, their *home*, are pooled, and the sets in
    them are a *neighbourhood*. Any two linked sets share one, and no pair has been written down.
 3. Each neighbourhood is joined within a task by ``set_join``. A large one is cut into blocks, which meet two at a
-   time: first each with the first block, and then only those that hold sets outside the largest group so far.
+   time: first along a tree, and then only where one holds sets outside the largest group so far.
 4. Tasks report no more links than connect their sets, and these are closed into components.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cabstand.llm.batches import Batches, chunks, map_batches, map_groups, packed, ranges, run_starts
 from cabstand.llm.components import connected_components
 from cabstand.llm.documents import KEY, KEY_COLUMNS, id_of, kept_rows, keyed_texts
-from cabstand.llm.joins import attach, small_or_shuffled, with_group
+from cabstand.llm.joins import attach, beside_texts, small_or_shuffled, with_group
 from cabstand.llm.set_join import similar_sets
 from cabstand.llm.shingles import (
     COUNTERS,
@@ -41,9 +41,10 @@ from cabstand.llm.steps import store, stored
 
 # Index entries name their set by its ``tag``, half of its fingerprint. A shared tag would only add a candidate.
 _ENTRY = np.dtype([("token", "<u8"), ("tag", "<i8"), ("size", "<i4"), ("position", "<i4")])
-_ENTRIES_PER_BUCKET = 250_000
+_ENTRIES_PER_BUCKET = 50_000
 _INDEX_SLICE_BYTES = 4 << 20
 _SKETCH_TASKS = 8
+_CHILD_BLOCKS = 8
 # Counting every set as this much larger bounds the number of sets in a block too.
 _SET_WEIGHT = 200
 
@@ -112,7 +113,8 @@ def _verdicts(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFram
     per_set = F.count("*").alias("copies"), F.min(F.struct(*KEY, "place")).alias("first")
     sets = store(rows.where("size > 0").groupBy("node", "tag", "size").agg(*per_set))
 
-    members = store(_neighbourhoods(texts, join, order, int(counts.sum())).join(sets, "tag").drop("tag"))
+    members = _neighbourhoods(texts, join, order, int(counts.sum())).join(sets, "tag")
+    members = store(members.select("home", "node", "first.doc", "first.version", "size", "copies"))
     compare = partial(_compare_tiles, texts=_texts_of(members, texts), join=join, order=order, count_links=count_links)
     if count_links:
         homes = F.collect_list("home").over(Window.partitionBy("node"))
@@ -174,7 +176,7 @@ def _neighbourhoods(texts: DataFrame, join: JaccardJoin, order: Broadcast, token
         meetings = store(meetings)
         spread = with_group(meetings.where("hot_token IS NOT NULL"), ["hot_token"], F.min("home").alias("common_home"))
         meetings = meetings.where("hot_token IS NULL").union(spread.select("common_home", "tag", "size", "hot_token"))
-    per_home = meetings.groupBy("tag", "size", "home").count()
+    per_home = meetings.repartition("tag").groupBy("tag", "size", "home").count()
     weakest_first = Window.partitionBy("tag", "size").orderBy("count", F.desc("home"))
     ignored = F.sum("count").over(weakest_first) <= F.floor(F.col("size") * join.slack)
     return per_home.withColumn("ignored", ignored).where("NOT ignored").select("home", "tag")
@@ -225,17 +227,18 @@ def _scan_lists(rows: Iterator[dict], join: JaccardJoin, order: Broadcast) -> It
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """One ``text`` per ``node`` of the members."""
-    wanted = store(members.select("first.doc", "first.version", "node").distinct())
-    return store(texts.join(small_or_shuffled(wanted), KEY).select("node", "text").distinct())
+    """The key and ``text`` of the first row of each member."""
+    return store(texts.join(beside_texts(members.select(*KEY)), KEY, "left_semi").distinct())
 
 
-def _components(members: DataFrame, compare: partial, join: JaccardJoin) -> DataFrame:
+def _components(members: DataFrame, compare: Callable[[DataFrame], DataFrame], join: JaccardJoin) -> DataFrame:
     """Join the neighbourhoods, but skip pairs of blocks whose sets are all known to be connected."""
     members = store(_in_blocks(members, join))
-    partners = F.expr("if(block = 0, sequence(least(blocks - 1, 1), blocks - 1), array(block))")
-    roots = connected_components(compare(members.withColumns({"left": F.lit(0), "side": F.lit(0)}).withColumn("right", F.explode(partners))))
-    rest = members.where("blocks > 2 AND block > 0").select("home", "node", "size", "copies")
+    # The tile of a block holds it and its parent, so any two blocks are a few tiles apart.
+    children = f"sequence({_CHILD_BLOCKS} * block + 1, {_CHILD_BLOCKS} * (block + 1))"
+    tiles = f"filter(array_append({children}, block), tile -> tile < blocks AND (tile > 0 OR blocks = 1))"
+    roots = connected_components(compare(members.selectExpr("*", "0 AS left", "0 AS side", f"explode({tiles}) AS right")))
+    rest = members.where("blocks > 2").select("home", "node", *KEY, "size", "copies")
     if rest.isEmpty():
         return roots
     rest = store(rest.join(small_or_shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -273,7 +276,7 @@ def _all_tiles(members: DataFrame) -> DataFrame:
 def _compare_tiles(tiles: DataFrame, texts: DataFrame, join: JaccardJoin, order: Broadcast, count_links: bool) -> DataFrame:
     """Each linked ``node``, an ``other`` that stands for all it reaches in the tile, and its number of ``links``."""
     keys = ["home", "left", "right"]
-    rows = tiles.select(*keys, "node", "side", "copies", *["homes"] * count_links).join(texts, "node")
+    rows = texts.join(beside_texts(tiles.select(*keys, *KEY, "node", "side", "copies", *["homes"] * count_links)), KEY)
     compare = partial(_compare_sets, join=join, order=order, count_links=count_links)
     return map_groups(rows, keys, compare, "node binary, other binary, links bigint", yields_rows=True)
 

@@ -65,9 +65,10 @@ def test_set_join_finds_exactly_the_similar_pairs(threshold):
     }
 
 
-def test_components_close_chains_and_stars(spark):
+@pytest.mark.parametrize("task_edges", [2, 100])
+def test_components_close_chains_and_stars(spark, task_edges):
     edges = [*((node, node + 1) for node in range(20)), *((100, node) for node in range(101, 110)), (7, 6), (50, 50)]
-    roots = dict(tuples(connected_components(frame(spark, {"node": "bigint", "other": "bigint"}, edges))))
+    roots = dict(tuples(connected_components(frame(spark, {"node": "bigint", "other": "bigint"}, edges), task_edges)))
     assert sorted(Counter(roots.values()).values()) == [10, 21] and roots[0] == roots[20] != roots[100]
 
 

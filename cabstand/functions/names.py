@@ -1,6 +1,11 @@
-"""Column names in SQL text."""
+"""Names and values in SQL text."""
 
 
 def quoted(name: str) -> str:
     """``name`` as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(value: str) -> str:
+    """``value`` as an SQL string literal, whatever characters it holds."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

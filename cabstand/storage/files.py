@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, starmap
 
 from pyspark.sql import SparkSession
 
+Move = tuple[str, str]
+
 _HIDDEN = ("_", ".")
+# On an object store every move is a copy, and takes long enough to be worth running beside others.
+_CONCURRENT_MOVES = 16
+
+
+def _side_by_side(action: Callable[[str, str], object], moves: Sequence[Move]) -> list:
+    if len(moves) < _CONCURRENT_MOVES // 4:
+        return list(starmap(action, moves))
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        return list(pool.map(action, *zip(*moves)))
 
 
 class FileSystem:
@@ -39,8 +53,12 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def data_names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without markers and other hidden entries."""
+        return [name for name in self.names(folder) if not name.startswith(_HIDDEN)]
+
     def holds_data(self, folder: str) -> bool:
-        """Whether a folder holds anything but markers and other hidden entries."""
+        """Whether a folder holds anything but hidden entries."""
         entries = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
         return any(not entry.getPath().getName().startswith(_HIDDEN) for entry in entries)
 
@@ -59,15 +77,16 @@ class FileSystem:
         """Leave an empty file at ``path``, unless there is one."""
         self._hadoop.createNewFile(self._path(path))
 
-    def move_into(self, source: str, target: str) -> None:
-        """Move the data files under ``source`` to the same places under ``target``, beside those there."""
-        if not self.exists(target):
-            if not self._hadoop.rename(self._path(source), self._path(target)):
-                raise OSError(f"cannot move {source} to {target}")
-        elif self.is_folder(source):
-            for name in self.names(source):
-                if not name.startswith(_HIDDEN):
-                    self.move_into(f"{source}/{name}", f"{target}/{name}")
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or a folder to a free name in a folder that exists."""
+        if not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def move_into(self, moves: Sequence[Move]) -> None:
+        """Move the data files under each source folder to the same places under its target, beside those there."""
+        for parent in {target.rpartition("/")[0] for _, target in moves}:
+            self.make_folder(parent)
+        _side_by_side(self.rename, list(chain.from_iterable(_side_by_side(self._renames, moves))))
 
     def discard(self, path: str, at_exit: bool = False) -> None:
         """Remove a folder that ``new_folder`` made, or something in it. Any other path is refused."""
@@ -77,3 +96,11 @@ class FileSystem:
             self._hadoop.deleteOnExit(self._path(path))
         else:
             self._hadoop.delete(self._path(path), True)
+            self._made.discard(path)
+
+    def _renames(self, source: str, target: str) -> list[Move]:
+        """As few renames as merge one folder into another. Spark gives no two data files the same name."""
+        if not self.exists(target):
+            return [(source, target)]
+        moves = [(f"{source}/{name}", f"{target}/{name}", "=" in name) for name in self.data_names(source)]
+        return [rename for *move, is_partition in moves for rename in (self._renames(*move) if is_partition else [move])]

@@ -10,11 +10,11 @@ from cabstand.storage.files import FileSystem
 class Journal:
     """A folder with one entry per change that is under way.
 
-    A change is written whole to its entry before the table is touched. ``apply`` gets the change's name and
-    the folder of its rows, and must be safe to repeat.
+    A change is written whole to its entry before the table is touched. ``apply`` gets the change's name, its
+    entry, in which the folder ``rows`` was staged, and whether an earlier run began it. It must be safe to repeat.
     """
 
-    def __init__(self, files: FileSystem, folder: str, apply: Callable[[str, str], None]):
+    def __init__(self, files: FileSystem, folder: str, apply: Callable[[str, str, bool], None]):
         self._files = files
         self._folder = folder
         self._apply = apply
@@ -28,15 +28,18 @@ class Journal:
             self._files.discard(entry)
             raise
         self._files.mark(f"{entry}/staged")
-        self._apply(change, f"{entry}/rows")
+        self._apply(change, entry, False)
         # The marker goes first, so that a half-removed entry is never taken for a staged one.
         self._files.discard(f"{entry}/staged")
         self._files.discard(entry)
 
-    def recover(self) -> None:
-        """Apply what an earlier run staged but did not finish. Its entry is marked and left in place."""
+    def recover(self) -> list[str]:
+        """Apply and name the changes that an earlier run staged but did not finish. Their entries stay, marked."""
+        changes = []
         for name in self._files.names(self._folder):
             entry = f"{self._folder}/{name}"
             if self._files.exists(f"{entry}/staged") and not self._files.exists(f"{entry}/recovered"):
-                self._apply(name.rpartition("-")[0], f"{entry}/rows")
+                changes.append(name.rpartition("-")[0])
+                self._apply(changes[-1], entry, True)
                 self._files.mark(f"{entry}/recovered")
+        return changes

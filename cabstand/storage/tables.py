@@ -5,32 +5,33 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.functions.names import quoted
-from cabstand.operators.spread import PLACE, partition_counts, spread_evenly
-from cabstand.session import SHORT_METHODS, lean_listing, side_session, tuned
+from cabstand.functions.names import quoted, quoted_text
+from cabstand.operators.spread import PLACE, spread_evenly
+from cabstand.session import SHORT_METHODS, lean_listing, tuned
 from cabstand.storage.files import FileSystem
 from cabstand.storage.journal import Journal
 
 _APPEND = "append"
 _REWRITE = "rewrite"
+_REPLACE = "replace"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Opening a file costs the same however few rows it gets, so small writes to many partitions need all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-# Staged files are copied into the table as they were cut.
-_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "2g", "spark.sql.files.openCostInBytes": "2g"}
-
 
 class Table:
     """The handle through which a table's one writer reads and changes it. Others query it by ``name``.
 
-    ``append`` and ``rewrite`` survive a stop at any point: the next use of the table finishes a change that
-    was fully staged and ignores one that was not.
+    Every change is written whole to the journal and then moved into place, so its rows are written once and may
+    be computed from the table itself. A job that fails or stops before that leaves the table as it was; the next
+    use of the table finishes one that stopped later. Files that a change displaces are kept under ``replaced``
+    in the state folder, until their owner's retention rules remove them.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, state_folder: str, partition_by: str | None):
@@ -39,17 +40,17 @@ class Table:
         self.path = path
         self.state_folder = state_folder
         self.partition_by = partition_by
-        self._partition_columns = [partition_by] if partition_by else []
         self._files = FileSystem(spark, path)
         self._journal = Journal(self._files, f"{state_folder}/journal", self._apply)
 
     def has_files(self) -> bool:
         """Whether anything has been stored, in this session or an earlier one."""
-        self._journal.recover()
+        self._recover()
         return self._files.holds_data(self.path)
 
     def create(self, schema: StructType, comment: str = "") -> None:
         """Register the table unless the catalog has it. Files already at its path become its rows."""
+        self._recover()
         if self.spark.catalog.tableExists(self.name):
             return
         columns = StructType()
@@ -61,8 +62,7 @@ class Table:
             f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet {layout} LOCATION :path COMMENT :comment",
             args={"path": self.path, "comment": comment},
         )
-        if self.has_files():
-            self._refresh_catalog()
+        self._refresh_catalog(self._partitions_in(self.path))
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Widen the table. Stored rows are not rewritten; they read as null in the new columns."""
@@ -72,35 +72,36 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; rows appended later do not show in the result."""
-        self._journal.recover()
-        return self._scan(self.spark, self.path)
+        self._recover()
+        return self._scan(self.path)
 
     def read_partitions(self, values: Iterable[date | None]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        self._journal.recover()
-        folders = [folder for folder in map(self._partition_folder, set(values)) if self._files.exists(folder)]
-        return self._scan(self.spark, *folders, basePath=self.path) if folders else self.read().limit(0)
+        self._recover()
+        names = set(map(self._partition_name, values)).intersection(self._files.names(self.path))
+        if names:
+            return self._scan(*(f"{self.path}/{name}" for name in sorted(names)), basePath=self.path)
+        return self._scan() if self.spark.catalog.tableExists(self.name) else self.read().limit(0)
 
-    def replace(self, rows: DataFrame, sort_by: Sequence[str] = (), balance: bool = True) -> DataFrame:
-        """Replace columns and contents with ``rows``, which must not read this table, and read them back.
+    def replace(
+        self, rows: DataFrame, sort_by: Sequence[str] = (), balance: bool = True, comment: str = ""
+    ) -> DataFrame:
+        """Replace columns and contents with ``rows``, and read them back.
 
         ``sort_by`` orders the rows within each file. Without ``balance`` the rows are written as they are
         distributed, into one file per task and partition.
         """
-        self._journal.recover()
+        self._recover()
         rows = self._balanced(rows) if balance else rows
         if sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_columns, *sort_by)
-        with self._tuned(rows.sparkSession):
-            rows.write.options(path=self.path, partitionOverwriteMode="static").saveAsTable(
-                self.name, format="parquet", mode="overwrite", partitionBy=self.partition_by
-            )
-        self.spark.catalog.refreshTable(self.name)
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by]), *sort_by)
+        self._journal.commit(_REPLACE, lambda folder: self._write(rows, folder))
+        self.create(rows.schema, comment)
         return self.read()
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
         """Add all of ``rows`` or none. Of appends with the same label ``once``, only the first counts."""
-        self._journal.recover()
+        self._recover()
         change = f"{_APPEND}-{once}" if once else _APPEND
         if not (once and self._files.exists(self._receipt(change))):
             self._journal.commit(change, lambda folder: self._write(self._balanced(rows), folder))
@@ -108,24 +109,21 @@ class Table:
     def rewrite(self, rows: DataFrame, balance: bool = True) -> None:
         """Replace the partitions that ``rows`` has rows for, or all of an unpartitioned table.
 
-        ``rows`` may be computed from this table. ``balance`` is as for ``replace``.
+        ``balance`` is as for ``replace``.
         """
-        self._journal.recover()
-        self._journal.commit(_REWRITE, lambda folder: self._write(self._balanced(rows) if balance else rows, folder))
+        self.overwrite_partitions(self._balanced(rows) if balance else rows, [])
 
     def overwrite_partitions(self, rows: DataFrame, values: Iterable[date | None]) -> None:
-        """Make ``rows`` the contents of the listed partitions, emptying those that get none.
+        """Replace the partitions that ``rows`` has rows for, without a shuffle, and empty the other listed ones."""
+        self._recover()
+        listed = set(map(self._partition_name, values)).intersection(self._files.names(self.path))
 
-        Nothing is staged or shuffled, so this is for rows derived from another table with the same partitions.
-        """
-        self._journal.recover()
-        emptied = {value for value in values if self._files.exists(self._partition_folder(value))}
-        if emptied:
-            emptied.difference_update(partition_counts(rows, self.partition_by))
-        self._write(rows, self.path)
-        for value in emptied:
-            rows.drop(self.partition_by).limit(0).write.parquet(self._partition_folder(value), "overwrite")
-        self._refresh_catalog()
+        def stage(folder: str) -> None:
+            self._write(rows, folder)
+            for name in listed:
+                self._files.make_folder(f"{folder}/{name}")
+
+        self._journal.commit(_REWRITE, stage)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows so that it gets few files, without leaving a large one to one task.
@@ -141,36 +139,55 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         with self._tuned(rows.sparkSession):
-            mode = "dynamic" if folder == self.path else "static"
-            rows.write.option("partitionOverwriteMode", mode).parquet(folder, "overwrite", self.partition_by)
-
-    def _apply(self, change: str, staged: str) -> None:
-        if change == _REWRITE:
-            self._write(self._scan(side_session(self.spark, _ONE_TASK_PER_FILE), staged), self.path)
-        elif self._files.exists(staged):
-            self._files.move_into(staged, self.path)
-        if change not in (_APPEND, _REWRITE):
+            rows.write.parquet(folder, partitionBy=self.partition_by)
+
+    def _recover(self) -> None:
+        if _REPLACE in self._journal.recover() and self._files.holds_data(self.path):
+            self.create(self._scan(self.path).schema)
+
+    def _apply(self, change: str, entry: str, resumed: bool) -> None:
+        """Move an entry's rows into the table. Whatever a stopped run has moved is no longer there to move."""
+        staged, by_partition = f"{entry}/rows", self.partition_by and change != _REPLACE
+        partitions = self._partitions_in(staged) if by_partition else []
+        parts = [f"/{name}" for name in partitions] if by_partition else [""] * self._files.exists(staged)
+        if change in (_REPLACE, _REWRITE) and not self._files.exists(f"{entry}/cleared"):
+            replaced = f"{self.state_folder}/replaced/{entry.rpartition('/')[2]}"
+            held = (part for part in parts if self._files.holds_data(self.path + part))
+            self._files.move_into([(self.path + part, replaced + part) for part in held])
+            if change == _REPLACE:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._files.mark(f"{entry}/cleared")
+        self._files.move_into([(staged + part, self.path + part) for part in parts])
+        if change not in (_APPEND, _REWRITE, _REPLACE):
             self._files.mark(self._receipt(change))
-        self._refresh_catalog()
+        self._refresh_catalog(self._partitions_in(self.path) if resumed else partitions)
 
     def _receipt(self, change: str) -> str:
         return f"{self.state_folder}/receipts/{change}"
 
-    def _partition_folder(self, value: date | None) -> str:
-        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+    def _partition_name(self, value: date | None) -> str:
+        return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
-    def _scan(self, spark: SparkSession, *folders: str, **options: str) -> DataFrame:
-        reader = spark.read.options(mergeSchema=True, **options)
+    def _scan(self, *folders: str, **options: str) -> DataFrame:
+        reader = self.spark.read.options(mergeSchema=True, **options)
         if self.spark.catalog.tableExists(self.name):
             reader = reader.schema(self.spark.table(self.name).schema)
-        with self._tuned(spark):
+        with self._tuned(self.spark):
             return reader.parquet(*folders)
 
     def _tuned(self, spark: SparkSession) -> AbstractContextManager:
         return tuned(spark, SHORT_METHODS | lean_listing(spark) | (_SPREAD_SMALL_WRITES if self.partition_by else {}))
 
-    def _refresh_catalog(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            if self.partition_by:
-                self.spark.catalog.recoverPartitions(self.name)
-            self.spark.catalog.refreshTable(self.name)
+    def _partitions_in(self, folder: str) -> list[str]:
+        return self._files.data_names(folder) if self.partition_by else []
+
+    def _refresh_catalog(self, partitions: Sequence[str]) -> None:
+        """Have the catalog learn some partitions by their folders' names, and forget its listing of files."""
+        if not self.spark.catalog.tableExists(self.name):
+            return
+        if partitions:
+            values = (unquote(name.partition("=")[2]) for name in partitions)
+            literals = ("NULL" if value == _NULL_PARTITION else quoted_text(value) for value in values)
+            added = " ".join(f"PARTITION ({self.partition_by} = {literal})" for literal in literals)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(self.name)

@@ -1,19 +1,18 @@
 from __future__ import annotations
 
-import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cabstand.storage.files import FileSystem
 from cabstand.storage.scratch import scratch_folder, scratch_scope, shared_folder
-from cabstand.storage.tables import Table
 from cabstand.storage.warehouse import Warehouse
-from tests.support import Stop, frame, tuples
+from tests.support import Stop, frame, stop, tuples
 
 JANUARY, FEBRUARY = date(2020, 1, 1), date(2020, 2, 1)
 
@@ -23,6 +22,17 @@ def dated(spark, *rows):
     return texts.withColumn("month", F.col("month").cast("date"))
 
 
+def stop_before_moving_to(patch, end_of_target: str) -> None:
+    rename = FileSystem.rename
+
+    def stop_there(files, source, target):
+        if target.endswith(end_of_target):
+            raise Stop
+        rename(files, source, target)
+
+    patch.setattr(FileSystem, "rename", stop_there)
+
+
 @pytest.fixture
 def table(spark, warehouse):
     table = warehouse.table("numbers", partition_by="month")
@@ -54,15 +64,8 @@ def test_an_append_that_fails_while_staging_leaves_nothing(spark, table):
 def test_an_append_stopped_between_two_moves_is_finished_once(spark, table, monkeypatch):
     table.append(dated(spark, (0, JANUARY)))
     batch = dated(spark, (1, JANUARY), (1, JANUARY), (2, FEBRUARY))
-    move = FileSystem.move_into
-
-    def stop_at_february(files, source, target):
-        if target.endswith(str(FEBRUARY)):
-            raise Stop
-        move(files, source, target)
-
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(FileSystem, "move_into", stop_at_february)
+        stop_before_moving_to(patch, str(FEBRUARY))
         table.append(batch, once="batch")
     table.append(batch, once="batch")
     assert tuples(spark.table(table.name)) == [(0, JANUARY), (1, JANUARY), (1, JANUARY), (2, FEBRUARY)]
@@ -78,16 +81,8 @@ def test_a_rewrite_may_read_its_table_and_leaves_other_partitions_alone(spark, t
 
 def test_a_rewrite_stopped_after_clearing_a_partition_loses_no_row(spark, table, monkeypatch):
     table.append(dated(spark, (1, JANUARY), (2, FEBRUARY)))
-    write = Table._write
-
-    def stop_after_clearing(self, rows, folder):
-        if folder != self.path:
-            return write(self, rows, folder)
-        shutil.rmtree(f"{folder.removeprefix('file:')}/month={JANUARY}")
-        raise Stop
-
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "_write", stop_after_clearing)
+        stop_before_moving_to(patch, f"{table.path}/month={JANUARY}")
         table.rewrite(table.read())
     assert tuples(table.read()) == [(1, JANUARY), (2, FEBRUARY)]
 
@@ -95,6 +90,41 @@ def test_a_rewrite_stopped_after_clearing_a_partition_loses_no_row(spark, table,
     assert table.read().count() == 3
 
 
+def test_a_replace_that_fails_keeps_the_old_table(spark, table):
+    table.append(dated(spark, (1, JANUARY)))
+    with pytest.raises(PySparkException):
+        table.replace(dated(spark, (1, JANUARY), (2, FEBRUARY)).repartition(2).where("assert_true(n = 1) IS NULL"))
+    assert tuples(spark.table(table.name)) == tuples(table.read()) == [(1, JANUARY)]
+
+
+def test_a_replace_stopped_midway_is_finished_by_the_next_run(spark, warehouse, table, monkeypatch):
+    table.append(dated(spark, (1, JANUARY)))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_before_moving_to(patch, table.path)
+        table.replace(table.read().selectExpr("string(n) AS text", "add_months(month, 1) AS month"))
+    assert tuples(warehouse.table("numbers", "month").read()) == tuples(spark.table(table.name)) == [("1", FEBRUARY)]
+    assert tuples(spark.read.parquet(f"{table.state_folder}/replaced/*/*")) == [(1,)]
+
+
+def test_a_change_writes_once_and_does_not_list_the_table(spark, table, monkeypatch):
+    months = [(number, date(2000 + number, 1, 1)) for number in range(12)]
+    table.append(dated(spark, *months[:8]))
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given, **options: writes.append(write(*given, **options)))
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", stop)
+    table.append(dated(spark, *months))
+    table.rewrite(dated(spark, *months[2:]))
+    assert len(writes) == 2
+    assert tuples(spark.table(table.name)) == sorted(months + months[:2])
+
+
+def test_partition_values_may_hold_any_character(spark, warehouse):
+    rows = [(1, "it's a/b=c\\%41"), (2, None)]
+    table = warehouse.table("named", partition_by="name")
+    assert tuples(table.replace(frame(spark, {"n": "bigint", "name": "string"}, rows))) == rows
+    assert tuples(spark.table(table.name)) == rows
+
+
 def test_overwriting_partitions_empties_those_without_rows(spark, table):
     table.append(dated(spark, (1, JANUARY), (2, FEBRUARY), (3, None)))
     table.overwrite_partitions(dated(spark, (4, JANUARY)), [JANUARY, None])

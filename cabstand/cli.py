@@ -21,6 +21,7 @@ from cabstand.plans import queries as plans
 from cabstand.quality import queries as quality
 from cabstand.reports import queries as reports
 from cabstand.session import build_session
+from cabstand.sources.pages import PagesRanOut
 from cabstand.storage.warehouse import Warehouse
 from cabstand.streaming import queries as streaming
 
@@ -82,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file failed to load or a data check ended in an error."""
+    """Run one command. The exit status is 1 if a source failed to load or a data check ended in an error."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cabstand").setLevel(logging.INFO)
@@ -93,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     function = arguments["function"]
     try:
         result = function(**{name: arguments[name] for name in inspect.signature(function).parameters})
-    except (LoadFailed, jobs.ChecksFailed) as failure:
+    except (LoadFailed, PagesRanOut, jobs.ChecksFailed) as failure:
         logger.error("%s", failure)
         return 1
     if arguments.get("output"):

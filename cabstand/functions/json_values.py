@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cabstand.functions.names import quoted
 
-_END = "end_of_json_text"
+# No text can know this name, so none can imitate the envelope that it is read in.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "~"
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'corrupt')"""
 
@@ -33,13 +39,45 @@ def parse_whole(column: str, data_type: str) -> Column:
     """The text's value if the whole text is one JSON value of ``data_type``, else null.
 
     ``from_json`` alone stops after the first value and returns what it could read of a damaged one. Here
-    the text is set in an envelope whose last field is reached only if the text is complete and alone.
+    the text is set in an envelope that has just its own two entries only if the text is complete and alone.
     """
-    envelope = f"""concat('{{"items":[', {quoted(column)}, '],"{_END}":true}}')"""
-    parsed = f"from_json({envelope}, 'items array<{data_type}>, {_END} boolean, corrupt string', {_STRICT})"
-    return F.expr(f"""
-        transform(array({parsed}),
-                  e -> CASE WHEN e.{_END} AND e.corrupt IS NULL AND size(e.items) = 1 THEN e.items[0] END)[0]""")
+    return F.expr(_whole(quoted(column), data_type))
+
+
+def parse_fields(column: str, names: Sequence[str]) -> Column:
+    """The named fields, as a struct of variants, if the whole text is one JSON object; else null.
+
+    A value that no variant can hold, which is an object that repeats a key, is null and spoils no other.
+    """
+    plain, marked = (", ".join(f"{quoted(mark + name)}: string" for name in names) for mark in ("", _MARK))
+    fields = (f"{_variant(f'one.{quoted(name)}', f'twin.{quoted(_MARK + name)}')} AS {quoted(name)}" for name in names)
+    both = f"array({_whole(quoted(column), f'struct<{plain}>')}), array({_whole(_marked(column), f'struct<{marked}>')})"
+    return F.expr(f"zip_with({both}, (one, twin) -> if(one IS NULL, NULL, struct({', '.join(fields)})))[0]")
+
+
+def parse_records(column: str) -> Column:
+    """Maps to variants if the whole text is one JSON array of objects, else null; values as in ``parse_fields``."""
+    both = ", ".join(_whole(text, "array<map<string, string>>") for text in (quoted(column), _marked(column)))
+    values = f"transform_values(one, (name, value) -> {_variant('value', f'twin[concat({_MARK!r}, name)]')})"
+    at_once = _whole(quoted(column), "array<map<string, variant>>")
+    return F.expr(f"coalesce({at_once}, zip_with({both}, (one, twin) -> {values}))")
+
+
+def _whole(text: str, data_type: str) -> str:
+    envelope = f"""concat('{{"{_SEAL}":{{"items":[', {text}, '],"{_SEAL}":[]}}}}')"""
+    parsed = f"from_json({envelope}, '{_SEAL} map<string, array<{data_type}>>, corrupt string', {_STRICT})"
+    intact = f"e.corrupt IS NULL AND size(e.{_SEAL}) = 2 AND e.{_SEAL}.{_SEAL} IS NOT NULL"
+    items = f"e.{_SEAL}.items"
+    return f"transform(array({parsed}), e -> CASE WHEN {intact} AND size({items}) = 1 THEN {items}[0] END)[0]"
+
+
+def _marked(column: str) -> str:
+    """The text with a mark at the start of every string. Read as text, its values then show which were strings."""
+    return f"""regexp_replace({quoted(column)}, r'{_STRING}', '"{_MARK}$1"')"""
+
+
+def _variant(text: str, marked_text: str) -> str:
+    return f"if(startswith({marked_text}, '{_MARK}'), CAST({text} AS VARIANT), try_parse_json({text}))"
 
 
 def _type_prefix(column: str) -> str:

@@ -1,6 +1,8 @@
 """Loading JSON records of unknown shape into tables that grow with them.
 
 * A new field becomes a new column, typed after most of its values. A field that is always null gets none.
+* Fields share a column only if their names are the same in snake case. A character that a column's name cannot
+  hold, or that would make two names alike, is written as ``u`` and its code: ``fare$`` is ``fareu0024``.
 * A value that does not fit its column goes to one beside it, ``<column>__as_<type>``, so none is lost.
 * A nested object's fields become columns named ``<field>__<inner field>``.
 * A list becomes a child table ``<table>__<field>``. Its rows carry their parent's key and their place in the
@@ -11,6 +13,7 @@ Stored rows are never rewritten, and a record that is already stored is not adde
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -24,12 +27,13 @@ from cabstand.functions.parsing import parse_text
 from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.warehouse import Warehouse
 
-# More fields than this mean that the source uses data as field names, which no table can follow.
-MAX_FIELDS = 2_000
-
 _SCALAR_TYPES = {"string": "string", "time": TIME, "integer": "bigint", "number": "double", "boolean": "boolean"}
 _ALSO_HOLDS = {"double": "bigint", "string": TIME}
 _OBJECT = "map<string, variant>"
+# Besides unusable characters: the start of what looks like an escape, like a separator or like one of our suffixes.
+_TO_ESCAPE = re.compile(
+    rf"[^a-z0-9_]|u(?=[0-9a-f]{{4}})|\A_|_\Z|(?<=_)_|\A(?=(?:as_(?:{'|'.join(_SCALAR_TYPES.values())}))\Z)a"
+)
 
 
 @dataclass(frozen=True)
@@ -44,11 +48,12 @@ class _Field:
 
 @scratch_scope()
 def load_records(
-    warehouse: Warehouse, name: str, records: DataFrame, key: Sequence[str], depth: int = 0
+    warehouse: Warehouse, name: str, records: DataFrame, key: Sequence[str], max_fields: int | None = None
 ) -> dict[str, dict[str, str]]:
     """Add records, each a unique ``key`` and a map of ``fields``, to the table ``name`` and its child tables.
 
-    Returns the columns, with their types, that each table gained.
+    Returns the columns, with their types, that each table gained. ``max_fields`` guards against a source that
+    uses data as field names: records that would give a table more columns than that are refused.
     """
     records = materialize(records)
     fields = _discover(records)
@@ -60,6 +65,8 @@ def load_records(
 
     targets = _choose_columns([field for field in fields if field.kind in _SCALAR_TYPES], known, key)
     gained = {column: data_type for column, data_type in targets if column not in known}
+    if max_fields is not None and len(known) + len(gained) - len(key) > max_fields:
+        raise ValueError(f"{name} would have more than {max_fields} different fields")
     table.add_columns(gained)
     table.append(_project(records, targets, key).join(stored.select(*key), list(key), "left_anti"))
 
@@ -69,9 +76,9 @@ def load_records(
         if field.kind == "array":
             lists[field.column].append(_value_at(field.path).try_cast("array<variant>"))
     for column, spellings in lists.items():
-        item_no = f"item_no_{depth + 1}"
+        item_no = f"item_no_{sum(part.startswith('item_no_') for part in key) + 1}"
         items = _list_items(records, F.coalesce(*spellings), key, item_no)
-        changes |= load_records(warehouse, f"{name}__{column}", items, [*key, item_no], depth + 1)
+        changes |= load_records(warehouse, f"{name}__{column}", items, [*key, item_no], max_fields)
     return changes
 
 
@@ -103,17 +110,26 @@ def _discover(records: DataFrame) -> list[_Field]:
             _with_kinds(records.select(F.explode(_object_at(path))), ["value"])
             .groupBy("key", "value_kind")
             .count()
-            .withColumn("column", F.regexp_replace(snake_case("key"), r"[^a-z0-9_]|\A\z", "_"))
-            .head(MAX_FIELDS + 1)
+            .withColumn("column", snake_case("key"))
+            .collect()
         )
-        if len(fields) + len(summary) > MAX_FIELDS:
-            raise ValueError(f"the records have more than {MAX_FIELDS} different fields")
-        found = [_Field((*path, name), prefix + column, kind, count) for name, kind, count, column in sorted(summary)]
+        found = [
+            _Field((*path, name), prefix + _escaped(column), kind, count) for name, kind, count, column in sorted(summary)
+        ]
         objects += [(field.path, f"{field.column}__") for field in found if field.kind == "object"]
         fields += found
     return fields
 
 
+def _escaped(name: str) -> str:
+    """A one-to-one spelling of a name in lower-case letters, digits and single inner underscores."""
+
+    def code(match: re.Match) -> str:
+        return "u" + match[0].encode("utf-16-be").hex("u", 2)
+
+    return _TO_ESCAPE.sub(code, name) or "_"
+
+
 def _choose_columns(
     scalars: Sequence[_Field], known: Mapping[str, str], key: Sequence[str]
 ) -> dict[tuple[str, str], list[_Field]]:

@@ -44,9 +44,9 @@ def typed_rides(pages: DataFrame, columns: Mapping[str, str] = RIDE_COLUMNS) ->
 
 
 @scratch_scope()
-def load_rides(warehouse: Warehouse, location: str, first_page: int = 1) -> DataFrame:
+def load_rides(warehouse: Warehouse, location: str, first_page: int = 1, last_page: int | None = None) -> DataFrame:
     """Replace the table ``rides`` from a paged source, and list the pages that gave none in ``unreadable_pages``."""
-    pages = read_pages(warehouse.spark, location, first_page)
+    pages = read_pages(warehouse.spark, location, first_page, last_page)
     rides = warehouse.table("rides").replace(typed_rides(pages))
     without_rides = pages.select("page_no").join(rides.where("record_no = 1"), "page_no", "left_anti")
     report = warehouse.table("unreadable_pages")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.feeds import ddl
-from cabstand.functions.json_values import parse_whole
+from cabstand.functions.json_values import parse_records
 from cabstand.operators.frames import evaluate_once, union_all
 from cabstand.operators.spread import use_all_cores
 from cabstand.sources.datasets import PAGE_COLUMNS
@@ -18,26 +18,38 @@ _IS_EMPTY = r"body RLIKE r'\A[ \t\n\r]*+\[[ \t\n\r]*+\][ \t\n\r]*+\z'"
 _LARGEST_WAVE = 65_536
 
 
-def read_pages(spark: SparkSession, location: str, first_page: int = 1) -> DataFrame:
-    """``page_no`` and ``body`` of the pages from ``first_page`` up to, but without, the first empty array.
+class PagesRanOut(Exception):
+    """A source stopped answering without an empty page, so there is no telling whether all of it was read."""
+
+
+def read_pages(spark: SparkSession, location: str, first_page: int = 1, last_page: int | None = None) -> DataFrame:
+    """``page_no`` and ``body`` of the pages from ``first_page`` on: before the first empty array, up to ``last_page``.
 
     ``location`` is a URL with ``{page}`` where the number goes, or a Parquet archive of the answers.
     """
     if PAGE_PLACEHOLDER in location:
-        pages = fetch_pages(spark, location, first_page)
+        pages = fetch_pages(spark, location, first_page, last_page)
     else:
         pages = spark.read.schema(ddl(PAGE_COLUMNS)).parquet(location).where(f"page_no >= {first_page:d}")
+        pages = pages if last_page is None else pages.where(f"page_no <= {last_page:d}")
     end = pages.where(_IS_EMPTY).agg(F.min("page_no")).first()[0]
     return pages if end is None else pages.where(f"page_no < {end}")
 
 
 def fetch_pages(
-    spark: SparkSession, url: str, first_page: int = 1, connections: int = 8, first_wave: int = 64
+    spark: SparkSession,
+    url: str,
+    first_page: int = 1,
+    last_page: int | None = None,
+    connections: int = 8,
+    first_wave: int = 64,
+    patience: int = 10_000,
 ) -> DataFrame:
-    """Have ``connections`` tasks fetch pages, in waves that double until one holds an empty page or none at all.
+    """Have ``connections`` tasks fetch pages, in waves that double until one holds an empty page or ``last_page``.
 
     Every wave is stored before the next starts, so the loss of an executor repeats only its running requests.
-    A page that is not found is a gap. Other errors are tried again and then fail the job.
+    A page that is not found is a gap. Other errors are tried again and then fail the job. Without a
+    ``last_page``, a gap of more than ``patience`` pages whose end is not in sight raises ``PagesRanOut``.
     """
 
     def fetch(batches):
@@ -65,13 +77,17 @@ def fetch_pages(
                 if (body := body_of(page)) is not None:
                     yield pa.record_batch({"page_no": [page], "body": [body]})
 
-    waves, start, size = [], first_page, first_wave
+    waves, start, size, last_found = [], first_page, first_wave, first_page - 1
     while True:
-        numbers = spark.range(start, start + size, numPartitions=connections)
+        end = start + size - 1 if last_page is None else min(start + size - 1, last_page)
+        numbers = spark.range(start, end + 1, numPartitions=connections)
         waves.append(materialize(numbers.mapInArrow(fetch, ddl(PAGE_COLUMNS))))
-        if waves[-1].selectExpr(f"coalesce(bool_or({_IS_EMPTY}), true)").first()[0]:
+        ended, last_found = waves[-1].selectExpr(f"bool_or({_IS_EMPTY})", f"nvl(max(page_no), {last_found})").first()
+        if ended or end == last_page:
             return union_all(waves)
-        start, size = start + size, min(2 * size, _LARGEST_WAVE)
+        if last_page is None and end - last_found > patience:
+            raise PagesRanOut(f"no page from {last_found + 1} to {end} was found; name the last page to end there")
+        start, size = end + 1, min(2 * size, _LARGEST_WAVE)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -81,7 +97,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     """
     pages = use_all_cores(pages, "page_no")
     return (
-        evaluate_once(pages, "records", parse_whole("body", "array<map<string, variant>>"))
+        evaluate_once(pages, "records", parse_records("body"))
         .where("forall(records, record -> record IS NOT NULL)")
         .selectExpr("page_no", "posexplode(records) AS (place, fields)")
         .selectExpr("page_no", "bigint(place + 1) AS record_no", "fields")

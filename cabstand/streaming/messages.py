@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.feeds import TIME, ddl
-from cabstand.functions.json_values import json_scalar, parse_whole
+from cabstand.functions.json_values import json_scalar, parse_fields, parse_whole
 from cabstand.functions.parsing import parse_text, text_id
 from cabstand.functions.times import date_of, microseconds_between
 from cabstand.operators.frames import evaluate_once
@@ -28,7 +28,6 @@ TRIP_COLUMNS = {name.lower(): data_type for name, data_type in MESSAGE_FIELDS.it
 
 _WIRE_TYPES = {name: "string" if data_type == TIME else data_type for name, data_type in MESSAGE_FIELDS.items()}
 _TYPED_RECORD = f"struct<{ddl(_WIRE_TYPES)}>"
-_LOOSE_RECORD = f"struct<{ddl(dict.fromkeys(MESSAGE_FIELDS, 'variant'))}>"
 
 # A message is timely if it reaches the topic at most this long after the drop-off.
 TIMELY_SECONDS = 3600
@@ -53,7 +52,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     unwrapped = F.when(encoded_twice, parse_whole("payload", "string")).otherwise(F.col("payload"))
     records = evaluate_once(messages.withColumn("text", unwrapped), "typed", parse_whole("text", _TYPED_RECORD))
     # One field of another kind spoils the typed record. Only those few are read again, field by field.
-    records = evaluate_once(records, "loose", F.when(F.isnull("typed"), parse_whole("text", _LOOSE_RECORD)))
+    records = evaluate_once(records, "loose", F.when(F.isnull("typed"), parse_fields("text", list(MESSAGE_FIELDS))))
     records = records.selectExpr("*", *(f"loose.{name} AS {name.lower()}" for name in MESSAGE_FIELDS))
     values = {
         name.lower(): F.coalesce(f"typed.{name}", json_scalar(name.lower(), data_type))
@@ -88,7 +87,10 @@ def delay_report(messages: DataFrame) -> DataFrame:
 
 
 def longest_sessions(messages: DataFrame, places: int = 10, gap_seconds: int = 300) -> DataFrame:
-    """The longest unbroken runs of drop-offs on one route, over all stored messages, however late they came."""
+    """The longest unbroken runs of drop-offs on one route, however late their messages came.
+
+    A message without both location ids is on no route, and one without a drop-off time in no run.
+    """
     route = ["pulocationid", "dolocationid"]
     sessions = sessionize(decode_messages(messages).dropna(subset=route), route, "lpep_dropoff_datetime", gap_seconds)
     longest = sessions.orderBy(F.desc("events"), "first_time", *route).limit(places)

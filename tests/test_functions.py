@@ -105,6 +105,7 @@ def test_lines_split_as_the_standard_library_splits_them(spark):
 def test_only_one_complete_json_value_is_read(spark):
     # The damaged texts are made up for the test.
     damaged = ['{"a":1', '{"a":1} x', '{"a":1},{"a":2}', '{"a":1}]}', "{'a':1}", '{"a":NaN}', "[1]", "null", "", None]
+    damaged += ['{"a":1}],"x":[1', '{"a":1}],"items":[{"a":1}', '{"a":1}]}}', '{"a":1}]},"x":{"items":[{"a":1}']
     expected = {' {"a":1,"b":[{}]}\n': 1, '{"a":1,"a":2}': 2} | dict.fromkeys(damaged)
     assert_maps(spark, parse_whole("x", "struct<a: bigint>")["a"], expected)
 

@@ -8,9 +8,9 @@ from datetime import datetime
 import pytest
 
 from cabstand.ingest import evolution, queries, sql
-from cabstand.ingest.rides import load_rides
+from cabstand.ingest.rides import load_rides, typed_rides
 from cabstand.sources.datasets import PAGE_COLUMNS
-from cabstand.sources.pages import fetch_pages, page_records
+from cabstand.sources.pages import PagesRanOut, fetch_pages, page_records, read_pages
 from cabstand.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, frame, run_sql, tuples
 
@@ -38,14 +38,31 @@ def test_pages_are_fetched_past_gaps_up_to_the_first_empty_one(spark, warehouse,
     assert tuples(spark.table(warehouse.qualified("unreadable_pages"))) == [(3,)]
 
 
-def test_fetching_ends_without_an_empty_page(spark, tmp_path):
-    pages = fetch_pages(spark, serve(tmp_path, {1: "[{}]", 3: "[{}]"}), connections=2, first_wave=2)
-    assert tuples(pages, "page_no") == [(1,), (3,)]
+def test_a_url_and_its_archive_give_the_same_pages_across_a_wide_gap(spark, tmp_path):
+    bodies = {1: "[{}]", 200: "[{}]", 201: "[]"}
+    frame(spark, PAGE_COLUMNS, bodies.items()).write.parquet(str(tmp_path / "archive"))
+    for location in serve(tmp_path, bodies), str(tmp_path / "archive"):
+        assert tuples(read_pages(spark, location), "page_no") == [(1,), (200,)]
+        assert tuples(read_pages(spark, location, last_page=199), "page_no") == [(1,)]
 
 
-def load(warehouse, page: int, *records: dict) -> dict:
+def test_running_out_without_an_empty_page_fails_unless_the_last_is_named(spark, tmp_path):
+    url, small = serve(tmp_path, {1: "[{}]", 3: "[{}]"}), {"connections": 2, "first_wave": 2, "patience": 2}
+    with pytest.raises(PagesRanOut, match="from 4 to 6"):
+        fetch_pages(spark, url, **small)
+    assert tuples(fetch_pages(spark, url, last_page=9, **small), "page_no") == [(1,), (3,)]
+
+
+def test_a_page_cannot_forge_its_end_and_a_repeated_key_spoils_only_its_value(spark):
+    nested = '[{"Fare_Amt":2,"Tip_Amt":{"a":1,"a":2},"vendor_name":"7","Passenger_Count":"3"},{"Passenger_Count":3}]'
+    pages = frame(spark, PAGE_COLUMNS, [(1, '[{"Fare_Amt":1}]],"x":[1'), (2, nested), (3, nested[:-1] + ",5]")])
+    rides = tuples(typed_rides(pages), "page_no", "fare_amt", "tip_amt", "vendor_name", "passenger_count")
+    assert rides == [(2, None, None, None, 3), (2, 2.0, None, "7", None)]
+
+
+def load(warehouse, page: int, *records: dict, **options) -> dict:
     pages = frame(warehouse.spark, PAGE_COLUMNS, [(page, json.dumps(records))])
-    return evolution.load_records(warehouse, "rides", page_records(pages), KEY)
+    return evolution.load_records(warehouse, "rides", page_records(pages), KEY, **options)
 
 
 def test_tables_gain_columns_for_new_fields_and_changed_kinds(spark, warehouse):
@@ -80,9 +97,19 @@ def test_lists_become_child_tables_and_a_repeated_run_adds_nothing(warehouse):
     assert tuples(warehouse.table("rides__extra_stops__tags").read()) == [(1, 1, 1, 1, "a"), (1, 1, 1, 2, "b")]
 
 
-def test_data_used_as_field_names_is_refused(warehouse):
+def test_different_fields_never_share_a_column(warehouse):
+    names = ["fare$", "fare%", "fareu0024", "名前", "住所", "😀", "", "_", "_place", "car__id", "car_", "n__as_string"]
+    record = {name: number for number, name in enumerate(names)} | {"car": {"id": 12, "_id": 13}, "n": 14}
+    assert load(warehouse, 1, record)["rides"]["fareu0024"] == "bigint"
+    assert not load(warehouse, 2, record)["rides"]
+    assert [sorted(row[2:]) for row in tuples(warehouse.table("rides").read())] == [list(range(15))] * 2
+
+
+def test_fields_are_limited_only_on_request_and_across_runs(warehouse):
+    load(warehouse, 1, {"a": 1, "b": 1}, max_fields=2)
     with pytest.raises(ValueError, match="different fields"):
-        load(warehouse, 1, {f"ride{number}": 1 for number in range(evolution.MAX_FIELDS + 1)})
+        load(warehouse, 2, {"c": 1}, max_fields=2)
+    assert load(warehouse, 2, {"c": 1})["rides"] == {"c": "bigint"}
 
 
 def test_evolved_tables_hold_every_value_of_the_source(spark, data_dir):

@@ -18,14 +18,17 @@ def _rows_seen(trips: DataFrame) -> DataFrame:
     return trips.groupBy("filename").agg(F.count("*").alias("rows_seen"))
 
 
-def watch_monthly_files(warehouse: Warehouse, folder: str, feed: Feed, every: str | None = None) -> DataFrame:
+def watch_monthly_files(
+    warehouse: Warehouse, folder: str, feed: Feed, every: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Merge the new trips of each Parquet file that appears in ``folder`` into ``<service>_arrived_trips``.
 
     A monthly file must appear whole; one of several parts is moved in as a folder. Rows are attributed to
     their ``filename`` column or, lacking it, to their file. Returns, for every file so far, the rows seen and
-    inserted and the amount that those charged.
+    inserted and the amount that those charged. ``files_per_batch`` counts parts and could split a month, whose
+    repeats would then be taken for resent trips, so set it only where each month is one file.
     """
-    trips = with_places(stream_files(warehouse.spark, folder, ddl(feed.raw_columns)))
+    trips = with_places(stream_files(warehouse.spark, folder, ddl(feed.raw_columns), files_per_batch, csv=False))
     trips = trips.withColumn("filename", F.coalesce("filename", source_file_name()))
     table = monthly_table(warehouse, f"{feed.service}_arrived_trips")
     table.create(with_pickup_month(trips, feed.pickup).drop(PLACE).schema)

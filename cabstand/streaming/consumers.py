@@ -47,7 +47,9 @@ def store_messages(messages: DataFrame, table: Table, quarantine: Table, every:
     return table.read()
 
 
-def zone_running_totals(messages: DataFrame, table: Table, every: str | None = None) -> DataFrame:
+def zone_running_totals(
+    messages: DataFrame, table: Table, every: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Keep one row per pickup location, with its totals so far and its last message.
 
     The stream's state holds the totals, and each batch stores the changed ones outright. So a replayed batch
@@ -71,7 +73,8 @@ def zone_running_totals(messages: DataFrame, table: Table, every: str | None = N
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.rewrite(first_per_group(union_all([changed, table.read()]), ["pulocationid"], ["trips DESC"]))
 
-    run_stream(table.spark, totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_of(table), every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    run_stream(table.spark, writer, checkpoint_of(table), every, state_partitions)
     return table.read()
 
 

@@ -7,18 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.sources.monthly_files import CSV_DIALECT
 from cabstand.storage.files import FileSystem
 
+# By default Spark skips a file that is a week older than the newest it has seen, as any backfilled one is.
+_NO_FILE_IS_TOO_OLD = {"maxFileAge": "1000000d"}
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream one file, or all that appear under a folder, oldest first.
 
-    They are read as Parquet unless ``path`` is named like a CSV file. An invalid value then fails the stream.
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, csv: bool | None = None
+) -> DataFrame:
+    """Stream one file, or all that appear under a folder however old they are, oldest first.
+
+    Unless ``csv`` says which, they are read as CSV if ``path`` or something in it is named so, and else as
+    Parquet. An invalid value in a CSV file fails the stream.
     """
-    reader = spark.readStream.schema(schema).format("parquet")
-    if path.endswith((".csv", ".csv.gz")):
+    files = FileSystem(spark, path)
+    reader = spark.readStream.schema(schema).format("parquet").options(**_NO_FILE_IS_TOO_OLD)
+    if csv is None:
+        csv = any(name.endswith((".csv", ".csv.gz")) for name in (path, *files.data_names(path)))
+    if csv:
         reader = reader.format("csv").options(**CSV_DIALECT, mode="FAILFAST")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if FileSystem(spark, path).is_folder(path):
+    if files.is_folder(path):
         return reader.load(path, recursiveFileLookup=True)
     # The file source takes a folder or a pattern but not a plain file, so the name is given as a pattern.
     parent, slash, name = path.rpartition("/")

@@ -12,6 +12,7 @@ from cabstand.feeds import GREEN, ddl
 from cabstand.streaming.files import stream_files
 from cabstand.streaming.messages import with_payload
 from cabstand.streaming.runner import run_stream
+from cabstand.streaming.tally import Tally
 from cabstand.streaming.topics import Topic
 
 logger = logging.getLogger(__name__)
@@ -19,21 +20,31 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivery:
-    """How many messages a run delivered, and how long it took."""
+    """How many messages a run delivered and how long it took, and how many all runs have delivered."""
 
     messages: int
     seconds: float
-
-
-def publish_trips(spark: SparkSession, path: str, topic: Topic, checkpoint: str, every: str | None = None) -> Delivery:
+    messages_in_all_runs: int
+
+
+def publish_trips(
+    spark: SparkSession,
+    path: str,
+    topic: Topic,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    csv: bool | None = None,
+) -> Delivery:
     """Send each green trip in the Parquet or CSV files at ``path`` as one message, and wait for delivery.
 
     Files that the ``checkpoint`` knows are not sent again.
     """
     started = time.monotonic()
-    trips = with_payload(stream_files(spark, path, ddl(GREEN.fields)))
+    trips = with_payload(stream_files(spark, path, ddl(GREEN.fields), files_per_batch, csv))
     messages = trips.selectExpr("xxhash64(uuid()) AS message_id", "payload")
-    query = run_stream(spark, topic.writer(messages), checkpoint, every)
-    delivery = Delivery(sum(batch.numInputRows for batch in query.recentProgress), time.monotonic() - started)
+    tally = Tally(spark, checkpoint, lambda report: report["numInputRows"])
+    run_stream(spark, topic.writer(messages), checkpoint, every, tally=tally)
+    delivery = Delivery(tally.this_run, time.monotonic() - started, tally.all_runs)
     logger.info("delivered %d messages in %.2f seconds", delivery.messages, delivery.seconds)
     return delivery

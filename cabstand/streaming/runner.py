@@ -7,10 +7,14 @@ A job takes what its source holds and ends, so that a scheduler can call it agai
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from cabstand.session import is_single_machine, parallelism, tuned
 from cabstand.storage.tables import Table
+from cabstand.streaming.tally import Tally
+
+# Reports are collected every second, and no second has nearly this many batches.
+_KEEP_REPORTS = {"spark.sql.streaming.numRecentProgressUpdates": 1_000}
 
 
 def checkpoint_of(table: Table) -> str:
@@ -18,33 +22,45 @@ def checkpoint_of(table: Table) -> str:
     return f"{table.state_folder}/stream"
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Run a stream until it ends or is stopped."""
-    settings = {
-        # A busy key's events are merged into sessions by the tasks that read them, before the shuffle.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.streaming.numRecentProgressUpdates": 10_000,
-    }
-    # Each partition of the state costs files in every batch, so there is one per core unless a cluster says otherwise.
-    if is_single_machine(spark) or spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        settings["spark.sql.shuffle.partitions"] = parallelism(spark)
+def run_stream(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    every: str | None,
+    state_partitions: int | None = None,
+    tally: Tally | None = None,
+) -> None:
+    """Run a stream until it ends or is stopped.
+
+    A checkpoint keeps the ``state_partitions`` of its first run for good. On a cluster they default to the
+    session's shuffle partitions, however few executors there are at the start; on one machine, to its cores.
+    """
+    # A busy key's events are merged into sessions by the tasks that read them, before the shuffle.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if state_partitions or is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = state_partitions or parallelism(spark)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with tuned(spark, settings):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
+    with tuned(spark, _KEEP_REPORTS):
+        with tuned(spark, settings):
+            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        try:
+            while not query.awaitTermination(1):
+                if tally:
+                    tally.note(query)
+        finally:
+            query.stop()
+            if tally:
+                tally.note(query)
 
 
-def append_stream(rows: DataFrame, table: Table, every: str | None) -> StreamingQuery:
+def append_stream(
+    rows: DataFrame, table: Table, every: str | None, state_partitions: int | None = None, tally: Tally | None = None
+) -> None:
     """Append a stream to a table. The file sink's log makes each row appear exactly once."""
     table.create(rows.schema)
     writer = rows.writeStream.format("parquet").option("path", table.path)
-    query = run_stream(table.spark, writer, checkpoint_of(table), every)
+    run_stream(table.spark, writer, checkpoint_of(table), every, state_partitions, tally)
     table.spark.catalog.refreshTable(table.name)
-    return query
 
 
 def batch_label(batch: DataFrame, batch_id: int) -> str:

@@ -36,7 +36,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        messages = stream_files(spark, self.path, ddl(MESSAGE_COLUMNS), self.files_per_batch)
+        messages = stream_files(spark, self.path, ddl(MESSAGE_COLUMNS), self.files_per_batch, csv=False)
         if FileSystem(spark, self.path).is_file(self.path) and may_leave_cores_idle(self._scan(spark)):
             return messages.repartition(parallelism(spark), "message_id")
         return messages
@@ -59,9 +59,12 @@ class KafkaTopic:
 
     servers: str
     name: str
+    messages_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        if self.messages_per_batch:
+            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return spark.readStream.load(format="kafka", minPartitions=parallelism(spark), **options).selectExpr(
             "shiftleft(bigint(partition), 48) + offset AS message_id",
             "CAST(timestamp AS TIMESTAMP_NTZ) AS sent_at",
@@ -73,9 +76,12 @@ class KafkaTopic:
         return messages.selectExpr("payload AS value").writeStream.format("kafka").options(**options)
 
 
-def topic_at(location: str) -> Topic:
-    """The topic named by ``kafka://<servers>/<name>``, or else by the path of a folder."""
+def topic_at(location: str, batch_limit: int | None = None) -> Topic:
+    """The topic named by ``kafka://<servers>/<name>``, or else by the path of a folder.
+
+    ``batch_limit`` is the most that a consumer takes at once: messages of a Kafka topic, or files of a folder.
+    """
     if not location.startswith(_KAFKA):
-        return FolderTopic(location)
+        return FolderTopic(location, batch_limit)
     servers, _, name = location.removeprefix(_KAFKA).partition("/")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, batch_limit)

@@ -20,13 +20,14 @@ from cabstand.storage.files import FileSystem
 from cabstand.storage.tables import Table
 from cabstand.streaming.messages import TIMELY_SECONDS, decode_messages, with_arrival
 from cabstand.streaming.runner import append_stream, checkpoint_of
+from cabstand.streaming.tally import Tally
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Windows:
-    """The windows after a run, and the number of messages that it set aside.
+    """The windows after a run, and the numbers of messages that it and all runs so far set aside.
 
     The ``finished`` ones are in the table. Those ``still_open`` are read from the stream's state without
     closing them, so a later run can add to them.
@@ -35,12 +36,19 @@ class Windows:
     finished: DataFrame
     still_open: DataFrame
     set_aside: int
+    set_aside_in_all_runs: int
 
     def all(self) -> DataFrame:
         return union_all([self.finished, self.still_open])
 
 
-def route_sessions(messages: DataFrame, table: Table, gap: str = "5 minutes", every: str | None = None) -> Windows:
+def route_sessions(
+    messages: DataFrame,
+    table: Table,
+    gap: str = "5 minutes",
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> Windows:
     """Append each route's sessions of drop-offs at most ``gap`` apart. One ends a gap after its last drop-off."""
     route = ["pulocationid", "dolocationid"]
     sessions = _timely_trips(messages).groupBy(*route, F.session_window("event_time", gap)).count()
@@ -53,10 +61,12 @@ def route_sessions(messages: DataFrame, table: Table, gap: str = "5 minutes", ev
             F.col("count").alias("trips"),
         )
 
-    return _run(sessions, present, ["value.*"], table, every)
+    return _run(sessions, present, ["value.*"], table, every, state_partitions)
 
 
-def hourly_zone_totals(messages: DataFrame, zones: DataFrame, table: Table, every: str | None = None) -> Windows:
+def hourly_zone_totals(
+    messages: DataFrame, zones: DataFrame, table: Table, every: str | None = None, state_partitions: int | None = None
+) -> Windows:
     """Append the trips and tips of each pickup location and clock hour of drop-off."""
     hours = (
         _timely_trips(messages)
@@ -74,7 +84,7 @@ def hourly_zone_totals(messages: DataFrame, zones: DataFrame, table: Table, ever
             F.coalesce("sum", F.lit(0.0)).alias("tip_amount"),
         )
 
-    return _run(hours, present, ["key.*", "value.*"], table, every)
+    return _run(hours, present, ["key.*", "value.*"], table, every, state_partitions)
 
 
 def _timely_trips(messages: DataFrame) -> DataFrame:
@@ -94,15 +104,20 @@ def _run(
     state_columns: list[str],
     table: Table,
     every: str | None,
+    state_partitions: int | None,
 ) -> Windows:
     """``windows`` names its aggregates as the state store does, so that ``present`` serves both."""
-    query = append_stream(present(windows), table, every)
-    observed = (batch.observedMetrics.get("messages") for batch in query.recentProgress)
-    set_aside = sum(metrics["set_aside"] for metrics in observed if metrics)
-    logger.info("%d messages were not timely and are not in %s", set_aside, table.name)
-
-    finished, checkpoint = table.read(), checkpoint_of(table)
-    if not FileSystem(table.spark, checkpoint).exists(f"{checkpoint}/state"):
-        return Windows(finished, finished.limit(0), set_aside)
-    state = table.spark.read.format("statestore").load(checkpoint)
-    return Windows(finished, present(state.select(*state_columns)), set_aside)
+    checkpoint = checkpoint_of(table)
+    tally = Tally(table.spark, checkpoint, _set_aside)
+    append_stream(present(windows), table, every, state_partitions, tally)
+    logger.info("%d messages were not timely and are not in %s", tally.this_run, table.name)
+
+    finished = table.read()
+    still_open = finished.limit(0)
+    if FileSystem(table.spark, checkpoint).exists(f"{checkpoint}/state"):
+        still_open = present(table.spark.read.format("statestore").load(checkpoint).select(*state_columns))
+    return Windows(finished, still_open, tally.this_run, tally.all_runs)
+
+
+def _set_aside(report: dict) -> int:
+    return report.get("observedMetrics", {}).get("messages", {}).get("set_aside", 0)

@@ -6,6 +6,7 @@ The messages, unreadable ones included, are made up for the tests.
 from __future__ import annotations
 
 import json
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -18,10 +19,11 @@ import pytest
 
 from cabstand.feeds import GREEN
 from cabstand.functions.sql import text_id
+from cabstand.session import tuned
 from cabstand.sources.datasets import MESSAGE_COLUMNS
 from cabstand.streaming import consumers, queries, sql, windows
 from cabstand.streaming.arrivals import watch_monthly_files
-from cabstand.streaming.messages import decode_messages
+from cabstand.streaming.messages import decode_messages, longest_sessions
 from cabstand.streaming.publish import publish_trips
 from cabstand.streaming.redeliveries import drop_redeliveries
 from cabstand.streaming.runner import checkpoint_of
@@ -30,6 +32,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     raw_trips,
     run_sql,
     trip,
@@ -137,6 +140,54 @@ def test_a_monthly_csv_file_can_be_published(spark, tmp_path):
     assert tuples(published, "lpep_pickup_datetime", "trip_distance") == [(datetime(2020, 1, 15, 8), 2.5)] * 2
 
 
+def test_a_file_last_changed_a_year_ago_is_taken_exactly_once(spark, warehouse, sender, tmp_path):
+    topic, table = FolderTopic(str(tmp_path / "published")), warehouse.table("totals")
+    (tmp_path / "parquet").mkdir()
+    for month, age_in_days, new in ("2020-01", 0, 1), ("2019-01", 365, 1), ("2019-01", 365, 0):
+        if new:
+            record = trip(GREEN, f"{month}-15 08:00:00")
+            csv = write_csv(tmp_path / f"csv/green_tripdata_{month}.csv.gz", GREEN, record)
+            parquet, sent = tmp_path / f"parquet/green_tripdata_{month}.parquet", sender.folder / f"{sender.sent}.parquet"
+            pq.write_table(arrow_table(GREEN.fields, [record]), parquet)
+            sender.deliver((0, payload(0)))
+            for path in csv, parquet, sent:
+                os.utime(path, (time.time() - age_in_days * 86_400,) * 2)
+        delivery = publish_trips(spark, str(tmp_path / "csv"), topic, str(tmp_path / "state"))
+        assert (delivery.messages, delivery.messages_in_all_runs) == (new, sender.sent)
+        files = watch_monthly_files(warehouse, str(tmp_path / "parquet"), GREEN)
+        totals = consumers.zone_running_totals(sender.deliver(), table, state_partitions=1)
+    assert topic.read(spark).count() == 2
+    assert tuples(files, "rows_seen", "rows_inserted") == [(1, 1), (1, 1)]
+    assert tuples(totals, "trips") == [(2,)]
+
+
+def test_a_backlog_is_worked_off_in_batches_with_exact_counts(spark, warehouse, sender):
+    for minute in range(6):
+        sender.deliver((minute, payload(minute)), (minute, "ping"))
+    table = warehouse.table("sessions")
+    with tuned(spark, {"spark.sql.streaming.numRecentProgressUpdates": 3}):
+        first = windows.route_sessions(topic_at(str(sender.folder), 1).stream(spark), table, state_partitions=2)
+    state = Path(checkpoint_of(table).removeprefix("file:"))
+    assert (state / "commits/5").exists() and len(list(state.glob("state/0/[0-9]*"))) == 2
+    assert first.set_aside == 6 and tuples(first.all(), "session_start", "trips") == [(at(0), 6)]
+    later = windows.route_sessions(sender.deliver((7, "ping")), table)
+    assert (later.set_aside, later.set_aside_in_all_runs) == (1, 7)
+
+
+def test_a_payload_cannot_forge_its_end_and_a_repeated_key_spoils_only_its_value(spark):
+    nested = '{"PULocationID":7,"tip_amount":{"a":1,"a":2},"trip_distance":"2","passenger_count":1e0}'
+    messages = frame(spark, {"payload": "string"}, [('{"PULocationID":7}],"x":[1',), (nested,)])
+    shown = ("readable", "pulocationid", "tip_amount", "trip_distance", "passenger_count")
+    assert tuples(decode_messages(messages), *shown) == [(False, *[None] * 4), (True, 7, None, None, 1.0)]
+
+
+def test_the_longest_sessions_span_gaps_of_exactly_five_minutes_and_need_a_route(spark):
+    runs = [(1, 0), (1, 5), (1, 10), (1, 15.05), (1, 16), (2, 3), (2, 3), *[(None, 0)] * 4]
+    sent = [(0, at(9_000), payload(minute, origin, DOLocationID=3)) for origin, minute in runs]
+    longest = longest_sessions(frame(spark, MESSAGE_COLUMNS, sent), places=2)
+    assert tuples(longest) == [(1, 3, at(0), at(10), 3), (2, 3, at(3), at(3), 2)]
+
+
 def test_topics_are_named_by_folder_or_address():
     assert topic_at("/data/topic") == FolderTopic("/data/topic")
     assert topic_at("kafka://a:9092,b:9092/trips") == KafkaTopic("a:9092,b:9092", "trips")

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import union_all
 from cabstand.operators.lookups import broadcast_if_small, is_small
-from cabstand.session import parallelism, tuned
+from cabstand.session import parallelism, side_session
 from cabstand.storage.scratch import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 8
 _TASKS_FOR_A_SMALL_GRAPH = 8
 
 
-def _tuned_for(edges: DataFrame) -> AbstractContextManager:
-    """On a small graph, scheduling and re-planning each of the many stages would take longer than the work."""
-    spark = edges.sparkSession
-    tasks = min(parallelism(spark), _TASKS_FOR_A_SMALL_GRAPH)
-    lean = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
-    return tuned(spark, lean if is_small(edges) else {})
+def _for_iteration(edges: DataFrame) -> DataFrame:
+    """The edges, stored and in a session of their own, whose settings touch no other job.
+
+    On a small graph, scheduling and re-planning each of the many stages would take longer than the work.
+    """
+    spark = side_session(edges.sparkSession, {})
+    edges = materialize(edges, spark)
+    if is_small(edges):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", min(parallelism(spark), _TASKS_FOR_A_SMALL_GRAPH))
+    return edges
 
 
 def visit_shares(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -31,7 +34,7 @@ def visit_shares(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tole
     probability ``damping`` the walker follows a link by weight. Otherwise, or where none leaves, it jumps to
     any node. The walk ends once a step moves less than ``tolerance`` of all visits.
     """
-    moves = materialize(_moves_through_hub(nodes, links, damping))
+    moves = _for_iteration(_moves_through_hub(nodes, links, damping))
     lookup = broadcast_if_small(moves)
     # Two successive steps of a walk that starts at the hub are advanced together, so that they can be compared.
     walk = moves.where("source IS NULL").selectExpr(
@@ -41,13 +44,12 @@ def visit_shares(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tole
     arrival = F.expr("target AS id")
     inflows = [F.expr(f"sum({name} * chance) AS {name}") for name in ("share", "earlier_share")]
     moved = 1.0
-    with _tuned_for(moves):
-        while moved >= tolerance:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                walk = walk.join(lookup, leaves).groupBy(arrival).agg(*inflows)
-            walk = checkpoint(walk)
-            totals = walk.selectExpr("sum(abs(share - earlier_share))", "sum(share) FILTER (WHERE id IS NOT NULL)")
-            moved, at_nodes = totals.first()
+    while moved >= tolerance:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            walk = walk.join(lookup, leaves).groupBy(arrival).agg(*inflows)
+        walk = checkpoint(walk)
+        totals = walk.selectExpr("sum(abs(share - earlier_share))", "sum(share) FILTER (WHERE id IS NOT NULL)")
+        moved, at_nodes = totals.first()
     return walk.where("id IS NOT NULL").select("id", (F.col("share") / at_nodes).alias("share"))
 
 
@@ -75,13 +77,13 @@ def cheapest_paths(legs: DataFrame) -> DataFrame:
     ``legs`` has one row per ``source`` and ``target``, with a positive ``cost``. Each pass extends only the
     paths that the one before improved, and the passes go on until none improves.
     """
+    legs = _for_iteration(legs)
     onward = broadcast_if_small(legs).selectExpr("source AS target", "target AS next_target", "cost AS next_cost")
     paths = legs.selectExpr("source", "target", "cost", "true AS improved")
     best = [F.expr("min(cost) AS cost"), F.expr("coalesce(min(cost) < min(known_cost), true) AS improved")]
-    with _tuned_for(legs):
-        while (frontier := paths.where("improved")).count():
-            extended = frontier.join(onward, "target").where("source <> next_target")
-            candidates = extended.selectExpr("source", "next_target", "cost + next_cost", "NULL")
-            known = paths.selectExpr("source", "target", "cost", "cost AS known_cost")
-            paths = checkpoint(known.union(candidates).groupBy("source", "target").agg(*best))
+    while (frontier := paths.where("improved")).count():
+        extended = frontier.join(onward, "target").where("source <> next_target")
+        candidates = extended.selectExpr("source", "next_target", "cost + next_cost", "NULL")
+        known = paths.selectExpr("source", "target", "cost", "cost AS known_cost")
+        paths = checkpoint(known.union(candidates).groupBy("source", "target").agg(*best))
     return paths.drop("improved")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cabstand.feeds import AMOUNT, TRIP_KEY, Feed
 from cabstand.functions.times import month_start
+from cabstand.operators.lookups import is_small
 from cabstand.quality.raw_feeds import RawFeeds, stacked
+from cabstand.storage.scratch import materialize
 
 
 def unbalanced_totals(raw: RawFeeds) -> DataFrame:
@@ -40,10 +42,14 @@ def matched_refunds(raw: RawFeeds) -> DataFrame:
     charge that it cancels and is then subtracted from revenue that was never added. Charges and refunds are
     counted per trip and size rather than paired, and each charge cancels at most one refund.
     """
+    records = stacked(raw, *TRIP_KEY, "total_amount").where("total_amount <> 0")
+    # Few trips are refunded. While a list of them is small enough to broadcast, no other trip is shuffled.
+    records = records.withColumn("digest", F.xxhash64("service", *TRIP_KEY, F.abs("total_amount")))
+    refunded = materialize(records.where("total_amount < 0").select("digest").distinct())
+    if is_small(refunded):
+        records = records.join(F.broadcast(refunded), "digest", "left_semi")
     return (
-        stacked(raw, *TRIP_KEY, "total_amount")
-        .where("total_amount <> 0")
-        .groupBy("service", *TRIP_KEY, F.abs("total_amount").alias("size"))
+        records.groupBy("service", *TRIP_KEY, F.abs("total_amount").alias("size"))
         .agg(F.expr("count_if(total_amount < 0) AS refunds"), F.expr("count_if(total_amount > 0) AS charges"))
         .where("refunds > 0")
         .withColumn("matched", F.least("refunds", "charges"))
@@ -61,10 +67,12 @@ def resent_trips(raw: RawFeeds) -> DataFrame:
     """Per file, the trips that are new, sent again unchanged, or sent again with another total.
 
     An insert-only load ignores the last kind, so ``corrected_by`` is what it leaves out of revenue. A trip's
-    total in a file is the greatest there, and is compared with that in the last earlier file that held it.
+    total in a file is the greatest there, and is compared with that in the last earlier file that held it. In
+    that sum a missing total is zero.
     """
     versions = stacked(raw, *TRIP_KEY, "filename", "total_amount").groupBy("service", *TRIP_KEY, "filename")
     history = Window.partitionBy(F.xxhash64(*TRIP_KEY), "service", *TRIP_KEY).orderBy("filename")
+    corrections = "sum(coalesce(total, 0) - coalesce(earlier, 0)) FILTER (WHERE NOT is_new)"
     return (
         versions.agg(F.max("total_amount").alias("total"))
         .withColumns({"is_new": F.row_number().over(history) == 1, "earlier": F.lag("total").over(history)})
@@ -73,6 +81,6 @@ def resent_trips(raw: RawFeeds) -> DataFrame:
             F.expr("count_if(is_new) AS new_trips"),
             F.expr("count_if(NOT is_new AND total <=> earlier) AS unchanged_trips"),
             F.expr("count_if(NOT is_new AND NOT total <=> earlier) AS corrected_trips"),
-            F.expr("CAST(coalesce(sum(total - earlier), 0) AS DECIMAL(28, 2)) AS corrected_by"),
+            F.expr(f"CAST(coalesce({corrections}, 0) AS DECIMAL(28, 2)) AS corrected_by"),
         )
     )

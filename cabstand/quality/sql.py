@@ -146,5 +146,6 @@ linked AS (SELECT *, lag([total]) OVER (PARTITION BY {_TRIP} ORDER BY filename)
 SELECT service, filename, count(*) - count(previous) AS new_trips,
        count(previous) FILTER (previous[1] IS NOT DISTINCT FROM total) AS unchanged_trips,
        count(previous) FILTER (previous[1] IS DISTINCT FROM total) AS corrected_trips,
-       CAST(coalesce(sum(total - previous[1]), 0) AS DECIMAL(28, 2)) AS corrected_by
+       CAST(coalesce(sum(total) FILTER (previous IS NOT NULL), 0) - coalesce(sum(previous[1]), 0)
+            AS DECIMAL(28, 2)) AS corrected_by
 FROM linked GROUP BY ALL"""

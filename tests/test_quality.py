@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from cabstand.feeds import GREEN
-from cabstand.quality import amounts, queries, sql
+from cabstand.quality import amounts, queries, raw_feeds, sql
 from cabstand.quality.checks import ERROR, Accepted, FoundIn, NotNull, Unique, run_checks, violations
 from cabstand.quality.profile import profile_columns
 from tests.support import assert_matches_sql, frame, raw_trips, trip, tuples, zones
@@ -67,3 +69,38 @@ def test_each_charge_cancels_at_most_one_refund_of_its_size(spark):
     records = [trip(GREEN, total_amount=total) for total in ("10", "-10", "-10", "7", "-8", "0", None)]
     (month,) = tuples(amounts.matched_refunds({GREEN: raw_trips(spark, GREEN, *records)}))
     assert month[2:] == (3, 1, 28, 10)
+
+
+def green(spark, *trips):
+    return {GREEN: raw_trips(spark, GREEN, *trips)}
+
+
+def test_a_missing_part_is_zero_and_a_missing_total_is_neither_above_nor_below(spark):
+    totals = [("12", "2"), ("10", None), ("12.50", "2"), ("9", None), (None, "2")]
+    raw = green(spark, *(trip(GREEN, total_amount=total, tip_amount=tip) for total, tip in totals))
+    assert tuples(amounts.unbalanced_totals(raw)) == [("green", "green_tripdata_2020-01.csv", "1", 5, 1, 1, -0.5)]
+
+
+def test_a_resent_trip_is_compared_with_its_last_version_even_a_null_one(spark):
+    versions = [("a", "1", "10"), ("a", "2", None), ("b", "1", "10"), ("b", "1", "4"), ("b", "2", "7"), ("c", "1", None)]
+    raw = green(spark, *(trip(GREEN, filename=name, vendorid=vendor, total_amount=total) for name, vendor, total in versions))
+    assert tuples(amounts.resent_trips(raw).drop("service")) == [("a", 2, 0, 0, 0), ("b", 0, 1, 1, 7), ("c", 0, 0, 1, -10)]
+
+
+def test_every_raw_row_has_one_fate(spark):
+    ends = [(None, "3"), ("1", "3"), ("1", "12"), ("2", "264"), ("3", "999"), ("4", None)]
+    raw = green(spark, *(trip(GREEN, vendorid=vendor, dolocationid=end) for vendor, end in ends))
+    assert tuples(raw_feeds.reconcile_raw_to_facts(raw, zones(spark))) == [("Green", date(2020, 1, 1), 6, 1, 1, 2, 1, 1)]
+
+
+def test_longer_keys_see_more_trips_unless_their_fields_run_together(spark):
+    records = [("1", "23", "10"), ("1", "23", "10"), ("1", "23", "11"), ("12", "3", "10"), (None, "3", None)]
+    raw = green(spark, *(trip(GREEN, pulocationid=start, dolocationid=end, fare_amount=fare) for start, end, fare in records))
+    assert tuples(raw_feeds.compare_trip_keys(raw)) == [("green", 5, 1, 3, 4, 2)]
+
+
+def test_the_calendar_shows_days_without_trips(spark):
+    pickups = ["2020-02-27 23:59:59", "2020-02-28 00:00:00", "2020-03-01 23:59:59", "2020-03-01 23:59:59", None]
+    raw = green(spark, *(trip(GREEN, pickup) for pickup in pickups))
+    days = raw_feeds.daily_trip_calendar(raw, date(2020, 2, 28), date(2020, 3, 1))
+    assert tuples(days, "day_no", "trips") == [(1, 1), (2, 0), (3, 2)]

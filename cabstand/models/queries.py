@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.feeds import CSV_FEEDS, FHV, GREEN, YELLOW
 from cabstand.models import marts
+from cabstand.models.catalog import store_model
 from cabstand.models.inputs import read_fhv_facts, read_taxi_facts, read_zones
 from cabstand.models.staging import TAXI_COLUMNS, staging_view
 from cabstand.operators.frames import union_all
@@ -19,7 +20,7 @@ from cabstand.storage.warehouse import Warehouse
 
 
 def _stored(rows: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:
-    return (warehouse or Warehouse.scratch(rows.sparkSession)).table(name).replace(rows)
+    return store_model(warehouse or Warehouse.scratch(rows.sparkSession), name, rows)
 
 
 def stage_green(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.models.catalog import store_model
 from cabstand.operators.lookups import broadcast_if_small
 from cabstand.sources.lookup_files import read_lookup_csv
 from cabstand.storage.warehouse import Warehouse
@@ -29,7 +30,7 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
 def build_zone_dimension(warehouse: Warehouse, path: str) -> DataFrame:
     """Load the lookup file as the table ``zone_lookup``, and replace ``zone_dimension`` from it."""
     lookup = warehouse.table("zone_lookup").replace(read_zone_lookup(warehouse.spark, path))
-    return warehouse.table("zone_dimension").replace(zone_dimension(lookup))
+    return store_model(warehouse, "zone_dimension", zone_dimension(lookup))
 
 
 def known_zones(zones: DataFrame) -> DataFrame:

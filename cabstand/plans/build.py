@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from cabstand.feeds import FHV, GREEN, YELLOW, Feed
 from cabstand.models import marts
+from cabstand.models.catalog import store_model
 from cabstand.models.facts import fhv_facts, trip_facts
 from cabstand.models.staging import stage_taxi, staging_view
 from cabstand.models.zones import zone_dimension
 from cabstand.operators.frames import literal_rows, union_all
 from cabstand.quality.checks import ERROR, WARN
 from cabstand.quality.staged_feeds import CHECKED_COLUMNS, quality_report
+from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -55,6 +57,7 @@ def with_ancestors(model: str) -> set[str]:
     return {model}.union(*map(with_ancestors, parents))
 
 
+@scratch_scope()
 def build_models(
     warehouse: Warehouse,
     raw: Mapping[Feed, DataFrame],
@@ -75,12 +78,14 @@ def build_models(
     built = {name: staging_view(raw[feed], feed, test_run) for name, feed in VIEWS.items() if name in wanted}
     built["zone_lookup"] = warehouse.table("zone_lookup").replace(zones)
 
-    # Outside a test run, a view's rows can be staged without the columns that no check looks at.
-    checked = {
-        feed: built[name] if test_run else stage_taxi(raw[feed], feed, CHECKED_COLUMNS)
-        for name, feed in VIEWS.items()
-        if name in wanted and feed is not FHV
-    }
+    checked = {}
+    for name in sorted(wanted & {"stage_green", "stage_yellow"}):
+        feed = VIEWS[name]
+        if "trip_facts" in wanted or test_run:
+            # The feed is de-duplicated once, and the facts get the very rows that were checked.
+            checked[feed] = built[name] = materialize(built[name])
+        else:
+            checked[feed] = stage_taxi(raw[feed], feed, CHECKED_COLUMNS)
     checks = _run_checks(warehouse, checked, built["zone_lookup"]) if checked else []
     blocked = {check.model for check in checks if check.status == ERROR}
 
@@ -88,7 +93,7 @@ def build_models(
         if name in wanted and blocked.intersection(model.parents):
             blocked.add(name)
         elif name in wanted:
-            built[name] = warehouse.table(name).replace(model.compute(*(built[parent] for parent in model.parents)))
+            built[name] = store_model(warehouse, name, model.compute(*(built[parent] for parent in model.parents)))
 
     known_counts = {check.model: check.rows_checked for check in checks}
     names = [name for name in (*VIEWS, *TABLES) if name in wanted]

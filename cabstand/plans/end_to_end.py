@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cabstand.feeds import TAXI_FEEDS
 from cabstand.ingest.monthly import TOLERANT, FileOutcome, warehouse_load
+from cabstand.models.catalog import store_model
 from cabstand.models.facts import trip_facts
 from cabstand.models.marts import quarterly_revenue
 from cabstand.models.staging import stage_taxi
@@ -24,5 +25,5 @@ def files_to_revenue(
         outcome for feed in TAXI_FEEDS for outcome in warehouse_load(warehouse, source, lake, feed.service, first, last)
     ]
     staged = {feed: stage_taxi(TOLERANT.table(warehouse, feed).read(), feed) for feed in TAXI_FEEDS}
-    facts = warehouse.table("trip_facts").replace(trip_facts(staged, zones))
-    return warehouse.table("quarterly_revenue").replace(quarterly_revenue(facts)), outcomes
+    facts = store_model(warehouse, "trip_facts", trip_facts(staged, zones))
+    return store_model(warehouse, "quarterly_revenue", quarterly_revenue(facts)), outcomes

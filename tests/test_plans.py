@@ -43,6 +43,18 @@ def test_an_error_skips_dependent_models_and_keeps_their_contents(spark, warehou
     assert tuples(warehouse.table("trip_facts").read(), "service_type") == [("Green",)]
 
 
+def test_a_build_reads_each_taxi_feed_once(spark, warehouse, raw):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    build_models(warehouse, raw | {GREEN: raw[GREEN].mapInArrow(counted, raw[GREEN].schema)}, zones(spark), "trip_facts")
+    assert reads.value == 1
+
+
 def test_selecting_a_model_builds_only_its_ancestors(spark, warehouse, raw):
     built = build_models(warehouse, raw, zones(spark), select="fhv_facts")
     assert dict(tuples(built, "model", "row_count")) == {"stage_fhv": 1, "zone_dimension": 7, "fhv_facts": 1}

@@ -1,12 +1,13 @@
 """Landing monthly files in the lake, and tables over what has landed.
 
 A landed month is a folder ``filename=<monthly file>`` of parts that tasks write side by side. Landing a
-month again replaces its folder and no other.
+month again replaces its folder and no other, even if the file now has no rows.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,27 @@ from cabstand.functions.times import date_of
 from cabstand.operators.frames import literal_rows
 from cabstand.operators.spread import with_places
 from cabstand.sources.csv_lines import parse_lines, read_data_lines, read_lines
-from cabstand.sources.monthly_files import CSV_DIALECT, Month, file_name, find_files, month_range, source_file_name
+from cabstand.sources.monthly_files import CSV_DIALECT, Month, file_name, find_files, source_file_name
+from cabstand.storage.files import FileSystem
 from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_ONLY_WRITTEN_MONTHS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": 0}
+
+def replace_months(rows: DataFrame, folder: str, filenames: Iterable[str], file_format: str = "parquet") -> None:
+    """Make ``rows`` the contents of the partitions ``filenames`` of a folder that is partitioned by ``filename``.
+
+    Spark overwrites only the partitions that get rows. One that still has its earlier parts afterwards got
+    none, and is overwritten with none.
+    """
+    files = FileSystem(rows.sparkSession, folder)
+    earlier = {path: files.data_names(path) for path in (f"{folder.rstrip('/')}/filename={name}" for name in filenames)}
+    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+    writer.save(folder, file_format, "overwrite", "filename")
+    for path, parts in earlier.items():
+        if parts and files.exists(f"{path}/{parts[0]}"):
+            rows.drop("filename").limit(0).write.save(path, file_format, "overwrite")
 
 
 def land_csv_months(
@@ -42,7 +57,7 @@ def land_csv_months(
         lines = read_lines(spark, files.values(), split_bytes).select("filename", F.explode(with_header))
         # Each task holds one file's lines in order. This setting, in the reader's own session, spares them a sort.
         lines.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
-        lines.write.options(**_ONLY_WRITTEN_MONTHS).save(lake, "text", "overwrite", "filename")
+        replace_months(lines, lake, (file_name(feed.service, month) for month in files), "text")
     return list(files)
 
 
@@ -54,7 +69,7 @@ def land_parquet_months(
     if files:
         rows = spark.read.parquet(*files.values(), mergeSchema=True, recursiveFileLookup=True)
         landed = rows.withColumn("filename", source_file_name())
-        landed.write.options(**_ONLY_WRITTEN_MONTHS).parquet(lake, "overwrite", "filename")
+        replace_months(landed, lake, (file_name(feed.service, month, "parquet") for month in files))
     return list(files)
 
 
@@ -73,15 +88,16 @@ def store_yellow_parquet(warehouse: Warehouse, lake: str) -> DataFrame:
 
 
 @scratch_scope()
-def store_fhv_year(warehouse: Warehouse, lake: str, year: int) -> tuple[DataFrame, int]:
-    """Declare ``fhv_landed`` over a year's landed files, and copy it to ``fhv_trips``, partitioned by pickup date.
+def store_fhv_trips(warehouse: Warehouse, lake: str, year: int | None = None) -> tuple[DataFrame, int]:
+    """Declare ``fhv_landed`` over all landed files, or one year's, and copy it to ``fhv_trips`` by pickup date.
 
     A time that is not valid becomes null. Returns the stored rows and the number of lines that were left out
     for not having exactly seven fields.
     """
     spark, parts = warehouse.spark, []
-    if find_files(spark, lake, FHV.service, month_range(f"{year:04d}-01", f"{year:04d}-12")):
-        pattern, schema = _landed(lake, FHV, f"{year:04d}-*", "csv"), StructType.fromDDL(ddl(FHV.fields))
+    if any(year in (None, month.year) for month in find_files(spark, lake, FHV.service)):
+        pattern = _landed(lake, FHV, "*" if year is None else f"{year:04d}-*", "csv")
+        schema = StructType.fromDDL(ddl(FHV.fields))
         parts = warehouse.external_table("fhv_landed", pattern, "csv", schema, CSV_DIALECT).inputFiles()
     # The declared table pads short lines and hides empty ones, so its files are copied line by line.
     parsed = parse_lines(read_data_lines(spark, map(unquote, parts)), FHV.fields)
@@ -90,5 +106,5 @@ def store_fhv_year(warehouse: Warehouse, lake: str, year: int) -> tuple[DataFram
     trips = lines.where(is_whole).drop("field_count").withColumn("pickup_date", date_of("pickup_datetime"))
     stored = warehouse.table("fhv_trips", partition_by="pickup_date").replace(trips)
     left_out = lines.where(~is_whole).count()
-    logger.info("left out %d for-hire lines of %d", left_out, year)
+    logger.info("left out %d for-hire lines", left_out)
     return stored, left_out

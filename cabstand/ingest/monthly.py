@@ -17,11 +17,18 @@ from pyspark.sql.types import StructType
 from cabstand.feeds import COLUMN_NOTES, TAXI_FEEDS, Feed, feed_of
 from cabstand.functions.keys import fingerprint
 from cabstand.functions.times import date_of, month_start
-from cabstand.ingest.lake import land_csv_months
+from cabstand.ingest.lake import land_csv_months, replace_months
 from cabstand.operators.frames import union_all
 from cabstand.operators.merge import new_rows
 from cabstand.operators.spread import PLACE, partition_counts, with_places
-from cabstand.sources.csv_lines import BAD_VALUE, SURPLUS_FIELDS, TOO_FEW_FIELDS, parse_lines, read_data_lines
+from cabstand.sources.csv_lines import (
+    BAD_VALUE,
+    SURPLUS_FIELDS,
+    TOO_FEW_FIELDS,
+    numbered_within_file,
+    parse_lines,
+    read_data_lines,
+)
 from cabstand.sources.monthly_files import Month, file_name, find_files, month_range
 from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.tables import Table
@@ -190,18 +197,18 @@ def read_months(
     """The typed rows of an inclusive range of files, with their ``service`` and ``filename``.
 
     Surplus fields are ignored. A broken line does not fail its file: it goes, with its place and problem, to
-    that file's partition of the Parquet folder ``quarantine``.
+    that file's partition of the Parquet folder ``quarantine``, which each reading of the file replaces.
     """
-    months = month_range(first, last)
+    files = {feed: find_files(spark, folder, feed.service, month_range(first, last)) for feed in feeds}
     is_broken = F.col("problem").isin(*_BROKEN)
 
     def parsed(feed: Feed) -> DataFrame:
-        lines = read_data_lines(spark, find_files(spark, folder, feed.service, months).values())
+        lines = read_data_lines(spark, files[feed].values())
         return feed.without_prefix(parse_lines(lines, feed.fields)).selectExpr(f"'{feed.service}' AS service", "*")
 
     lines = union_all(map(parsed, feeds), fill_missing=True)
     staged = materialize(lines.withColumn("line_text", F.when(is_broken, F.col("line_text"))), spark)
     evidence = ["file_path", "split_start", "line_no", "problem", "field_count", "bad_field", "line_text"]
-    broken = staged.where(is_broken).select("filename", *evidence)
-    broken.write.option("partitionOverwriteMode", "dynamic").parquet(quarantine, "overwrite", "filename")
+    broken = numbered_within_file(staged.where(is_broken).select("filename", *evidence), staged).drop("split_start")
+    replace_months(broken, quarantine, (file_name(feed.service, month) for feed in feeds for month in files[feed]))
     return staged.where(F.col("problem").isNull() | ~is_broken).drop(*evidence)

@@ -1,29 +1,33 @@
 """The jobs that a scheduler runs, with plain arguments. Every one can be run again after a stop.
 
 Months are written ``yyyy-MM``. A topic is a folder or ``kafka://<servers>/<name>``. Streaming jobs take what
-is there and end, unless ``every`` gives an interval such as ``"30 seconds"``.
+is there and end, unless ``every`` gives an interval such as ``"30 seconds"``. ``batch_limit`` has them work off
+a backlog so many files, or Kafka messages, at a time. ``state_partitions`` counts from a job's first run on.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.feeds import CSV_FEEDS, FHV, TAXI_FEEDS, YELLOW_PARQUET, feed_of
 from cabstand.ingest import evolution, monthly, rides, to_database
-from cabstand.ingest.lake import land_csv_months, land_parquet_months, store_fhv_year, store_yellow_parquet
+from cabstand.ingest.lake import land_csv_months, land_parquet_months, store_fhv_trips, store_yellow_parquet
 from cabstand.ingest.loaded import load_summary
 from cabstand.maintenance import layout, merging
+from cabstand.models.catalog import model_table
 from cabstand.models.zones import read_zone_lookup
 from cabstand.operators.spread import with_places
 from cabstand.plans import end_to_end
 from cabstand.plans.build import build_models
 from cabstand.plans.refresh import refresh_revenue
+from cabstand.reports import marts
 from cabstand.reports.facts import recent_trips
 from cabstand.sources.database import Database
-from cabstand.sources.monthly_files import file_name, month_range
+from cabstand.sources.monthly_files import Month, file_name, month_range
 from cabstand.sources.pages import page_records, read_pages
 from cabstand.storage.warehouse import Warehouse
 from cabstand.streaming import arrivals, consumers, redeliveries, windows
@@ -42,6 +46,10 @@ def _database(url: str, user: str | None) -> Database:
     return Database(url, {key: value for key, value in credentials.items() if value})
 
 
+def _messages(warehouse: Warehouse, topic: str, batch_limit: int | None) -> DataFrame:
+    return topic_at(topic, batch_limit).stream(warehouse.spark)
+
+
 def _require_loaded(outcomes: list[monthly.FileOutcome]) -> None:
     failed = [f"{file_name(file.service, file.month)}: {file.reason}" for file in outcomes if file.reason]
     if failed:
@@ -88,11 +96,12 @@ def read_months(spark: SparkSession, folder: str, first: str, last: str, quarant
     return monthly.read_months(spark, folder, first, last, quarantine)
 
 
-def land_fhv(warehouse: Warehouse, source: str, lake: str, first: str, last: str | None = None) -> None:
-    """Land monthly for-hire CSV files, and store the first month's year as the raw table."""
-    months = month_range(first, last)
-    land_csv_months(warehouse.spark, source, lake, FHV, months)
-    store_fhv_year(warehouse, lake, months[0].year)
+def land_fhv(
+    warehouse: Warehouse, source: str, lake: str, first: str, last: str | None = None, year: int | None = None
+) -> None:
+    """Land monthly for-hire CSV files, and store all that have landed, or one year of them, as the raw table."""
+    land_csv_months(warehouse.spark, source, lake, FHV, month_range(first, last))
+    store_fhv_trips(warehouse, lake, year)
 
 
 def land_parquet(warehouse: Warehouse, source: str, lake: str, first: str, last: str | None = None) -> None:
@@ -101,16 +110,30 @@ def land_parquet(warehouse: Warehouse, source: str, lake: str, first: str, last:
     store_yellow_parquet(warehouse, lake)
 
 
-def load_rides(warehouse: Warehouse, location: str, first_page: int = 1, evolve: bool = False) -> None:
+def partition_by_dropoff(warehouse: Warehouse, yellow_parquet_trips: str) -> None:
+    """Store the yellow Parquet feed by drop-off date, so that the query active-vendors can skip other days."""
+    trips = warehouse.spark.read.parquet(yellow_parquet_trips)
+    layout.write_clustered(layout.yellow_by_dropoff_date(warehouse), trips, YELLOW_PARQUET.dropoff)
+
+
+def load_rides(
+    warehouse: Warehouse,
+    location: str,
+    first_page: int = 1,
+    last_page: int | None = None,
+    evolve: bool = False,
+    max_fields: int | None = None,
+) -> None:
     """Load a paged JSON source: a URL with {page} in it, or a Parquet archive of its pages.
 
-    With ``evolve``, all fields are kept and added to tables that gain columns as needed.
+    A URL must end in an empty page unless ``last_page`` is given. With ``evolve``, all fields are kept and added
+    to tables that gain columns as needed, or up to ``max_fields``, beyond which the job fails.
     """
     if evolve:
-        records = page_records(read_pages(warehouse.spark, location, first_page))
-        evolution.load_records(warehouse, "ride_records", records, ["page_no", "record_no"])
+        records = page_records(read_pages(warehouse.spark, location, first_page, last_page))
+        evolution.load_records(warehouse, "ride_records", records, ["page_no", "record_no"], max_fields)
     else:
-        rides.load_rides(warehouse, location, first_page)
+        rides.load_rides(warehouse, location, first_page, last_page)
 
 
 def build(warehouse: Warehouse, zone_file: str, select: str | None = None, test_run: bool = False) -> DataFrame:
@@ -142,7 +165,25 @@ def refresh(warehouse: Warehouse, batch: str, service: str, zone_file: str) -> D
 
 def recent(warehouse: Warehouse, days_back: int | None = None, as_of: str | None = None) -> DataFrame:
     """Select the stored facts of the last days: as many as given, or as DAYS_BACK says, or 30."""
-    return recent_trips(warehouse.table("trip_facts").read(), days_back, date.fromisoformat(as_of) if as_of else None)
+    facts = model_table(warehouse, "trip_facts")
+    return recent_trips(facts.read(), days_back, date.fromisoformat(as_of) if as_of else None).drop(facts.partition_by)
+
+
+def revenue(warehouse: Warehouse, first_year: int, last_year: int) -> DataFrame:
+    """Report some years of the built quarterly revenue."""
+    return marts.revenue_for_years(model_table(warehouse, "quarterly_revenue").read(), range(first_year, last_year + 1))
+
+
+def fare_percentiles(warehouse: Warehouse, month: str) -> DataFrame:
+    """Report one month of the built fare percentiles."""
+    percentiles = model_table(warehouse, "monthly_fare_percentiles").read()
+    return marts.fare_percentiles_for_month(percentiles, Month.parse(month))
+
+
+def slow_destinations(warehouse: Warehouse, month: str, n: int = 2, zones: Sequence[str] = ()) -> DataFrame:
+    """Report each pickup zone's n-th slowest destination in one month of the built travel times."""
+    travel_times = model_table(warehouse, "route_travel_time_p90").read()
+    return marts.nth_slowest_destination(travel_times, Month.parse(month), n, zones)
 
 
 def merge(warehouse: Warehouse, batch: str, service: str, table: str) -> None:
@@ -162,50 +203,98 @@ def compact(warehouse: Warehouse, table: str, rows_per_file: int = layout.ROWS_P
     layout.compact(warehouse.partitioned_table(table), rows_per_file)
 
 
-def publish(spark: SparkSession, green_trips: str, topic: str, checkpoint: str, every: str | None = None) -> None:
-    """Publish every green trip in Parquet files or a monthly CSV file as a JSON message."""
-    publish_trips(spark, green_trips, topic_at(topic), checkpoint, every)
+def publish(
+    spark: SparkSession,
+    green_trips: str,
+    topic: str,
+    checkpoint: str,
+    every: str | None = None,
+    batch_limit: int | None = None,
+    csv: bool | None = None,
+) -> None:
+    """Publish every green trip in a Parquet or CSV file, or a folder of them, as a JSON message.
+
+    The format follows from the names; ``csv`` settles it for a folder that is still empty.
+    """
+    publish_trips(spark, green_trips, topic_at(topic), checkpoint, every, batch_limit, csv)
 
 
-def store_messages(warehouse: Warehouse, topic: str, every: str | None = None) -> None:
+def store_messages(warehouse: Warehouse, topic: str, every: str | None = None, batch_limit: int | None = None) -> None:
     """Consume a topic into decoded_messages, with unreadable payloads in rejected_messages."""
     tables = warehouse.table("decoded_messages"), warehouse.table("rejected_messages")
-    consumers.store_messages(topic_at(topic).stream(warehouse.spark), *tables, every)
+    consumers.store_messages(_messages(warehouse, topic, batch_limit), *tables, every)
 
 
-def route_sessions(warehouse: Warehouse, topic: str, gap: str = "5 minutes", every: str | None = None) -> None:
+def route_sessions(
+    warehouse: Warehouse,
+    topic: str,
+    gap: str = "5 minutes",
+    every: str | None = None,
+    batch_limit: int | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Append each route's finished sessions of trips to route_sessions."""
-    windows.route_sessions(topic_at(topic).stream(warehouse.spark), warehouse.table("route_sessions"), gap, every)
+    messages = _messages(warehouse, topic, batch_limit)
+    windows.route_sessions(messages, warehouse.table("route_sessions"), gap, every, state_partitions)
 
 
-def hourly_totals(warehouse: Warehouse, topic: str, zone_file: str, every: str | None = None) -> None:
+def hourly_totals(
+    warehouse: Warehouse,
+    topic: str,
+    zone_file: str,
+    every: str | None = None,
+    batch_limit: int | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Append each pickup zone's finished hours of trips and tips to hourly_zone_totals."""
-    messages, zones = topic_at(topic).stream(warehouse.spark), read_zone_lookup(warehouse.spark, zone_file)
-    windows.hourly_zone_totals(messages, zones, warehouse.table("hourly_zone_totals"), every)
+    messages, zones = _messages(warehouse, topic, batch_limit), read_zone_lookup(warehouse.spark, zone_file)
+    windows.hourly_zone_totals(messages, zones, warehouse.table("hourly_zone_totals"), every, state_partitions)
 
 
-def running_totals(warehouse: Warehouse, topic: str, every: str | None = None) -> None:
+def running_totals(
+    warehouse: Warehouse,
+    topic: str,
+    every: str | None = None,
+    batch_limit: int | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Keep one current row per pickup location in zone_running_totals."""
-    messages = topic_at(topic).stream(warehouse.spark)
-    consumers.zone_running_totals(messages, warehouse.table("zone_running_totals"), every)
+    messages = _messages(warehouse, topic, batch_limit)
+    consumers.zone_running_totals(messages, warehouse.table("zone_running_totals"), every, state_partitions)
 
 
-def drop_redeliveries(warehouse: Warehouse, topic: str, within_seconds: int = 3600, every: str | None = None) -> None:
+def drop_redeliveries(
+    warehouse: Warehouse,
+    topic: str,
+    within_seconds: int = 3600,
+    every: str | None = None,
+    batch_limit: int | None = None,
+) -> None:
     """Append the messages that are no redeliveries to first_deliveries."""
-    messages = topic_at(topic).stream(warehouse.spark)
+    messages = _messages(warehouse, topic, batch_limit)
     redeliveries.drop_redeliveries(messages, warehouse.table("first_deliveries"), within_seconds, every)
 
 
 def slow_trip_alerts(
-    warehouse: Warehouse, topic: str, green_trips: str, history_before: str, every: str | None = None
+    warehouse: Warehouse,
+    topic: str,
+    green_trips: str,
+    history_before: str,
+    every: str | None = None,
+    batch_limit: int | None = None,
 ) -> None:
     """Append the messages whose trip was slower than nine in ten before a date to slow_trip_alerts."""
     history = consumers.route_thresholds(warehouse.spark.read.parquet(green_trips), date.fromisoformat(history_before))
     thresholds = warehouse.table("route_thresholds").replace(history)
-    messages = topic_at(topic).stream(warehouse.spark)
+    messages = _messages(warehouse, topic, batch_limit)
     consumers.slow_trip_alerts(messages, thresholds, warehouse.table("slow_trip_alerts"), every)
 
 
-def watch(warehouse: Warehouse, folder: str, service: str, every: str | None = None) -> DataFrame:
-    """Merge the new trips of each monthly Parquet file that appears in a folder."""
-    return arrivals.watch_monthly_files(warehouse, folder, feed_of(service, TAXI_FEEDS), every)
+def watch(
+    warehouse: Warehouse, folder: str, service: str, every: str | None = None, batch_limit: int | None = None
+) -> DataFrame:
+    """Merge the new trips of each monthly Parquet file that appears in a folder.
+
+    Set ``batch_limit`` only where each month is one file.
+    """
+    return arrivals.watch_monthly_files(warehouse, folder, feed_of(service, TAXI_FEEDS), every, batch_limit)

@@ -10,10 +10,16 @@ from cabstand.operators.lookups import join_null_safe
 from cabstand.operators.spread import deal_to_files, partition_counts, with_places
 from cabstand.storage.scratch import materialize
 from cabstand.storage.tables import Table
+from cabstand.storage.warehouse import Warehouse
 
 ROWS_PER_FILE = 500_000
 
 
+def yellow_by_dropoff_date(warehouse: Warehouse) -> Table:
+    """The copy of the yellow Parquet feed for questions about drop-off times."""
+    return warehouse.table("yellow_by_dropoff_date", partition_by="dropoff_date")
+
+
 def write_clustered(table: Table, parquet_rows: DataFrame, time: str, cluster_by: str = "vendorid") -> DataFrame:
     """Replace a table partitioned by the date of ``time``, ordering each file by a column, and read it back.
 

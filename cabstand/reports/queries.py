@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.feeds import GREEN, YELLOW, YELLOW_PARQUET
 from cabstand.ingest.rides import typed_rides
-from cabstand.maintenance.layout import write_clustered
+from cabstand.maintenance.layout import yellow_by_dropoff_date
 from cabstand.models.inputs import read_all_facts, read_fhv_facts, read_taxi_facts, read_zones
 from cabstand.models.marts import FARE_COLUMNS, monthly_fare_percentiles, quarterly_revenue, route_travel_time_p90
 from cabstand.models.staging import TAXI_COLUMNS
@@ -78,18 +78,17 @@ def active_vendors(
     data_dir: str,
     first: str = "2024-03-01 00:00:00",
     last: str = "2024-03-15 00:00:00",
-    partitioned: bool = True,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The vendors of the yellow Parquet feed with a drop-off between two instants.
 
-    With ``partitioned`` the answer comes from a stored copy partitioned by drop-off date, of which only the
-    days in the range are read. Without it the plain table is scanned. The rows are the same.
+    If ``warehouse`` holds the copy that the job ``partition_by_dropoff`` stores, only its days in the range are
+    read. Otherwise two columns of the plain table are. The rows are the same, and nothing is written.
     """
-    trips = _newer_yellow(spark, data_dir)
-    if partitioned:
-        copy = (warehouse or Warehouse.scratch(spark)).table("yellow_by_dropoff_date", partition_by="dropoff_date")
-        trips = write_clustered(copy, trips, "dropoff_datetime")
+    if warehouse and (copy := yellow_by_dropoff_date(warehouse)).has_files():
+        trips = YELLOW_PARQUET.without_prefix(copy.read())
+    else:
+        trips = _newer_yellow(spark, data_dir)
     return raw_trips.active_vendors(trips, datetime.fromisoformat(first), datetime.fromisoformat(last))
 
 

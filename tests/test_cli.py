@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from cabstand import jobs
 from cabstand.cli import build_parser, main
-from cabstand.feeds import CSV_FEEDS
+from cabstand.feeds import CSV_FEEDS, FHV
+from cabstand.models.catalog import MODEL_NOTES
 from cabstand.sources.datasets import table_path
-from tests.support import trip, tuples, write_csv
+from tests.support import physical_plan, trip, tuples, write_csv
 
 
 @pytest.fixture
@@ -21,7 +24,7 @@ def run(warehouse):
 def test_options_follow_the_parameters():
     parse = build_parser().parse_args
     assert parse(["query", "revenue-for-years", "data", "--years", "2020", "2021"]).years == [2020, 2021]
-    assert parse(["query", "active-vendors", "data", "--no-partitioned"]).partitioned is False
+    assert parse(["query", "staging-test-run", "data", "--no-test-run"]).test_run is False
     assert parse(["load-month", "in", "green", "2020", "1", "--warehouse", "out"]).month == 1
     with pytest.raises(SystemExit):
         parse(["load-month", "in", "green", "2020", "1"])
@@ -50,6 +53,21 @@ def test_files_are_loaded_built_and_compacted(run, warehouse, tmp_path):
     assert tuples(warehouse.table("quarterly_revenue").read(), "service_type") == [("Green",), ("Yellow",)]
     assert run("recent", "--as-of", "2020-02-01", "--output", tmp_path / "recent") == 0
     assert warehouse.spark.read.parquet(str(tmp_path / "recent")).count() == 2
+    assert re.search(r"PartitionFilters: \[[^]]*pickup_month", physical_plan(jobs.recent(warehouse)))
+
+    assert tuples(jobs.revenue(warehouse, 2019, 2020), "quarterly_revenue") == [(12,), (12,)]
+    assert tuples(jobs.fare_percentiles(warehouse, "2020-01"), "pct90") == [(10.0,), (10.0,)]
+    assert tuples(jobs.slow_destinations(warehouse, "2020-01", n=1), "dropoff_zone") == [("Mill",)]
+    for model in map(warehouse.qualified, MODEL_NOTES):
+        assert warehouse.spark.catalog.getTable(model).description
+        assert all(field.metadata["comment"] for field in warehouse.spark.table(model).schema)
+
+
+def test_for_hire_months_of_several_years_are_all_stored(run, warehouse, tmp_path):
+    for month in "2019-12", "2020-01":
+        write_csv(tmp_path / f"in/fhv_tripdata_{month}.csv", FHV, trip(FHV, f"{month}-15 08:00:00"))
+    assert run("land-fhv", tmp_path / "in", tmp_path / "lake", "2019-12", "--last", "2020-01") == 0
+    assert tuples(warehouse.table("fhv_trips").read().selectExpr("year(pickup_date)")) == [(2019,), (2020,)]
 
 
 @pytest.mark.parametrize(

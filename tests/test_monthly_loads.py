@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabstand.feeds import FHV, GREEN, YELLOW, YELLOW_PARQUET
 from cabstand.ingest import csv_audit, lake, loaded, monthly, queries, sql
 from cabstand.session import parallelism
-from cabstand.sources.csv_lines import read_data_lines, read_lines
+from cabstand.sources.csv_lines import numbered_within_file, read_data_lines, read_lines
 from cabstand.sources.monthly_files import Month, find_files, month_range
 from cabstand.storage.files import FileSystem
 from cabstand.storage.warehouse import Warehouse
@@ -206,6 +206,47 @@ def test_reading_months_sets_broken_lines_aside(spark, source, tmp_path):
     assert tuples(broken, "line_no", "problem", "bad_field") == [(3, "too_few_fields", None), (5, "bad_value", 4)]
 
 
+def test_a_repaired_file_leaves_the_quarantine_and_others_stay(spark, source, tmp_path):
+    def quarantined(last: str) -> list[tuple]:
+        monthly.read_months(spark, str(source), "2020-01", last, str(tmp_path / "quarantine"))
+        return tuples(spark.read.parquet(str(tmp_path / "quarantine")), "line_text")
+
+    yellow_file(source, "2020-01", by("1"), "cut")
+    yellow_file(source, "2020-02", "off")
+    assert quarantined("2020-02") == [("cut",), ("off",)]
+    yellow_file(source, "2020-01", by("1"), by("2"))
+    assert quarantined("2020-01") == [("off",)]
+
+
+def test_lines_are_numbered_within_their_file_however_it_is_split(spark, source):
+    paths = [yellow_file(source, month, *map(str, range(2, 120))) for month in ("2020-01", "2020-02")]
+    lines = read_data_lines(spark, paths, split_bytes=150)
+    numbered = numbered_within_file(lines.where("line_text % 7 = 2"), lines)
+    assert tuples(numbered, "line_no", "line_text") == sorted([(n, str(n)) for n in range(2, 120, 7)] * 2)
+
+
+def test_only_a_line_feed_ends_a_line(spark, source):
+    path = yellow_file(source, "2020-01", 'a,"b\rc"\r', "d\r", "\r")
+    assert tuples(read_data_lines(spark, [path]), "line_text") == [("",), ('a,"b\rc"',), ("d",)]
+
+
+def test_landing_an_emptied_month_leaves_it_no_rows_and_other_months_alone(spark, warehouse, source, landing):
+    def land(month: str, *vendors: int) -> None:
+        path = Path(yellow_file(source, month, *map(str, vendors)))
+        path.write_bytes(path.read_bytes() if vendors else b"")
+        frame(spark, {"vendorid": "bigint"}, zip(vendors)).write.parquet(str(path.with_suffix(".parquet")), "overwrite")
+        lake.land_csv_months(spark, str(source), landing, YELLOW, month_range(month))
+        lake.land_parquet_months(spark, str(source), landing, YELLOW_PARQUET, month_range(month))
+
+    land("2024-01", 1, 2)
+    land("2024-02", 3)
+    untouched = sorted(Path(landing).glob("*2024-02*/part-*"))
+    land("2024-01")
+    assert tuples(lake.store_yellow_parquet(warehouse, landing)) == [(3,)]
+    assert tuples(read_data_lines(spark, find_files(spark, landing, "yellow").values()), "line_text") == [("3",)]
+    assert sorted(Path(landing).glob("*2024-02*/part-*")) == untouched
+
+
 def test_a_year_of_for_hire_files_is_stored_and_a_month_can_be_landed_again(spark, warehouse, source, landing):
     def deliver(month: str, *lines) -> None:
         write_csv(source / f"fhv_tripdata_{month}.csv.gz", FHV, *lines)
@@ -216,7 +257,7 @@ def test_a_year_of_for_hire_files_is_stored_and_a_month_can_be_landed_again(spar
     deliver("2019-02", "D,2088-01-01 00:00:00,,,,,")
     deliver("2020-01", "another year,,,,,,")
     for _ in range(2):
-        stored, left_out = lake.store_fhv_year(warehouse, landing, 2019)
+        stored, left_out = lake.store_fhv_trips(warehouse, landing, 2019)
     assert tuples(stored, "dispatching_base_num", "pulocationid", "affiliated_base_number", "pickup_date") == [
         ("A", " 7 ", 'x, "y"', None),
         ("D", None, None, date(2088, 1, 1)),

@@ -6,9 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from cabstand.feeds import GREEN, TIME
+from cabstand import jobs
+from cabstand.feeds import AMOUNT, FHV, GREEN, TIME
 from cabstand.reports import facts, queries, sql
 from cabstand.reports import raw_trips as reports
+from cabstand.sources.datasets import table_path
 from tests.support import assert_matches_sql, frame, physical_plan, raw_trips, run_sql, trip, tuples, zones
 
 
@@ -51,10 +53,55 @@ def test_revenue_for_years_is_sorted(spark, sample_dir):
     assert [row[:3] for row in queries.revenue_for_years(spark, sample_dir).collect()] == [row[:3] for row in expected]
 
 
-def test_active_vendors_are_the_same_on_the_plain_table_and_prune_the_partitioned_one(spark, awkward_dir):
-    partitioned = queries.active_vendors(spark, awkward_dir)
+def test_active_vendors_write_nothing_and_are_the_same_from_a_partitioned_copy(spark, warehouse, awkward_dir):
+    plain = tuples(queries.active_vendors(spark, awkward_dir, warehouse=warehouse))
+    assert warehouse.describe().isEmpty()
+    jobs.partition_by_dropoff(warehouse, table_path(awkward_dir, "yellow_parquet_trips"))
+    partitioned = queries.active_vendors(spark, awkward_dir, warehouse=warehouse)
     assert re.search(r"PartitionFilters: \[[^]]*dropoff_date", physical_plan(partitioned))
-    assert tuples(partitioned) == tuples(queries.active_vendors(spark, awkward_dir, partitioned=False))
+    assert tuples(partitioned) == plain
+
+
+def green(spark, *trips):
+    return GREEN.without_prefix(raw_trips(spark, GREEN, *trips))
+
+
+def test_a_distance_band_includes_its_upper_edge_and_both_times_lie_in_the_days(spark):
+    first, last = "2020-01-01 00:00:00", "2020-01-31 23:59:59"
+    within = [trip(GREEN, first, last, trip_distance=miles) for miles in ("-1", "1", "1.01", "3", "7", "10", "10.01", None)]
+    outside = [trip(GREEN, "2019-12-31 23:59:59", last), trip(GREEN, first, "2020-02-01 00:00:00"), trip(GREEN, first)]
+    bands = reports.distance_segments(green(spark, *within, *outside), date(2020, 1, 1), date(2020, 1, 31))
+    assert tuples(bands) == [(2, 2, 1, 1, 1)]
+
+
+def test_of_equally_long_trips_the_earliest_is_the_longest(spark):
+    days = [(None, "9"), ("2020-01-03", "9"), ("2020-01-02", "9"), ("2020-01-01", "8.99"), ("2019-01-01", None)]
+    trips = green(spark, *(trip(GREEN, day, trip_distance=miles) for day, miles in days))
+    assert tuples(reports.longest_distance_trip(trips)) == [(date(2020, 1, 2), Decimal(9))]
+
+
+def test_minus_zero_is_a_zero_fare_even_in_a_file(spark, warehouse):
+    fares = frame(spark, {"fare_amount": "double"}, zip([-0.0, -0.0, 0.0, 1e-300, None, float("nan")]))
+    assert tuples(reports.zero_fare_trips(warehouse.table("fares").replace(fares))) == [(3,)]
+
+
+def test_a_base_is_one_however_it_is_spelt(spark):
+    def sent(base: str | None, own: str | None, **fields) -> dict:
+        return trip(FHV, dispatching_base_num=base, affiliated_base_number=own, **fields)
+
+    trips = [sent("B1", "b1 ", sr_flag="1"), sent(" b1", "B2", dolocationid="264"), sent("B1", "", pulocationid=None)]
+    activity = reports.fhv_base_activity(raw_trips(spark, FHV, *trips, sent("", "B1"), sent(None, "B1")), zones(spark))
+    assert tuples(activity) == [("B1", date(2020, 1, 1), 3, 1, 1, 1)]
+
+
+def test_tip_rates_weigh_by_fare_and_skip_refunds(spark):
+    columns = {"service_type": "string", "pickup_datetime": TIME, "payment_type_description": "string"}
+    paid = [("Card", "10", "4"), ("Card", "30", "0"), ("Card", "-10", "-4"), ("Cash", "0", "1")]
+    trips = frame(spark, columns | {"fare_amount": AMOUNT, "tip_amount": AMOUNT}, [("Green", None, *it) for it in paid])
+    assert tuples(facts.payment_and_tip_mix(trips)) == [
+        ("Green", None, "Card", 3, 0.75, 0.1),
+        ("Green", None, "Cash", 1, 0.25, None),
+    ]
 
 
 def test_one_months_percentiles_filter_the_trips_before_any_shuffle(spark, sample_dir):

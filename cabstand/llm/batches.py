@@ -41,7 +41,9 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
     return rows.mapInArrow(run, schema)
 
 
-def text_function(spark: SparkSession, function: Callable[[pa.Array], Sequence], fields: str) -> Callable[[Column], Column]:
+def text_function(
+    spark: SparkSession, function: Callable[[pa.Array], Sequence], fields: str
+) -> Callable[[Column], Column]:
     """A column function that gives a struct per text. ``function`` gets a chunk of texts and returns the ``fields``."""
     _share_package(spark)
     schema = StructType.fromDDL(fields)
@@ -100,6 +102,12 @@ def concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
+def cut_up(data: bytes, offsets: np.ndarray, data_type: pa.DataType = pa.large_binary()) -> pa.Array:
+    """The inverse of ``concatenated``. The bytes are not copied."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(data_type, len(offsets) - 1, buffers)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
@@ -116,9 +124,7 @@ def packed(records: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, pa.Arr
     A shuffle costs far more per row than per byte, so small records travel in bulk.
     """
     starts = run_starts(buckets)
-    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int64)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
-    return buckets[starts], pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return buckets[starts], cut_up(records.tobytes(), np.append(starts, len(records)) * records.itemsize)
 
 
 def _records(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -130,6 +136,6 @@ def _records(batch: pa.RecordBatch) -> Iterator[dict]:
 
 def _share_package(spark: SparkSession) -> None:
     """Have Python workers look for this package where the session found it, besides where it is installed."""
-    environment = spark.sparkContext.environment
-    folders = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(cabstand.__file__).parents[1])]
+    environment, here = spark.sparkContext.environment, str(Path(cabstand.__file__).parents[1])
+    folders = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), here]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))

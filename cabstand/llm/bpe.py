@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cabstand.llm.batches import Batches, chunks, concatenated, map_batches, run_starts
+from cabstand.llm.batches import Batches, chunks, concatenated, cut_up, map_batches, run_starts
 from cabstand.llm.documents import text_or_empty
 from cabstand.llm.vocabulary import ID, WordMemory, joined
 
@@ -68,8 +69,8 @@ class BytePairCodec:
         spaces = np.flatnonzero(codes[:-1] == ord(" "))
         is_cut[spaces[~(_MAY_START_BLANK[codes[spaces + 1]] | is_cut[spaces + 1])]] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        return self._memory.encode(pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), words), self._encode_words)
+        words = pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), cut_up(data, cuts, pa.large_string()))
+        return self._memory.encode(words, self._encode_words)
 
     def decode(self, packed_ids: pa.Array) -> list[bytes]:
         """The bytes that each run of packed ids stands for. An id that is not in the vocabulary is an error."""
@@ -89,8 +90,7 @@ class BytePairCodec:
             if (whole := self._ranks.get(data[start:end])) is not None:
                 ids[start], ids[start + 1 : end] = whole, _NONE
         alive = np.flatnonzero(ids != _NONE)
-        buffers = [None, pa.py_buffer(np.searchsorted(alive, offsets) * ID.itemsize), pa.py_buffer(ids[alive].astype(ID))]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        encoded = cut_up(ids[alive].astype(ID).tobytes(), np.searchsorted(alive, offsets) * ID.itemsize)
         return joined(encoded.take(pre_tokens.indices), split.offsets.to_numpy())
 
     def _replay_merges(self, data: bytes, offsets: np.ndarray) -> list[int]:
@@ -168,4 +168,5 @@ def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
         for chunk in chunks(batches, SLICE_BYTES, "ids"):
             yield chunk["doc_id"], shared.value.decode(chunk["ids"])
 
-    return map_batches(encoded.selectExpr("doc_id", "coalesce(ids, X'') AS ids"), decode, "doc_id bigint, decoded binary")
+    ids = encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
+    return map_batches(ids, decode, "doc_id bigint, decoded binary")

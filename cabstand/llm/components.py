@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFra
     while edges.count() > task_edges:
         both_ways = edges.selectExpr("inline(array((node, other), (other AS node, node AS other)))")
         degrees = store(both_ways.groupBy("other").agg(F.count("*").alias("degree")))
-        offers = attach(both_ways, degrees, ["other"], size="degree").unionByName(degrees.selectExpr("other AS node", "*"))
+        offers = attach(both_ways, degrees, ["other"], size="degree")
+        offers = offers.unionByName(degrees.selectExpr("other AS node", "*"))
         best = F.max(F.struct("degree", F.xxhash64("other", F.lit(len(steps))).alias("luck"), "other"))
         steps.append(store(offers.groupBy("node").agg(best["other"].alias("root"))))
         edges = _renamed(_renamed(edges, "node", steps[-1]), "other", steps[-1]).where("node != other")

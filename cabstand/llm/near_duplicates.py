@@ -79,6 +79,11 @@ class JaccardJoin:
         """Where linked sets meet, each has at least this share of their summed sizes still ahead."""
         return float(self.threshold / (1 + self.threshold)) - self.slack - 1e-9
 
+    @property
+    def prefix_share(self) -> float:
+        """How much of a set is indexed: enough to meet its smallest possible partner."""
+        return 1 - self.reach * (1 + self.threshold)
+
 
 def find_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and whether it is ``kept``.
@@ -163,13 +168,15 @@ def _summed_sketch(sketches: DataFrame) -> np.ndarray:
     def add_sketches(batches: Batches) -> Iterator[tuple]:
         yield ([packed_sketch(total(part.as_py() for batch in batches for part in batch["sketch"]))],)
 
-    return total(row.sketch for row in map_batches(sketches.coalesce(_SKETCH_TASKS), add_sketches, "sketch binary").collect())
+    sums = map_batches(sketches.coalesce(_SKETCH_TASKS), add_sketches, "sketch binary")
+    return total(row.sketch for row in sums.collect())
 
 
 def _neighbourhoods(texts: DataFrame, join: JaccardJoin, order: Broadcast, tokens: int) -> DataFrame:
     """The ``home`` of each neighbourhood with the ``tag`` of each of its sets."""
-    buckets = math.ceil(tokens * (1 - join.reach * (1 + join.threshold)) / _ENTRIES_PER_BUCKET) + 1
-    entries = map_batches(texts, partial(_index_prefixes, join=join, order=order, buckets=buckets), "bucket bigint, entries binary")
+    buckets = math.ceil(tokens * join.prefix_share / _ENTRIES_PER_BUCKET) + 1
+    index = partial(_index_prefixes, join=join, order=order, buckets=buckets)
+    entries = map_batches(texts, index, "bucket bigint, entries binary")
     columns = "home bigint, tag bigint, size bigint, hot_token bigint"
     meetings = map_groups(entries, ["bucket"], partial(_scan_lists, join=join, order=order), columns)
     if order.value.has_hot_tokens:
@@ -183,11 +190,11 @@ def _neighbourhoods(texts: DataFrame, join: JaccardJoin, order: Broadcast, token
 
 
 def _index_prefixes(batches: Batches, join: JaccardJoin, order: Broadcast, buckets: int) -> Iterator[tuple]:
-    prefix_share = 1 - join.reach * (1 + join.threshold)
+    """The entries of each set's prefix, by bucket. A list has one bucket, but a hot one is spread by set."""
     for part in chunks(batches, _INDEX_SLICE_BYTES):
         sets = (own for chunk in chunks([part]) for own in shingle_sets(chunk["text"], join.shingle_words))
         distinct = {_tag(fingerprint(own)): own for own in sets}
-        prefixes = [order.value.tokens(own)[: int(len(own) * prefix_share) + 1] for own in distinct.values()]
+        prefixes = [order.value.tokens(own)[: int(len(own) * join.prefix_share) + 1] for own in distinct.values()]
         lengths = np.array(list(map(len, prefixes)))
         entries = np.empty(lengths.sum(), _ENTRY)
         entries["token"], entries["position"] = np.concatenate(prefixes), ranges(np.zeros_like(lengths), lengths)
@@ -237,7 +244,8 @@ def _components(members: DataFrame, compare: Callable[[DataFrame], DataFrame], j
     # The tile of a block holds it and its parent, so any two blocks are a few tiles apart.
     children = f"sequence({_CHILD_BLOCKS} * block + 1, {_CHILD_BLOCKS} * (block + 1))"
     tiles = f"filter(array_append({children}, block), tile -> tile < blocks AND (tile > 0 OR blocks = 1))"
-    roots = connected_components(compare(members.selectExpr("*", "0 AS left", "0 AS side", f"explode({tiles}) AS right")))
+    along_tree = members.selectExpr("*", "0 AS left", f"explode({tiles}) AS right", "0 AS side")
+    roots = connected_components(compare(along_tree))
     rest = members.where("blocks > 2").select("home", "node", *KEY, "size", "copies")
     if rest.isEmpty():
         return roots
@@ -273,7 +281,9 @@ def _all_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _compare_tiles(tiles: DataFrame, texts: DataFrame, join: JaccardJoin, order: Broadcast, count_links: bool) -> DataFrame:
+def _compare_tiles(
+    tiles: DataFrame, texts: DataFrame, join: JaccardJoin, order: Broadcast, count_links: bool
+) -> DataFrame:
     """Each linked ``node``, an ``other`` that stands for all it reaches in the tile, and its number of ``links``."""
     keys = ["home", "left", "right"]
     rows = texts.join(beside_texts(tiles.select(*keys, *KEY, "node", "side", "copies", *["homes"] * count_links)), KEY)

@@ -89,7 +89,8 @@ def pack_documents(
             ids += ending
             for piece, start in enumerate(range(0, len(ids), width)):
                 own = ids[start : start + width]
-                yield doc_id, piece, piece * capacity, len(own) // ID.itemsize, zlib.crc32(own), own if with_ids else None
+                length = len(own) // ID.itemsize
+                yield doc_id, piece, piece * capacity, length, zlib.crc32(own), own if with_ids else None
 
     pieces = map_batches(docs.select("doc_id", text_or_empty()), cut_into_pieces, f"{_PIECE_COLUMNS}, ids binary")
     pieces = store(pieces.withColumn("place", F.monotonically_increasing_id()))

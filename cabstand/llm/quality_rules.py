@@ -115,7 +115,7 @@ def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """
     # As JSON, the null stratum has a key that can be joined on.
     key = F.to_json(F.array("stratum")).alias("stratum_key")
-    per_stratum = cutoffs.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limit"))
+    per_stratum = cutoffs.groupBy(key).agg(F.expr("map_from_entries(collect_list((rule, cutoff)))").alias("limit"))
     failed = [F.when(_thousandths(rule) > F.try_element_at("limit", F.lit(rule)), rule) for rule in RULES]
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     return (

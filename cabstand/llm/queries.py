@@ -36,7 +36,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_labels(spark, data_dir).selectExpr("doc_id", "quality = 1 AS good")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = apply_cutoffs(signals, calibrate_cutoffs(signals, labels))
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def feistel_shards(spark: SparkSession, data_dir: str, shards: int = 24, seed: int = 0) -> DataFrame:
@@ -78,7 +79,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.expr("coalesce(crc32(CAST(doc_id AS STRING)) % 10 = 0, false)").alias("held_out")
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.shape.tokens).cast("bigint").alias("train_tokens")
-    return score_texts(docs, model).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +95,9 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel | None:
     """The classifier of a data folder's labelled documents. Sound prose of unknown toxicity has no rating."""
-    grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN quality = 1 THEN decode(toxic, 1, {TOXIC}, 0, {CLEAN}) END AS grade"
-    return fit_quality_model(read_documents(spark, data_dir), read_labels(spark, data_dir).selectExpr("doc_id", grade))
+    grade = F.expr(f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN decode(toxic, 1, {TOXIC}, 0, {CLEAN}) END")
+    ratings = read_labels(spark, data_dir).select("doc_id", grade.alias("grade"))
+    return fit_quality_model(read_documents(spark, data_dir), ratings)
 
 
 def byte_codec(tokenizer_dir: str | None = None) -> BytePairCodec:

@@ -32,7 +32,9 @@ from cabstand.operators.frames import union_all
 
 _SPAN = [*KEY, "start", "length"]
 _SPAN_COLUMNS = f"{KEY_COLUMNS}, start int, length int"
+# Each time crowded anchors are split, a window has this many times fewer anchors to choose from.
 _NARROWING = 8
+_MAX_CONTINUATION_BYTES = 3
 
 
 def find_repeated_passages(
@@ -83,7 +85,8 @@ def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
     def moved_out_of_character(data: Column, at: Column, step: int) -> Column:
         if not whole_characters:
             return at
-        return F.aggregate(F.array_repeat(F.lit(step), 3), at, lambda it, by: F.when(continues(data, it), it + by).otherwise(it))
+        steps = F.array_repeat(F.lit(step), _MAX_CONTINUATION_BYTES)
+        return F.aggregate(steps, at, lambda it, by: F.when(continues(data, it), it + by).otherwise(it))
 
     def gaps(data: Column) -> Column:
         starts = F.transform(spans, lambda span: moved_out_of_character(data, span["start"] + span["length"], -1))
@@ -131,7 +134,7 @@ def _search(
         )
     )
     copied = contexts.where("context_copies > 1").drop("anchor_copies")
-    copies = attach_large(shared.select(*_SPAN, "anchor", "context"), copied, ["anchor", "context"], size="context_copies")
+    copies = attach_large(shared, copied, ["anchor", "context"], size="context_copies")
     if keep_first:
         copies = copies.where("(doc, version, start) != (first.doc, first.version, first.start)")
 
@@ -164,7 +167,8 @@ def _sight_contexts(batches: Batches, window: int, choices: int) -> Iterator[tup
         owners = np.searchsorted(offsets, starts, "right") - 1
         doc, version, base = (chunk[name].to_numpy()[owners] for name in (*KEY, "base"))
         described = leads[firsts], anchors[firsts].view(np.int64), contexts[firsts].view(np.int64), copies
-        yield doc, version, base + starts - offsets[owners], lengths, base, *(np.pad(it, (0, len(again))) for it in described)
+        zeros_for_spans = (np.pad(values, (0, len(again))) for values in described)
+        yield doc, version, base + starts - offsets[owners], lengths, base, *zeros_for_spans
 
 
 def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -207,5 +211,5 @@ def _merge_spans(batches: Batches) -> Iterator[tuple]:
         starts += np.repeat(np.arange(len(batch)) << 32, batch["spans"].value_lengths())
         starts, ends = merged_spans(starts, starts + lengths)
         offsets = np.searchsorted(starts, np.arange(len(batch) + 1) << 32).astype(np.int32)
-        spans = pa.StructArray.from_arrays([starts.astype(np.int32), (ends - starts).astype(np.int32)], ["start", "length"])
+        spans = pa.StructArray.from_arrays(np.array([starts, ends - starts]).astype(np.int32), ["start", "length"])
         yield batch["doc"], batch["version"], pa.ListArray.from_arrays(offsets, spans)

@@ -25,7 +25,8 @@ def similar_sets(
     overlaps = _Overlaps(index)
     for number in range(1, len(sets)):
         if len(wanted(number, np.arange(number))) and len(others := wanted(number, index.candidates(number))):
-            yield number, others[overlaps.of(number)[others] >= index.needed_overlap(index.sizes[number], index.sizes[others])]
+            needed = index.needed_overlap(index.sizes[number], index.sizes[others])
+            yield number, others[overlaps.of(number)[others] >= needed]
 
 
 class _Index:
@@ -67,7 +68,8 @@ class _Index:
     def occurrences(self, tokens: np.ndarray) -> np.ndarray:
         """How many of ``tokens`` each set has."""
         starts = self.list_starts[tokens]
-        return np.bincount(self.owners[ranges(starts, self.list_starts[tokens + 1] - starts)], minlength=len(self.sizes))
+        entries = ranges(starts, self.list_starts[tokens + 1] - starts)
+        return np.bincount(self.owners[entries], minlength=len(self.sizes))
 
 
 class _Overlaps:

@@ -64,7 +64,8 @@ def permuted(number: Column, total: int, seed: int) -> Column:
 
     def network(value: Column) -> Column:
         halves = F.struct(F.call_function("div", value, width).alias("high"), (value % width).alias("low"))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(_FEISTEL_STEPS)), halves, swap, lambda it: it.high * width + it.low)
+        steps = F.sequence(F.lit(1), F.lit(_FEISTEL_STEPS))
+        return F.aggregate(steps, halves, swap, lambda it: it.high * width + it.low)
 
     def walk(value: Column) -> Column:
         steps = F.sequence(F.lit(0), F.lit(side * side - total))

@@ -12,7 +12,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.batches import Batches, chunks, map_batches
@@ -72,7 +72,6 @@ def _counted(rows: DataFrame, trees: list[str], codec: BytePairCodec, edits: str
     def count_and_edit(batches: Batches) -> Iterator[tuple]:
         for chunk in chunks(batches, SLICE_BYTES):
             texts = open_texts(chunk)
-            before = [text.tokens.total for text in texts]
             # The texts take their edits in step, so that one replay of the merges serves them all.
             waiting = list(zip(texts, chunk["edits"].to_pylist()))
             for step in count():
@@ -81,10 +80,9 @@ def _counted(rows: DataFrame, trees: list[str], codec: BytePairCodec, edits: str
                 slots, leaves = zip(*(text.edit(own[step], leaf_chars) for text, own in waiting))
                 for (text, _), *change in zip(waiting, slots, leaves, token_counts(leaves)):
                     text.replace_leaves(*change)
-            results = [(it.text, it.tokens.total, n, it.reencoded, it.chars.nodes, it.tokens.nodes) for it, n in zip(texts, before)]
-            yield chunk["doc_id"], *zip(*results)
+            yield chunk["doc_id"], *zip(*(text.as_row() for text in texts))
 
-    def tidy(edit):
+    def tidy(edit: Column) -> Column:
         length, replacement = F.coalesce(edit["length"], F.lit(0)), F.coalesce(edit["replacement"], F.lit(""))
         return F.struct(edit["start"].alias("start"), length.alias("length"), replacement.alias("replacement"))
 
@@ -152,7 +150,11 @@ class _CountedText:
     """A text and its trees. An edit has two halves, between which the caller counts the new leaves."""
 
     def __init__(self, text: str, chars: _SumTree, tokens: _SumTree):
-        self.text, self.chars, self.tokens, self.reencoded = text, chars, tokens, 0
+        self.text, self.chars, self.tokens = text, chars, tokens
+        self.tokens_before, self.reencoded = tokens.total, 0
+
+    def as_row(self) -> tuple:
+        return self.text, self.tokens.total, self.tokens_before, self.reencoded, self.chars.nodes, self.tokens.nodes
 
     def edit(self, edit: Mapping, leaf_chars: int) -> tuple[range, list[str]]:
         """Change the text, and return the leaves that are now stale with those that replace them."""

@@ -60,5 +60,6 @@ def test_query_matches_tiktoken(spark, tiny_dir, tiktoken_ids):
     expected = []
     for doc_id, text in tuples(spark.read.parquet(f"{tiny_dir}/documents.parquet"), "doc_id", "text"):
         ids = tiktoken_ids(text)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))
+        expected.append((doc_id, len(ids), *digests))
     assert tuples(queries.bpe_round_trip(spark, tiny_dir)) == expected

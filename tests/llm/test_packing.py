@@ -23,7 +23,7 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
         before = ((*best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1)
-        best.append(min((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in before))
+        best.append(min((n, load + size) if load + size <= capacity else (n + 1, size) for n, load, size in before))
     return best[-1][0]
 
 

@@ -22,7 +22,8 @@ def graded_text(number: int) -> str:
 def test_regression_recovers_weights_and_thresholds():
     rng = np.random.default_rng(0)
     values = rng.normal(size=(6_000, 3))
-    ratings = np.array([1, 2, 4, 5])[np.searchsorted([-2, 0, 1.5], values @ [2, -1, 0] + rng.logistic(size=len(values)))]
+    latent = values @ [2, -1, 0] + rng.logistic(size=len(values))
+    ratings = np.array([1, 2, 4, 5])[np.searchsorted([-2, 0, 1.5], latent)]
     features = SparseRows(len(values), *np.nonzero(values), values.ravel())
     model = fit_ordinal(features, ratings, 3)
     assert model.weights == pytest.approx([2, -1, 0], abs=0.12)

@@ -21,7 +21,8 @@ def test_counts_follow_random_edits_across_stored_trees(spark, tiktoken_ids):
         text = original = noise(80)
         edits = []
         for _ in range(8):
-            start, length, replacement = rng.randint(0, len(text)), rng.choice([0, 1, 4, 60]), noise(rng.choice([1, 4, 50]))
+            start, length = rng.randint(0, len(text)), rng.choice([0, 1, 4, 60])
+            replacement = noise(rng.choice([1, 4, 50]))
             text = text[:start] + replacement + text[start + length :]
             edits.append((start, length, replacement))
         rows.append((doc_id, original, edits[: doc_id % 5], edits[doc_id % 5 :]))
@@ -45,7 +46,8 @@ def test_null_and_out_of_range_edits(spark):
     edits = [None, (None, 1, "x"), (-5, 6, None), (99, 5, "!"), (1, None, "-"), (0, -3, "")]
     rows = [(1, "abc", edits), (2, None, edits), (3, "abc", None)]
     docs = spark.createDataFrame(rows, f"doc_id bigint, text string, edits {EDITS}")
-    assert tuples(count_tokens(docs, byte_codec(), edits="edits"), "doc_id", "text") == [(1, "b-c!"), (2, "!-"), (3, "abc")]
+    edited = count_tokens(docs, byte_codec(), edits="edits")
+    assert tuples(edited, "doc_id", "text") == [(1, "b-c!"), (2, "!-"), (3, "abc")]
 
 
 def test_odd_rows_and_no_rows(spark, tiktoken_ids):

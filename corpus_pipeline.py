@@ -7,6 +7,9 @@ extra columns pass through whatever their names, and no rows give no rows. Repea
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from cabstand.llm.quality_classifier import drop_low_grades
 from cabstand.llm.queries import CLEAN, quality_model, word_tokenizer
 from cabstand.llm.repeated_passages import remove_repeated_passages
 from cabstand.llm.steps import stored
+from cabstand.session import build_session
 
 # Fifty words, the usual length from which a model memorises a repeated passage, hardly ever take fewer bytes.
 MIN_PASSAGE_BYTES = 200
@@ -62,5 +66,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a data folder's documents. Each result is written to the shared folder and read back."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(lambda rows, apply: apply(spark, rows, sf_dir))(docs, stage)
+        docs = stored(partial(stage, spark))(docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the places of the pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)

@@ -113,9 +113,7 @@ def _discover(records: DataFrame) -> list[_Field]:
             .withColumn("column", snake_case("key"))
             .collect()
         )
-        found = [
-            _Field((*path, name), prefix + _escaped(column), kind, count) for name, kind, count, column in sorted(summary)
-        ]
+        found = [_Field((*path, name), prefix + _escaped(column), kind, n) for name, kind, n, column in sorted(summary)]
         objects += [(field.path, f"{field.column}__") for field in found if field.kind == "object"]
         fields += found
     return fields

@@ -61,5 +61,5 @@ def store_model(warehouse: Warehouse, model: str, rows: DataFrame) -> DataFrame:
     """Replace a model's table with ``rows``, and read their columns back."""
     table = model_table(warehouse, model)
     laid_out = rows.withColumn(table.partition_by, month_start("pickup_datetime")) if table.partition_by else rows
-    described = laid_out.select(*(F.col(name).alias(name, metadata={"comment": _NOTES[name]}) for name in laid_out.columns))
-    return table.replace(described, comment=MODEL_NOTES[model]).selectExpr(*rows.columns)
+    described = [F.col(name).alias(name, metadata={"comment": _NOTES[name]}) for name in laid_out.columns]
+    return table.replace(laid_out.select(*described), comment=MODEL_NOTES[model]).selectExpr(*rows.columns)

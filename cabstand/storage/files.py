@@ -102,5 +102,8 @@ class FileSystem:
         """As few renames as merge one folder into another. Spark gives no two data files the same name."""
         if not self.exists(target):
             return [(source, target)]
-        moves = [(f"{source}/{name}", f"{target}/{name}", "=" in name) for name in self.data_names(source)]
-        return [rename for *move, is_partition in moves for rename in (self._renames(*move) if is_partition else [move])]
+        renames = []
+        for name in self.data_names(source):
+            move = f"{source}/{name}", f"{target}/{name}"
+            renames += self._renames(*move) if "=" in name else [move]
+        return renames

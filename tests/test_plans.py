@@ -51,7 +51,8 @@ def test_a_build_reads_each_taxi_feed_once(spark, warehouse, raw):
             reads.add(len(batch))
             yield batch
 
-    build_models(warehouse, raw | {GREEN: raw[GREEN].mapInArrow(counted, raw[GREEN].schema)}, zones(spark), "trip_facts")
+    watched = raw | {GREEN: raw[GREEN].mapInArrow(counted, raw[GREEN].schema)}
+    build_models(warehouse, watched, zones(spark), select="trip_facts")
     assert reads.value == 1
 
 

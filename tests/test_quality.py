@@ -82,21 +82,23 @@ def test_a_missing_part_is_zero_and_a_missing_total_is_neither_above_nor_below(s
 
 
 def test_a_resent_trip_is_compared_with_its_last_version_even_a_null_one(spark):
-    versions = [("a", "1", "10"), ("a", "2", None), ("b", "1", "10"), ("b", "1", "4"), ("b", "2", "7"), ("c", "1", None)]
-    raw = green(spark, *(trip(GREEN, filename=name, vendorid=vendor, total_amount=total) for name, vendor, total in versions))
-    assert tuples(amounts.resent_trips(raw).drop("service")) == [("a", 2, 0, 0, 0), ("b", 0, 1, 1, 7), ("c", 0, 0, 1, -10)]
+    files = {"a": [("1", "10"), ("2", None)], "b": [("1", "10"), ("1", "4"), ("2", "7")], "c": [("1", None)]}
+    trips = [trip(GREEN, filename=name, vendorid=who, total_amount=paid) for name in files for who, paid in files[name]]
+    resent = amounts.resent_trips(green(spark, *trips)).drop("service")
+    assert tuples(resent) == [("a", 2, 0, 0, 0), ("b", 0, 1, 1, 7), ("c", 0, 0, 1, -10)]
 
 
 def test_every_raw_row_has_one_fate(spark):
     ends = [(None, "3"), ("1", "3"), ("1", "12"), ("2", "264"), ("3", "999"), ("4", None)]
     raw = green(spark, *(trip(GREEN, vendorid=vendor, dolocationid=end) for vendor, end in ends))
-    assert tuples(raw_feeds.reconcile_raw_to_facts(raw, zones(spark))) == [("Green", date(2020, 1, 1), 6, 1, 1, 2, 1, 1)]
+    fates = raw_feeds.reconcile_raw_to_facts(raw, zones(spark))
+    assert tuples(fates) == [("Green", date(2020, 1, 1), 6, 1, 1, 2, 1, 1)]
 
 
 def test_longer_keys_see_more_trips_unless_their_fields_run_together(spark):
     records = [("1", "23", "10"), ("1", "23", "10"), ("1", "23", "11"), ("12", "3", "10"), (None, "3", None)]
-    raw = green(spark, *(trip(GREEN, pulocationid=start, dolocationid=end, fare_amount=fare) for start, end, fare in records))
-    assert tuples(raw_feeds.compare_trip_keys(raw)) == [("green", 5, 1, 3, 4, 2)]
+    trips = [trip(GREEN, pulocationid=start, dolocationid=end, fare_amount=fare) for start, end, fare in records]
+    assert tuples(raw_feeds.compare_trip_keys(green(spark, *trips))) == [("green", 5, 1, 3, 4, 2)]
 
 
 def test_the_calendar_shows_days_without_trips(spark):

@@ -68,7 +68,8 @@ def green(spark, *trips):
 
 def test_a_distance_band_includes_its_upper_edge_and_both_times_lie_in_the_days(spark):
     first, last = "2020-01-01 00:00:00", "2020-01-31 23:59:59"
-    within = [trip(GREEN, first, last, trip_distance=miles) for miles in ("-1", "1", "1.01", "3", "7", "10", "10.01", None)]
+    distances = ["-1", "1", "1.01", "3", "7", "10", "10.01", None]
+    within = [trip(GREEN, first, last, trip_distance=miles) for miles in distances]
     outside = [trip(GREEN, "2019-12-31 23:59:59", last), trip(GREEN, first, "2020-02-01 00:00:00"), trip(GREEN, first)]
     bands = reports.distance_segments(green(spark, *within, *outside), date(2020, 1, 1), date(2020, 1, 31))
     assert tuples(bands) == [(2, 2, 1, 1, 1)]

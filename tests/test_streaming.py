@@ -147,7 +147,8 @@ def test_a_file_last_changed_a_year_ago_is_taken_exactly_once(spark, warehouse,
         if new:
             record = trip(GREEN, f"{month}-15 08:00:00")
             csv = write_csv(tmp_path / f"csv/green_tripdata_{month}.csv.gz", GREEN, record)
-            parquet, sent = tmp_path / f"parquet/green_tripdata_{month}.parquet", sender.folder / f"{sender.sent}.parquet"
+            parquet = tmp_path / f"parquet/green_tripdata_{month}.parquet"
+            sent = sender.folder / f"{sender.sent}.parquet"
             pq.write_table(arrow_table(GREEN.fields, [record]), parquet)
             sender.deliver((0, payload(0)))
             for path in csv, parquet, sent:

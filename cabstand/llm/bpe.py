@@ -64,13 +64,11 @@ class BytePairCodec:
         """
         data, offsets = concatenated(texts)
         codes = np.frombuffer(data, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        spaces = np.flatnonzero(codes[:-1] == ord(" "))
-        is_cut[spaces[~(_MAY_START_BLANK[codes[spaces + 1]] | is_cut[spaces + 1])]] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), cut_up(data, cuts, pa.large_string()))
-        return self._memory.encode(words, self._encode_words)
+        is_cut = codes == ord(" ")
+        # What follows a text's last byte belongs to the next text.
+        is_cut[offsets[offsets > 0] - 1] = False
+        spaces = np.flatnonzero(is_cut)
+        return self._memory.encode(data, offsets, spaces[~_MAY_START_BLANK[codes[spaces + 1]]], self._encode_words)
 
     def decode(self, packed_ids: pa.Array) -> list[bytes]:
         """The bytes that each run of packed ids stands for. An id that is not in the vocabulary is an error."""

@@ -7,21 +7,18 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cabstand.llm.batches import Batches, chunks, in_batches, map_batches, map_groups
 from cabstand.llm.bin_completion import complete_bins
 from cabstand.llm.documents import text_or_empty
 from cabstand.llm.steps import store
-from cabstand.llm.vocabulary import ID, WordMemory
+from cabstand.llm.vocabulary import ID
 
 _SLICE_BYTES = 4 << 20
 _PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -30,32 +27,12 @@ _SEQUENCE_BITS = 32
 
 
 class Encoder(Protocol):
-    """A tokenizer, such as ``WordTokenizer`` or ``bpe.BytePairCodec``."""
+    """A tokenizer, such as ``word_tokenizer.WordTokenizer`` or ``bpe.BytePairCodec``."""
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
 
 
-class WordTokenizer:
-    """A ``tokenizers`` vocabulary that drops white space, so that a text's ids are those of its words in turn."""
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._memory = WordMemory()
-        if b"".join(self._encode_words(["One,", "two", "3"])) != self._encode_words([" One, two\n\t3 "])[0]:
-            raise ValueError(f"the ids of {path} depend on white space, so it cannot encode word by word")
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids of each text, with no special token added."""
-        return self._memory.encode(pc.ascii_split_whitespace(texts), self._encode_words)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encodings = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-        flat = np.fromiter(chain.from_iterable(encodings), ID).tobytes()
-        bounds = (np.cumsum([0, *map(len, encodings)]) * ID.itemsize).tolist()
-        return [flat[start:end] for start, end in zip(bounds, bounds[1:])]
-
-
 def pack_documents(
     docs: DataFrame,
     encoder: Encoder,

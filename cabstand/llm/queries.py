@@ -11,13 +11,14 @@ from cabstand.llm.exact_dedup import find_exact_duplicates, without_blanks
 from cabstand.llm.language_model import score_texts, train_language_model
 from cabstand.llm.near_duplicates import find_near_duplicates
 from cabstand.llm.ordinal import OrdinalModel
-from cabstand.llm.packing import WordTokenizer, pack_documents
+from cabstand.llm.packing import pack_documents
 from cabstand.llm.quality_classifier import fit_quality_model, grade_documents
 from cabstand.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, text_signals
 from cabstand.llm.repeated_passages import find_repeated_passages
 from cabstand.llm.sharding import assign_shards
 from cabstand.llm.steps import store
 from cabstand.llm.vocabulary import tokenizer_file
+from cabstand.llm.word_tokenizer import WordTokenizer
 
 # Ratings, from worst to best: junk, sound prose that is toxic, and sound prose that is not.
 JUNK, TOXIC, CLEAN = range(3)

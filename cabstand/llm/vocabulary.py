@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from cabstand.llm.batches import concatenated
+from cabstand.llm.batches import concatenated, cut_up
 
 # Token ids are packed as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
@@ -39,9 +39,14 @@ class WordMemory:
         self._known: dict[str, bytes] = {}
         self._room = _REMEMBERED_BYTES
 
-    def encode(self, texts: pa.ListArray, encode_words: Callable[[list[str]], Sequence[bytes]]) -> list[bytes]:
-        """The packed ids of texts, each given as its list of words."""
-        words = texts.flatten().dictionary_encode()
+    def encode(
+        self, data: bytes, offsets: np.ndarray, cuts: np.ndarray, encode_words: Callable[[list[str]], Sequence[bytes]]
+    ) -> list[bytes]:
+        """The packed ids of texts laid end to end between ``offsets``, which fall into words at ``cuts``."""
+        starts_word = np.zeros(len(data) + 1, bool)
+        starts_word[offsets] = starts_word[cuts] = True
+        bounds = np.flatnonzero(starts_word)
+        words = cut_up(data, bounds, pa.large_string()).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         encodings = list(map(self._known.get, distinct))
         missing = [at for at, ids in enumerate(encodings) if ids is None]
@@ -52,4 +57,4 @@ class WordMemory:
         if self._room > 0:
             self._known.update(zip(new_words, new_ids))
             self._room -= sum(map(len, new_words)) + sum(map(len, new_ids)) + _BYTES_PER_ENTRY * len(missing)
-        return joined(pa.array(encodings, pa.large_binary()).take(words.indices), texts.offsets.to_numpy())
+        return joined(pa.array(encodings, pa.large_binary()).take(words.indices), np.searchsorted(bounds, offsets))

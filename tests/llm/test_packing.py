@@ -7,13 +7,15 @@ from collections import Counter
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from cabstand.llm import queries
 from cabstand.llm.bin_completion import best_fit_decreasing, complete_bins
-from cabstand.llm.packing import WordTokenizer, build_sequences, pack_documents
+from cabstand.llm.packing import build_sequences, pack_documents
 from cabstand.llm.vocabulary import tokenizer_file
+from cabstand.llm.word_tokenizer import WordTokenizer
 from tests.llm.corpora import Document, documents, odd_documents
 from tests.support import assert_same_rows, tuples
 
@@ -76,6 +78,15 @@ def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, []), queries.word_tokenizer()).count() == 0
 
 
+def test_awkward_strings_get_the_ids_of_the_library():
+    rng = random.Random(0)
+    parts = [*"  \n\x0b\x1c\x85\xa0\u2000\u0301\u0344'sltaAİΣé名1²..,!😀\0", "the", "'re", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5_000)]
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    expected = [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert queries.word_tokenizer().encode(pa.array(texts)) == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer(tokenizer_file("byte_bpe_50k.json"))

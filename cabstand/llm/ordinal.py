@@ -6,7 +6,7 @@ One score is shared by all grades: P(grade >= g) = sigmoid(score - threshold[g -
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ import numpy as np
 _TRUSTED_ERRORS = 6.0
 _ITERATIONS = 60
 _HISTORY = 10
+_BLOCK_ENTRIES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,17 @@ class SparseRows:
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.count)
+        sums = (np.bincount(rows, values * weights[columns], self.count) for rows, columns, values in self._blocks())
+        return sum(sums, np.zeros(self.count))
 
-    def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values * row_weights[self.rows], width)
+    def column_sums(self, row_weights: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+        terms = ((columns, values**power * row_weights[rows]) for rows, columns, values in self._blocks())
+        return sum((np.bincount(*term, width) for term in terms), np.zeros(width))
+
+    def _blocks(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The entries in parts, so that temporary arrays stay small."""
+        for start in range(0, len(self.rows), _BLOCK_ENTRIES):
+            yield tuple(array[start : start + _BLOCK_ENTRIES] for array in (self.rows, self.columns, self.values))
 
 
 @dataclass(frozen=True)
@@ -92,8 +100,8 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _trust(features: SparseRows, steps: np.ndarray, width: int) -> np.ndarray:
     """From 0 to 1 per feature, by its strongest score test against "this grade or better"."""
-    sums = np.bincount(features.columns, features.values, width)
-    spread = np.bincount(features.columns, features.values**2, width) - sums**2 / features.count
+    sums, squares = (features.column_sums(np.ones(features.count), width, power) for power in (1, 2))
+    spread = squares - sums**2 / features.count
     strongest = np.zeros(width)
     for step in range(1, steps.max() + 1):
         better = (steps >= step).astype(np.float64)

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +48,18 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 1
             yield chunk["doc_id"], chunk["grade"], *lists
 
     columns = "doc_id bigint, grade bigint, features array<int>, values array<float>"
-    examples = map_batches(first_per_group(rated, ["doc_id"], ["text"]), describe, columns).toArrow().sort_by("doc_id")
+    described = map_batches(first_per_group(rated, ["doc_id"], ["text"]), describe, columns)
+    model = _fit(described.toArrow().sort_by("doc_id"))
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fit(examples: pa.Table) -> OrdinalModel | None:
     if not len(examples):
         return None
-    features, values = examples["features"].combine_chunks(), examples["values"].combine_chunks()
-    entries = (part.to_numpy() for part in (features.value_parent_indices(), features.flatten(), values.flatten()))
-    return fit_ordinal(SparseRows(len(examples), *entries), examples["grade"].to_numpy(), _FEATURES)
+    rows = np.repeat(np.arange(len(examples), dtype=np.int32), pc.list_value_length(examples["features"]))
+    entries = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "values"))
+    return fit_ordinal(SparseRows(len(examples), rows, *entries), examples["grade"].to_numpy(), _FEATURES)
 
 
 def grade_documents(

@@ -6,12 +6,11 @@ cutoff. Cutoffs are chosen per stratum on labelled documents, among those that a
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.documents import NOT_BLANK, text_or_empty
+from cabstand.llm.expressions import bound
 from cabstand.llm.joins import attach
 from cabstand.llm.steps import store, stored
 
@@ -82,7 +81,7 @@ def calibrate_cutoffs(signals: DataFrame, labels: DataFrame, risk: float = 0.1,
         .groupBy("stratum", "rule")
         .agg(F.sum("good").alias("n_good"), F.collect_list("candidate").alias("candidates"))
     )
-    best = _bound(
+    best = bound(
         certified_rejections(F.col("n_good"), risk / len(RULES), error),
         lambda allowed: F.array_max(F.filter("candidates", lambda it: (it.good_rejected <= allowed) & (it.gain > 0))),
     )
@@ -157,7 +156,7 @@ def _with_signals(docs: DataFrame, carried: Column, stratum: str) -> DataFrame:
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_BLANK))
     texts = docs.select(carried, F.col(stratum).cast("string").alias("stratum"), text_or_empty())
     # The optimizer does not look through a generator, so a later filter cannot have the counts computed again.
-    counted = F.inline(_bound(all_words, lambda words: _bound(all_lines, lambda lines: signals(words, lines))))
+    counted = F.inline(bound(all_words, lambda words: bound(all_lines, lambda lines: signals(words, lines))))
     return texts.select("*", counted).drop("text")
 
 
@@ -181,10 +180,5 @@ def _repeated_words(words: Column) -> Column:
     starts = F.sequence(F.lit(0), last)
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     windows = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
-    exact = _bound(_bound(F.sort_array(windows), repeated_starts), covered)
+    exact = bound(bound(F.sort_array(windows), repeated_starts), covered)
     return F.when(last < 1, 0).when(F.size(F.array_distinct(hashes)) > last, 0).otherwise(exact)
-
-
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]

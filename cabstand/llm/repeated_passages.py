@@ -13,7 +13,7 @@ A suffix array of the whole corpus would be many times its size, so it is built
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.batches import Batches, chunks, concatenated, map_batches, map_groups
 from cabstand.llm.documents import KEY, KEY_COLUMNS, id_of, keyed_rows, keyed_texts
+from cabstand.llm.expressions import bound
 from cabstand.llm.joins import attach_large, beside_texts
 from cabstand.llm.steps import store, stored
 from cabstand.llm.suffix_arrays import anchored_contexts, merged_spans, repeats_around_anchor
@@ -52,53 +53,58 @@ def find_repeated_passages(
     columns are ignored, and no rows give no rows.
     """
     spans = _removed_spans(docs, min_bytes, keep_first, group_rows)
-    rows = keyed_texts(docs).join(beside_texts(spans), KEY, "left")
-    data, removed = F.col("text").cast("binary"), F.coalesce("spans", F.array())
-    return rows.select(
-        id_of().alias("doc_id"),
-        F.octet_length("text").cast("bigint").alias("n_bytes"),
-        removed.alias("spans"),
-        F.coalesce(_outside(data, F.col("spans"), whole_characters=False).cast("binary"), data).alias("kept"),
-    )
+    rows = keyed_texts(docs).join(beside_texts(spans), KEY, "left").withColumn("spans", F.nvl("spans", F.array()))
+    kept = bound(F.col("text").cast("binary"), lambda data: _between(data, F.col("spans")).cast("binary"))
+    n_bytes = F.octet_length("text").cast("bigint")
+    return rows.select(id_of().alias("doc_id"), n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int, keep_first: bool = True, group_rows: int = 20_000
+    docs: DataFrame,
+    min_bytes: int,
+    keep_first: bool = True,
+    only: Callable[[Column], Column] | None = None,
+    group_rows: int = 20_000,
 ) -> DataFrame:
     """All rows and columns, with the spans of ``find_repeated_passages`` cut out of ``text``.
 
-    A character that is only partly in a span stays, so that the text is valid. A null text stays null, and one
-    that loses everything becomes empty.
+    If ``only`` is given, a span is cut only where its own text meets that condition. A character that is only
+    partly in a span stays, so that the text is valid. A null text stays null, and one that loses everything
+    becomes empty.
     """
+
+    def cut(data: Column) -> Column:
+        whole = F.filter(F.transform("spans", lambda span: _whole_characters(data, span)), lambda span: span.length > 0)
+        chosen = F.filter(whole, lambda span: only(_text_at(data, span.start, span.length))) if only else whole
+        return bound(chosen, lambda spans: _between(data, spans))
+
     spans = _removed_spans(docs, min_bytes, keep_first, group_rows)
+    text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(bound(F.col("row.text").cast("binary"), cut))
     rows = keyed_rows(docs).join(beside_texts(spans), KEY, "left")
-    text = F.coalesce(_outside(F.col("row.text").cast("binary"), F.col("spans"), whole_characters=True), "row.text")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
-    """The bytes between the spans, as one string; null without spans."""
+def _text_at(data: Column, start: Column, length: Column) -> Column:
+    return F.substring(data, start + 1, length).cast("string")
 
-    def continues(data: Column, at: Column) -> Column:
-        return F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
-    def moved_out_of_character(data: Column, at: Column, step: int) -> Column:
-        if not whole_characters:
-            return at
-        steps = F.array_repeat(F.lit(step), _MAX_CONTINUATION_BYTES)
-        return F.aggregate(steps, at, lambda it, by: F.when(continues(data, it), it + by).otherwise(it))
+def _between(data: Column, spans: Column) -> Column:
+    """The bytes before, between and after the spans, as one string."""
+    starts = F.array_prepend(F.transform(spans, lambda span: span.start + span.length), 0)
+    ends = F.array_append(spans["start"], F.length(data))
+    return F.array_join(F.zip_with(starts, ends, lambda start, end: _text_at(data, start, end - start)), "")
 
-    def gaps(data: Column) -> Column:
-        starts = F.transform(spans, lambda span: moved_out_of_character(data, span["start"] + span["length"], -1))
-        ends = F.transform(spans, lambda span: moved_out_of_character(data, span["start"], 1))
-        return F.zip_with(
-            F.array_prepend(F.zip_with(starts, ends, lambda start, end: F.greatest(start, end)), 0),
-            F.array_append(ends, F.length(data)),
-            lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-        )
 
-    # Binding the bytes to a lambda's variable keeps them from being copied once per span.
-    return F.when(spans.isNotNull(), F.array_join(F.transform(F.array(data), gaps)[0], ""))
+def _whole_characters(data: Column, span: Column) -> Column:
+    """The span, with each end moved inwards until it is not inside a character."""
+
+    def move(at: Column, step: Column) -> Column:
+        continues_character = F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        return F.when(continues_character, at + step).otherwise(at)
+
+    start = F.aggregate(F.lit([1] * _MAX_CONTINUATION_BYTES), span.start, move)
+    end = F.aggregate(F.lit([-1] * _MAX_CONTINUATION_BYTES), span.start + span.length, move)
+    return F.struct(start.alias("start"), (end - start).alias("length"))
 
 
 @stored

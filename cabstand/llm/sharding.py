@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.llm.expressions import bound
 from cabstand.llm.steps import store
 from cabstand.operators.frames import literal_rows
 
@@ -72,7 +73,7 @@ def permuted(number: Column, total: int, seed: int) -> Column:
         walked = F.aggregate(steps, value, lambda it, _: F.when(it < total, it).otherwise(network(it)))
         return F.when(value < total, value).otherwise(walked)
 
-    return F.transform(F.array(network(number.cast("bigint"))), walk)[0]
+    return bound(network(number.cast("bigint")), walk)
 
 
 def _with_row_numbers(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:

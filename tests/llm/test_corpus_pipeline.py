@@ -22,7 +22,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     junk = {number: prose(number, 150).replace(" ", "$$$ ") for number in range(100, 150)}
     toxic = {number: f"blorg {prose(number, 150)} blorg" for number in range(150, 200)}
     passage = " ".join(clean[3].split()[20:75])
-    planted = {201: clean[1], 202: edited(clean[2], 0, 1), 203: f"{prose(203, 150)}\n{passage}\nend"}
+    own = f"{prose(203, 150)} {clean[4][:220]} is a mere phrase"
+    planted = {201: clean[1], 202: edited(clean[2], 0, 1), 203: f"{own}\n{passage}\nend"}
     labels = [(number, int(number not in junk), int(number in toxic)) for number in range(200) if number % 5]
     folder = write_folder(spark, tmp_path, (clean | junk | toxic | planted).items(), labels)
 
@@ -35,7 +36,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert after["quality_classifier"] == clean | planted
     assert after["exact_dedup"].keys() == {*clean, 202, 203}
     assert after["jaccard_join"].keys() == {*clean, 203}
-    assert after["suffix_array_dedup"] == clean | {203: f"{prose(203, 150)}\n\nend"}
+    assert after["suffix_array_dedup"] == clean | {203: f"{own}\n\nend"}
     assert docs.where("n_chars != length(text)").isEmpty()
 
 

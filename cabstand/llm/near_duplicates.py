@@ -1,33 +1,27 @@
 """The exact Jaccard join of all documents on their word shingles, and the groups that its links form.
 
 1. One pass fingerprints each document's set, so that equal sets count as one, and sketches shingle frequencies.
-2. The prefixes of the sets are shuffled into inverted lists. An entry stays only if the list has another whose
-   size and position allow a link. Lists that start with the same set, their *home*, are pooled, and the sets in
-   them are a *neighbourhood*. Any two linked sets share one, and no pair has been written down.
-3. Each neighbourhood is joined within a task by ``set_join``. A large one is cut into blocks, which meet two at a
-   time: first along a tree, and then only where one holds sets outside the largest group so far.
+2. ``neighbourhoods`` tells from the sets' prefixes which of them must meet.
+3. ``tiles`` brings those together, and ``set_join`` joins them within a task, skipping by set relations.
 4. Tasks report no more links than connect their sets, and these are closed into components.
+
+Shingles are compared by 56-bit hashes and whole sets by 128-bit ones. Nothing else is approximate.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.batches import Batches, chunks, map_batches, map_groups, packed, ranges, run_starts
+from cabstand.llm.batches import Batches, chunks, map_batches
 from cabstand.llm.components import connected_components
 from cabstand.llm.documents import KEY, KEY_COLUMNS, id_of, kept_rows, keyed_texts
-from cabstand.llm.joins import attach, beside_texts, small_or_shuffled, with_group
-from cabstand.llm.set_join import similar_sets
+from cabstand.llm.joins import attach, small_or_shuffled, with_group
+from cabstand.llm.neighbourhoods import JaccardJoin, neighbourhoods
 from cabstand.llm.shingles import (
     COUNTERS,
     ShingleOrder,
@@ -35,54 +29,13 @@ from cabstand.llm.shingles import (
     fingerprint,
     packed_sketch,
     shingle_sets,
+    tag_of,
     unpacked_sketch,
 )
 from cabstand.llm.steps import store, stored
+from cabstand.llm.tiles import all_links, linked_groups
 
-# Index entries name their set by its ``tag``, half of its fingerprint. A shared tag would only add a candidate.
-_ENTRY = np.dtype([("token", "<u8"), ("tag", "<i8"), ("size", "<i4"), ("position", "<i4")])
-_ENTRIES_PER_BUCKET = 50_000
-_INDEX_SLICE_BYTES = 4 << 20
 _SKETCH_TASKS = 8
-_CHILD_BLOCKS = 8
-# Counting every set as this much larger bounds the number of sets in a block too.
-_SET_WEIGHT = 200
-
-
-@dataclass(frozen=True)
-class JaccardJoin:
-    """Two documents link if their sets of ``shingle_words`` words have a similarity of ``threshold`` or more.
-
-    The other fields bound the work of one task and never change the result: ``block_tokens`` is the size of a
-    block of sets, and a list with more than about ``hot_list`` entries is spread over many tasks.
-    """
-
-    shingle_words: int = 5
-    threshold: Fraction = Fraction(4, 5)
-    block_tokens: int = 250_000
-    hot_list: int = 20_000
-
-    def __post_init__(self):
-        if not (isinstance(self.threshold, Fraction) and 0 < self.threshold <= 1):
-            raise ValueError("the threshold must be a Fraction above 0 and at most 1, so that ties are exact")
-
-    @property
-    def slack(self) -> float:
-        """The share of its tokens by which a set's prefix is longer than needed, and that it may then ignore.
-
-        Linked sets meet in more lists than both together ignore, while a few chance meetings are ignored whole.
-        """
-        return float(self.threshold) / 50
-
-    @property
-    def reach(self) -> float:
-        """Where linked sets meet, each has at least this share of their summed sizes still ahead."""
-        return float(self.threshold / (1 + self.threshold)) - self.slack - 1e-9
-
-    @property
-    def prefix_share(self) -> float:
-        """How much of a set is indexed: enough to meet its smallest possible partner."""
-        return 1 - self.reach * (1 + self.threshold)
 
 
 def find_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False) -> DataFrame:
@@ -118,16 +71,14 @@ def _verdicts(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFram
     per_set = F.count("*").alias("copies"), F.min(F.struct(*KEY, "place")).alias("first")
     sets = store(rows.where("size > 0").groupBy("node", "tag", "size").agg(*per_set))
 
-    members = _neighbourhoods(texts, join, order, int(counts.sum())).join(sets, "tag")
+    members = neighbourhoods(texts, join, order, int(counts.sum())).join(sets, "tag")
     members = store(members.select("home", "node", "first.doc", "first.version", "size", "copies"))
-    compare = partial(_compare_tiles, texts=_texts_of(members, texts), join=join, order=order, count_links=count_links)
     if count_links:
-        homes = F.collect_list("home").over(Window.partitionBy("node"))
-        found = store(compare(_all_tiles(_in_blocks(members.withColumn("homes", homes), join))))
+        found = all_links(members, texts, join, order)
         roots = connected_components(found)
         sets = sets.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     else:
-        roots = _components(members, compare, join)
+        roots = linked_groups(members, texts, join, order)
         sets = sets.withColumn("links", F.lit(None).cast("bigint"))
 
     grouped = sets.join(small_or_shuffled(roots), "node", "left").where("root IS NOT NULL OR copies > 1")
@@ -152,15 +103,11 @@ def _take_census(batches: Batches, width: int) -> Iterator[tuple]:
         np.add.at(counts, counter_of(np.concatenate(sets)), 1)
         # Empty sets link with nothing. Names of their own keep them from piling up in the joins on this column.
         nodes = [fingerprint(own) if len(own) else b"%d" % doc for own, doc in zip(sets, chunk["doc"].to_pylist())]
-        yield chunk["doc"], chunk["version"], list(map(len, sets)), nodes, list(map(_tag, nodes)), [None] * len(sets)
+        yield chunk["doc"], chunk["version"], list(map(len, sets)), nodes, list(map(tag_of, nodes)), [None] * len(sets)
     if counts is not None:
         yield *[[None]] * 5, [packed_sketch(counts)]
 
 
-def _tag(node: bytes) -> int:
-    return int.from_bytes(node[:8], "little", signed=True)
-
-
 def _summed_sketch(sketches: DataFrame) -> np.ndarray:
     def total(parts: Iterator[bytes]) -> np.ndarray:
         return sum(map(unpacked_sketch, parts), np.zeros(COUNTERS, np.int64))
@@ -170,151 +117,3 @@ def _summed_sketch(sketches: DataFrame) -> np.ndarray:
 
     sums = map_batches(sketches.coalesce(_SKETCH_TASKS), add_sketches, "sketch binary")
     return total(row.sketch for row in sums.collect())
-
-
-def _neighbourhoods(texts: DataFrame, join: JaccardJoin, order: Broadcast, tokens: int) -> DataFrame:
-    """The ``home`` of each neighbourhood with the ``tag`` of each of its sets."""
-    buckets = math.ceil(tokens * join.prefix_share / _ENTRIES_PER_BUCKET) + 1
-    index = partial(_index_prefixes, join=join, order=order, buckets=buckets)
-    entries = map_batches(texts, index, "bucket bigint, entries binary")
-    columns = "home bigint, tag bigint, size bigint, hot_token bigint"
-    meetings = map_groups(entries, ["bucket"], partial(_scan_lists, join=join, order=order), columns)
-    if order.value.has_hot_tokens:
-        meetings = store(meetings)
-        spread = with_group(meetings.where("hot_token IS NOT NULL"), ["hot_token"], F.min("home").alias("common_home"))
-        meetings = meetings.where("hot_token IS NULL").union(spread.select("common_home", "tag", "size", "hot_token"))
-    per_home = meetings.repartition("tag").groupBy("tag", "size", "home").count()
-    weakest_first = Window.partitionBy("tag", "size").orderBy("count", F.desc("home"))
-    ignored = F.sum("count").over(weakest_first) <= F.floor(F.col("size") * join.slack)
-    return per_home.withColumn("ignored", ignored).where("NOT ignored").select("home", "tag")
-
-
-def _index_prefixes(batches: Batches, join: JaccardJoin, order: Broadcast, buckets: int) -> Iterator[tuple]:
-    """The entries of each set's prefix, by bucket. A list has one bucket, but a hot one is spread by set."""
-    for part in chunks(batches, _INDEX_SLICE_BYTES):
-        sets = (own for chunk in chunks([part]) for own in shingle_sets(chunk["text"], join.shingle_words))
-        distinct = {_tag(fingerprint(own)): own for own in sets}
-        prefixes = [order.value.tokens(own)[: int(len(own) * join.prefix_share) + 1] for own in distinct.values()]
-        lengths = np.array(list(map(len, prefixes)))
-        entries = np.empty(lengths.sum(), _ENTRY)
-        entries["token"], entries["position"] = np.concatenate(prefixes), ranges(np.zeros_like(lengths), lengths)
-        entries["tag"] = np.repeat(np.array(list(distinct), np.int64), lengths)
-        entries["size"] = np.repeat(list(map(len, distinct.values())), lengths)
-        salts = np.where(order.value.is_hot(entries["token"]), entries["tag"], 0).view(np.uint64)
-        targets = ((entries["token"] + salts) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        by_target = np.argsort(targets, kind="stable")
-        yield packed(entries.take(by_target), targets[by_target])
-
-
-def _scan_lists(rows: Iterator[dict], join: JaccardJoin, order: Broadcast) -> Iterator[tuple]:
-    """The entries of a bucket that may link with another of their list. Of a hot list, this is only a part."""
-    entries = np.frombuffer(b"".join(row["entries"] for row in rows), _ENTRY)
-    by_token = np.argsort(entries["token"])
-    tokens = entries["token"][by_token]
-    lengths = np.diff(run_starts(tokens), append=len(tokens))
-    entries = entries.take(by_token[np.repeat(lengths > 1, lengths) | order.value.is_hot(tokens)])
-    entries = entries.take(np.lexsort([entries["tag"], entries["size"], entries["token"]]))
-    entries = entries.take(run_starts(entries))
-    if not len(entries):
-        return
-    starts = run_starts(entries["token"])
-    lists = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(entries)))
-    # Two entries fit if each set is at most the other's ``largest`` partner. Lists get ranges of their own, so
-    # that one running maximum and one search serve them all.
-    largest = np.clip((entries["size"] - entries["position"]) / join.reach - entries["size"], 0, 2**31)
-    sizes, largest = (lists << 32) + entries["size"], (lists << 32) + largest.astype(np.int64)
-    best = np.maximum.accumulate(largest)
-    second_best = np.maximum.accumulate(np.minimum(largest, np.append(0, best[:-1])))
-    last = np.searchsorted(sizes, largest, "right") - 1
-    has_partner = (last >= 0) & (np.where(sizes <= largest, second_best[last], best[last]) >= sizes)
-    is_hot = order.value.is_hot(entries["token"])
-    stay = has_partner | is_hot
-    homes, entries = np.minimum.reduceat(entries["tag"], starts)[lists[stay]], entries[stay]
-    yield homes, entries["tag"], entries["size"], pa.array(entries["token"].astype(np.int64), mask=~is_hot[stay])
-
-
-def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The key and ``text`` of the first row of each member."""
-    return store(texts.join(beside_texts(members.select(*KEY)), KEY, "left_semi").distinct())
-
-
-def _components(members: DataFrame, compare: Callable[[DataFrame], DataFrame], join: JaccardJoin) -> DataFrame:
-    """Join the neighbourhoods, but skip pairs of blocks whose sets are all known to be connected."""
-    members = store(_in_blocks(members, join))
-    # The tile of a block holds it and its parent, so any two blocks are a few tiles apart.
-    children = f"sequence({_CHILD_BLOCKS} * block + 1, {_CHILD_BLOCKS} * (block + 1))"
-    tiles = f"filter(array_append({children}, block), tile -> tile < blocks AND (tile > 0 OR blocks = 1))"
-    along_tree = members.selectExpr("*", "0 AS left", f"explode({tiles}) AS right", "0 AS side")
-    roots = connected_components(compare(along_tree))
-    rest = members.where("blocks > 2").select("home", "node", *KEY, "size", "copies")
-    if rest.isEmpty():
-        return roots
-    rest = store(rest.join(small_or_shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node")))
-    per_root = rest.groupBy("home", "root").count()
-    main = per_root.groupBy("home").agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("sets"))
-    marked = attach(rest, store(main), ["home"], size="sets").withColumn("settled", F.expr("root = main.root"))
-    found = compare(_all_tiles(_in_blocks(marked, join, F.col("settled"))))
-    return connected_components(found.select("node", "other").union(roots.select("node", "root")))
-
-
-def _in_blocks(members: DataFrame, join: JaccardJoin, settled: Column | None = None) -> DataFrame:
-    """Add each member's ``block`` and its neighbourhood's number of ``blocks``.
-
-    The first ``open_blocks`` hold the members that are not ``settled``. Neighbourhoods of one set are dropped.
-    """
-    settled = F.lit(False) if settled is None else settled
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("size") + _SET_WEIGHT).otherwise(0)) / join.block_tokens)
-
-    counts = blocks_for(~settled).alias("open_blocks"), (blocks_for(~settled) + blocks_for(settled)).alias("blocks")
-    among_settled = F.expr("open_blocks + pmod(xxhash64(node), blocks - open_blocks)")
-    block = F.when(settled, among_settled).otherwise(F.expr("pmod(xxhash64(node), open_blocks)"))
-    return with_group(members, ["home"], *counts).where("group_size > 1 AND open_blocks > 0").withColumn("block", block)
-
-
-def _all_tiles(members: DataFrame) -> DataFrame:
-    """Send each member to every pair of blocks, ``left`` and ``right``, of which one is its own and one is open."""
-    partner = F.explode(F.expr("sequence(0L, if(block < open_blocks, blocks, open_blocks) - 1)")).alias("partner")
-    return members.select("*", partner).selectExpr(
-        "*", "least(block, partner) AS left", "greatest(block, partner) AS right", "int(sign(block - partner)) AS side"
-    )
-
-
-def _compare_tiles(
-    tiles: DataFrame, texts: DataFrame, join: JaccardJoin, order: Broadcast, count_links: bool
-) -> DataFrame:
-    """Each linked ``node``, an ``other`` that stands for all it reaches in the tile, and its number of ``links``."""
-    keys = ["home", "left", "right"]
-    rows = texts.join(beside_texts(tiles.select(*keys, *KEY, "node", "side", "copies", *["homes"] * count_links)), KEY)
-    compare = partial(_compare_sets, join=join, order=order, count_links=count_links)
-    return map_groups(rows, keys, compare, "node binary, other binary, links bigint", yields_rows=True)
-
-
-def _compare_sets(rows: Iterator[dict], join: JaccardJoin, order: Broadcast, count_links: bool) -> Iterator[tuple]:
-    """Sets on the same ``side`` of a tile, unless that is 0, are compared in another tile."""
-    rows = list(rows)
-    sets = shingle_sets(pa.array([row["text"] for row in rows], pa.large_string()), join.shingle_words)
-    by_size = sorted(range(len(rows)), key=lambda number: len(sets[number]))
-    rows, sets = [rows[number] for number in by_size], [order.value.tokens(sets[number]) for number in by_size]
-    sides, copies = (np.array([row[name] for row in rows]) for name in ("side", "copies"))
-    groups, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    # Sets that share several neighbourhoods have their link counted in the first.
-    earlier_homes = [{home for home in row.get("homes", ()) if home < row["home"]} for row in rows]
-
-    def wanted(number: int, others: np.ndarray) -> np.ndarray:
-        others = others[sides[others] == -sides[number]]
-        return others if count_links else others[groups[others] != groups[number]]
-
-    for number, others in similar_sets(sets, join.threshold, wanted):
-        joined = np.zeros(len(rows), bool)
-        joined[groups[others]] = True
-        groups[joined[groups]] = groups[number]
-        if count_links:
-            others = [other for other in others if earlier_homes[number].isdisjoint(earlier_homes[other])]
-            links[number] += copies[others].sum()
-            links[others] += copies[number]
-    smallest = {}
-    for node, group, count in sorted(zip((row["node"] for row in rows), groups.tolist(), links.tolist())):
-        if smallest.setdefault(group, node) != node or count:
-            yield node, smallest[group], count

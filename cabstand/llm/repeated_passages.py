@@ -4,7 +4,8 @@ A suffix array of the whole corpus would be many times its size, so it is built
 
 1. Every window of ``min_bytes`` chooses an anchor by its own content (``suffix_arrays.anchored_contexts``).
    Equal windows have equal anchors, so the anchors that occur once, which are most, end here. Only hashes move.
-2. Of wholly equal contexts, all but the first are repeats. That settles masses of copies by aggregation.
+2. Of wholly equal contexts, known by 128 bits of hashes, all but the first are repeats. That settles masses of
+   copies by aggregation.
 3. The different contexts of one anchor meet in a task, with their bytes. Their suffixes are sorted, and the
    longest-previous-factor array tells which of them repeat an earlier one, and how far.
 4. An anchor with too many contexts for one task is split: those contexts go through the same steps again with

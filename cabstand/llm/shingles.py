@@ -39,6 +39,11 @@ def fingerprint(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def tag_of(set_fingerprint: bytes) -> int:
+    """A set's short name in index entries. Two sets with one tag would only be candidates for each other's links."""
+    return int.from_bytes(set_fingerprint[:8], "little", signed=True)
+
+
 def counter_of(shingles: np.ndarray) -> np.ndarray:
     """Which of the ``COUNTERS`` of the frequency sketch counts each shingle."""
     return (shingles & np.uint64(COUNTERS - 1)).view(np.int64)

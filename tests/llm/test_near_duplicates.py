@@ -9,7 +9,8 @@ import pytest
 
 from cabstand.llm import queries
 from cabstand.llm.components import connected_components
-from cabstand.llm.near_duplicates import JaccardJoin, drop_near_duplicates, find_near_duplicates
+from cabstand.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from cabstand.llm.neighbourhoods import JaccardJoin
 from cabstand.llm.set_join import similar_sets
 from tests.llm.corpora import Document, documents, edited, id_order, lower_words_of, odd_documents, prose
 from tests.support import assert_same_rows, frame, tuples

@@ -19,6 +19,7 @@ from cabstand.models.marts import (
     with_pickup_parts,
 )
 from cabstand.operators.lookups import broadcast_if_small, join_null_safe
+from cabstand.operators.overlaps import daily_peaks
 from cabstand.operators.percentiles import exact_percentiles
 from cabstand.operators.periods import between_dates
 from cabstand.operators.ranking import top_per_group
@@ -111,3 +112,13 @@ def payment_and_tip_mix(facts: DataFrame) -> DataFrame:
         )
         .select(*period, "payment_type_description", "trips", share.alias("trip_share"), "tip_rate")
     )
+
+
+def peak_trips_in_progress(facts: DataFrame) -> DataFrame:
+    """The most trips that each service has under way at once on each day with a pickup, and when it first has them.
+
+    A trip lasts from its pickup until just before its drop-off, so one that ends as another starts needs no second
+    car. Trips from earlier days count, and those under way at midnight are ``carried_over``.
+    """
+    peaks = daily_peaks(facts, ["service_type"], "pickup_datetime", "dropoff_datetime")
+    return peaks.withColumnsRenamed({"day": "trip_date", "started": "trips_started", "peak": "peak_trips"})

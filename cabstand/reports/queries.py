@@ -157,6 +157,11 @@ def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.hourly_zone_demand(read_all_facts(spark, data_dir))
 
 
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each service has under way at each day's busiest moment, to size its fleet."""
+    return facts.peak_trips_in_progress(read_all_facts(spark, data_dir))
+
+
 def payment_and_tip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How taxi riders pay and tip, per service and month."""
     paid = read_taxi_facts(spark, data_dir, "fare_amount", "tip_amount", "payment_type_description")

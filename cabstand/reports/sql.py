@@ -142,6 +142,21 @@ SELECT pickup_locationid, isodow(pickup_datetime) AS pickup_weekday, hour(pickup
        count(*) AS trips, median(CAST({seconds()} AS DOUBLE)) FILTER ({seconds()} > 0) AS median_seconds
 FROM ({ALL_FACTS_SQL}) WHERE pickup_datetime IS NOT NULL GROUP BY ALL"""
 
+PEAK_TRIPS_IN_PROGRESS_SQL = f"""
+WITH trips AS (FROM ({ALL_FACTS_SQL}) WHERE dropoff_datetime > pickup_datetime),
+changes AS (
+    SELECT service_type, pickup_datetime AS moment, 1 AS change FROM trips
+    UNION ALL SELECT service_type, dropoff_datetime, -1 FROM trips
+    UNION ALL SELECT service_type, CAST(CAST(pickup_datetime AS DATE) AS TIMESTAMP), 0 FROM trips),
+moments AS (
+    SELECT service_type, moment, count(*) FILTER (change = 1) AS started,
+           CAST(sum(sum(change)) OVER (PARTITION BY service_type ORDER BY moment) AS BIGINT) AS under_way
+    FROM changes GROUP BY service_type, moment)
+SELECT service_type, CAST(moment AS DATE) AS trip_date, CAST(sum(started) AS BIGINT) AS trips_started,
+       first(under_way - started ORDER BY moment) AS carried_over, max(under_way) AS peak_trips,
+       first(moment ORDER BY under_way DESC, moment) AS peak_at
+FROM moments GROUP BY ALL HAVING trips_started > 0"""
+
 PAYMENT_AND_TIP_MIX_SQL = f"""
 SELECT service_type, pickup_month, payment_type_description, trips,
        trips / sum(trips) OVER (PARTITION BY service_type, pickup_month) AS trip_share, tips / fares AS tip_rate

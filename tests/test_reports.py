@@ -38,6 +38,7 @@ from tests.support import assert_matches_sql, frame, physical_plan, raw_trips, r
         (queries.borough_flows_by_service, sql.BOROUGH_FLOWS_BY_SERVICE_SQL),
         (queries.busiest_routes_per_month, sql.BUSIEST_ROUTES_PER_MONTH_SQL),
         (queries.hourly_zone_demand, sql.HOURLY_ZONE_DEMAND_SQL),
+        (queries.peak_trips_in_progress, sql.PEAK_TRIPS_IN_PROGRESS_SQL),
         (queries.payment_and_tip_mix, sql.PAYMENT_AND_TIP_MIX_SQL),
         (queries.revenue_for_years, sql.REVENUE_FOR_YEARS_SQL),
         (queries.fare_percentiles_for_month, sql.FARE_PERCENTILES_FOR_MONTH_SQL),

@@ -21,14 +21,7 @@ from cabstand.ingest.lake import land_csv_months, replace_months
 from cabstand.operators.frames import union_all
 from cabstand.operators.merge import new_rows
 from cabstand.operators.spread import PLACE, partition_counts, with_places
-from cabstand.sources.csv_lines import (
-    BAD_VALUE,
-    SURPLUS_FIELDS,
-    TOO_FEW_FIELDS,
-    numbered_within_file,
-    parse_lines,
-    read_data_lines,
-)
+from cabstand.sources.csv_lines import BROKEN, SURPLUS_FIELDS, numbered_within_file, parse_lines, read_data_lines
 from cabstand.sources.monthly_files import Month, file_name, find_files, month_range
 from cabstand.storage.scratch import materialize, scratch_scope
 from cabstand.storage.tables import Table
@@ -38,7 +31,6 @@ logger = logging.getLogger(__name__)
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 
-_BROKEN = (TOO_FEW_FIELDS, BAD_VALUE)
 _PERIODS = {"pickup_date": date_of, "pickup_month": month_start}
 
 
@@ -61,7 +53,7 @@ class LoadRules:
 # Any faulty line fails its file, and a trip sent again with another distance or fare is a new row.
 STRICT = LoadRules(
     table_suffix="records",
-    fatal_problems=(*_BROKEN, SURPLUS_FIELDS),
+    fatal_problems=(*BROKEN, SURPLUS_FIELDS),
     stop_at_failure=True,
     fingerprinted_amounts=("trip_distance", "fare_amount"),
     binary_fingerprint=False,
@@ -71,7 +63,7 @@ STRICT = LoadRules(
 # Surplus fields are ignored, a failed file holds up no other, and the first version of a trip stays.
 TOLERANT = LoadRules(
     table_suffix="trips",
-    fatal_problems=_BROKEN,
+    fatal_problems=BROKEN,
     stop_at_failure=False,
     fingerprinted_amounts=(),
     binary_fingerprint=True,
@@ -200,7 +192,7 @@ def read_months(
     that file's partition of the Parquet folder ``quarantine``, which each reading of the file replaces.
     """
     files = {feed: find_files(spark, folder, feed.service, month_range(first, last)) for feed in feeds}
-    is_broken = F.col("problem").isin(*_BROKEN)
+    is_broken = F.col("problem").isin(*BROKEN)
 
     def parsed(feed: Feed) -> DataFrame:
         lines = read_data_lines(spark, files[feed].values())

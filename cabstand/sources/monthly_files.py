@@ -67,11 +67,16 @@ def name_pattern(service: str, extension: str = "csv") -> str:
     return rf"{service}_tripdata_(\d{{4}}-(?:0[1-9]|1[0-2]))\.{extension}"
 
 
+def delivery_pattern(service: str, extension: str = "csv") -> str:
+    """Like ``name_pattern``, for the names that a monthly file may have in a folder."""
+    return rf"(?:filename=)?{name_pattern(service, extension)}(?:\.gz)?"
+
+
 def find_files(
     spark: SparkSession, folder: str, service: str, months: list[Month] | None = None, extension: str = "csv"
 ) -> dict[Month, str]:
     """The paths of a service's files in month order: of ``months`` that have one, or of all months."""
-    pattern = re.compile(rf"(?:filename=)?{name_pattern(service, extension)}(?:\.gz)?")
+    pattern = re.compile(delivery_pattern(service, extension))
     found: dict[Month, str] = {}
     for match in filter(None, map(pattern.fullmatch, FileSystem(spark, folder).names(folder))):
         month = Month.parse(match[1])

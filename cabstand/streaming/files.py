@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cabstand.sources.monthly_files import CSV_DIALECT
 from cabstand.storage.files import FileSystem
 
 # By default Spark skips a file that is a week older than the newest it has seen, as any backfilled one is.
 _NO_FILE_IS_TOO_OLD = {"maxFileAge": "1000000d"}
+_WHOLE_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
 def stream_files(
@@ -20,11 +22,22 @@ def stream_files(
     Parquet. An invalid value in a CSV file fails the stream.
     """
     files = FileSystem(spark, path)
-    reader = spark.readStream.schema(schema).format("parquet").options(**_NO_FILE_IS_TOO_OLD)
+    reader = spark.readStream.schema(schema).format("parquet")
     if csv is None:
         csv = any(name.endswith((".csv", ".csv.gz")) for name in (path, *files.data_names(path)))
     if csv:
         reader = reader.format("csv").options(**CSV_DIALECT, mode="FAILFAST")
+    return _load(reader, files, path, files_per_batch)
+
+
+def stream_paths(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the ``path`` of each file that ``stream_files`` would read, without opening any."""
+    reader = spark.readStream.schema(_WHOLE_FILE).format("binaryFile")
+    return _load(reader, FileSystem(spark, path), path, files_per_batch).select("path")
+
+
+def _load(reader: DataStreamReader, files: FileSystem, path: str, files_per_batch: int | None) -> DataFrame:
+    reader = reader.options(**_NO_FILE_IS_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_folder(path):

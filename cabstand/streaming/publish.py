@@ -6,13 +6,17 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.feeds import GREEN, ddl
-from cabstand.streaming.files import stream_files
-from cabstand.streaming.messages import with_payload
-from cabstand.streaming.runner import run_stream
-from cabstand.streaming.tally import Tally
+from cabstand.sources.csv_lines import BROKEN, parse_lines, read_data_lines
+from cabstand.sources.monthly_files import delivery_pattern
+from cabstand.storage.scratch import materialize, scratch_scope
+from cabstand.streaming.files import stream_files, stream_paths
+from cabstand.streaming.messages import TRIP_COLUMNS, with_payload
+from cabstand.streaming.runner import batch_label, run_stream
+from cabstand.streaming.tally import BatchCounts, Tally
 from cabstand.streaming.topics import Topic
 
 logger = logging.getLogger(__name__)
@@ -20,11 +24,13 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivery:
-    """How many messages a run delivered and how long it took, and how many all runs have delivered."""
+    """How long a run took, and how many messages it and all runs have delivered and broken lines they have met."""
 
     messages: int
     seconds: float
     messages_in_all_runs: int
+    broken_lines: int = 0
+    broken_lines_in_all_runs: int = 0
 
 
 def publish_trips(
@@ -41,10 +47,49 @@ def publish_trips(
     Files that the ``checkpoint`` knows are not sent again.
     """
     started = time.monotonic()
-    trips = with_payload(stream_files(spark, path, ddl(GREEN.fields), files_per_batch, csv))
-    messages = trips.selectExpr("xxhash64(uuid()) AS message_id", "payload")
+    messages = _messages(stream_files(spark, path, ddl(GREEN.fields), files_per_batch, csv))
     tally = Tally(spark, checkpoint, lambda report: report["numInputRows"])
     run_stream(spark, topic.writer(messages), checkpoint, every, tally=tally)
     delivery = Delivery(tally.this_run, time.monotonic() - started, tally.all_runs)
     logger.info("delivered %d messages in %.2f seconds", delivery.messages, delivery.seconds)
     return delivery
+
+
+def publish_monthly_files(
+    spark: SparkSession,
+    folder: str,
+    topic: Topic,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> Delivery:
+    """Send each line of the green monthly CSV files in ``folder`` as one message, and wait for delivery.
+
+    Every plain or gzip file that the ``checkpoint`` does not know is taken, however old it is, so it must appear
+    whole. Files of other names are not opened. A file's first line is skipped and surplus fields are ignored. A
+    broken line is counted and gives no message. The counts are exact across stops, as each batch notes its own.
+    """
+    started = time.monotonic()
+    sent, broken = BatchCounts(spark, f"{checkpoint}/counts"), BatchCounts(spark, f"{checkpoint}/broken_lines")
+
+    @scratch_scope()
+    def deliver(arrived: DataFrame, batch_id: int) -> None:
+        if paths := [file.path for file in arrived.collect()]:
+            parsed = parse_lines(read_data_lines(spark, paths), GREEN.fields)
+            is_broken = F.coalesce(F.col("problem").isin(*BROKEN), F.lit(False))
+            lines = materialize(parsed.select(*TRIP_COLUMNS, is_broken.alias("broken")), spark)
+            topic.send(_messages(lines.where("NOT broken")), batch_label(arrived, batch_id))
+            messages, broken_lines = lines.selectExpr("count_if(NOT broken)", "count_if(broken)").first()
+            sent.record(batch_id, messages)
+            broken.record(batch_id, broken_lines)
+
+    is_green = F.col("path").rlike(f"/{delivery_pattern(GREEN.service)}(/[^/]+)?$")
+    arrivals = stream_paths(spark, folder, files_per_batch).where(is_green)
+    run_stream(spark, arrivals.writeStream.foreachBatch(deliver), checkpoint, every)
+    seconds = time.monotonic() - started
+    logger.info("delivered %d messages in %.2f seconds; %d lines were broken", sent.this_run, seconds, broken.this_run)
+    return Delivery(sent.this_run, seconds, sent.all_runs, broken.this_run, broken.all_runs)
+
+
+def _messages(green_trips: DataFrame) -> DataFrame:
+    return with_payload(green_trips).selectExpr("xxhash64(uuid()) AS message_id", "payload")

@@ -11,40 +11,45 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstand.storage.files import FileSystem
 
 
-class Tally:
-    """Adds up what ``measure`` reads from each batch's progress report.
+class BatchCounts:
+    """One count per batch, noted in ``folder``. A batch that is replayed leaves the same note, and so counts once."""
 
-    Spark remembers only the latest reports, so each count is noted in the checkpoint under its batch's id. A
-    batch that is replayed leaves the same note, and so counts once.
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files = FileSystem(spark, folder)
+        self._folder = folder
+        self.this_run = 0
+
+    def record(self, batch_id: int, count: int) -> None:
+        """Note a batch's count, and add it to ``this_run`` unless it was noted before."""
+        note = f"{self._folder}/{batch_id}-{count}"
+        if count and not self._files.exists(note):
+            self._files.mark(note)
+            self.this_run += count
+
+    @property
+    def all_runs(self) -> int:
+        """The sum over all noted batches."""
+        return sum(map(int, dict(name.split("-") for name in self._files.data_names(self._folder)).values()))
+
+
+class Tally(BatchCounts):
+    """Adds up what ``measure`` reads from each batch's progress report, of which Spark remembers only the latest.
+
+    A batch that ends between the last ``note`` and a crash is missing from the counts.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, measure: Callable[[dict], int]):
-        self._files = FileSystem(spark, checkpoint)
-        self._folder = f"{checkpoint}/counts"
+        super().__init__(spark, f"{checkpoint}/counts")
         self._measure = measure
-        self._counts: dict[int, int] = {}
         self._latest = -1
 
     def note(self, query: StreamingQuery) -> None:
-        """Note the batches that have ended since the last call."""
+        """Record the batches that have ended since the last call."""
         reports = []
         for report in reversed(query._jsq.recentProgress()):
             if report.batchId() < self._latest:
                 break
             reports.append(json.loads(report.json()))
         for report in reports:
-            batch_id, count = report["batchId"], self._measure(report)
-            self._latest = max(self._latest, batch_id)
-            if count and batch_id not in self._counts:
-                self._files.mark(f"{self._folder}/{batch_id}-{count}")
-                self._counts[batch_id] = count
-
-    @property
-    def this_run(self) -> int:
-        """The sum over the batches that this tally has noted."""
-        return sum(self._counts.values())
-
-    @property
-    def all_runs(self) -> int:
-        """The sum over all batches of the checkpoint, but for any that ended in the second before a crash."""
-        return sum(map(int, dict(name.split("-") for name in self._files.data_names(self._folder)).values()))
+            self._latest = max(self._latest, report["batchId"])
+            self.record(report["batchId"], self._measure(report))

@@ -16,6 +16,8 @@ from cabstand.storage.files import FileSystem
 from cabstand.streaming.files import stream_files
 
 _KAFKA = "kafka://"
+# Where a folder has this log of a stream's output, Spark reads only the files in it.
+_SINK_LOG = "_spark_metadata"
 
 
 class Topic(Protocol):
@@ -27,10 +29,16 @@ class Topic(Protocol):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of ``message_id`` and ``payload``."""
 
+    def send(self, messages: DataFrame, label: str) -> None:
+        """Deliver a batch of ``message_id`` and ``payload``, which has the same ``label`` if it is sent again."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as a folder of Parquet files, or archived as one. Each message is published exactly once."""
+    """A topic kept as a folder of Parquet files, or archived as one. Each message is published exactly once.
+
+    A folder is filled by one ``writer`` or by ``send``. It refuses the other, whose messages readers would miss.
+    """
 
     path: str
     files_per_batch: int | None = None
@@ -46,11 +54,29 @@ class FolderTopic:
         return use_all_cores(self._scan(spark), "message_id")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        stamped = messages.selectExpr("message_id", "localtimestamp() AS sent_at", "payload")
-        return stamped.writeStream.format("parquet").option("path", self.path)
+        files = FileSystem(messages.sparkSession, self.path)
+        if not files.exists(f"{self.path}/{_SINK_LOG}") and files.holds_data(self.path):
+            raise ValueError(f"{self.path} holds another publisher's messages")
+        return _stamped(messages).writeStream.format("parquet").option("path", self.path)
+
+    def send(self, messages: DataFrame, label: str) -> None:
+        files, delivered = FileSystem(messages.sparkSession, self.path), f"{self.path}/{label}"
+        if files.exists(f"{self.path}/{_SINK_LOG}"):
+            raise ValueError(f"{self.path} holds another publisher's messages")
+        if not files.exists(delivered):
+            hidden = files.new_folder(self.path, "_sending")
+            try:
+                _stamped(messages).write.parquet(f"{hidden}/messages")
+                files.rename(f"{hidden}/messages", delivered)
+            finally:
+                files.discard(hidden)
 
     def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
+        return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path, recursiveFileLookup=True)
+
+
+def _stamped(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr("message_id", "localtimestamp() AS sent_at", "payload")
 
 
 @dataclass(frozen=True)
@@ -72,8 +98,14 @@ class KafkaTopic:
         )
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        return messages.selectExpr("payload AS value").writeStream.format("kafka").options(**options)
+        return messages.selectExpr("payload AS value").writeStream.format("kafka").options(**self._address)
+
+    def send(self, messages: DataFrame, label: str) -> None:
+        messages.selectExpr("payload AS value").write.save(format="kafka", mode="append", **self._address)
+
+    @property
+    def _address(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
 
 def topic_at(location: str, batch_limit: int | None = None) -> Topic:

@@ -36,10 +36,13 @@ class Journal:
     def recover(self) -> list[str]:
         """Apply and name the changes that an earlier run staged but did not finish. Their entries stay, marked."""
         changes = []
-        for name in self._files.names(self._folder):
-            entry = f"{self._folder}/{name}"
-            if self._files.exists(f"{entry}/staged") and not self._files.exists(f"{entry}/recovered"):
-                changes.append(name.rpartition("-")[0])
-                self._apply(changes[-1], entry, True)
-                self._files.mark(f"{entry}/recovered")
+        for entry in self.unfinished():
+            changes.append(entry.rpartition("/")[2].rpartition("-")[0])
+            self._apply(changes[-1], entry, True)
+            self._files.mark(f"{entry}/recovered")
         return changes
+
+    def unfinished(self) -> list[str]:
+        """The entries that are staged whole and may be half applied."""
+        entries, exists = (f"{self._folder}/{name}" for name in self._files.names(self._folder)), self._files.exists
+        return [entry for entry in entries if exists(f"{entry}/staged") and not exists(f"{entry}/recovered")]

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabstand.functions.names import quoted, quoted_text
 from cabstand.operators.spread import PLACE, spread_evenly
 from cabstand.session import SHORT_METHODS, lean_listing, tuned
+from cabstand.storage.comments import comment_in
 from cabstand.storage.files import FileSystem
 from cabstand.storage.journal import Journal
 
@@ -75,6 +76,29 @@ class Table:
         self._recover()
         return self._scan(self.path)
 
+    def peek(self) -> DataFrame | None:
+        """The table for a job that must change nothing; None if it was never stored or a change is half applied."""
+        exists = self.spark.catalog.tableExists(self.name) or self._files.holds_data(self.path)
+        return self._scan(self.path) if exists and not self._journal.unfinished() else None
+
+    def comment(self) -> str:
+        """The table's description: the catalog's or, if no catalog knows the table, the one in its files."""
+        if self.spark.catalog.tableExists(self.name):
+            return self.spark.catalog.getTable(self.name).description or ""
+        return comment_in(self._scan(self.path).schema)
+
+    def files_with(self, condition: Column) -> list[str]:
+        """The data files with a row that meets ``condition``, by their paths within the table."""
+        if not self.has_files():
+            return []
+        paths = self.read().where(condition).select("_metadata.file_path").distinct().collect()
+        depth = 2 if self.partition_by else 1
+        return sorted(unquote("/".join(path.split("/")[-depth:])) for (path,) in paths)
+
+    def read_files(self, data_files: Iterable[str]) -> DataFrame:
+        """The rows of some data files, as ``files_with`` names them."""
+        return self._scan(*(f"{self.path}/{name}" for name in data_files), basePath=self.path)
+
     def read_partitions(self, values: Iterable[date | None]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         self._recover()
@@ -125,6 +149,17 @@ class Table:
 
         self._journal.commit(_REWRITE, stage)
 
+    def exchange_files(self, data_files: Iterable[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some data files, as ``files_with`` names them. No other file is touched."""
+        self._recover()
+
+        def stage(folder: str) -> None:
+            self._write(self._balanced(rows), folder)
+            for name in data_files:
+                self._files.mark(f"{folder.rpartition('/')[0]}/displaces/{quote(name, safe='')}")
+
+        self._journal.commit(_APPEND, stage)
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows so that it gets few files, without leaving a large one to one task.
 
@@ -143,15 +178,18 @@ class Table:
 
     def _recover(self) -> None:
         if _REPLACE in self._journal.recover() and self._files.holds_data(self.path):
-            self.create(self._scan(self.path).schema)
+            self.create(self._scan(self.path).schema, self.comment())
 
     def _apply(self, change: str, entry: str, resumed: bool) -> None:
         """Move an entry's rows into the table. Whatever a stopped run has moved is no longer there to move."""
         staged, by_partition = f"{entry}/rows", self.partition_by and change != _REPLACE
         partitions = self._partitions_in(staged) if by_partition else []
         parts = [f"/{name}" for name in partitions] if by_partition else [""] * self._files.exists(staged)
+        replaced = f"{self.state_folder}/replaced/{entry.rpartition('/')[2]}"
+        named = (f"/{unquote(name)}" for name in self._files.names(f"{entry}/displaces"))
+        displaced = (part for part in named if not resumed or self._files.exists(self.path + part))
+        self._files.move_into([(self.path + part, replaced + part) for part in displaced])
         if change in (_REPLACE, _REWRITE) and not self._files.exists(f"{entry}/cleared"):
-            replaced = f"{self.state_folder}/replaced/{entry.rpartition('/')[2]}"
             held = (part for part in parts if self._files.holds_data(self.path + part))
             self._files.move_into([(self.path + part, replaced + part) for part in held])
             if change == _REPLACE:

@@ -15,6 +15,14 @@ from cabstand.storage.files import FileSystem
 from cabstand.storage.scratch import scratch_folder
 from cabstand.storage.tables import Table
 
+_COLUMN_LIST = {
+    "table_name": "string",
+    "column_name": "string",
+    "column_no": "bigint",
+    "data_type": "string",
+    "comment": "string",
+}
+
 
 class Warehouse:
     """The catalog namespace ``namespace``, created if absent, whose tables are folders in ``root``."""
@@ -47,6 +55,15 @@ class Warehouse:
             raise ValueError(f"{self.root}/{name} is not a partitioned table")
         return self.table(name, columns.pop())
 
+    def replace_view(self, name: str, rows: DataFrame) -> None:
+        """Offer ``rows`` to SQL as ``<namespace>_<name>``. A DataFrame's view lasts only as long as its session."""
+        rows.createOrReplaceTempView(self._view_name(name))
+
+    def view(self, name: str) -> DataFrame | None:
+        """The rows of a view that this session has given the warehouse, if it has."""
+        view = self._view_name(name)
+        return self.spark.table(view) if self.spark.catalog.tableExists(view) else None
+
     def external_table(
         self,
         name: str,
@@ -69,18 +86,23 @@ class Warehouse:
         """One row per table and column that the catalog lists, with its place, type and table's row count."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").where("NOT isTemporary").collect()
         tables = {entry.tableName: self.spark.table(self.qualified(entry.tableName)) for entry in listed}
-        columns = literal_rows(
-            self.spark,
-            [
-                (name, field.name, place, field.dataType.simpleString())
-                for name, rows in tables.items()
-                for place, field in enumerate(rows.schema, 1)
-            ],
-            {"table_name": "string", "column_name": "string", "column_no": "bigint", "data_type": "string"},
-        )
-        if not tables:
-            return columns.withColumn("row_count", F.lit(0).cast("bigint"))
-        counts = union_all(
-            rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
-        )
-        return columns.join(counts, "table_name")
+        return list_columns(self.spark, tables).drop("comment")
+
+    def _view_name(self, name: str) -> str:
+        return quoted(f"{self.namespace}_{name}")
+
+
+def list_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named table and column, with its place, type, comment and table's row count."""
+    fields = [
+        (name, field.name, place, field.dataType.simpleString(), field.metadata.get("comment"))
+        for name, rows in tables.items()
+        for place, field in enumerate(rows.schema, 1)
+    ]
+    columns = literal_rows(spark, fields, _COLUMN_LIST)
+    if not tables:
+        return columns.withColumn("row_count", F.lit(0).cast("bigint"))
+    counts = union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    )
+    return columns.join(counts, "table_name")

@@ -163,7 +163,7 @@ COLUMN_NOTES = {
     "extra": "Time-of-day surcharge",
     "mta_tax": "Transit tax",
     "tip_amount": "Card tip; cash tips are not recorded",
-    "tolls_amount": "Tolls",
+    "tolls_amount": "Road, bridge and tunnel charges passed on to the rider",
     "ehail_fee": "Booking fee",
     "improvement_surcharge": "Flat levy",
     "total_amount": "All that was charged",

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabstand.feeds import COLUMN_NOTES
 from cabstand.functions.times import month_start
+from cabstand.operators.frames import literal_rows
+from cabstand.storage.comments import comment_in, with_comments
 from cabstand.storage.tables import Table
-from cabstand.storage.warehouse import Warehouse
+from cabstand.storage.warehouse import Warehouse, list_columns
 
 MODEL_NOTES = {
+    "stage_green": "One cleaned green trip per vendor and pickup time; records without a vendor are left out",
+    "stage_yellow": "One cleaned yellow trip per vendor and pickup time; records without a vendor are left out",
+    "stage_fhv": "One row per for-hire record that names its dispatching base, repeats included",
     "zone_dimension": "One row per zone of the lookup, placeholders for unknown places included",
-    "trip_facts": "Green and yellow trips between known zones, one per service, vendor and pickup time",
-    "fhv_facts": "For-hire records between known zones; the feed has no key, so repeats stay",
-    "quarterly_revenue": "All that taxi riders were charged, per pickup quarter and service",
-    "monthly_fare_percentiles": "Exact high percentiles of positive fares paid by cash or card, per service and month",
-    "route_travel_time_p90": "For-hire travel seconds per month and pair of zone names; of namesakes, the slowest",
+    "trip_facts": "One green or yellow trip between known zones per service, vendor and pickup time",
+    "fhv_facts": "One row per for-hire record between known zones; the feed has no key, so repeats stay",
+    "quarterly_revenue": "One row per pickup quarter and taxi service, with all that its riders were charged",
+    "monthly_fare_percentiles": "One row per service and month: high percentiles of fares paid by cash or card",
+    "route_travel_time_p90": "One row of for-hire seconds per month and zone name pair; of namesakes, the slowest",
 }
 
 _NOTES = COLUMN_NOTES | {
@@ -52,6 +56,15 @@ _NOTES = COLUMN_NOTES | {
 }
 
 
+class MissingModel(Exception):
+    """A model was never built, or its build stopped while exchanging its files."""
+
+
+def described(model: str, rows: DataFrame) -> DataFrame:
+    """A model's rows with its description and those of its columns in their schema."""
+    return with_comments(rows, MODEL_NOTES[model], _NOTES)
+
+
 def model_table(warehouse: Warehouse, model: str) -> Table:
     """A model's table. The taxi facts are partitioned, so that a question about recent trips skips history."""
     return warehouse.table(model, partition_by="pickup_month" if model == "trip_facts" else None)
@@ -61,5 +74,39 @@ def store_model(warehouse: Warehouse, model: str, rows: DataFrame) -> DataFrame:
     """Replace a model's table with ``rows``, and read their columns back."""
     table = model_table(warehouse, model)
     laid_out = rows.withColumn(table.partition_by, month_start("pickup_datetime")) if table.partition_by else rows
-    described = [F.col(name).alias(name, metadata={"comment": _NOTES[name]}) for name in laid_out.columns]
-    return table.replace(laid_out.select(*described), comment=MODEL_NOTES[model]).selectExpr(*rows.columns)
+    return table.replace(described(model, laid_out), comment=MODEL_NOTES[model]).selectExpr(*rows.columns)
+
+
+def read_model(warehouse: Warehouse, model: str) -> DataFrame:
+    """A model's table as some build has stored it, or ``MissingModel``. Nothing is built or changed."""
+    if (rows := model_table(warehouse, model).peek()) is None:
+        raise MissingModel(f"{model} is not built in {warehouse.root}")
+    return rows
+
+
+def data_dictionary(warehouse: Warehouse) -> DataFrame:
+    """One row per built model and column, with the type, row count and descriptions that the warehouse holds.
+
+    Partition columns serve only the layout and are left out. Views are listed in the session that built them.
+    """
+    models, headings = {}, []
+    for name in MODEL_NOTES:
+        table = model_table(warehouse, name)
+        if (rows := warehouse.view(name)) is not None:
+            models[name] = rows
+            headings.append((name, "view", comment_in(rows.schema)))
+        elif (rows := table.peek()) is not None:
+            models[name] = rows.drop(table.partition_by) if table.partition_by else rows
+            headings.append((name, "table", table.comment()))
+    about = literal_rows(warehouse.spark, headings, dict.fromkeys(["table_name", "kind", "description"], "string"))
+    columns = list_columns(warehouse.spark, models).join(about, "table_name")
+    return columns.selectExpr(
+        "table_name AS model",
+        "column_name",
+        "kind",
+        "column_no",
+        "data_type",
+        "row_count",
+        "description AS model_description",
+        "comment AS column_description",
+    ).orderBy("model", "column_no")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.feeds import FHV, GREEN, YELLOW, Feed
 from cabstand.models import marts
-from cabstand.models.catalog import store_model
+from cabstand.models.catalog import described, store_model
 from cabstand.models.facts import fhv_facts, trip_facts
 from cabstand.models.staging import stage_taxi, staging_view
 from cabstand.models.zones import zone_dimension
@@ -76,6 +76,8 @@ def build_models(
     if missing := [feed.service for name, feed in VIEWS.items() if name in wanted and feed not in raw]:
         raise ValueError(f"there are no raw trips of {', '.join(missing)} to build from")
     built = {name: staging_view(raw[feed], feed, test_run) for name, feed in VIEWS.items() if name in wanted}
+    for name, rows in built.items():
+        warehouse.replace_view(name, described(name, rows))
     built["zone_lookup"] = warehouse.table("zone_lookup").replace(zones)
 
     checked = {}

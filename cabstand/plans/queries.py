@@ -5,13 +5,17 @@ They build in ``warehouse``, or in a scratch warehouse if none is given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.feeds import CSV_FEEDS, TAXI_FEEDS
+from cabstand.models.catalog import data_dictionary
 from cabstand.models.inputs import read_zones
 from cabstand.operators.frames import union_all
 from cabstand.plans.build import build_models
 from cabstand.plans.refresh import refresh_revenue
+from cabstand.reports.stored import mart_reports
 from cabstand.sources.datasets import read_feeds
 from cabstand.sources.monthly_files import Month, file_name
 from cabstand.storage.scratch import materialize
@@ -30,6 +34,27 @@ def build_warehouse(
     return build_models(warehouse or Warehouse.scratch(spark), raw, read_zones(spark, data_dir), select, test_run)
 
 
+def report_stored_marts(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = (2019, 2020),
+    fare_month: str = "2020-04",
+    travel_month: str = "2019-11",
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Build the warehouse, then answer the revenue, fare and travel-time questions from its stored marts alone."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    build_warehouse(spark, data_dir, warehouse=warehouse)
+    return mart_reports(warehouse, years, Month.parse(fare_month), Month.parse(travel_month))
+
+
+def document_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build the warehouse, then list its models' columns with the types and descriptions that it holds."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    build_warehouse(spark, data_dir, warehouse=warehouse)
+    return data_dictionary(warehouse)
+
+
 def refresh_revenue_incrementally(
     spark: SparkSession, data_dir: str, new_from: str = "2021-04", warehouse: Warehouse | None = None
 ) -> DataFrame:

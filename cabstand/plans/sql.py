@@ -2,6 +2,9 @@
 
 from cabstand.models import sql as models
 from cabstand.quality.sql import QUALITY_REPORT_SQL
+from cabstand.reports import sql as reports
+
+_GATE = f"gate AS (SELECT bool_or(status = 'error') AS failed FROM ({QUALITY_REPORT_SQL}))"
 
 
 def _model_summary(name: str, kind: str, rows: str, gated: bool = False) -> str:
@@ -25,9 +28,19 @@ _SUMMARIES = (
 )
 
 BUILD_SUMMARY_SQL = f"""
-WITH gate AS (SELECT bool_or(status = 'error') AS failed FROM ({QUALITY_REPORT_SQL}))
+WITH {_GATE}
 {" UNION ALL ".join(_SUMMARIES)}"""
 
+MART_REPORTS_SQL = f"""
+WITH {_GATE},
+on_taxis AS (
+    SELECT 'revenue_for_years' AS report, * FROM ({reports.REVENUE_FOR_YEARS_SQL})
+    UNION ALL BY NAME SELECT 'fare_percentiles_for_month' AS report, * FROM ({reports.FARE_PERCENTILES_FOR_MONTH_SQL}))
+SELECT report, service_type, year, quarter, pickup_zone, dropoff_zone, quarterly_revenue, yoy_growth, yoy_growth_fixed,
+       pct90, pct95, pct97
+FROM (FROM on_taxis WHERE NOT (SELECT failed FROM gate)
+      UNION ALL BY NAME SELECT 'nth_slowest_destination' AS report, * FROM ({reports.NTH_SLOWEST_DESTINATION_SQL}))"""
+
 REVENUE_BEFORE_AND_AFTER_SQL = f"""
 WITH early_green AS (FROM green_trips WHERE filename < 'green_tripdata_2021-04.csv'),
      early_yellow AS (FROM yellow_trips WHERE filename < 'yellow_tripdata_2021-04.csv')

@@ -19,6 +19,7 @@ from tests.support import Stop, assert_matches_sql, raw_trips, stop, trip, tuple
     "query, statement",
     [
         (queries.build_warehouse, sql.BUILD_SUMMARY_SQL),
+        (queries.report_stored_marts, sql.MART_REPORTS_SQL),
         (queries.refresh_revenue_incrementally, sql.REVENUE_BEFORE_AND_AFTER_SQL),
     ],
 )

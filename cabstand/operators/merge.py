@@ -1,4 +1,4 @@
-"""Choosing the rows of a batch that an insert-only merge adds."""
+"""Choosing the rows of a batch by whether other rows have their keys, as an insert-only merge does."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from cabstand.operators.spread import PLACE, with_places
 from cabstand.storage.scratch import materialize
 
 _ROWS_PER_CHUNK = 100_000
+# Structs compare null as equal to null. Their hash goes first because Spark sorts numbers much faster.
+_WHOLE_KEY = ["_hash", "_key"]
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], in_order_of: str | None = None) -> DataFrame:
@@ -25,21 +27,33 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], in_order_o
     rows are new, one per chunk of the batch in which they occur. The refused ones are then joined back by
     key and chunk, so the copies of a very common key never meet in one task.
     """
-    # Structs compare null as equal to null. Their hash goes first because Spark sorts numbers much faster.
-    whole_key = {"_hash": F.xxhash64(*key), "_key": F.struct(*key)}
     origin = [in_order_of, "_chunk"] if in_order_of else ["_chunk"]
-    batch = batch.withColumn("_chunk", F.expr(f"{PLACE} DIV {_ROWS_PER_CHUNK}"))
-
-    claims = batch.withColumns(whole_key).select(*whole_key, *origin).distinct()
-    held = stored.withColumns(whole_key).select(*whole_key).distinct().withColumn("_held", F.lit(True))
+    batch = _with_chunks(batch)
+    held = _distinct_keys(stored, key).withColumn("_held", F.lit(True))
     is_refused = F.col("_held").isNotNull()
     if in_order_of:
-        is_refused |= F.dense_rank().over(Window.partitionBy(*whole_key).orderBy(in_order_of)) > 1
-    verdicts = claims.join(held, list(whole_key), "left").withColumn("_refused", is_refused)
+        is_refused |= F.dense_rank().over(Window.partitionBy(*_WHOLE_KEY).orderBy(in_order_of)) > 1
+    verdicts = _distinct_keys(batch, key, *origin).join(held, _WHOLE_KEY, "left").withColumn("_refused", is_refused)
     refused = materialize(verdicts.where("_refused").select("_key.*", *origin))
     return join_null_safe(batch, broadcast_if_small(refused), [*key, *origin], "left_anti").drop("_chunk")
 
 
+def matching_rows(batch: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key ``wanted`` has. Nulls, common keys and the batch are as for ``new_rows``."""
+    batch = _with_chunks(batch)
+    claims = _distinct_keys(batch, key, "_chunk").join(_distinct_keys(wanted, key), _WHOLE_KEY, "left_semi")
+    matched = materialize(claims.select("_key.*", "_chunk"))
+    return join_null_safe(batch, broadcast_if_small(matched), [*key, "_chunk"], "left_semi").drop("_chunk")
+
+
 def staged(batch: DataFrame) -> DataFrame:
     """A batch that can be read several times with the same rows in the same places; copied only if need be."""
     return batch if PLACE in batch.columns else with_places(materialize(batch))
+
+
+def _with_chunks(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("_chunk", F.expr(f"{PLACE} DIV {_ROWS_PER_CHUNK}"))
+
+
+def _distinct_keys(rows: DataFrame, key: Sequence[str], *others: str) -> DataFrame:
+    return rows.select(F.xxhash64(*key), F.struct(*key), *others).toDF(*_WHOLE_KEY, *others).distinct()

@@ -17,6 +17,7 @@ from cabstand.ingest import queries as ingest
 from cabstand.ingest.monthly import LoadFailed
 from cabstand.maintenance import queries as maintenance
 from cabstand.models import queries as models
+from cabstand.models.catalog import MissingModel
 from cabstand.plans import queries as plans
 from cabstand.quality import queries as quality
 from cabstand.reports import queries as reports
@@ -83,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a source failed to load or a data check ended in an error."""
+    """Run one command. The exit status is 1 if a source failed to load, a check found an error or a model is absent."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cabstand").setLevel(logging.INFO)
@@ -94,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     function = arguments["function"]
     try:
         result = function(**{name: arguments[name] for name in inspect.signature(function).parameters})
-    except (LoadFailed, PagesRanOut, jobs.ChecksFailed) as failure:
+    except (LoadFailed, MissingModel, PagesRanOut, jobs.ChecksFailed) as failure:
         logger.error("%s", failure)
         return 1
     if arguments.get("output"):

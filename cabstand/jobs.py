@@ -18,7 +18,8 @@ from cabstand.ingest import evolution, monthly, rides, to_database
 from cabstand.ingest.lake import land_csv_months, land_parquet_months, store_fhv_trips, store_yellow_parquet
 from cabstand.ingest.loaded import load_summary
 from cabstand.maintenance import layout, merging
-from cabstand.models.catalog import model_table
+from cabstand.maintenance.withdrawal import withdraw_file
+from cabstand.models.catalog import data_dictionary, read_model
 from cabstand.models.zones import read_zone_lookup
 from cabstand.operators.spread import with_places
 from cabstand.plans import end_to_end
@@ -26,12 +27,13 @@ from cabstand.plans.build import build_models
 from cabstand.plans.refresh import refresh_revenue
 from cabstand.reports import marts
 from cabstand.reports.facts import recent_trips
+from cabstand.reports.stored import mart_reports
 from cabstand.sources.database import Database
 from cabstand.sources.monthly_files import Month, file_name, month_range
 from cabstand.sources.pages import page_records, read_pages
 from cabstand.storage.warehouse import Warehouse
 from cabstand.streaming import arrivals, consumers, redeliveries, windows
-from cabstand.streaming.publish import publish_trips
+from cabstand.streaming.publish import publish_monthly_files, publish_trips
 from cabstand.streaming.topics import topic_at
 
 PASSWORD_VARIABLE = "CABSTAND_DATABASE_PASSWORD"
@@ -165,31 +167,60 @@ def refresh(warehouse: Warehouse, batch: str, service: str, zone_file: str) -> D
 
 def recent(warehouse: Warehouse, days_back: int | None = None, as_of: str | None = None) -> DataFrame:
     """Select the stored facts of the last days: as many as given, or as DAYS_BACK says, or 30."""
-    facts = model_table(warehouse, "trip_facts")
-    return recent_trips(facts.read(), days_back, date.fromisoformat(as_of) if as_of else None).drop(facts.partition_by)
+    facts = read_model(warehouse, "trip_facts")
+    return recent_trips(facts, days_back, date.fromisoformat(as_of) if as_of else None).drop(merging.PICKUP_MONTH)
 
 
 def revenue(warehouse: Warehouse, first_year: int, last_year: int) -> DataFrame:
     """Report some years of the built quarterly revenue."""
-    return marts.revenue_for_years(model_table(warehouse, "quarterly_revenue").read(), range(first_year, last_year + 1))
+    return marts.revenue_for_years(read_model(warehouse, "quarterly_revenue"), range(first_year, last_year + 1))
 
 
 def fare_percentiles(warehouse: Warehouse, month: str) -> DataFrame:
     """Report one month of the built fare percentiles."""
-    percentiles = model_table(warehouse, "monthly_fare_percentiles").read()
-    return marts.fare_percentiles_for_month(percentiles, Month.parse(month))
+    return marts.fare_percentiles_for_month(read_model(warehouse, "monthly_fare_percentiles"), Month.parse(month))
 
 
 def slow_destinations(warehouse: Warehouse, month: str, n: int = 2, zones: Sequence[str] = ()) -> DataFrame:
     """Report each pickup zone's n-th slowest destination in one month of the built travel times."""
-    travel_times = model_table(warehouse, "route_travel_time_p90").read()
-    return marts.nth_slowest_destination(travel_times, Month.parse(month), n, zones)
+    return marts.nth_slowest_destination(read_model(warehouse, "route_travel_time_p90"), Month.parse(month), n, zones)
 
 
-def merge(warehouse: Warehouse, batch: str, service: str, table: str) -> None:
-    """Insert the rows of a Parquet batch of raw trips whose trip key a table lacks."""
+def report(
+    warehouse: Warehouse,
+    first_year: int,
+    last_year: int,
+    fare_month: str,
+    travel_month: str,
+    n: int = 2,
+    zones: Sequence[str] = (),
+) -> DataFrame:
+    """Report revenue, fare percentiles and slow destinations together, from whichever marts are built."""
+    years = range(first_year, last_year + 1)
+    return mart_reports(warehouse, years, Month.parse(fare_month), Month.parse(travel_month), n, zones)
+
+
+def document(warehouse: Warehouse) -> DataFrame:
+    """List the built models' columns with their stored types and descriptions."""
+    return data_dictionary(warehouse)
+
+
+def merge(warehouse: Warehouse, batch: str, service: str, table: str, file_by_file: bool = False) -> None:
+    """Insert the rows of a Parquet batch of raw trips whose trip key a table lacks.
+
+    With ``file_by_file``, a trip that several of the batch's monthly files hold comes only from the first.
+    """
     rows = with_places(warehouse.spark.read.parquet(batch))
-    merging.merge_new_trips(merging.monthly_table(warehouse, table), rows, feed_of(service))
+    merging.merge_new_trips(merging.monthly_table(warehouse, table), rows, feed_of(service), file_by_file)
+
+
+def withdraw(warehouse: Warehouse, sources: str, service: str, table: str, filename: str) -> None:
+    """Take a wrongly merged monthly file out of a table, and bring in the rows that it had kept out.
+
+    ``sources`` is a Parquet file, folder or pattern with the raw trips of all the files that were merged.
+    """
+    rows = with_places(warehouse.spark.read.parquet(sources))
+    withdraw_file(warehouse.partitioned_table(table), rows, feed_of(service), filename)
 
 
 def upsert(warehouse: Warehouse, batch: str, service: str, table: str) -> None:
@@ -219,6 +250,18 @@ def publish(
     publish_trips(spark, green_trips, topic_at(topic), checkpoint, every, batch_limit, csv)
 
 
+def publish_months(
+    spark: SparkSession,
+    folder: str,
+    topic: str,
+    checkpoint: str,
+    every: str | None = None,
+    batch_limit: int | None = None,
+) -> None:
+    """Publish the trips of each new green monthly CSV file in a folder, counting and passing over broken lines."""
+    publish_monthly_files(spark, folder, topic_at(topic), checkpoint, every, batch_limit)
+
+
 def store_messages(warehouse: Warehouse, topic: str, every: str | None = None, batch_limit: int | None = None) -> None:
     """Consume a topic into decoded_messages, with unreadable payloads in rejected_messages."""
     tables = warehouse.table("decoded_messages"), warehouse.table("rejected_messages")

@@ -8,7 +8,7 @@ import pytest
 from cabstand import jobs
 from cabstand.cli import build_parser, main
 from cabstand.feeds import CSV_FEEDS, FHV
-from cabstand.models.catalog import MODEL_NOTES
+from cabstand.plans.build import TABLES
 from cabstand.sources.datasets import table_path
 from tests.support import physical_plan, trip, tuples, write_csv
 
@@ -48,6 +48,7 @@ def test_files_are_loaded_built_and_compacted(run, warehouse, tmp_path):
 
     zone_file.write_text("locationid,borough,zone,service_zone\n1,North,Harbour,Boro Zone\n")
     assert run("build", zone_file, "--select", "trip_facts") == 1
+    assert run("revenue", 2019, 2020) == 1
     zone_file.write_text(zone_file.read_text() + "3,South,Mill,Boro Zone\n")
     assert run("build", zone_file) == 0
     assert tuples(warehouse.table("quarterly_revenue").read(), "service_type") == [("Green",), ("Yellow",)]
@@ -58,7 +59,7 @@ def test_files_are_loaded_built_and_compacted(run, warehouse, tmp_path):
     assert tuples(jobs.revenue(warehouse, 2019, 2020), "quarterly_revenue") == [(12,), (12,)]
     assert tuples(jobs.fare_percentiles(warehouse, "2020-01"), "pct90") == [(10.0,), (10.0,)]
     assert tuples(jobs.slow_destinations(warehouse, "2020-01", n=1), "dropoff_zone") == [("Mill",)]
-    for model in map(warehouse.qualified, MODEL_NOTES):
+    for model in map(warehouse.qualified, TABLES):
         assert warehouse.spark.catalog.getTable(model).description
         assert all(field.metadata["comment"] for field in warehouse.spark.table(model).schema)
 

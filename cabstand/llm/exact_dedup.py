@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.documents import BLANK, KEY, id_of, kept_rows, keyed_texts
-from cabstand.llm.joins import attach, fits_everywhere, small_or_shuffled
+from cabstand.llm.joins import attach, possibly_among, small_or_shuffled
 from cabstand.llm.steps import store, stored
 
 TextFunction = Callable[[Column], Column]
@@ -55,7 +55,7 @@ def _verdicts(docs: DataFrame, normalize: TextFunction | None, prefer: TextFunct
         .withColumn("hash", F.unhex(F.substring("text_sha256", 1, bits // 4)))
     )
     verdicts = _verdicts_by_hash(texts)
-    collisions = _collisions(texts, store(verdicts.where("group_size > 1").select(*KEY).distinct()))
+    collisions = _collisions(texts, verdicts.where("group_size > 1"))
     if collisions.isEmpty():
         return verdicts
     # Where different texts share a hash, their bytes become part of it.
@@ -78,13 +78,11 @@ def _verdicts_by_hash(texts: DataFrame) -> DataFrame:
     )
 
 
-def _collisions(texts: DataFrame, grouped_keys: DataFrame) -> DataFrame:
+def _collisions(texts: DataFrame, grouped: DataFrame) -> DataFrame:
     """The hashes that stand for several ``variants`` of bytes.
 
-    Texts that are alone in their group are left out if that takes no shuffle. Otherwise the comparison's own
-    shuffle, which moves a text once per task that has read it, is cheaper than the one that would find them.
+    The comparison moves a text once per task that has read it. Only ``grouped`` ones need it, and a filter of a
+    fixed size leaves out as many of the others as it can tell.
     """
-    if fits_everywhere(grouped_keys):
-        texts = texts.join(F.broadcast(grouped_keys), KEY, "left_semi")
-    variants = texts.select("hash", "content").distinct()
+    variants = possibly_among(texts, grouped, KEY).select("hash", "content").distinct()
     return store(variants.groupBy("hash").agg(F.count("*").alias("variants")).where("variants > 1"))

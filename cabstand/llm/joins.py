@@ -14,6 +14,7 @@ from cabstand.operators.lookups import is_small
 SMALL_BYTES = 4 * 1024 * 1024
 HOT_ROWS = 1_000
 MAX_HOT_KEYS = 5_000
+FILTER_WORDS = 1 << 19
 
 
 def fits_everywhere(table: DataFrame) -> bool:
@@ -34,6 +35,20 @@ def beside_texts(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """All ``rows`` whose keys ``wanted`` has, and some others, without shuffling ``rows``.
+
+    The keys are folded into a Bloom filter of at most ``words`` 64-bit words, three bits of one word per key, so
+    the broadcast has that bound however many they are. With two keys a word, a few in a thousand other rows pass;
+    as the filter fills, all do.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {words:d})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52)))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_unset")) == 0), "semi")
+
+
 def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
 ) -> DataFrame:

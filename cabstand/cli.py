@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
-import typing
-from collections.abc import Callable, Iterator, Sequence
-from types import ModuleType
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
 from cabstand import jobs
 from cabstand.analytics import queries as analytics
+from cabstand.commands import add_commands, run_command
 from cabstand.ingest import queries as ingest
 from cabstand.ingest.monthly import LoadFailed
 from cabstand.maintenance import queries as maintenance
@@ -21,9 +17,7 @@ from cabstand.models.catalog import MissingModel
 from cabstand.plans import queries as plans
 from cabstand.quality import queries as quality
 from cabstand.reports import queries as reports
-from cabstand.session import build_session
 from cabstand.sources.pages import PagesRanOut
-from cabstand.storage.warehouse import Warehouse
 from cabstand.streaming import queries as streaming
 
 logger = logging.getLogger(__name__)
@@ -31,75 +25,20 @@ logger = logging.getLogger(__name__)
 _QUERY_MODULES = (ingest, maintenance, models, plans, quality, reports, analytics, streaming)
 
 
-def _public_functions(module: ModuleType) -> Iterator[Callable]:
-    for name, value in vars(module).items():
-        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
-            yield value
-
-
-def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter, annotation: type) -> None:
-    value_type = (*typing.get_args(annotation), annotation)[0]
-    if parameter.default is parameter.empty:
-        parser.add_argument(parameter.name, type=value_type)
-        return
-    if value_type is bool:
-        kind = {"action": argparse.BooleanOptionalAction}
-    else:
-        kind = {"type": value_type, "nargs": "+" if typing.get_origin(annotation) is Sequence else None}
-    flag = f"--{parameter.name.replace('_', '-')}"
-    parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
-
-
-def _add_command(commands: argparse._SubParsersAction, function: Callable) -> None:
-    description = inspect.getdoc(function).replace("``", "")
-    parser = commands.add_parser(
-        function.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-    )
-    parser.set_defaults(function=function)
-    annotations = typing.get_type_hints(function)
-    for parameter in inspect.signature(function).parameters.values():
-        if parameter.name == "warehouse":
-            required = parameter.default is parameter.empty
-            parser.add_argument("--warehouse", required=required, help="folder that holds the stored tables")
-            parser.add_argument("--namespace", default="trips", help="their namespace in the catalog")
-        elif parameter.name != "spark":
-            _add_parameter(parser, parameter, annotations[parameter.name])
-    if annotations["return"] is DataFrame:
-        parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        parser.add_argument("--show", type=int, default=40, help="how many rows to show")
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="cabstand", description="Load, clean, check and analyse trips with Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in _public_functions(jobs):
-        _add_command(commands, job)
+    commands = add_commands(parser, "COMMAND", jobs)
     query = commands.add_parser("query", help="Run a model, check or report on the raw tables of a data folder.")
-    queries = query.add_subparsers(required=True, metavar="NAME")
-    for module in _QUERY_MODULES:
-        for function in _public_functions(module):
-            _add_command(queries, function)
+    add_commands(query, "NAME", *_QUERY_MODULES)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a source failed to load, a check found an error or a model is absent."""
-    arguments = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("cabstand").setLevel(logging.INFO)
-
-    arguments["spark"] = spark = SparkSession.getActiveSession() or build_session()
-    if arguments.get("warehouse"):
-        arguments["warehouse"] = Warehouse(spark, arguments["warehouse"], arguments["namespace"])
-    function = arguments["function"]
     try:
-        result = function(**{name: arguments[name] for name in inspect.signature(function).parameters})
+        run_command(build_parser(), argv)
     except (LoadFailed, MissingModel, PagesRanOut, jobs.ChecksFailed) as failure:
         logger.error("%s", failure)
         return 1
-    if arguments.get("output"):
-        result.write.parquet(arguments["output"])
-    elif result is not None:
-        result.show(arguments["show"], truncate=False)
     return 0

@@ -24,13 +24,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivery:
-    """How long a run took, and how many messages it and all runs have delivered and broken lines they have met."""
+    """How long a run took, and how many messages it and all runs have delivered and broken lines they have met.
+
+    The messages of ``uncounted_batches`` were delivered just before a crash, and are in no count.
+    """
 
     messages: int
     seconds: float
     messages_in_all_runs: int
     broken_lines: int = 0
     broken_lines_in_all_runs: int = 0
+    uncounted_batches: int = 0
 
 
 def publish_trips(
@@ -50,7 +54,7 @@ def publish_trips(
     messages = _messages(stream_files(spark, path, ddl(GREEN.fields), files_per_batch, csv))
     tally = Tally(spark, checkpoint, lambda report: report["numInputRows"])
     run_stream(spark, topic.writer(messages), checkpoint, every, tally=tally)
-    delivery = Delivery(tally.this_run, time.monotonic() - started, tally.all_runs)
+    delivery = Delivery(tally.this_run, time.monotonic() - started, tally.all_runs, uncounted_batches=tally.uncounted())
     logger.info("delivered %d messages in %.2f seconds", delivery.messages, delivery.seconds)
     return delivery
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.storage.files import FileSystem
 
+logger = logging.getLogger(__name__)
+
 
 class BatchCounts:
     """One count per batch, noted in ``folder``. A batch that is replayed leaves the same note, and so counts once."""
@@ -22,24 +25,29 @@ class BatchCounts:
     def record(self, batch_id: int, count: int) -> None:
         """Note a batch's count, and add it to ``this_run`` unless it was noted before."""
         note = f"{self._folder}/{batch_id}-{count}"
-        if count and not self._files.exists(note):
+        if not self._files.exists(note):
             self._files.mark(note)
             self.this_run += count
 
     @property
     def all_runs(self) -> int:
         """The sum over all noted batches."""
-        return sum(map(int, dict(name.split("-") for name in self._files.data_names(self._folder)).values()))
+        return sum(self._notes().values())
+
+    def _notes(self) -> dict[int, int]:
+        """The largest count noted for each batch: a replay that the sink skips reads no rows."""
+        return dict(sorted(tuple(map(int, name.split("-"))) for name in self._files.data_names(self._folder)))
 
 
 class Tally(BatchCounts):
     """Adds up what ``measure`` reads from each batch's progress report, of which Spark remembers only the latest.
 
-    A batch that ends between the last ``note`` and a crash is missing from the counts.
+    A batch that ends between the last ``note`` and a crash is missing from the counts; ``uncounted`` tells of those.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, measure: Callable[[dict], int]):
         super().__init__(spark, f"{checkpoint}/counts")
+        self._commits = f"{checkpoint}/commits"
         self._measure = measure
         self._latest = -1
 
@@ -52,4 +60,14 @@ class Tally(BatchCounts):
             reports.append(json.loads(report.json()))
         for report in reports:
             self._latest = max(self._latest, report["batchId"])
-            self.record(report["batchId"], self._measure(report))
+            # A stream that is idle reports under the id of its next batch.
+            if "addBatch" in report["durationMs"]:
+                self.record(report["batchId"], self._measure(report))
+
+    def uncounted(self) -> int:
+        """How many finished batches of all runs have no note. If any has none, ``all_runs`` may be too low."""
+        finished = max(map(int, self._files.data_names(self._commits)), default=-1) + 1
+        missing = finished - sum(batch_id < finished for batch_id in self._notes())
+        if missing:
+            logger.warning("a crash took the counts of %d batches; their output is whole", missing)
+        return missing

@@ -30,13 +30,15 @@ class Windows:
     """The windows after a run, and the numbers of messages that it and all runs so far set aside.
 
     The ``finished`` ones are in the table. Those ``still_open`` are read from the stream's state without
-    closing them, so a later run can add to them.
+    closing them, so a later run can add to them. What ``uncounted_batches`` set aside just before a crash is in
+    neither number.
     """
 
     finished: DataFrame
     still_open: DataFrame
     set_aside: int
     set_aside_in_all_runs: int
+    uncounted_batches: int
 
     def all(self) -> DataFrame:
         return union_all([self.finished, self.still_open])
@@ -116,7 +118,7 @@ def _run(
     still_open = finished.limit(0)
     if FileSystem(table.spark, checkpoint).exists(f"{checkpoint}/state"):
         still_open = present(table.spark.read.format("statestore").load(checkpoint).select(*state_columns))
-    return Windows(finished, still_open, tally.this_run, tally.all_runs)
+    return Windows(finished, still_open, tally.this_run, tally.all_runs, tally.uncounted())
 
 
 def _set_aside(report: dict) -> int:

@@ -27,6 +27,7 @@ from cabstand.streaming.messages import decode_messages, longest_sessions
 from cabstand.streaming.publish import publish_trips
 from cabstand.streaming.redeliveries import drop_redeliveries
 from cabstand.streaming.runner import checkpoint_of
+from cabstand.streaming.tally import Tally
 from cabstand.streaming.topics import FolderTopic, KafkaTopic, topic_at
 from tests.support import (
     arrow_table,
@@ -172,7 +173,20 @@ def test_a_backlog_is_worked_off_in_batches_with_exact_counts(spark, warehouse,
     assert (state / "commits/5").exists() and len(list(state.glob("state/0/[0-9]*"))) == 2
     assert first.set_aside == 6 and tuples(first.all(), "session_start", "trips") == [(at(0), 6)]
     later = windows.route_sessions(sender.deliver((7, "ping")), table)
-    assert (later.set_aside, later.set_aside_in_all_runs) == (1, 7)
+    assert (later.set_aside, later.set_aside_in_all_runs, later.uncounted_batches) == (1, 7, 0)
+
+
+def test_a_batch_whose_count_a_crash_took_is_reported(spark, tmp_path, monkeypatch):
+    def publish(month: str):
+        write_csv(tmp_path / f"csv/green_tripdata_{month}.csv", GREEN, trip(GREEN, f"{month}-15 08:00:00"))
+        return publish_trips(spark, str(tmp_path / "csv"), topic, str(tmp_path / "state"))
+
+    topic = FolderTopic(str(tmp_path / "published"))
+    with monkeypatch.context() as crash:
+        crash.setattr(Tally, "note", lambda *_: None)
+        publish("2020-01")
+    delivery = publish("2020-02")
+    assert (topic.read(spark).count(), delivery.messages_in_all_runs, delivery.uncounted_batches) == (2, 1, 1)
 
 
 def test_a_payload_cannot_forge_its_end_and_a_repeated_key_spoils_only_its_value(spark):

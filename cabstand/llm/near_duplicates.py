@@ -10,6 +10,7 @@ Shingles are compared by 56-bit hashes and whole sets by 128-bit ones. Nothing e
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -35,7 +36,7 @@ from cabstand.llm.shingles import (
 from cabstand.llm.steps import store, stored
 from cabstand.llm.tiles import all_links, linked_groups
 
-_SKETCH_TASKS = 8
+_SKETCHES_PER_SUM = 16
 
 
 def find_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False) -> DataFrame:
@@ -65,7 +66,7 @@ def _verdicts(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFram
     columns = f"{KEY_COLUMNS}, size bigint, node binary, tag bigint, sketch binary"
     census = map_batches(texts, partial(_take_census, width=join.shingle_words), columns)
     census = store(census.withColumn("place", F.monotonically_increasing_id()))
-    counts = _summed_sketch(census.where("sketch IS NOT NULL").select("sketch"))
+    counts = summed_sketch(census.where("sketch IS NOT NULL").select("sketch"))
     order = docs.sparkSession.sparkContext.broadcast(ShingleOrder(counts, join.hot_list))
     rows = census.where("doc IS NOT NULL").drop("sketch")
     per_set = F.count("*").alias("copies"), F.min(F.struct(*KEY, "place")).alias("first")
@@ -108,12 +109,17 @@ def _take_census(batches: Batches, width: int) -> Iterator[tuple]:
         yield *[[None]] * 5, [packed_sketch(counts)]
 
 
-def _summed_sketch(sketches: DataFrame) -> np.ndarray:
+def summed_sketch(sketches: DataFrame, per_sum: int = _SKETCHES_PER_SUM) -> np.ndarray:
+    """Add up a stored column ``sketch`` along a tree, whose width follows their number. ``per_sum`` are collected."""
+
     def total(parts: Iterator[bytes]) -> np.ndarray:
         return sum(map(unpacked_sketch, parts), np.zeros(COUNTERS, np.int64))
 
     def add_sketches(batches: Batches) -> Iterator[tuple]:
         yield ([packed_sketch(total(part.as_py() for batch in batches for part in batch["sketch"]))],)
 
-    sums = map_batches(sketches.coalesce(_SKETCH_TASKS), add_sketches, "sketch binary")
-    return total(row.sketch for row in sums.collect())
+    left = sketches.count()
+    while left > per_sum:
+        left = math.ceil(left / per_sum)
+        sketches = store(map_batches(sketches.coalesce(left), add_sketches, "sketch binary"))
+    return total(row.sketch for row in sketches.collect())

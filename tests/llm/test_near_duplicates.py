@@ -9,9 +9,10 @@ import pytest
 
 from cabstand.llm import queries
 from cabstand.llm.components import connected_components
-from cabstand.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from cabstand.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, summed_sketch
 from cabstand.llm.neighbourhoods import JaccardJoin
 from cabstand.llm.set_join import similar_sets
+from cabstand.llm.shingles import COUNTERS, packed_sketch
 from tests.llm.corpora import Document, documents, edited, id_order, lower_words_of, odd_documents, prose
 from tests.support import assert_same_rows, frame, tuples
 
@@ -73,6 +74,13 @@ def test_components_close_chains_and_stars(spark, task_edges):
     assert sorted(Counter(roots.values()).values()) == [10, 21] and roots[0] == roots[20] != roots[100]
 
 
+@pytest.mark.parametrize("per_sum", [2, 16])
+def test_sketches_add_up_alike_along_any_tree(spark, per_sum):
+    counts = np.arange(COUNTERS) % 1_000
+    sketches = spark.createDataFrame([(packed_sketch(counts << shift),) for shift in range(0, 40, 8)], "sketch binary")
+    assert np.array_equal(summed_sketch(sketches.repartition(5), per_sum), counts * 0x0101010101)
+
+
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(2, Fraction(1, 2), block_tokens=2_000, hot_list=5)])
 def test_links_and_components_match_brute_force(spark, join):
     rows = [*families(1), *odd_documents()]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cabstand.llm.batches import Batches, chunks, in_batches, map_batches, map_groups
 from cabstand.llm.bin_completion import complete_bins
 from cabstand.llm.documents import text_or_empty
+from cabstand.llm.sharding import assign_shards
 from cabstand.llm.steps import store
 from cabstand.llm.vocabulary import ID
 
@@ -45,8 +46,9 @@ def pack_documents(
     """Place every token of every document in as few sequences of at most ``capacity`` as the search finds.
 
     A document is its ids and then ``end_id``. Only a longer one is cut, into full pieces and a rest. Pieces are
-    dealt by hash into groups of about ``group_pieces``, so each group mirrors the corpus and loses less than one
+    shuffled into groups of at most ``group_pieces``, so each group mirrors the corpus and loses less than one
     sequence to rounding. Each is packed by ``bin_completion.complete_bins``, which never does worse than best fit.
+    The same documents give the same sequences, however they are split into files and on any cluster.
 
     Returns per piece ``doc_id``, ``piece`` from 0, its ``start`` in the document, ``length``, ``ids_crc32``,
     ``sequence_id`` and its ``offset`` there; ``with_ids`` adds the packed ``ids`` that ``build_sequences`` needs.
@@ -72,7 +74,7 @@ def pack_documents(
     pieces = map_batches(docs.select("doc_id", text_or_empty()), cut_into_pieces, f"{_PIECE_COLUMNS}, ids binary")
     pieces = store(pieces.withColumn("place", F.monotonically_increasing_id()))
     groups = max(math.ceil(pieces.count() / group_pieces), 1)
-    dealt = pieces.select(*_PIECE, "place", F.pmod(F.xxhash64("place"), F.lit(groups)).alias("group"))
+    dealt = assign_shards(pieces.drop("ids"), groups, order_by=_PIECE).selectExpr(*_PIECE, "place", "shard AS group")
     pack = partial(_pack_group, capacity=capacity, steps_per_piece=steps_per_piece)
     columns = f"{_PIECE_COLUMNS}, sequence_id bigint, offset bigint, place bigint"
     placed = map_groups(dealt, ["group"], pack, columns, order=[*_PIECE, "place"], yields_rows=True)

@@ -16,7 +16,7 @@ from cabstand.llm.bin_completion import best_fit_decreasing, complete_bins
 from cabstand.llm.packing import build_sequences, pack_documents
 from cabstand.llm.vocabulary import tokenizer_file
 from cabstand.llm.word_tokenizer import WordTokenizer
-from tests.llm.corpora import Document, documents, odd_documents
+from tests.llm.corpora import Document, documents, odd_documents, prose
 from tests.support import assert_same_rows, tuples
 
 
@@ -74,6 +74,13 @@ def test_odd_rows_are_packed_in_several_groups_and_joined_into_sequences(spark):
         assert zlib.crc32(sequences[sequence_id][4 * offset : 4 * (offset + length)]) == checksum
 
 
+def test_the_sequences_do_not_depend_on_the_layout_of_the_input(spark):
+    rows = [*((number, prose(number, number % 40)) for number in range(150)), *[(7, "a repeated row")] * 60]
+    layouts = documents(spark, rows).coalesce(1), documents(spark, rows[::-1]).repartition(3)
+    one, other = (tuples(pack_documents(docs, queries.word_tokenizer(), 64, group_pieces=25)) for docs in layouts)
+    assert one == other
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, []), queries.word_tokenizer()).count() == 0
 

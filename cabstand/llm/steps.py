@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.session import tuned
+from cabstand.storage.files import FileSystem
 from cabstand.storage.scratch import scratch_folder, scratch_scope
 
 # Once a step is stored nothing reads its shuffles again, so they need not wait for a garbage collection.
@@ -31,6 +32,23 @@ def stored(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def written_once(spark: SparkSession, parent: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows in the folder ``name`` of ``parent``, which are computed first unless an earlier run has left them.
+
+    The folder appears whole or not at all, so a run that stops leaves nothing that could pass for a result.
+    """
+    files, folder = FileSystem(spark, parent), f"{parent}/{name}"
+    if not files.exists(folder):
+        hidden = files.new_folder(parent, "_writing")
+        try:
+            with scratch_scope():
+                _through(f"{hidden}/rows", compute())
+            files.rename(f"{hidden}/rows", folder)
+        finally:
+            files.discard(hidden)
+    return spark.read.parquet(folder)
+
+
 def _through(folder: str, rows: DataFrame) -> DataFrame:
     with tuned(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.mode("append").parquet(folder)

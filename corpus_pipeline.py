@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from cabstand.llm.documents import NOT_BLANK, read_documents
 from cabstand.llm.exact_dedup import drop_exact_duplicates, without_blanks
 from cabstand.llm.near_duplicates import drop_near_duplicates
-from cabstand.llm.packing import pack_documents
+from cabstand.llm.packing import build_sequences, pack_documents
 from cabstand.llm.quality_classifier import drop_low_grades
 from cabstand.llm.queries import CLEAN, quality_model, word_tokenizer
 from cabstand.llm.repeated_passages import remove_repeated_passages
-from cabstand.llm.steps import stored
+from cabstand.llm.steps import stored, written_once
 from cabstand.session import build_session
 
 # A repeat is a passage from fifty words on, which hardly ever take fewer than 200 bytes. In scripts that have no
@@ -70,16 +70,36 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents. Each result is written to the shared folder and read back."""
+    """Apply all stages to a data folder's documents.
+
+    Each result is written to the shared folder and read back, and freed as soon as the next one is written.
+    """
+
+    @stored
+    def through(docs: DataFrame, stages: list[tuple]) -> DataFrame:
+        *earlier, (_, last) = stages
+        return last(spark, through(docs, earlier) if earlier else docs, sf_dir)
+
+    return through(read_documents(spark, sf_dir), STAGES)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Keep each stage's result in a folder of ``output``, and return the training sequences, in ``sequences``.
+
+    The placed pieces are those of ``run``, with their ids. Stages whose folders exist are not run again, so a
+    job that stopped goes on where it was. Other documents need another ``output``.
+    """
+    *cleaning, (packing, _) = STAGES
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(partial(stage, spark))(docs, sf_dir)
-    return docs
+    for name, stage in cleaning:
+        docs = written_once(spark, output, name, partial(stage, spark, docs, sf_dir))
+    pieces = written_once(spark, output, packing, partial(pack_documents, docs, word_tokenizer(), with_ids=True))
+    return written_once(spark, output, "sequences", partial(build_sequences, pieces))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the places of the pieces")
+    parser.add_argument("output", help="folder for each stage's result and the sequences; a rerun resumes there")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    run_into(build_session(), arguments.data_dir, arguments.output)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -46,3 +48,35 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_odd_rows_and_no_rows_pass_through_all_stages(spark, tmp_path, rows, ids):
     folder = write_folder(spark, tmp_path, rows, [(903, 1, 0), (904, 1, None), (905, None, 0), (None, 0, 0)])
     assert tuples(corpus_pipeline.run(spark, folder).where("piece = 0"), "doc_id") == list(zip(ids))
+
+
+def test_a_stage_is_freed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    files, still_there = [], []
+
+    def stage(spark, docs, sf_dir):
+        files.append(Path(docs.inputFiles()[0].removeprefix("file:")))
+        still_there.append([file.exists() for file in files[1:]])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [(1, "one")], [])).count() == 1
+    assert still_there == [[], [True], [False, True], [False, False, True]] and files[0].exists()
+
+
+def test_a_stopped_job_goes_on_at_its_stage_and_ends_with_sequences(spark, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error(text) IS NULL")
+
+    folder = write_folder(spark, tmp_path, [(1, "one two"), (2, "one two"), (3, "three")], [])
+    stages, output = corpus_pipeline.STAGES, tmp_path / "output"
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run_into(spark, folder, str(output))
+    assert {path.name for path in output.iterdir()} == {"quality_classifier", "exact_dedup"}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    (sequence,) = corpus_pipeline.run_into(spark, folder, str(output)).collect()
+    assert sequence.lengths == [3, 2] and len(sequence.ids) == 4 * 5
+    cleaned = spark.read.parquet(str(output / "suffix_array_dedup"))
+    assert tuples(cleaned, "doc_id", "text") == [(1, "one two"), (3, "three")]

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A feature is half trusted when its association with the grade is this many standard errors.
-_TRUSTED_ERRORS = 6.0
+# A feature is half trusted when its association with the grade is this many standard errors for each tenfold of
+# examples. More examples bring more features that stand out by chance, and few cannot make a true one stand out far.
+_TRUSTED_ERRORS_PER_TENFOLD = 2.0
 _ITERATIONS = 60
 _HISTORY = 10
 _BLOCK_ENTRIES = 1 << 19
@@ -99,15 +100,20 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _trust(features: SparseRows, steps: np.ndarray, width: int) -> np.ndarray:
-    """From 0 to 1 per feature, by its strongest score test against "this grade or better"."""
-    sums, squares = (features.column_sums(np.ones(features.count), width, power) for power in (1, 2))
-    spread = squares - sums**2 / features.count
+    """From 0 to 1 per feature, by its strongest score test between one grade and all better ones.
+
+    Worse grades stay out of a test, as they are worse for other reasons and would only dilute it.
+    """
     strongest = np.zeros(width)
-    for step in range(1, steps.max() + 1):
-        better = (steps >= step).astype(np.float64)
-        covariance = features.column_sums(better - better.mean(), width)
-        strongest = np.maximum(strongest, covariance**2 / (better.var() * np.maximum(spread, 1e-6)))
-    return strongest**3 / (strongest**3 + _TRUSTED_ERRORS**6)
+    for step in range(steps.max()):
+        tested, better = (steps >= step).astype(np.float64), (steps > step).astype(np.float64)
+        share = better.sum() / tested.sum()
+        sums, squares = (features.column_sums(tested, width, power) for power in (1, 2))
+        spread = np.maximum(squares - sums**2 / tested.sum(), 1e-6)
+        covariance = features.column_sums(better - share * tested, width)
+        strongest = np.maximum(strongest, covariance**2 / (share * (1 - share) * spread))
+    trusted_errors = _TRUSTED_ERRORS_PER_TENFOLD * np.log10(features.count)
+    return strongest**3 / (strongest**3 + trusted_errors**6)
 
 
 def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

@@ -8,35 +8,44 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.batches import Batches, chunks, concatenated, map_batches, text_function
 from cabstand.llm.documents import text_or_empty
 from cabstand.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
+from cabstand.llm.steps import store
 from cabstand.llm.words import Words
 from cabstand.operators.ranking import first_per_group
+from cabstand.storage.scratch import scratch_scope
 
 _SLOT_BITS = 19
-_STEM_BYTES = 4
+_STEM_BYTES = 5
 _BINS = 16
 # The features are hashed words, hashed stems, byte values, and the bins of four measures of the whole text.
 _FIRST_STEM = 1 << _SLOT_BITS
 _FIRST_BYTE = 2 * _FIRST_STEM
 _FIRST_BIN = _FIRST_BYTE + 256
 _FEATURES = _FIRST_BIN + 4 * _BINS
+_MODEL_COLUMNS = "features array<int>, weights array<double>, grades array<bigint>, thresholds array<double>"
 
 
-def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000) -> OrdinalModel | None:
+@scratch_scope()
+def fit_quality_model(
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, max_entries: int = 12_000_000
+) -> OrdinalModel | None:
     """Learn from the documents that ``ratings`` (``doc_id``, an integer ``grade``; higher is better) covers.
 
     The model is fitted in the session's own process, on at most ``max_examples`` rated documents, chosen by a
-    hash of their ids. Null ids and null grades are ignored. A document with several ratings gets the lowest,
-    and of several texts under one id only one is used. Without any example there is no model, and so None.
+    hash of their ids. Long texts make that sample smaller rather than being cut: it ends before its features
+    exceed ``max_entries``, about two per distinct word of each text, but always has one example.
+
+    Null ids and null grades are ignored. A document with several ratings gets the lowest, and of several texts
+    under one id only one is used. Without any example there is no model, and so None.
     """
     grades = ratings.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.min("grade").alias("grade"))
     present = grades.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = present.orderBy(_lot(), "doc_id").limit(max_examples)
     rated = docs.select("doc_id", text_or_empty()).join(F.broadcast(sample), "doc_id")
 
     def describe(batches: Batches) -> Iterator[tuple]:
@@ -48,15 +57,40 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 1
             yield chunk["doc_id"], chunk["grade"], *lists
 
     columns = "doc_id bigint, grade bigint, features array<int>, values array<float>"
-    described = map_batches(first_per_group(rated, ["doc_id"], ["text"]), describe, columns)
-    model = _fit(described.toArrow().sort_by("doc_id"))
+    described = store(map_batches(first_per_group(rated, ["doc_id"], ["text"]), describe, columns))
+    if not (drawn := sorted(described.select(_lot(), F.size("features")).collect())):
+        return None
+    lots, entries = zip(*drawn)
+    fitting = max(np.searchsorted(np.cumsum(entries), max_entries, "right"), 1)
+    model = _fit(described.where(_lot() <= lots[fitting - 1]).toArrow().sort_by("doc_id"))
     pa.default_memory_pool().release_unused()
     return model
 
 
-def _fit(examples: pa.Table) -> OrdinalModel | None:
-    if not len(examples):
+def model_as_table(spark: SparkSession, model: OrdinalModel | None) -> DataFrame:
+    """A model as one row that can be written anywhere, so that it is fitted once for many corpora. None has no row."""
+    if model is None:
+        return spark.createDataFrame([], _MODEL_COLUMNS)
+    used = np.flatnonzero(model.weights)
+    row = [values.tolist() for values in (used, model.weights[used], model.grades, model.thresholds)]
+    return spark.createDataFrame([row], _MODEL_COLUMNS)
+
+
+def model_from_table(table: DataFrame) -> OrdinalModel | None:
+    """The inverse of ``model_as_table``."""
+    if (row := table.first()) is None:
         return None
+    weights = np.zeros(_FEATURES)
+    weights[row.features] = row.weights
+    return OrdinalModel(weights, np.array(row.grades), np.array(row.thresholds))
+
+
+def _lot() -> Column:
+    """Documents enter the sample in the order of this number."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"))
+
+
+def _fit(examples: pa.Table) -> OrdinalModel:
     rows = np.repeat(np.arange(len(examples), dtype=np.int32), pc.list_value_length(examples["features"]))
     entries = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "values"))
     return fit_ordinal(SparseRows(len(examples), rows, *entries), examples["grade"].to_numpy(), _FEATURES)

@@ -1,12 +1,20 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cabstand.llm import queries
 from cabstand.llm.ordinal import SparseRows, fit_ordinal
-from cabstand.llm.quality_classifier import drop_low_grades, fit_quality_model, grade_documents
+from cabstand.llm.quality_classifier import (
+    drop_low_grades,
+    fit_quality_model,
+    grade_documents,
+    model_as_table,
+    model_from_table,
+    text_features,
+)
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import tuples
 
@@ -56,11 +64,39 @@ def test_without_ratings_everything_stays_and_one_grade_is_certain(spark):
     assert grade_documents(nothing, model, 2).count() == 0
 
 
-def test_query_is_accurate_on_labels_it_has_not_seen(spark, large_dir, tmp_path):
-    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
-    labels.where("doc_id % 4 > 0").write.parquet(str(tmp_path / "labels.parquet"))
-    (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
-    judged = queries.quality_classifier(spark, str(tmp_path)).join(labels.where("doc_id % 4 = 0"), "doc_id")
+def test_the_sample_ends_where_its_features_would_exceed_their_bound(spark):
+    docs = documents(spark, [(number, graded_text(number)) for number in range(90)])
+    ratings = docs.selectExpr("doc_id", "doc_id % 3 AS grade")
+    first = [row.text for row in docs.orderBy(F.xxhash64("doc_id")).take(30)]
+    bounded = fit_quality_model(docs, ratings, max_entries=len(text_features(pa.array(first)).rows))
+    assert np.array_equal(bounded.weights, fit_quality_model(docs, ratings, max_examples=30).weights)
+    assert len(fit_quality_model(docs, ratings, max_entries=1).grades) == 1
+
+
+@pytest.mark.parametrize("grade", ["doc_id % 3", "2", "CAST(NULL AS INT)"])
+def test_a_written_model_grades_as_the_fitted_one(spark, tmp_path, grade):
+    docs = documents(spark, [(number, graded_text(number)) for number in range(60)])
+    model = fit_quality_model(docs, docs.selectExpr("doc_id", f"{grade} AS grade"))
+    model_as_table(spark, model).write.parquet(str(tmp_path / "model"))
+    read = model_from_table(spark.read.parquet(str(tmp_path / "model")))
+    assert tuples(grade_documents(docs, read, 2)) == tuples(grade_documents(docs, model, 2))
+
+
+def kept_shares(spark, data_dir: str, folder, taught: str) -> dict[str, float]:
+    """Teach the query some of the labels, and return how much it keeps of each kind among the others."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labels.where(taught).write.parquet(str(folder / "labels.parquet"))
+    (folder / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    judged = queries.quality_classifier(spark, str(folder)).join(labels.where(f"NOT ({taught})"), "doc_id")
     kind = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
-    kept = dict(tuples(judged.groupBy(kind).agg(F.avg(F.col("kept").cast("int")))))
+    return dict(tuples(judged.groupBy(kind).agg(F.avg(F.col("kept").cast("int")))))
+
+
+def test_query_is_accurate_on_labels_it_has_not_seen(spark, large_dir, tmp_path):
+    kept = kept_shares(spark, large_dir, tmp_path, "doc_id % 4 > 0")
     assert kept["clean"] > 0.98 and kept["junk"] < 0.03 and kept["toxic"] < 0.1
+
+
+def test_a_few_hundred_labels_catch_most_toxic_documents(spark, large_dir, tmp_path):
+    kept = kept_shares(spark, large_dir, tmp_path, "doc_id % 10 = 0")
+    assert kept["clean"] > 0.97 and kept["junk"] < 0.03 and kept["toxic"] < 0.4

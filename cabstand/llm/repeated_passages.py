@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.batches import Batches, chunks, concatenated, map_batches, map_groups
-from cabstand.llm.documents import KEY, KEY_COLUMNS, id_of, keyed_rows, keyed_texts
+from cabstand.llm.documents import KEY, KEY_COLUMNS, NOT_BLANK, id_of, keyed_rows, keyed_texts
 from cabstand.llm.expressions import bound
 from cabstand.llm.joins import attach_large, beside_texts
 from cabstand.llm.steps import store, stored
@@ -32,6 +32,11 @@ from cabstand.llm.suffix_arrays import anchored_contexts, merged_spans, repeats_
 from cabstand.llm.words import scrambled
 from cabstand.operators.frames import union_all
 
+# A repeat is a passage from fifty words on, which hardly ever take fewer than 200 bytes. In scripts that have no
+# spaces between words, twice as many bytes are one. Shorter repeats are ordinary phrases, and stay.
+MIN_PASSAGE_WORDS = 50
+MIN_PASSAGE_BYTES = 200
+
 _SPAN = [*KEY, "start", "length"]
 _SPAN_COLUMNS = f"{KEY_COLUMNS}, start int, length int"
 # Each time crowded anchors are split, a window has this many times fewer anchors to choose from.
@@ -40,7 +45,7 @@ _MAX_CONTINUATION_BYTES = 3
 
 
 def find_repeated_passages(
-    docs: DataFrame, min_bytes: int, keep_first: bool = True, group_rows: int = 20_000
+    docs: DataFrame, min_bytes: int, keep_first: bool = True, group_rows: int = 20_000, and_clean: bool = False
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``length``) and the ``kept`` bytes.
 
@@ -49,6 +54,9 @@ def find_repeated_passages(
     position counts. Strings never cross texts and are judged on the input. Spans are maximal and in order.
     ``group_rows`` bounds the contexts that meet in a task and does not change the result.
 
+    ``and_clean`` adds the ``text`` without the later copies of passages: the spans of ``MIN_PASSAGE_BYTES`` that
+    meet ``is_passage``. That takes a second search, on which ``min_bytes`` and ``keep_first`` have no bearing.
+
     A null, empty or shorter text loses nothing, and a long one is searched whole. Repeated rows repeat each
     other, but as none of them is earlier, ``keep_first`` treats them all as the first. Null ids come last, other
     columns are ignored, and no rows give no rows.
@@ -57,7 +65,12 @@ def find_repeated_passages(
     rows = keyed_texts(docs).join(beside_texts(spans), KEY, "left").withColumn("spans", F.nvl("spans", F.array()))
     kept = bound(F.col("text").cast("binary"), lambda data: _between(data, F.col("spans")).cast("binary"))
     n_bytes = F.octet_length("text").cast("bigint")
-    return rows.select(id_of().alias("doc_id"), n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
+    columns = [id_of().alias("doc_id"), n_bytes.alias("n_bytes"), "spans", kept.alias("kept")]
+    if and_clean:
+        later = _removed_spans(docs, MIN_PASSAGE_BYTES, keep_first=True, group_rows=group_rows)
+        rows = rows.join(beside_texts(later.withColumnRenamed("spans", "later")), KEY, "left")
+        columns.append(_without(F.col("text"), F.col("later"), is_passage).alias("text"))
+    return rows.select(*columns)
 
 
 def remove_repeated_passages(
@@ -73,16 +86,27 @@ def remove_repeated_passages(
     partly in a span stays, so that the text is valid. A null text stays null, and one that loses everything
     becomes empty.
     """
+    spans = _removed_spans(docs, min_bytes, keep_first, group_rows)
+    text = _without(F.col("row.text"), F.col("spans"), only)
+    rows = keyed_rows(docs).join(beside_texts(spans), KEY, "left")
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def is_passage(repeat: Column) -> Column:
+    """Whether a repeated text is long enough to be a passage rather than a phrase."""
+    words = F.regexp_count(repeat, F.lit(f"{NOT_BLANK}+"))
+    return (words >= MIN_PASSAGE_WORDS) | (F.octet_length(repeat) >= 2 * MIN_PASSAGE_BYTES)
+
+
+def _without(text: Column, spans: Column, only: Callable[[Column], Column] | None) -> Column:
+    """The text without the whole characters of the spans that meet ``only``. Null spans leave it as it is."""
 
     def cut(data: Column) -> Column:
-        whole = F.filter(F.transform("spans", lambda span: _whole_characters(data, span)), lambda span: span.length > 0)
+        whole = F.filter(F.transform(spans, lambda span: _whole_characters(data, span)), lambda span: span.length > 0)
         chosen = F.filter(whole, lambda span: only(_text_at(data, span.start, span.length))) if only else whole
-        return bound(chosen, lambda spans: _between(data, spans))
+        return bound(chosen, lambda gaps: _between(data, gaps))
 
-    spans = _removed_spans(docs, min_bytes, keep_first, group_rows)
-    text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(bound(F.col("row.text").cast("binary"), cut))
-    rows = keyed_rows(docs).join(beside_texts(spans), KEY, "left")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return F.when(F.isnull(spans), text).otherwise(bound(text.cast("binary"), cut))
 
 
 def _text_at(data: Column, start: Column, length: Column) -> Column:

@@ -10,24 +10,19 @@ from __future__ import annotations
 import argparse
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm.documents import NOT_BLANK, read_documents
+from cabstand.llm.documents import read_documents
 from cabstand.llm.exact_dedup import drop_exact_duplicates, without_blanks
 from cabstand.llm.near_duplicates import drop_near_duplicates
 from cabstand.llm.packing import build_sequences, pack_documents
 from cabstand.llm.quality_classifier import drop_low_grades
 from cabstand.llm.queries import CLEAN, quality_model, word_tokenizer
-from cabstand.llm.repeated_passages import remove_repeated_passages
+from cabstand.llm.repeated_passages import MIN_PASSAGE_BYTES, is_passage, remove_repeated_passages
 from cabstand.llm.steps import stored, written_once
 from cabstand.session import build_session
 
-# A repeat is a passage from fifty words on, which hardly ever take fewer than 200 bytes. In scripts that have no
-# spaces between words, twice as many bytes are one. Shorter repeats are ordinary phrases, and stay.
-MIN_PASSAGE_WORDS = 50
-MIN_PASSAGE_BYTES = 200
-
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a model of the folder's labelled documents takes for clean. Without labels, keep everything."""
@@ -46,11 +41,6 @@ def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the later copies of every repeated passage out of the texts. All rows stay, and ``n_chars`` follows."""
-
-    def is_passage(repeat: Column) -> Column:
-        words = F.regexp_count(repeat, F.lit(f"{NOT_BLANK}+"))
-        return (words >= MIN_PASSAGE_WORDS) | (F.octet_length(repeat) >= 2 * MIN_PASSAGE_BYTES)
-
     cut = remove_repeated_passages(docs, MIN_PASSAGE_BYTES, only=is_passage)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 

@@ -38,6 +38,20 @@ def brute_force(rows: list[Document], window: int, keep_first: bool) -> list[tup
     ]
 
 
+def brute_force_cleaning(rows: list[Document]) -> list[tuple]:
+    """Each row's number of bytes in later copies of passages, and its text without them."""
+    cleaned = []
+    for (_, text), (_, spans, _) in zip(rows, brute_force(rows, 200, keep_first=True)):
+        left = data = (text or "").encode()
+        for start, length in reversed(spans):
+            whole = data[start : start + length].decode(errors="ignore").encode()
+            if len(whole.split()) >= 50 or len(whole) >= 400:
+                at = data.index(whole, start)
+                left = left[:at] + left[at + len(whole) :]
+        cleaned.append((len(data) - len(left), left.decode()))
+    return cleaned
+
+
 def assert_matches_brute_force(spark, rows: list[Document], window: int, keep_first: bool, **options) -> None:
     found = find_repeated_passages(documents(spark, rows), window, keep_first, **options).collect()
     actual = [(row.doc_id, list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
@@ -97,4 +111,22 @@ def test_query_matches_brute_force(spark, tiny_dir):
         (doc_id, len(text.encode()), sum(length for _, length in spans), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(rows, brute_force(rows, 400, keep_first=False))
     ]
+    expected = [(*measured, *cleaned) for measured, cleaned in zip(expected, brute_force_cleaning(rows))]
     assert_same_rows(tuples(queries.suffix_array_dedup(spark, tiny_dir)), expected)
+
+
+def test_query_cuts_passages_of_fifty_words_that_are_shorter_than_its_window(spark, tmp_path):
+    # The texts are made up for this test.
+    passage = " ".join(f"é{number:03d}" for number in range(50))
+    phrase = " ".join(f"p{number:03d}" for number in range(49))
+    assert 200 < len(phrase) < len(passage.encode()) < 400
+    untouched = [(1, f"<{passage}>"), (3, f"({phrase})"), (3, f"[{phrase}]"), (4, None), (5, "own"), (5, "own")]
+    cases = [(doc_id, text, text or "") for doc_id, text in untouched]
+    cases += [(2, f"before\n{passage}\nafter", "before\n\nafter"), (None, passage, "")]
+    documents(spark, [case[:2] for case in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text, left in cases:
+        data = (text or "").encode()
+        digest = hashlib.sha256(data).hexdigest()
+        expected.append((doc_id, len(data), 0, 0, digest, len(data) - len(left.encode()), left))
+    assert_same_rows(tuples(queries.suffix_array_dedup(spark, str(tmp_path))), expected)

document_models: take row counts from the build

Symptom: Documenting a fresh build read, shuffled and de-duplicated both raw taxi feeds a second time, only to count their staging views.
Evidence: On the large input the four repeated stages read 2,700,000 of 20,581,002 rows and wrote 151 of 750 shuffle MB, though the build had already counted those views.
Fix: data_dictionary accepts known row counts and document_models passes on the build's; a model without one, such as a skipped table, is still counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 970 -> 924 s, shuffle 7.15 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.29 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3624 -> 2772 s, shuffle 36.05 -> 27.18 GB, spill 0.00 -> 0.00 GB, read 20.26 -> 15.90 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1115 -> 868 s, shuffle 7.11 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 3.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from cabstand.feeds import COLUMN_NOTES
@@ -84,10 +86,11 @@ def read_model(warehouse: Warehouse, model: str) -> DataFrame:
     return rows
 
 
-def data_dictionary(warehouse: Warehouse) -> DataFrame:
+def data_dictionary(warehouse: Warehouse, known_counts: Mapping[str, int] | None = None) -> DataFrame:
     """One row per built model and column, with the type, row count and descriptions that the warehouse holds.
 
     Partition columns serve only the layout and are left out. Views are listed in the session that built them.
+    Counting a view runs its staging again, so after a build pass on the build's row counts as ``known_counts``.
     """
     models, headings = {}, []
     for name in MODEL_NOTES:
@@ -99,7 +102,7 @@ def data_dictionary(warehouse: Warehouse) -> DataFrame:
             models[name] = rows.drop(table.partition_by) if table.partition_by else rows
             headings.append((name, "table", table.comment()))
     about = literal_rows(warehouse.spark, headings, dict.fromkeys(["table_name", "kind", "description"], "string"))
-    columns = list_columns(warehouse.spark, models).join(about, "table_name")
+    columns = list_columns(warehouse.spark, models, known_counts).join(about, "table_name")
     return columns.selectExpr(
         "table_name AS model",
         "column_name",

@@ -51,8 +51,8 @@ def report_stored_marts(
 def document_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the warehouse, then list its models' columns with the types and descriptions that it holds."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    build_warehouse(spark, data_dir, warehouse=warehouse)
-    return data_dictionary(warehouse)
+    built = build_warehouse(spark, data_dir, warehouse=warehouse).where("status = 'built'")
+    return data_dictionary(warehouse, dict(built.select("model", "row_count").collect()))
 
 
 def refresh_revenue_incrementally(

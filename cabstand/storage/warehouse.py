@@ -92,17 +92,24 @@ class Warehouse:
         return quoted(f"{self.namespace}_{name}")
 
 
-def list_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named table and column, with its place, type, comment and table's row count."""
+def list_columns(
+    spark: SparkSession, tables: Mapping[str, DataFrame], known_counts: Mapping[str, int] | None = None
+) -> DataFrame:
+    """One row per named table and column, with its place, type, comment and table's row count.
+
+    The rows of a table in ``known_counts`` are not read.
+    """
+    known_counts = known_counts or {}
     fields = [
         (name, field.name, place, field.dataType.simpleString(), field.metadata.get("comment"))
         for name, rows in tables.items()
         for place, field in enumerate(rows.schema, 1)
     ]
     columns = literal_rows(spark, fields, _COLUMN_LIST)
-    if not tables:
-        return columns.withColumn("row_count", F.lit(0).cast("bigint"))
-    counts = union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
-    return columns.join(counts, "table_name")
+    known = literal_rows(spark, list(known_counts.items()), {"table_name": "string", "row_count": "bigint"})
+    counted = [
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+        if name not in known_counts
+    ]
+    return columns.join(union_all([known, *counted]), "table_name")

@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 
 from cabstand import jobs
-from cabstand.feeds import FHV, GREEN, YELLOW
+from cabstand.feeds import CSV_FEEDS, FHV, GREEN, TAXI_FEEDS, YELLOW
 from cabstand.models.catalog import MODEL_NOTES, MissingModel, data_dictionary, model_table, store_model
 from cabstand.plans.queries import build_warehouse, document_models
+from cabstand.sources.datasets import read_feeds
 from cabstand.storage.files import FileSystem
 from cabstand.storage.warehouse import Warehouse
 from tests.support import ZONES, Stop, stop, trip, tuples, write_tables, zones
@@ -57,6 +58,34 @@ def test_every_model_and_column_has_a_description_of_its_own(built):
     assert jobs.document(reopened(built)).collect() == [entry for entry in entries if entry.kind == "table"]
 
 
+def test_documenting_a_build_stages_no_taxi_feed_again(spark, warehouse, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    green = [trip(GREEN), trip(GREEN, pickup=None), trip(GREEN, vendorid=None)] * 2
+    folder = write_tables(tmp_path, taxi_zones=ZONES, green_trips=green, yellow_trips=[trip(YELLOW, pulocationid=None)])
+    raw = read_feeds(spark, folder, CSV_FEEDS)
+    watched = raw | {feed: raw[feed].mapInArrow(counted, raw[feed].schema) for feed in TAXI_FEEDS}
+    monkeypatch.setattr("cabstand.plans.queries.read_feeds", lambda *_arguments: watched)
+
+    entries = document_models(spark, folder, warehouse).collect()
+    assert reads.value == len(green) + 1
+    counts = {entry.model: entry.row_count for entry in entries}
+    assert [counts[model] for model in ("stage_green", "stage_yellow", "stage_fhv", "trip_facts")] == [2, 1, 0, 2]
+    assert entries == data_dictionary(warehouse).collect()
+
+
+def test_a_skipped_model_is_documented_with_its_earlier_rows(spark, warehouse, tmp_path, built):
+    store_model(warehouse, "quarterly_revenue", model_table(built, "quarterly_revenue").read())
+    failing = write_tables(tmp_path, taxi_zones=ZONES, green_trips=[trip(GREEN, dolocationid="9")])
+    counts = dict(tuples(document_models(spark, failing, warehouse), "model", "row_count"))
+    assert (counts["stage_green"], counts["quarterly_revenue"]) == (1, 2)
+
+
 def test_skipped_models_are_named_and_give_no_rows(spark, warehouse, tmp_path, caplog):
     failing = write_tables(tmp_path, taxi_zones=ZONES, green_trips=[trip(GREEN, dolocationid="9")], fhv_trips=FOR_HIRE)
     documented = {entry.model for entry in document_models(spark, failing, warehouse).collect()}

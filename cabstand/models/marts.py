@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.times import calendar_part, seconds_between
+from cabstand.functions.times import calendar_part, month_start, seconds_between
 from cabstand.models.zones import with_zones
 from cabstand.operators.percentiles import exact_percentiles
 
@@ -54,10 +54,33 @@ def validly_paid(facts: DataFrame) -> DataFrame:
     return facts.where("fare_amount > 0 AND trip_distance > 0 AND payment_type_description IN ('Cash', 'Credit card')")
 
 
-def monthly_fare_percentiles(facts: DataFrame) -> DataFrame:
-    """The exact 90th, 95th and 97th percentile of validly paid fares per service and pickup month."""
+def monthly_fare_percentiles(facts: DataFrame, weight: str | None = None) -> DataFrame:
+    """The exact 90th, 95th and 97th percentile of validly paid fares per service and pickup month.
+
+    If a row stands for several trips, ``weight`` names the column with their number.
+    """
     fares = with_pickup_parts(validly_paid(facts), "year", "month")
-    return exact_percentiles(fares, FARE_MONTH, "fare_amount", FARE_PERCENTILES)
+    return exact_percentiles(fares, FARE_MONTH, "fare_amount", FARE_PERCENTILES, weight=weight)
+
+
+def trip_totals(facts: DataFrame) -> DataFrame:
+    """One row for all the ``trips`` that neither taxi mart tells apart, with their summed ``total_amount``.
+
+    A pickup time is cut to its month, and a distance to its sign, which is all that ``validly_paid`` asks of it.
+    So the rows grow with the months and distinct fares, not with the trips.
+    """
+    coarse = {"pickup_datetime": month_start("pickup_datetime"), "trip_distance": F.sign("trip_distance")}
+    return (
+        facts.withColumns(coarse)
+        .groupBy("service_type", "pickup_datetime", *FARE_COLUMNS)
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total_amount"))
+    )
+
+
+def quarterly_revenue_of_totals(totals: DataFrame) -> DataFrame:
+    """The ``quarterly_revenue`` of ``trip_totals``, in the type that one sum gives: a second widens a decimal."""
+    revenue = F.col("quarterly_revenue").cast(totals.schema["total_amount"].dataType)
+    return quarterly_revenue(totals).withColumn("quarterly_revenue", revenue)
 
 
 def route_travel_time_p90(fhv_facts: DataFrame, zones: DataFrame) -> DataFrame:

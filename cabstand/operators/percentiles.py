@@ -24,6 +24,7 @@ def exact_percentiles(
     interpolate: bool = True,
     counts: Mapping[str, Column] | None = None,
     range_width: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group, with a column for each of the named ``fractions``.
 
@@ -35,10 +36,13 @@ def exact_percentiles(
 
     Cents and whole seconds repeat so often that a group has few distinct values however many rows it has.
     For finer values give ``range_width``: each range of that width is then ranked by a task of its own.
+
+    For rows that are already counted, ``weight`` names the column that says how often each one's value occurs.
     """
     counts = counts or {}
+    occurrences = F.sum(F.when(F.isnull(value), 0).otherwise(F.col(weight))) if weight else F.count(value)
     histogram = rows.groupBy(*keys, value).agg(
-        F.count(value).alias("_weight"), *(F.count_if(test).alias(name) for name, test in counts.items())
+        occurrences.alias("_weight"), *(F.count_if(test).alias(name) for name, test in counts.items())
     )
     if range_width is None:
         ranked = _with_running_weight(histogram, keys, value)

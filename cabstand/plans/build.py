@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableModel:
-    """A stored model: ``compute`` takes the rows of its ``parents``, in that order."""
+    """A table of the build: ``compute`` takes the rows of its ``parents``, in that order.
+
+    One that is not ``stored`` only serves other tables, and lies in scratch space until the build ends.
+    """
 
     parents: tuple[str, ...]
     compute: Callable[..., DataFrame]
+    stored: bool = True
 
 
 def _taxi_facts(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
@@ -39,21 +44,23 @@ def _taxi_facts(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFr
 VIEWS = {"stage_green": GREEN, "stage_yellow": YELLOW, "stage_fhv": FHV}
 
 # Every table comes after its parents.
-TABLES = {
+_STEPS = {
     "zone_dimension": TableModel(("zone_lookup",), zone_dimension),
     "trip_facts": TableModel(("stage_green", "stage_yellow", "zone_dimension"), _taxi_facts),
     "fhv_facts": TableModel(("stage_fhv", "zone_dimension"), fhv_facts),
-    "quarterly_revenue": TableModel(("trip_facts",), marts.quarterly_revenue),
-    "monthly_fare_percentiles": TableModel(("trip_facts",), marts.monthly_fare_percentiles),
+    "trip_totals": TableModel(("trip_facts",), marts.trip_totals, stored=False),
+    "quarterly_revenue": TableModel(("trip_totals",), marts.quarterly_revenue_of_totals),
+    "monthly_fare_percentiles": TableModel(("trip_totals",), partial(marts.monthly_fare_percentiles, weight="trips")),
     "route_travel_time_p90": TableModel(("fhv_facts", "zone_dimension"), marts.route_travel_time_p90),
 }
+TABLES = {name: model for name, model in _STEPS.items() if model.stored}
 
 _SUMMARY = {"model": "string", "kind": "string", "status": "string", "row_count": "bigint"}
 
 
 def with_ancestors(model: str) -> set[str]:
     """A model and all that it is built from."""
-    parents = TABLES[model].parents if model in TABLES else ()
+    parents = _STEPS[model].parents if model in _STEPS else ()
     return {model}.union(*map(with_ancestors, parents))
 
 
@@ -72,7 +79,7 @@ def build_models(
     """
     if select is not None and select not in {*VIEWS, *TABLES}:
         raise ValueError(f"there is no model {select!r}; choose from {[*VIEWS, *TABLES]}")
-    wanted = with_ancestors(select) if select else {*VIEWS, *TABLES}
+    wanted = with_ancestors(select) if select else {*VIEWS, *_STEPS}
     if missing := [feed.service for name, feed in VIEWS.items() if name in wanted and feed not in raw]:
         raise ValueError(f"there are no raw trips of {', '.join(missing)} to build from")
     built = {name: staging_view(raw[feed], feed, test_run) for name, feed in VIEWS.items() if name in wanted}
@@ -91,11 +98,12 @@ def build_models(
     checks = _run_checks(warehouse, checked, built["zone_lookup"]) if checked else []
     blocked = {check.model for check in checks if check.status == ERROR}
 
-    for name, model in TABLES.items():
+    for name, model in _STEPS.items():
         if name in wanted and blocked.intersection(model.parents):
             blocked.add(name)
         elif name in wanted:
-            built[name] = store_model(warehouse, name, model.compute(*(built[parent] for parent in model.parents)))
+            rows = model.compute(*(built[parent] for parent in model.parents))
+            built[name] = store_model(warehouse, name, rows) if model.stored else materialize(rows)
 
     known_counts = {check.model: check.rows_checked for check in checks}
     names = [name for name in (*VIEWS, *TABLES) if name in wanted]

@@ -51,6 +51,11 @@ def test_percentiles_equal_those_of_the_sorted_values(spark, range_width, interp
     assert_same_rows(tuples(result), [*full, (99, 1, *[None] * len(percents))])
 
 
+def test_a_weighted_value_counts_as_often_as_its_weight_says(spark):
+    rows = frame(spark, KEYED | {"n": "bigint"}, [(1, 10, 1), (1, 10, 2), (1, 20, 3), (1, None, 5), (None, None, 2)])
+    assert tuples(exact_percentiles(rows, ["k"], "v", {"median": 0.5}, weight="n")) == [(None, None), (1, 15.0)]
+
+
 def test_nth_row_skips_smaller_groups_and_is_limited_before_the_shuffle(spark):
     rows = frame(spark, KEYED, [(1, 5), (1, 9), (1, None), (2, 4), (None, 1), (None, 1)])
     second = nth_per_group(rows, ["k"], ["v DESC NULLS LAST"], 2)

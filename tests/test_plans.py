@@ -7,6 +7,8 @@ import pytest
 
 from cabstand.feeds import CSV_FEEDS, GREEN, YELLOW
 from cabstand.maintenance.merging import monthly_table
+from cabstand.models import marts
+from cabstand.models.catalog import read_model, store_model
 from cabstand.plans import queries, sql
 from cabstand.plans.build import build_models
 from cabstand.plans.end_to_end import files_to_revenue
@@ -57,6 +59,44 @@ def test_a_build_reads_each_taxi_feed_once(spark, warehouse, raw):
     assert reads.value == 1
 
 
+@pytest.fixture
+def fact_reads(spark, monkeypatch):
+    """Counts the rows that are read from the ``trip_facts`` that a build has stored."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def watched(warehouse, model, rows):
+        stored = store_model(warehouse, model, rows)
+        return stored.mapInArrow(counted, stored.schema) if model == "trip_facts" else stored
+
+    monkeypatch.setattr("cabstand.plans.build.store_model", watched)
+    return reads
+
+
+def test_one_pass_over_the_facts_gives_both_taxi_marts(spark, warehouse, raw, fact_reads):
+    oddities = [
+        *[{}] * 9,
+        *({"fare_amount": fare} for fare in (None, "0", "-5", "20", "20", "35.01")),
+        *({"trip_distance": distance, "fare_amount": "50"} for distance in (None, "0", "-1", "0.01")),
+        *({"payment_type": code, "fare_amount": "20"} for code in (None, 2, 4)),
+        *({"total_amount": total} for total in (None, "-12", "9999999999999999.99", "9999999999999999.99")),
+    ]
+    green = [trip(GREEN, f"2020-01-15 08:00:{second:02}", **fields) for second, fields in enumerate(oddities)]
+    green += [trip(GREEN, pickup) for pickup in (None, "1500-02-03 04:05:06", "2019-03-31 23:59:59")]
+    green += [trip(GREEN, "2020-04-01 00:00:00", fare_amount=None, total_amount=None)]
+    build_models(warehouse, raw | {GREEN: raw_trips(spark, GREEN, *green, *green)}, zones(spark))
+
+    facts = read_model(warehouse, "trip_facts")
+    assert fact_reads.value == facts.count() == len(green) + 1
+    for mart in (marts.quarterly_revenue, marts.monthly_fare_percentiles):
+        stored, direct = read_model(warehouse, mart.__name__), mart(facts)
+        assert (stored.dtypes, tuples(stored)) == (direct.dtypes, tuples(direct))
+
+
 def test_selecting_a_model_builds_only_its_ancestors(spark, warehouse, raw):
     built = build_models(warehouse, raw, zones(spark), select="fhv_facts")
     assert dict(tuples(built, "model", "row_count")) == {"stage_fhv": 1, "zone_dimension": 7, "fhv_facts": 1}

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.feeds import FHV, GREEN, YELLOW, Feed
@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 class TableModel:
     """A table of the build: ``compute`` takes the rows of its ``parents``, in that order.
 
-    One that is not ``stored`` only serves other tables, and lies in scratch space until the build ends.
+    One that is not ``stored`` totals its one parent's ``trips`` for other tables, and lasts only for the build.
     """
 
     parents: tuple[str, ...]
@@ -97,15 +97,19 @@ def build_models(
             checked[feed] = stage_taxi(raw[feed], feed, CHECKED_COLUMNS)
     checks = _run_checks(warehouse, checked, built["zone_lookup"]) if checked else []
     blocked = {check.model for check in checks if check.status == ERROR}
+    known_counts = {check.model: check.rows_checked for check in checks}
 
     for name, model in _STEPS.items():
         if name in wanted and blocked.intersection(model.parents):
             blocked.add(name)
         elif name in wanted:
             rows = model.compute(*(built[parent] for parent in model.parents))
-            built[name] = store_model(warehouse, name, rows) if model.stored else materialize(rows)
+            if model.stored:
+                built[name] = store_model(warehouse, name, rows)
+            else:
+                (facts,) = model.parents
+                built[name], known_counts[facts] = _materialize_totals(rows)
 
-    known_counts = {check.model: check.rows_checked for check in checks}
     names = [name for name in (*VIEWS, *TABLES) if name in wanted]
     return union_all(_summary(warehouse.spark, name, built.get(name), known_counts.get(name)) for name in names)
 
@@ -118,8 +122,15 @@ def _run_checks(warehouse: Warehouse, staged: Mapping[Feed, DataFrame], zones: D
     return checks
 
 
+def _materialize_totals(totals: DataFrame) -> tuple[DataFrame, int]:
+    """The totals in scratch space, and the number of stored facts that were read back to make them."""
+    summed = Observation()
+    kept = materialize(totals.observe(summed, F.sum("trips").alias("trips")))
+    return kept, summed.get["trips"] or 0
+
+
 def _summary(spark: SparkSession, name: str, rows: DataFrame | None, known_count: int | None) -> DataFrame:
-    """A model's line of the outcome. Its ``rows`` are counted unless the checks did so, or it was skipped."""
+    """A model's line of the outcome. Its ``rows`` are counted unless the build did so, or it was skipped."""
     labels = (name, "view" if name in VIEWS else "table", "skipped" if rows is None else "built")
     if rows is None or known_count is not None:
         return literal_rows(spark, [(*labels, known_count)], _SUMMARY)

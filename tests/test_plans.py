@@ -97,6 +97,17 @@ def test_one_pass_over_the_facts_gives_both_taxi_marts(spark, warehouse, raw, fa
         assert (stored.dtypes, tuples(stored)) == (direct.dtypes, tuples(direct))
 
 
+@pytest.mark.parametrize(
+    "green, facts",
+    [([], 0), ([trip(GREEN), trip(GREEN, vendorid="2"), trip(GREEN, None, fare_amount=None)] * 2, 3)],
+)
+def test_the_facts_are_counted_in_the_pass_that_totals_them(spark, warehouse, raw, fact_reads, green, facts):
+    feeds = raw | {GREEN: raw_trips(spark, GREEN, *green), YELLOW: raw_trips(spark, YELLOW)}
+    summary = build_models(warehouse, feeds, zones(spark), select="quarterly_revenue")
+    assert dict(tuples(summary, "model", "row_count"))["trip_facts"] == facts
+    assert fact_reads.value == facts
+
+
 def test_selecting_a_model_builds_only_its_ancestors(spark, warehouse, raw):
     built = build_models(warehouse, raw, zones(spark), select="fhv_facts")
     assert dict(tuples(built, "model", "row_count")) == {"stage_fhv": 1, "zone_dimension": 7, "fhv_facts": 1}
